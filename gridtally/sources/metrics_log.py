@@ -1,0 +1,48 @@
+"""The metrics log: the latest test scores of each model and data schema version, as CSV."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from gridtally.functions.expressions import literal_table
+from gridtally.operators.merges import replace_by_key
+from gridtally.sources.inputs import Inputs
+from gridtally.sources.outputs import Outputs
+from gridtally.sources.schemas import PRIOR_METRICS, SCORES
+
+# The version of the feature tables that this release trains on. It is text: 1.1 is not 1.10.
+DATA_SCHEMA_VERSION = "1.0"
+
+LOG_KEYS = ("model_type", "data_schema_version")
+
+
+class MetricsLog:
+    """The ``metrics_log`` of an output folder.
+
+    Until something is stored, the log is the ``prior_metrics`` table of ``start_from``, if there
+    is one, and otherwise empty.
+    """
+
+    def __init__(self, outputs: Outputs, start_from: Inputs | None = None) -> None:
+        self._table = outputs.csv("metrics_log", PRIOR_METRICS.schema)
+        self._start_from = start_from
+
+    def read(self) -> DataFrame:
+        if not self._table.exists() and self._start_from and self._start_from.has(PRIOR_METRICS):
+            return self._start_from.table(PRIOR_METRICS)
+        return self._table.read()
+
+    def upsert(self, entries: DataFrame) -> DataFrame:
+        """Replace the rows of the entries' keys, at four decimals, and return the stored log."""
+        rounded = entries.selectExpr(*LOG_KEYS, *(f"bround({x}, 4) AS {x}" for x in SCORES))
+        return self._table.replace(replace_by_key(self.read(), rounded, LOG_KEYS))
+
+    def record(self, scores: Mapping[str, Mapping[str, float | None]]) -> DataFrame:
+        """Upsert the scores of models, given by name, under the current schema version."""
+        rows = [
+            (model, DATA_SCHEMA_VERSION, *(figures[x] for x in SCORES))
+            for model, figures in scores.items()
+        ]
+        return self.upsert(literal_table(self._table.folder.spark, PRIOR_METRICS.schema, rows))

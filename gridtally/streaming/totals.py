@@ -1,0 +1,87 @@
+"""Stored aggregates that loads of readings revise, for micro-batches and batch loads alike."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from gridtally.functions.expressions import is_in, named
+from gridtally.sources.outputs import Outputs
+from gridtally.sources.tables import StoredTable
+
+TOTALS_SCHEMA = {
+    "readings": "bigint",
+    "total_kwh_per_day": "double",
+    "num_active_households": "bigint",
+}
+
+_ENTRY_SCHEMA = {
+    "lclid": "string",
+    "day": "date",
+    "readings": "bigint",
+    "kwh": "double",
+    "is_new": "boolean",
+}
+
+
+def distinct_days(readings: DataFrame) -> list[date]:
+    """The days that a load touches. The calendar bounds their number."""
+    return [row.day for row in readings.select("day").distinct().collect()]
+
+
+class ActivityLedger:
+    """Remembers which households have reported which days, so that each counts once per day."""
+
+    def __init__(self, outputs: Outputs, name: str) -> None:
+        self._table = outputs.table(name, _ENTRY_SCHEMA)
+
+    def is_empty(self) -> bool:
+        return not self._table.exists()
+
+    def record(self, household_days: DataFrame, load: str, days: Sequence[date]) -> DataFrame:
+        """Enter a load's household days, and return them with ``is_new`` on those not seen before.
+
+        Earlier entries are read for the touched ``days`` only; the filter reaches the files.
+        """
+        if not self._table.has(load):
+            earlier = self._table.read().where(f"is_new AND {is_in('day', days)}")
+            seen = earlier.selectExpr("lclid", "day", "true AS seen")
+            entries = household_days.join(seen, ["lclid", "day"], "left").selectExpr(
+                "lclid", "day", "readings", "kwh", "lclid IS NOT NULL AND seen IS NULL AS is_new"
+            )
+            self._table.append(entries, load)
+        return self._table.read_load(load)
+
+
+def demand_increments(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What a load's ledger entries add to each day's readings, kWh and active households."""
+    return entries.groupBy("day", *by).agg(
+        *named(
+            readings="sum(readings)",
+            total_kwh_per_day="sum(kwh)",
+            num_active_households="count_if(is_new)",
+        )
+    )
+
+
+def add_to_totals(
+    totals: StoredTable, increments: DataFrame, load: str, merges: Mapping[str, str] | None = None
+) -> None:
+    """Add a load's increments to a keyed table, writing only the keys that the load touches.
+
+    Columns are summed, unless ``merges`` names another aggregate for them, such as ``max``.
+    """
+    if totals.exists():
+        values = [column for column in increments.columns if column not in totals.keys]
+        merged = {column: f"{(merges or {}).get(column, 'sum')}({column})" for column in values}
+        increments = (
+            increments.selectExpr("*", "true AS touched")
+            .unionByName(totals.read().selectExpr("*", "false AS touched"))
+            .groupBy(*totals.keys)
+            .agg(*named(**merged, touched="bool_or(touched)"))
+            .where("touched")
+            .drop("touched")
+        )
+    totals.upsert(increments, load)
