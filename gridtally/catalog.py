@@ -92,13 +92,17 @@ _JOBS = (
     regression.knn_regression,
     regression.regressor_comparison,
     classification.tier_classifier_export,
+    classification.tier_classifier_report,
     classification.tier_training_history,
     classification.household_tier_classifier,
     forecasting.forecast_next_day,
     forecasting.forecast_multivariate,
     forecasting.forecast_three_days_export,
+    forecasting.forecast_residuals,
+    forecasting.forecast_comparison,
     forecasting.household_forecast,
     forecasting.saved_model_scoring,
+    forecasting.forecast_from_saved_model,
     forecasting.forecast_training_history,
     forecasting.similar_window_forecast,
     runs.model_suite_run,

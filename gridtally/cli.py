@@ -22,7 +22,7 @@ _OPTION_TYPES = {"str": str, "int": int, "float": float, "date": date.fromisofor
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gridtally", description="Household electricity analytics")
+    parser = argparse.ArgumentParser("gridtally", description="Household electricity analytics")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -34,10 +34,12 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + argument.name.replace("_", "-")
             kind = argument.annotation.removesuffix(" | None")
-            if kind == "bool":
-                command.add_argument(flag, action="store_true")
+            default = {"default": argument.default, "help": "default: %(default)s"}
+            if argument.default is argument.empty:
+                command.add_argument(argument.name)
+            elif kind == "bool":
+                command.add_argument(flag, action=argparse.BooleanOptionalAction, **default)
             elif kind in _OPTION_TYPES:
-                default = {"default": argument.default, "help": "default: %(default)s"}
                 command.add_argument(flag, type=_OPTION_TYPES[kind], **default)
     return parser
 

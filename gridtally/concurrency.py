@@ -26,6 +26,8 @@ def side_by_side(
         }
 
 
-def all_at_once(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def all_at_once(
+    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
     """Like :func:`side_by_side`, but return the values, or raise the first step's error."""
     return {name: outcome.result() for name, outcome in side_by_side(spark, steps).items()}

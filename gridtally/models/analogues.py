@@ -26,12 +26,11 @@ _ENTRY = "lclid string, day date, kwh double, window binary, code long, level fl
 _MATCH = "lclid string, match_lclid string, match_day date, match_kwh double, distance double"
 
 _BANDS_PER_DOUBLING = 8
-_WINDOWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to look. More ``probes``, or a longer ``reach`` to each side, find nearer windows."""
+    """How hard to look. More ``probes``, or more ``reach`` to each side, find nearer windows."""
 
     length: int = 24
     matches: int = 5
@@ -48,12 +47,11 @@ def nearest_windows(series: Series, search: Search = Search()) -> DataFrame:
     window (``match_lclid``, ``match_day``, ``match_kwh``) and the true Euclidean ``distance``.
     """
     packed = series.packed.where(f"size(days) >= {search.length}").select("lclid", "days", "values")
-    windows = packed.selectExpr("coalesce(sum(size(days)), 0)").first()[0]
     order = ["code", "level", "tie"]
     found = (
         packed.mapInArrow(partial(_entries, search=search), _ENTRY)
         .selectExpr("*", "xxhash64(lclid, place) AS tie")
-        .repartitionByRange(windows // _WINDOWS_PER_TASK + 1, *order)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("lclid", "day", "kwh", "window")
         .mapInArrow(partial(_matches, search=search), _MATCH)
@@ -102,8 +100,10 @@ def _entries(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.R
     for batch in batches:
         for lclid, days, values in zip(*batch.columns):
             history = sliding_window_view(values.values.to_numpy(), search.length)
-            latest = history[-1]
-            windows = np.vstack([history[:-1], latest + noise * search.jitter * latest.std()])
+            windows = np.vstack([history[:-1], np.tile(history[-1], (search.probes, 1))])
+            # Jitter moves a probe in the sort order only; distances are to the true window.
+            sorted_as = windows.copy()
+            sorted_as[-search.probes :] += noise * search.jitter * history[-1].std()
             day, kwh = (
                 pa.concat_arrays([steps[search.length :], pa.nulls(search.probes, steps.type)])
                 for steps in (days.values, values.values)
@@ -117,8 +117,8 @@ def _entries(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.R
                     "day": day,
                     "kwh": kwh,
                     "window": as_bytes.cast(pa.binary()),
-                    "code": window_codes(windows),
-                    "level": windows.mean(axis=1).astype(np.float32),
+                    "code": window_codes(sorted_as),
+                    "level": sorted_as.mean(axis=1).astype(np.float32),
                     "place": np.arange(len(windows)),
                 }
             )

@@ -140,8 +140,9 @@ def train_forecaster(
     while not is_done():
         weights, direction = _conjugate_step(train, weights, direction)
         model = replace(model, weights=weights.tolist(), intercept=train.intercept(weights))
-        errors = (part.mse(weights, model.intercept) * span[-1] ** 2 for part in (train, validation))
-        epochs.append(Epoch(model, *map(float, errors), direction.tolist()))
+        errors = np.array([part.mse(weights, model.intercept) for part in (train, validation)])
+        train_mse, validation_mse = (errors * span[-1] ** 2).tolist()
+        epochs.append(Epoch(model, train_mse, validation_mse, direction.tolist()))
         if after_epoch:
             after_epoch(epochs)
     return epochs

@@ -62,9 +62,10 @@ class KernelRidge:
         spread = np.sqrt(2 * (self.gamma or 1 / width))
         frequencies = np.random.default_rng(self.seed).normal(0, spread, (width, self.frequencies))
         vector = samples.scaler.vector(samples.features)
+        median = f"percentile_approx(double({samples.label}), 0.5, 1000)"
         medians = (
             samples.train_rows.groupBy(*samples.features)
-            .agg(*named(weight="count(*)", target=f"percentile_approx({samples.label}, 0.5)"))
+            .agg(*named(weight="count(*)", target=median))
             .selectExpr("'train' AS split", f"{vector} AS inputs", "target", "weight")
         )
         moments = moments_by_split(

@@ -46,14 +46,19 @@ class LinearRegressor(ABC):
     """The intercept is never penalised, and a constant feature gets coefficient 0."""
 
     def fit(self, samples: Samples) -> LinearModel:
-        return self.solve(cell_moments(samples.train_cells, samples.features), samples.features)
-
-    def solve(self, moments: Moments | None, features: Sequence[str]) -> LinearModel:
+        features = samples.features
+        units = [samples.scaler.deviations[feature] for feature in features]
+        return self.solve(cell_moments(samples.train_cells, features), features, units)
+
+    def solve(
+        self, moments: Moments | None, features: Sequence[str], units: Sequence[float] = ()
+    ) -> LinearModel:
+        """The best model. Features are divided by ``units``, or else by their own deviations."""
         if moments is None:
             raise NoTrainingDataError("There are no samples to fit a linear model to.")
         variances = np.diag(moments.covariance)[:-1]
         used = np.flatnonzero(variances > 0)
-        deviations = np.sqrt(np.where(variances > 0, variances, 1.0))
+        deviations = np.array(units) if units else np.sqrt(np.where(variances > 0, variances, 1.0))
         scale = deviations[used]
         coefficients = np.zeros(len(features))
         coefficients[used] = self._minimize(
@@ -67,8 +72,8 @@ class LinearRegressor(ABC):
         )
 
     @abstractmethod
-    def _minimize(self, correlation: np.ndarray, pull: np.ndarray, count: float) -> np.ndarray:
-        """The coefficients, given the features' correlations and covariances with the target."""
+    def _minimize(self, covariance: np.ndarray, pull: np.ndarray, count: float) -> np.ndarray:
+        """The coefficients, from the scaled features' covariances with each other and the label."""
 
 
 @dataclass(frozen=True)
@@ -77,8 +82,8 @@ class Ridge(LinearRegressor):
 
     alpha: float = 1.0
 
-    def _minimize(self, correlation: np.ndarray, pull: np.ndarray, count: float) -> np.ndarray:
-        penalised = correlation + np.eye(len(pull)) * self.alpha / count
+    def _minimize(self, covariance: np.ndarray, pull: np.ndarray, count: float) -> np.ndarray:
+        penalised = covariance + np.eye(len(pull)) * self.alpha / count
         return np.linalg.lstsq(penalised, pull, rcond=1e-11)[0]
 
 
@@ -100,13 +105,13 @@ class Lasso(LinearRegressor):
     alpha: float = 1.0
     max_sweeps: int = 100_000
 
-    def _minimize(self, correlation: np.ndarray, pull: np.ndarray, count: float) -> np.ndarray:
+    def _minimize(self, covariance: np.ndarray, pull: np.ndarray, count: float) -> np.ndarray:
         coefficients = np.zeros(len(pull))
         for _ in range(self.max_sweeps):
             previous = coefficients.copy()
-            for index, row in enumerate(correlation):
-                free = pull[index] - row @ coefficients + coefficients[index]
-                coefficients[index] = free - np.clip(free, -self.alpha, self.alpha)
+            for index, row in enumerate(covariance):
+                free = pull[index] - row @ coefficients + row[index] * coefficients[index]
+                coefficients[index] = (free - np.clip(free, -self.alpha, self.alpha)) / row[index]
             if np.allclose(coefficients, previous, rtol=1e-13, atol=1e-14):
                 break
         return coefficients

@@ -70,11 +70,12 @@ def sum_by_split(
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            columns = as_matrix(batch["inputs"]), batch["target"].to_numpy(), batch["weight"].to_numpy()
+            inputs = as_matrix(batch["inputs"])
+            target, weight = batch["target"].to_numpy(), batch["weight"].to_numpy()
             splits = batch["split"].dictionary_encode()
             for index, split in enumerate(splits.dictionary.to_pylist()):
                 own = splits.indices.to_numpy() == index
-                sums[split] += measure(*(column[own] for column in columns)).ravel()
+                sums[split] += measure(inputs[own], target[own], weight[own]).ravel()
         if sums:
             yield pa.record_batch({"split": list(sums), "sums": list(sums.values())})
 

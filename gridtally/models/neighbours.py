@@ -56,7 +56,8 @@ class NeighbourModel:
         marks = self.neighbours.selectExpr("stratum", self.axis, "position")
         last_before = f"coalesce(max(position) {over(['stratum'], self.axis)}, 0) AS anchor"
         around = f"explode(sequence(greatest(anchor - {self.k - 1}, 1), anchor + {self.k}))"
-        squares = (f"pow((point.{x} - {x}) / {literal(self.scaler.deviations[x])}, 2)" for x in features)
+        units = self.scaler.deviations
+        squares = (f"pow((point.{x} - {x}) / {literal(units[x])}, 2)" for x in features)
         nearest_first = over(["point"], "distance, stratum, position")
         return (
             probes.unionByName(marks, allowMissingColumns=True)

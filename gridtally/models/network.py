@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from gridtally.domain import SEED
 from gridtally.errors import NoTrainingDataError
-from gridtally.functions.expressions import literal
 from gridtally.functions.labels import most_probable
 from gridtally.models.moments import as_matrix
 from gridtally.models.samples import Samples
@@ -120,6 +119,39 @@ class Training:
     dropout: float = 0.0
     seed: int = SEED
 
+    def mini_batches(self, rows: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
+        """The row numbers, shuffled anew for each pass, in batches of nearly equal size."""
+        steps = math.ceil(len(rows) / self.batch_size)
+        for _ in range(self.passes):
+            order = random.permutation(rows)
+            yield from (order[step::steps] for step in range(steps))
+
+    def dropout_masks(
+        self, rows: int, layers: Sequence[int], random: np.random.Generator
+    ) -> list[np.ndarray]:
+        """Per hidden layer, factors that drop units at random and scale up the others."""
+        kept = 1 - self.dropout
+        return [(random.random((rows, units)) < kept) / kept for units in layers if self.dropout]
+
+
+class _Adam:
+    """Adam's parameters, two running moments and step count, in one vector that can be averaged."""
+
+    def __init__(self, state: np.ndarray) -> None:
+        self.state = state.copy()
+        self.parameters, self._drift, self._spread = self.state[:-1].reshape(3, -1)
+
+    @staticmethod
+    def initial_state(parameters: np.ndarray) -> np.ndarray:
+        return np.append(parameters, np.zeros(2 * len(parameters) + 1))
+
+    def step(self, gradient: np.ndarray, learning_rate: float) -> None:
+        self._drift += 0.1 * (gradient - self._drift)
+        self._spread += 0.001 * (gradient**2 - self._spread)
+        self.state[-1] += 1
+        unbias = np.sqrt(1 - 0.999 ** self.state[-1]) / (1 - 0.9 ** self.state[-1])
+        self.parameters -= learning_rate * unbias * self._drift / (np.sqrt(self._spread) + 1e-8)
+
 
 def _train_shard(
     batches: Iterator[pa.RecordBatch],
@@ -128,33 +160,22 @@ def _train_shard(
     state: np.ndarray,
     epoch: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Score the network in ``state``, and improve it, on the rows of one task.
-
-    ``state`` holds the parameters, Adam's two running moments, and its number of steps.
-    """
+    """Score the network in ``state``, and improve it, on the rows of one task."""
     shard = TaskContext.get().partitionId()
     random = np.random.default_rng([training.seed, epoch, shard])
-    updated = state.copy()
-    parameters, drift, spread = updated[:-1].reshape(3, -1)
-    scored, totals, kept = parameters.copy(), np.zeros((2, 3)), 1 - training.dropout
+    adam = _Adam(state)
+    scored, totals = adam.parameters.copy(), np.zeros((2, 3))
     for batch in batches:
         inputs = as_matrix(batch["inputs"])
         target, weight = batch["target"].to_numpy(), batch["weight"].to_numpy()
         validates = batch["validates"].to_numpy(zero_copy_only=False)
         totals += [weight * ~validates, weight * validates] @ network.scores(scored, inputs, target)
-        for _ in range(training.passes):
-            order = random.permutation(np.flatnonzero(~validates))
-            steps = math.ceil(len(order) / training.batch_size)
-            for rows in (order[step::steps] for step in range(steps)):
-                hidden = network.sizes[1:-1] if training.dropout else ()
-                masks = [(random.random((len(rows), size)) < kept) / kept for size in hidden]
-                slope = network.gradient(parameters, inputs[rows], target[rows], weight[rows], masks)
-                drift += 0.1 * (slope - drift)
-                spread += 0.001 * (slope**2 - spread)
-                updated[-1] += 1
-                unbias = np.sqrt(1 - 0.999 ** updated[-1]) / (1 - 0.9 ** updated[-1])
-                parameters -= training.learning_rate * unbias * drift / (np.sqrt(spread) + 1e-8)
-    yield pa.record_batch({"shard": [shard], "totals": [totals.ravel()], "state": [updated.tobytes()]})
+        for rows in training.mini_batches(np.flatnonzero(~validates), random):
+            masks = training.dropout_masks(len(rows), network.sizes[1:-1], random)
+            chosen = inputs[rows], target[rows], weight[rows]
+            adam.step(network.gradient(adam.parameters, *chosen, masks), training.learning_rate)
+    result = {"shard": shard, "totals": totals.ravel(), "state": adam.state.tobytes()}
+    yield pa.RecordBatch.from_pylist([result])
 
 
 def train_network(
@@ -175,12 +196,12 @@ def train_network(
         .persist()
     )
     best = network.initial_parameters(training.seed)
-    state = np.append(best, np.zeros(2 * len(best) + 1))
+    state = _Adam.initial_state(best)
     history, losses = [], []
     try:
         _, state = _run_epoch(shards, network, training, state, epoch=0)
         while not training.stopping.is_due(losses):
-            parameters = state[: len(best)]
+            parameters = _Adam(state).parameters
             figures, state = _run_epoch(shards, network, training, state, epoch=len(losses) + 1)
             history.append(figures)
             losses.append(figures["validation_loss"])
@@ -262,7 +283,7 @@ class NetworkRegressor:
             f"{draw(features, self.training.seed)} AS draw",
         )
         # A cell that holds much of the data is too valuable to be spent on validation.
-        validates = f"pmod(draw, 10) = 0 AND weight <= {literal(samples.n_train / 100)} AS validates"
+        validates = f"pmod(draw, 10) = 0 AND 100 * weight <= {samples.n_train} AS validates"
         network = Network((len(features), *self.hidden, 1))
         parameters, _ = train_network(cells.selectExpr("*", validates), network, self.training)
         return NetworkModel(features, scaler, network.sizes, parameters.tolist())

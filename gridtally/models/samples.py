@@ -9,13 +9,14 @@ iterative training runs on the cells, and predictions are made per cell and join
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from gridtally.errors import NoTrainingDataError
 from gridtally.functions.expressions import named
+from gridtally.operators.joins import join_lookup
 from gridtally.operators.scaling import Standardizer
 from gridtally.sources.scratch import materialize
 
@@ -49,12 +50,18 @@ class Samples:
     label: str
     cells: DataFrame
     scaler: Standardizer
+    n_cells: int
     n_train: int
     n_test: int
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], label: str) -> Samples:
-        """Summarise ``rows``, whose features and label must not be null, in one pass."""
+    def of(
+        cls, rows: DataFrame, features: Sequence[str], label: str, standardize: bool = True
+    ) -> Samples:
+        """Summarise ``rows``, whose features and label must not be null, in one pass.
+
+        Without ``standardize``, penalties and distances apply to the features in their own units.
+        """
         summary = named(
             weight="count_if(split = 'train')",
             target=f"avg(IF(split = 'train', {label}, NULL))",
@@ -62,8 +69,10 @@ class Samples:
         )
         cells = materialize(rows.groupBy(*features).agg(*summary))
         scaler = Standardizer.fit(cells.where("weight > 0"), [*features, "target"], "weight")
-        n_train, n_test = cells.selectExpr("sum(weight)", "sum(test_rows)").first()
-        return cls(rows, tuple(features), label, cells, scaler, n_train or 0, n_test or 0)
+        if not standardize:
+            scaler = replace(scaler, deviations=scaler.deviations | dict.fromkeys(features, 1.0))
+        sizes = cells.selectExpr("count(*)", "sum(weight)", "sum(test_rows)").first()
+        return cls(rows, tuple(features), label, cells, scaler, *(size or 0 for size in sizes))
 
     @property
     def train_rows(self) -> DataFrame:
@@ -89,4 +98,4 @@ def predict(model: Model, rows: DataFrame, features: Sequence[str]) -> DataFrame
 
 
 def _join_predictions(model: Model, points: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(materialize(model.transform(points)), points.columns, "left")
+    return join_lookup(rows, materialize(model.transform(points)), points.columns, "left")

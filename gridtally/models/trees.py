@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
@@ -27,13 +28,20 @@ class MllibModel:
 
 @dataclass(frozen=True)
 class MllibRegressor:
-    """Any MLlib regressor that takes sample weights."""
+    """Any MLlib regressor that takes sample weights.
+
+    The cells are partitioned by their content and number, so that a seed draws the same
+    resamples on any cluster.
+    """
 
     estimator: Estimator
+    cells_per_task: int = 50_000
 
     def fit(self, samples: Samples) -> MllibModel:
         vector = array_to_vector(F.expr(samples.scaler.vector(samples.features)))
-        cells = samples.train_cells.withColumn("features", vector)
+        tasks = math.ceil(samples.n_cells / self.cells_per_task)
+        cells = samples.train_cells.repartition(tasks, *samples.features)
+        cells = cells.sortWithinPartitions(*samples.features).withColumn("features", vector)
         columns = {"labelCol": "target", "weightCol": "weight"}
         settings = {self.estimator.getParam(name): value for name, value in columns.items()}
         return MllibModel(self.estimator.fit(cells, settings), vector)
@@ -41,11 +49,11 @@ class MllibRegressor:
 
 def random_forest(trees: int = 100, depth: int = 20, seed: int = SEED) -> MllibRegressor:
     """Bagged trees that may split on every feature. A resample draws a cell's rows together."""
-    return MllibRegressor(
-        RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed
-        )
+    # With cached node ids, the growing trees aren't sent to the executors again at every level.
+    forest = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", cacheNodeIds=True, seed=seed
     )
+    return MllibRegressor(forest, cells_per_task=math.ceil(60_000 / trees))
 
 
 def gradient_boosting(

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from gridtally.domain import DEMAND, GROUPS
 from gridtally.functions.expressions import is_in, literal, named, over
+from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals, summarize_activity
+from gridtally.operators.joins import join_lookup
 
 DEMAND_COLUMNS = ("total_kwh_per_day", "num_active_households", DEMAND)
 
@@ -27,43 +29,20 @@ def with_demand(totals: DataFrame) -> DataFrame:
     return totals.selectExpr("*", ratio)
 
 
-def household_days(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``readings`` count and ``kwh`` total of every household and day.
-
-    The sums start on the map side, so an account with a third of all readings arrives at the
-    shuffle already reduced, and leaves it with one row per day like any other household.
-    """
-    return readings.groupBy(*by, "lclid", "day").agg(
-        *named(readings="count(*)", kwh="coalesce(sum(energy_sum), 0D)")
-    )
-
-
 def overall_demand(readings: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Total kWh, active households and demand per day. Readings without an id add their kWh."""
-    totals = dated(readings, cutoff).groupBy("day").agg(
-        *named(
-            total_kwh_per_day="coalesce(sum(energy_sum), 0D)",
-            num_active_households="count(DISTINCT lclid)",
-        )
-    )
-    return with_demand(totals)
+    totals = daily_totals(summarize_activity(dated(readings, cutoff)))
+    return with_demand(totals).drop("readings")
 
 
 def segment_demand(readings: DataFrame, households: DataFrame, by: Sequence[str]) -> DataFrame:
     """Readings, total kWh, active households and demand per day and household attributes.
 
-    Null days and null attributes are kept as segments of their own, so no reading is lost. The
-    register is joined after the reduction to household days, when no id is hot any more.
+    Null days and null attributes are kept as segments of their own, so no reading is lost.
     """
-    attributed = household_days(readings).join(households.selectExpr("lclid", *by), "lclid", "left")
-    totals = attributed.groupBy("day", *by).agg(
-        *named(
-            readings="sum(readings)",
-            total_kwh_per_day="sum(kwh)",
-            num_active_households="count(lclid)",
-        )
-    )
-    return with_demand(totals)
+    needed = readings.selectExpr("lclid", "day", "energy_sum")
+    attributed = join_lookup(needed, households.selectExpr("lclid", *by), ["lclid"], "left")
+    return with_demand(daily_totals(summarize_activity(attributed, by), by))
 
 
 def roll_up(demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,8 +50,7 @@ def roll_up(demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A household lies in exactly one segment, so its distinct counts add up.
     """
-    additive = ("readings", "total_kwh_per_day", "num_active_households")
-    sums = named(**{column: f"sum({column})" for column in additive})
+    sums = named(**{column: f"sum({column})" for column in TOTALS_SCHEMA})
     return with_demand(demand.groupBy("day", *by).agg(*sums))
 
 

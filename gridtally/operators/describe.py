@@ -97,14 +97,15 @@ def correlations(
 ) -> DataFrame:
     """Pearson's r of ``value`` with each measure, over the ``days`` (rows) that have both.
 
-    All measures share one aggregation of fixed width, so any size of table will do.
+    It is one aggregation with a small, fixed state per group, so any size of table will do.
     """
-    pairs = ", ".join(
-        f"struct({literal(measure)} AS measure, regr_count({value}, {measure}) AS days,"
-        f" {pearson(measure, value)} AS correlation)"
-        for measure in measures
+    spread = f"posexplode(array({', '.join(measures)})) AS (measure_no, x)"
+    return (
+        rows.selectExpr(*by, f"{value} AS y", spread)
+        .groupBy(*by, "measure_no")
+        .agg(*named(days="regr_count(y, x)", correlation=pearson("x", "y")))
+        .selectExpr(*by, f"{literal(measures)}[measure_no] AS measure", "days", "correlation")
     )
-    return rows.groupBy(*by).agg(*named(pairs=f"array({pairs})")).selectExpr(*by, "inline(pairs)")
 
 
 def with_empty_cells(cells: DataFrame, grid: DataFrame, counts: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from gridtally.functions.expressions import literal, over
+from gridtally.operators.joins import join_lookup
 
 
 def code_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -19,17 +20,17 @@ def code_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def encode(rows: DataFrame, codes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add code columns. ``columns`` maps each label column to the name of its code column."""
     for label, code in columns.items():
-        rows = rows.join(_lookup(codes, label, code), label, "left")
+        rows = join_lookup(rows, _codes_of(codes, label, code), [label], "left")
     return rows
 
 
 def decode(rows: DataFrame, codes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add the label columns back to rows that hold only the codes."""
     for label, code in columns.items():
-        rows = rows.join(_lookup(codes, label, code), code, "left")
+        rows = join_lookup(rows, _codes_of(codes, label, code), [code], "left")
     return rows
 
 
-def _lookup(codes: DataFrame, label: str, code: str) -> DataFrame:
+def _codes_of(codes: DataFrame, label: str, code: str) -> DataFrame:
     own = codes.where(f"column_name = {literal(label)}")
     return own.selectExpr(f"label AS {label}", f"code AS {code}")

@@ -1,7 +1,7 @@
 """Attaching households, weather and holidays.
 
-No join here carries a hint. Spark broadcasts a side whose files are below its threshold, and
-otherwise shuffles and lets adaptive execution split the partition of a hot household or day.
+The register grows with the readings, so it goes through the skew-safe lookup join. Weather and
+holidays are calendar-sized; Spark broadcasts them on seeing that their files are small.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from gridtally.domain import ENERGY_MEASURES, UNCLASSIFIED_GROUPS, WEATHER_MEASURES
 from gridtally.functions.calendar import calendar_columns
 from gridtally.functions.expressions import all_present, is_in, named
+from gridtally.operators.joins import join_lookup
 
 IS_COMPLETE = all_present(["lclid", "day", *ENERGY_MEASURES])
 
@@ -27,7 +28,7 @@ def enrich_readings(readings: DataFrame, households: DataFrame) -> DataFrame:
     """Complete readings with season, group and tariff, without the unclassified groups."""
     complete = readings.where(IS_COMPLETE).selectExpr("lclid", "day", *ENERGY_MEASURES)
     seasonal = complete.select("*", *calendar_columns("season"))
-    return without_unclassified(seasonal.join(households, "lclid", "left"))
+    return without_unclassified(join_lookup(seasonal, households, ["lclid"], "left"))
 
 
 def weather_observations(

@@ -96,7 +96,7 @@ def classification_report(
     }
 
     def average(label: str, weight: str) -> str:
-        means = (f"{ratio(f'sum({name} * {weight})', f'sum({weight})')} AS {name}" for name in scores)
+        means = (ratio(f"sum({x} * {weight})", f"sum({weight})") + f" AS {x}" for x in scores)
         return f"struct({literal(label)} AS label, {', '.join(means)}, sum(support) AS support)"
 
     per_label = "collect_list(struct(label, precision, recall, f1, support))"

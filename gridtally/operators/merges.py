@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from gridtally.functions.expressions import all_present, literal, named
+from gridtally.operators.joins import join_lookup
 
 
 def stack(parts: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """The rows of all parts, which have equal columns, under their part's name in column ``tag``."""
+    """The rows of all parts, which have equal columns, with the part's name in column ``tag``."""
     tagged = (rows.selectExpr(f"{literal(name)} AS {tag}", "*") for name, rows in parts.items())
     return reduce(lambda left, right: left.unionByName(right), tagged)
 
@@ -42,5 +43,6 @@ def merge_newest(
     held = stored.where(all_present(version)).groupBy(*keys).agg(*named(held=f"max({stamp})"))
     newer = offered.join(held, keys, "left").where("held IS NULL OR offered > held")
     winners = changes.join(newer, keys).where(f"{stamp} = offered")
-    survivors = stored.join(offered, keys, "left").where(f"offered IS NULL OR {stamp} >= offered")
+    challenged = join_lookup(stored, offered, keys, "left")
+    survivors = challenged.where(f"offered IS NULL OR {stamp} >= offered")
     return survivors.selectExpr(*stored.columns).union(winners.selectExpr(*stored.columns))

@@ -17,8 +17,8 @@ from gridtally.functions.labels import tier_level
 from gridtally.functions.statistics import QUARTILES, whiskers
 from gridtally.sources.scratch import materialize
 
-# Slices keep the order of values and are each about 0.1% of their magnitude wide.
-_SLICE = "floor(signum(value) * log1p(abs(value) * 1000) * 1024)"
+# Slices keep the order of values and are each about 0.4% of their magnitude wide.
+_SLICE = "floor(signum(value) * log1p(abs(value) * 1000) * 256)"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 # The most values of one group that the built-in exact percentile may hold in memory.

@@ -97,9 +97,10 @@ class Series:
         ``inputs`` is flat and oldest first, so its last element is the latest target value.
         """
         width, reach = len(self.channels), lookback.length + lookback.horizon - 1
+        never_start = reach + lookback.held_back
         not_test = f"floor(sample_count * {literal(lookback.train_share)})"
         return (
-            self.packed.selectExpr("*", f"size(days) - {reach + lookback.held_back} AS sample_count")
+            self.packed.selectExpr("*", f"size(days) - {never_start} AS sample_count")
             .where("sample_count > 0")
             .selectExpr("*", "explode(sequence(0, sample_count - 1)) AS start")
             .selectExpr(

@@ -53,12 +53,14 @@ shares AS (
            (SELECT count(*) FROM guesses WHERE actual_tier = label) AS support
     FROM tiers),
 per_tier AS (
-    SELECT label, p AS "precision", r AS recall, if(p + r = 0, 0, 2 * p * r / (p + r)) AS f1, support
+    SELECT label, p AS "precision", r AS recall, if(p + r = 0, 0, 2 * p * r / (p + r)) AS f1,
+           support
     FROM shares),
 report AS (
     FROM per_tier
     UNION ALL SELECT 'macro avg', {each(_SCORES, "avg({})")}, sum(support)::BIGINT FROM per_tier
-    UNION ALL SELECT 'weighted avg', {each(_SCORES, "sum({} * support) / greatest(sum(support), 1)")},
+    UNION ALL SELECT 'weighted avg',
+                     {each(_SCORES, "sum({} * support) / greatest(sum(support), 1)")},
                      sum(support)::BIGINT FROM per_tier)
 SELECT *, (SELECT coalesce(avg((actual_tier = predicted_tier)::INT), 0) FROM guesses) AS accuracy
 FROM report"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.domain import DEMAND, GROUPS, SEASONS, TIER_WEATHER, TIERS
+from gridtally.errors import NoTrainingDataError
 from gridtally.functions.calendar import calendar_columns
 from gridtally.functions.expressions import literal_table, named
 from gridtally.functions.labels import label_at, most_probable, position_of
@@ -63,7 +64,8 @@ def _train_on_groups(dataset: DataFrame) -> tuple[DataFrame, NetworkModel, list[
         f"{draw(identity)} AS draw",
     )
     parameters, history = train_network(prepared, TIER_NETWORK, TIER_TRAINING)
-    return rows, NetworkModel(TIER_FEATURES, scaler, TIER_NETWORK.sizes, parameters.tolist()), history
+    model = NetworkModel(TIER_FEATURES, scaler, TIER_NETWORK.sizes, parameters.tolist())
+    return rows, model, history
 
 
 def classify_group_days(dataset: DataFrame, outputs: Outputs) -> DataFrame:
@@ -106,6 +108,13 @@ def tier_classifier_export(
     return classify_group_days(dataset, Outputs(spark, output_dir))
 
 
+def tier_classifier_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Precision, recall, F1 and accuracy of the peak-risk classifier on its test rows."""
+    rows, model, _ = _train_on_groups(build_tier_dataset(Inputs(spark, input_dir)))
+    tested = model.transform(rows.where("split = 'test'"))
+    return classification_report(tested, "consumption_level", "prediction")
+
+
 def tier_training_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -153,13 +162,16 @@ def household_tier_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     levels = materialize(hash_split(household_levels(inputs.readings), ["lclid", "day"]))
     days = materialize(_day_vectors(inputs))
-    counts = levels.where("split = 'train'").groupBy("day", "level").count().join(days, "day")
-    # Declaring the classes gives three probabilities even if the train rows lack a level.
-    counts = counts.withMetadata("level", {"ml_attr": {"type": "nominal", "vals": list(TIERS)}})
+    per_level = levels.where("split = 'train'").groupBy("day", "level").count()
+    counts = materialize(per_level.join(days, "day"))
+    if counts.isEmpty():
+        raise NoTrainingDataError("No household day with complete weather is left to train on.")
     learner = LogisticRegression(
         family="multinomial", labelCol="level", weightCol="count", regParam=1e-3, tol=1e-4
     )
-    model = learner.fit(materialize(counts))
-    per_day = model.transform(days).select("day", vector_to_array("probability").alias("probabilities"))
+    # Declaring the classes gives three probabilities even if the train rows lack a level.
+    classes = {"ml_attr": {"type": "nominal", "vals": list(TIERS)}}
+    scored = learner.fit(counts.withMetadata("level", classes)).transform(days)
+    per_day = scored.select("day", vector_to_array("probability").alias("probabilities"))
     per_day = materialize(per_day.withColumn("predicted_level", most_probable("probabilities")))
-    return levels.join(per_day, "day").selectExpr(*levels.columns, "probabilities", "predicted_level")
+    return levels.join(per_day, "day").select(*levels.columns, "probabilities", "predicted_level")

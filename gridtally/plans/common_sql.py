@@ -59,7 +59,7 @@ boxes AS (
     FROM points JOIN quartiles USING ({keys}) GROUP BY ALL)"""
 
 
-NAN_AS_NULL = "nullif({0}, 'NaN'::DOUBLE) AS {0}"
+NAN_AS_NULL = "if(isnan({0}), NULL, {0}) AS {0}"
 
 WITH_COMMON = f"""
 WITH readings AS (SELECT * REPLACE ({each(ENERGY, NAN_AS_NULL)}) FROM daily_readings),
@@ -83,7 +83,8 @@ group_demands AS (
 tariff_days AS (
     SELECT day, stdortou, {TOTALS} FROM readings JOIN households USING (lclid)
     WHERE day IS NOT NULL AND stdortou IS NOT NULL GROUP BY day, stdortou),
-wealth(acorn_grouped, wealth_order) AS (VALUES ('Adversity', 1), ('Comfortable', 2), ('Affluent', 3)),
+wealth(acorn_grouped, wealth_order) AS (
+    VALUES ('Adversity', 1), ('Comfortable', 2), ('Affluent', 3)),
 enriched AS (
     SELECT lclid, day, {ENERGY}, {SEASON} AS season, acorn_grouped, stdortou
     FROM readings LEFT JOIN households USING (lclid)

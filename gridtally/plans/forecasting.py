@@ -9,9 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridtally.concurrency import all_at_once
 from gridtally.domain import CUTOFF_DAY, DEMAND
 from gridtally.functions.expressions import all_present, literal_table, over
 from gridtally.models.analogues import nearest_windows
@@ -23,16 +26,22 @@ from gridtally.models.forecaster import (
     train_forecaster,
 )
 from gridtally.operators.demand import overall_demand
+from gridtally.operators.evaluation import regression_scores, with_residuals
+from gridtally.operators.merges import stack
 from gridtally.operators.series import NEXT_DAY, THREE_DAYS_AHEAD, Lookback, Series
 from gridtally.plans.features import build_daily_features
 from gridtally.plans.preparation import STEP_CHANNELS, packed_households
+from gridtally.sources.folders import Folder
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.outputs import Outputs
+from gridtally.sources.outputs import Documents, Outputs
+from gridtally.sources.scratch import materialize
 
 _FORECAST = ("target AS actual_kwh", "predicted_kwh", "split")
 
 
-def train_and_forecast(series: Series, lookback: Lookback, outputs: Outputs, name: str) -> DataFrame:
+def train_and_forecast(
+    series: Series, lookback: Lookback, outputs: Outputs, name: str
+) -> DataFrame:
     """Train a forecaster on the series, and return all samples with their ``predicted_kwh``.
 
     Stores the best model as ``<name>_model``, each epoch's errors as ``<name>_history`` and the
@@ -72,7 +81,7 @@ def forecast_next_day(
 def forecast_multivariate(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast next-day demand from 24 days of demand, calendar, weather, holiday and households."""
+    """Forecast next-day demand from 24 days of demand, calendar, weather and household counts."""
     series = Series.pack(build_daily_features(Inputs(spark, input_dir, strict=True)), STEP_CHANNELS)
     forecasts = train_and_forecast(series, NEXT_DAY, Outputs(spark, output_dir), "multivariate")
     return forecasts.selectExpr("sample_no", "target_day", *_FORECAST)
@@ -94,6 +103,33 @@ def forecast_three_days_export(
     return forecast_three_days(days, Outputs(spark, output_dir))
 
 
+def forecast_residuals(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF_DAY
+) -> DataFrame:
+    """Day by day, the error of the trained three-day forecast: does it drift, or miss the peaks?"""
+    return with_residuals(forecast_three_days_export(spark, input_dir, output_dir, cutoff))
+
+
+def forecast_comparison(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Test scores of both next-day forecasters, and of the last value, on the same days.
+
+    It shows whether a model earns its keep, and whether weather and calendar add anything.
+    """
+    outputs = Outputs(spark, output_dir)
+    steps = materialize(complete_steps(build_daily_features(Inputs(spark, input_dir, strict=True))))
+    trainings = {
+        name: partial(train_and_forecast, Series.pack(steps, channels), NEXT_DAY, outputs, name)
+        for name, channels in (("next_day", [DEMAND]), ("multivariate", STEP_CHANNELS))
+    }
+    forecasts = all_at_once(spark, trainings)
+    naive = forecasts["next_day"].withColumn("predicted_kwh", F.element_at("inputs", -1))
+    tested = stack({**forecasts, "last_value": naive}, "forecaster").where("split = 'test'")
+    scores = regression_scores(tested, "target", "predicted_kwh", by=["forecaster"])
+    return scores.withColumnRenamed("samples", "n_test")
+
+
 def household_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF_DAY
 ) -> DataFrame:
@@ -119,7 +155,8 @@ def saved_model_scoring(
     """
     outputs = Outputs(spark, output_dir)
     series = packed_households(Inputs(spark, input_dir), cutoff).materialized()
-    model = best_model(train_forecaster(series, replace(NEXT_DAY, train_share=1.0).with_validation()))
+    without_test = replace(NEXT_DAY, train_share=1.0).with_validation()
+    model = best_model(train_forecaster(series, without_test))
     model.save(outputs.documents("serving_model"))
     reloaded = Forecaster.load(outputs.documents("serving_model"))
     forecasts = reloaded.predict(model.predict(series.latest(NEXT_DAY.length)), "reloaded_kwh")
@@ -127,6 +164,18 @@ def saved_model_scoring(
     return forecasts.selectExpr("lclid", "last_day", recent_mean, "predicted_kwh", "reloaded_kwh")
 
 
+def forecast_from_saved_model(
+    spark: SparkSession, input_dir: str, model_dir: str, cutoff: date = CUTOFF_DAY
+) -> DataFrame:
+    """Forecast each household's next value with a model that an earlier job saved; no training.
+
+    ``model_dir`` is the model's own folder, such as ``<output_dir>/serving_model``.
+    """
+    model = Forecaster.load(Documents(Folder(spark, str(model_dir))))
+    latest = packed_households(Inputs(spark, input_dir), cutoff).latest(model.lookback.length)
+    return model.predict(latest).drop("inputs")
+
+
 def forecast_training_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF_DAY
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from gridtally.domain import CUTOFF_DAY, WEATHER_MEASURES
 from gridtally.functions.calendar import calendar_columns
 from gridtally.functions.expressions import named, over
 from gridtally.functions.statistics import QUARTILES
+from gridtally.operators.activity import active_days
 from gridtally.operators.demand import dated, household_series, metered
 from gridtally.operators.describe import correlations
 from gridtally.operators.enrich import daily_weather, with_holiday_flag, with_weather
@@ -35,7 +36,6 @@ def household_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each id, the period that it reported and the exact distribution of its readings."""
     readings = Inputs(spark, input_dir).readings.where("lclid IS NOT NULL")
     figures = {
-        "active_days": "count(DISTINCT day)",
         "first_day": "min(day)",
         "last_day": "max(day)",
         "readings": "count(energy_sum)",
@@ -46,8 +46,9 @@ def household_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return (
         readings.groupBy("lclid")
         .agg(*named(**figures, maximum="max(energy_sum)"))
+        .join(active_days(readings), "lclid")
         .join(quartiles_per_key(readings, "energy_sum", "lclid"), "lclid", "left")
-        .selectExpr("lclid", *figures, *QUARTILES, "maximum")
+        .selectExpr("lclid", "active_days", *figures, *QUARTILES, "maximum")
     )
 
 

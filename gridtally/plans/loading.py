@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.concurrency import all_at_once
 from gridtally.functions.expressions import is_in, literal, named
-from gridtally.operators.demand import DEMAND_COLUMNS, dated, household_days, with_demand
+from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals
+from gridtally.operators.demand import DEMAND_COLUMNS, dated, with_demand
 from gridtally.operators.enrich import IS_COMPLETE
 from gridtally.operators.merges import latest_per_key, merge_newest, stack
 from gridtally.sources.deliveries import (
@@ -25,12 +26,7 @@ from gridtally.sources.metrics_log import LOG_KEYS, MetricsLog
 from gridtally.sources.outputs import Outputs
 from gridtally.sources.schemas import DELIVERIES, EXPORT_TABLES, MODEL_RUNS, TableSpec
 from gridtally.sources.scratch import materialize
-from gridtally.streaming.totals import (
-    TOTALS_SCHEMA,
-    ActivityLedger,
-    add_to_totals,
-    demand_increments,
-)
+from gridtally.streaming.totals import add_to_totals, record_activity
 
 _DATING_COLUMNS = ("day", "temperature_max_time", "bank_holiday")
 
@@ -139,22 +135,24 @@ def daily_demand_incremental(
     outputs = Outputs(spark, output_dir)
     schema = {"day": "date", **TOTALS_SCHEMA, "loads": "bigint", "last_load": "date"}
     totals = outputs.table("loaded_demand", schema, keys=["day"])
-    ledger = ActivityLedger(outputs, "loaded_demand_activity")
+    ledger = outputs.table("loaded_demand_activity")
+
+    def ledger_quarters() -> list[date]:
+        found = ledger.read().select("quarter").distinct().collect() if ledger.exists() else []
+        return sorted(row.quarter for row in found)
 
     arrivals = dated(Inputs(spark, input_dir).readings).selectExpr(
         "*", "trunc(CAST(received_at AS DATE), 'quarter') AS quarter"
     )
-    # One pass over the readings prepares every pending load, each in a partition of its own.
-    finished = is_in("quarter", map(date.fromisoformat, totals.loads()))
-    pending = household_days(arrivals.where(f"NOT {finished}"), by=["quarter"])
-    pending = materialize(pending, partition_by=["quarter"])
-    calendar = pending.groupBy("quarter").agg(*named(days="collect_set(day)"))
-    for quarter, days in sorted(calendar.collect()):
-        load = f"{quarter:%Y%m%d}"
-        entries = ledger.record(pending.where(f"quarter = {literal(quarter)}"), load, days)
+    # However many loads are waiting, their readings are summarised in a single pass.
+    waiting = arrivals.where(f"NOT {is_in('quarter', ledger_quarters())}")
+    if not waiting.isEmpty():
+        record_activity(ledger, waiting, uuid.uuid4().hex, by=["quarter"])
+    for quarter in ledger_quarters():
+        activity = ledger.read().where(f"quarter = {literal(quarter)}")
         stamps = ("1L AS loads", f"{literal(quarter)} AS last_load")
-        increments = demand_increments(entries).selectExpr("*", *stamps)
-        add_to_totals(totals, increments, load, merges={"last_load": "max"})
+        increments = daily_totals(activity).selectExpr("*", *stamps)
+        add_to_totals(totals, increments, f"{quarter:%Y%m%d}", merges={"last_load": "max"})
     return with_demand(totals.read()).selectExpr(
         "day", *DEMAND_COLUMNS, "int(loads) AS loads", "last_load"
     )

@@ -1,6 +1,6 @@
 """The results of :mod:`gridtally.plans.loading`, stated in DuckDB SQL."""
 
-from gridtally.plans.common_sql import ENERGY, TOTALS, WITH_COMMON, each
+from gridtally.plans.common_sql import ENERGY, NAN_AS_NULL, TOTALS, WITH_COMMON, each
 
 _FIELDS = """list_transform(
     regexp_extract_all({} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
@@ -57,10 +57,10 @@ _SCORES = "mse, rmse, mae, r2"
 
 METRICS_LOG_UPSERT = f"""
 SELECT model_type, data_schema_version,
-       {each(_SCORES, "round_even(nullif({0}, 'NaN'::DOUBLE), 4) AS {0}")}
+       {each(_SCORES, "round_even(if(isnan({0}), NULL, {0}), 4) AS {0}")}
 FROM model_runs
 QUALIFY row_number() OVER (PARTITION BY model_type, data_schema_version
                            ORDER BY logged_at DESC, run_id DESC) = 1
 UNION ALL
-SELECT model_type, data_schema_version, {each(_SCORES, "nullif({}, 'NaN'::DOUBLE)")}
+SELECT model_type, data_schema_version, {each(_SCORES, NAN_AS_NULL)}
 FROM prior_metrics ANTI JOIN model_runs USING (model_type, data_schema_version)"""

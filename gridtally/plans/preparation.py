@@ -15,6 +15,7 @@ from gridtally.operators.checks import guard
 from gridtally.operators.demand import dated, demand_by_group, household_series
 from gridtally.operators.encoding import code_table, encode
 from gridtally.operators.enrich import IS_COMPLETE
+from gridtally.operators.joins import join_lookup
 from gridtally.operators.scaling import Standardizer
 from gridtally.operators.series import NEXT_DAY, THREE_DAYS_AHEAD, Series
 from gridtally.operators.splits import exact_split
@@ -48,7 +49,7 @@ def reading_label_encoding(
     :func:`gridtally.operators.encoding.decode` gets the labels back.
     """
     inputs = Inputs(spark, input_dir)
-    joined = dated(inputs.readings).join(inputs.households.dropna(), "lclid")
+    joined = join_lookup(dated(inputs.readings), inputs.households.dropna(), ["lclid"])
     labelled = joined.select("*", *calendar_columns("season"))
     codes = code_table(labelled, list(CODE_COLUMNS))
     stored_codes = Outputs(spark, output_dir).table("label_codes").replace(codes)

@@ -14,7 +14,8 @@ SELECT *, (dense_rank() OVER (ORDER BY acorn_grouped) - 1)::INT AS group_code,
 FROM labelled"""
 
 _STANDARD_SCORE = """(energy_{0} - (SELECT avg(energy_{0}) FROM train))
-    / (SELECT if(min(energy_{0}) = max(energy_{0}), 1, stddev_pop(energy_{0})) FROM train) AS z_{0}"""
+    / (SELECT if(min(energy_{0}) = max(energy_{0}), 1, stddev_pop(energy_{0})) FROM train)
+    AS z_{0}"""
 
 READING_STANDARD_SCALING = f"""{WITH_COMMON},
 complete AS (FROM readings WHERE {each("lclid, day, " + ENERGY, "{} IS NOT NULL", " AND ")}),
@@ -43,7 +44,8 @@ numbered AS (
            count(*) OVER (PARTITION BY lclid) * 4 // 5 AS k
     FROM samples)
 SELECT * EXCLUDE (n, k),
-       CASE WHEN n <= k * 9 // 10 THEN 'train' WHEN n <= k THEN 'validation' ELSE 'test' END AS split
+       CASE WHEN n <= k * 9 // 10 THEN 'train' WHEN n <= k THEN 'validation'
+            ELSE 'test' END AS split
 FROM numbered"""
 
 _SCALED = """coalesce(({0} - min({0}) OVER whole)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.domain import CUTOFF_DAY, DEMAND, GROUPS
 from gridtally.functions.calendar import MONTH_NAMES, WEEKDAY_NAMES, calendar_columns
-from gridtally.functions.expressions import inline_rows, is_in, literal_table, named, over
+from gridtally.functions.expressions import inline_rows, is_in, literal_table, named
 from gridtally.operators.demand import (
     DEMAND_COLUMNS,
     dated,
@@ -87,11 +87,9 @@ def household_group_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Registered households per group spelling, showing how many the three groups leave out."""
     grouped = Inputs(spark, input_dir).households.where("acorn_grouped IS NOT NULL")
     counts = grouped.groupBy("acorn_grouped").agg(*named(household_count="count(*)"))
-    return counts.selectExpr(
-        "*",
-        f"household_count / sum(household_count) {over()} AS share",
-        f"{is_in('acorn_grouped', GROUPS)} AS is_analysed",
-    )
+    share = counts.household_count / grouped.selectExpr("count(*)").scalar()
+    is_analysed = is_in("acorn_grouped", GROUPS)
+    return counts.select("*", share.alias("share"), *named(is_analysed=is_analysed))
 
 
 def _level_and_spread(days: DataFrame, segment: str, count: str = "days") -> DataFrame:

@@ -16,6 +16,7 @@ from gridtally.functions.labels import label_at, position_of, tier_level
 from gridtally.functions.statistics import HIGH_FENCE, LOW_FENCE, QUARTILES
 from gridtally.operators.demand import analysed_groups, metered
 from gridtally.operators.enrich import enrich_readings
+from gridtally.operators.joins import join_lookup
 from gridtally.operators.ranks import (
     exact_box_stats,
     exact_quantiles,
@@ -95,7 +96,7 @@ def reading_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _grouped_readings(inputs: Inputs) -> DataFrame:
     """The dated readings of the three groups that have a kWh value, with group and season."""
-    joined = metered(inputs.readings).join(analysed_groups(inputs.households), "lclid")
+    joined = join_lookup(metered(inputs.readings), analysed_groups(inputs.households), ["lclid"])
     return joined.select("lclid", "day", "acorn_grouped", *calendar_columns("season"), "energy_sum")
 
 
@@ -110,7 +111,7 @@ def reading_tiers(spark: SparkSession, input_dir: str) -> DataFrame:
     percentiles = value_percentiles(counts, _GROUP_AND_SEASON)
     lookup = materialize(percentiles.withColumnRenamed("value", "energy_sum"))
     return (
-        readings.join(lookup, [*_GROUP_AND_SEASON, "energy_sum"])
+        join_lookup(readings, lookup, [*_GROUP_AND_SEASON, "energy_sum"])
         .withColumn("level", tier_level("percentile"))
         .select(*readings.columns, "percentile", label_at("level", TIERS).alias("tier"))
     )

@@ -21,8 +21,10 @@ from gridtally.models.neighbours import NearestNeighbours
 from gridtally.models.network import NetworkRegressor
 from gridtally.models.samples import Regressor, Samples
 from gridtally.models.trees import gradient_boosting, random_forest
+from gridtally.operators.demand import metered
 from gridtally.operators.enrich import daily_weather, with_holiday_flag
 from gridtally.operators.evaluation import held_out_scores
+from gridtally.operators.joins import join_lookup
 from gridtally.operators.splits import TEST_SHARE, exact_split, hash_split, ranked_split
 from gridtally.plans.features import build_daily_features
 from gridtally.sources.inputs import Inputs
@@ -57,8 +59,7 @@ def reading_samples(readings: DataFrame, inputs: Inputs) -> DataFrame:
     days = with_holiday_flag(daily_weather(inputs.weather, ["temperature_high"]), inputs.holidays)
     days = days.selectExpr("day", "int(is_holiday) AS is_holiday", "temperature_high")
     return (
-        readings.where("energy_sum IS NOT NULL")
-        .join(households.dropna(), "lclid")
+        join_lookup(metered(readings), households.dropna(), ["lclid"])
         .join(days.dropna().select("*", *calendar_columns("season_code")), "day")
         .selectExpr("lclid", "day", *READING_FEATURES, "energy_sum")
     )
@@ -203,16 +204,19 @@ def default_regressors() -> dict[str, Regressor]:
     }
 
 
-def numeric_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Make the features numbers: flags become 0 or 1, and labels their alphabetical code."""
-    return rows.withColumns(
-        {
-            feature: position_of(feature, sorted(_VOCABULARIES[feature]))
-            if feature in _VOCABULARIES
-            else rows[feature].cast("double")
-            for feature in features
-        }
-    )
+def comparison_samples(days: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The days that the comparison can learn from, and the requested features that they have.
+
+    The features become numbers: flags 0 or 1, and labels their alphabetical code.
+    """
+    numbers = {
+        feature: position_of(feature, sorted(_VOCABULARIES[feature]))
+        if feature in _VOCABULARIES
+        else days[feature].cast("double")
+        for feature in REQUESTED_FEATURES
+        if feature in days.columns
+    }
+    return days.withColumns(numbers).selectExpr("day", *numbers, DEMAND).dropna(), list(numbers)
 
 
 def compare_regressors(
@@ -220,20 +224,20 @@ def compare_regressors(
     outputs: Outputs,
     metrics_log: MetricsLog,
     regressors: Mapping[str, Regressor] | None = None,
-    requested: Sequence[str] = REQUESTED_FEATURES,
+    standardize: bool = True,
 ) -> DataFrame:
     """Turn the daily features into the table of :func:`regressor_comparison`."""
-    spark = days.sparkSession
-    features = [feature for feature in requested if feature in days.columns]
-    usable = numeric_features(days.selectExpr("day", *features, DEMAND), features).dropna()
-    samples = Samples.of(materialize(ranked_split(usable, ["day", *features])), features, DEMAND)
+    spark, regressors = days.sparkSession, regressors or default_regressors()
+    usable, features = comparison_samples(days)
+    divided = materialize(ranked_split(usable, ["day", *features]))
+    samples = Samples.of(divided, features, DEMAND, standardize)
     if not samples.n_train:
         raise NoTrainingDataError("There are too few days to compare regressors on.")
 
     def test(regressor: Regressor) -> dict[str, float | None]:
         return held_out_scores(samples.score(samples.fit(regressor)), DEMAND, "prediction")
 
-    steps = {name: partial(test, each) for name, each in (regressors or default_regressors()).items()}
+    steps = {name: partial(test, regressor) for name, regressor in regressors.items()}
     scores, failures = {}, {}
     for name, outcome in side_by_side(spark, steps).items():
         if error := outcome.exception():
@@ -241,7 +245,7 @@ def compare_regressors(
             failures[name] = str(error)
         else:
             scores[name] = outcome.result()
-    skipped = [feature for feature in requested if feature not in features]
+    skipped = [feature for feature in REQUESTED_FEATURES if feature not in features]
     outputs.report("comparison_notes", {"skipped_features": skipped, "failed_models": failures})
     metrics_log.record(scores)
 
@@ -260,6 +264,7 @@ def regressor_comparison(
     input_dir: str,
     output_dir: str | None = None,
     regressors: Mapping[str, Regressor] | None = None,
+    standardize: bool = True,
 ) -> DataFrame:
     """Test eight regressors of daily demand on one shared split, and log their scores.
 
@@ -267,5 +272,5 @@ def regressor_comparison(
     and no log entry; it is reported in ``comparison_notes``, as are features that the table lacks.
     """
     inputs, outputs = Inputs(spark, input_dir, strict=True), Outputs(spark, output_dir)
-    metrics_log = MetricsLog(outputs, start_from=inputs)
-    return compare_regressors(build_daily_features(inputs), outputs, metrics_log, regressors)
+    days, metrics_log = build_daily_features(inputs), MetricsLog(outputs, start_from=inputs)
+    return compare_regressors(days, outputs, metrics_log, regressors, standardize)

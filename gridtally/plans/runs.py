@@ -25,7 +25,7 @@ from gridtally.plans.classification import classify_group_days
 from gridtally.plans.features import build_daily_features, label_group_days
 from gridtally.plans.forecasting import complete_steps, forecast_from_features, forecast_three_days
 from gridtally.plans.quality import check_inputs
-from gridtally.plans.regression import compare_regressors
+from gridtally.plans.regression import compare_regressors, comparison_samples
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.metrics_log import MetricsLog
 from gridtally.sources.outputs import Outputs
@@ -44,17 +44,20 @@ def _pin_settings(outputs: Outputs, run: str, **settings: str) -> None:
         raise ValueError(f"{outputs.folder.path} holds a run with {earlier}; take a new folder.")
 
 
-def _run_stage(outputs: Outputs, name: str, work: Callable[[], tuple[int, int]]) -> dict:
-    """Do a stage unless it has finished before, and record how it went."""
+def _run_stage(
+    outputs: Outputs, name: str, source: Callable[[], DataFrame], work: Callable[[], DataFrame]
+) -> dict:
+    """Do a stage unless it has finished before; record its status, and its rows in and out."""
     record = outputs.documents(f"stages/{name}")
-    if record.exists() and (outcome := record.latest())["status"] == "ok":
-        return outcome
+    if record.exists() and (earlier := record.latest())["status"] == "ok":
+        return earlier
+    outcome = {"stage": name, "status": "ok"}
     try:
-        rows_in, rows_out = work()
-        outcome = {"stage": name, "status": "ok", "rows_in": rows_in, "rows_out": rows_out}
+        outcome["rows_in"] = source().count()
+        outcome["rows_out"] = work().count()
     except Exception as error:
         log.exception("Stage %s failed", name)
-        outcome = {"stage": name, "status": "failed", "error": str(error)}
+        outcome |= {"status": "failed", "error": str(error)}
     record.add(outcome)
     return outcome
 
@@ -73,24 +76,28 @@ def model_suite_run(
     inputs, outputs = Inputs(spark, input_dir, strict=True), Outputs(spark, output_dir)
     features = outputs.table("daily_features")
 
-    def prepare() -> tuple[int, int]:
-        return inputs.readings.count(), features.replace(build_daily_features(inputs)).count()
-
-    def regress() -> tuple[int, int]:
+    def regress() -> DataFrame:
         metrics_log = MetricsLog(outputs)
         models = compare_regressors(features.read(), outputs, metrics_log, regressors).collect()
         if failed := [model.model_type for model in models if model.mse is None]:
             raise RuntimeError(f"These regressors failed: {', '.join(failed)}")
-        return models[0].n_train + models[0].n_test, metrics_log.read().count()
-
-    def forecast() -> tuple[int, int]:
-        days = features.read()
-        return complete_steps(days).count(), forecast_from_features(days, outputs).count()
+        return metrics_log.read()
 
-    first = _run_stage(outputs, "features", prepare)
-    branches = {"regression": regress, "forecast": forecast}
+    first = _run_stage(
+        outputs,
+        "features",
+        source=lambda: inputs.readings,
+        work=lambda: features.replace(build_daily_features(inputs)),
+    )
+    branches = {
+        "regression": (lambda: comparison_samples(features.read())[0], regress),
+        "forecast": (
+            lambda: complete_steps(features.read()),
+            lambda: forecast_from_features(features.read(), outputs),
+        ),
+    }
     later = all_at_once(
-        spark, {name: partial(_run_stage, outputs, name, work) for name, work in branches.items()}
+        spark, {name: partial(_run_stage, outputs, name, *how) for name, how in branches.items()}
     )
     rows = [[stage.get(column) for column in _STAGE_SCHEMA] for stage in (first, *later.values())]
     return literal_table(spark, _STAGE_SCHEMA, rows)

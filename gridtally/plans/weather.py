@@ -51,7 +51,10 @@ def weather_missing_shares(
 
 def correlate_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
     """Turn overall demand into the table of :func:`weather_correlation`."""
-    scores = correlations(with_weather(days, weather), DEMAND, [DEMAND, *WEATHER_MEASURES])
+    measures = [DEMAND, *WEATHER_MEASURES]
+    listed = literal_table(days.sparkSession, {"measure": "string"}, [[name] for name in measures])
+    found = correlations(with_weather(days, weather), DEMAND, measures)
+    scores = with_empty_cells(found, listed, counts=["days"])
     order = "correlation DESC NULLS LAST, measure"
     return scores.selectExpr("*", f"row_number() {over(order=order)} AS place")
 

@@ -12,6 +12,8 @@ _DEFAULTS = {
     # One account can hold a third of the readings: split its join partition even where that
     # costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With thousands of partitions, only block sizes that stand out are tracked one by one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,10 +35,10 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtally-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        # MLlib cuts the lineage of its iterations only if the context has a checkpoint folder.
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gridtally-"))
+    return configured or context.getCheckpointDir()

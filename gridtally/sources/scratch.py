@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +10,7 @@ from gridtally.session import shared_dir
 from gridtally.sources.folders import Folder
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a new scratch table and read them back.
 
     This cuts the lineage in a way that outlives lost executors. It also tells Spark the true
@@ -20,6 +19,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, shared_dir(spark)) / f"gridtally-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder.path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder.path, mode="errorifexists")
     folder.file_system.deleteOnExit(folder.hadoop_path)
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -9,35 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.domain import CUTOFF_DAY, DEMAND, HISTORY_END
 from gridtally.functions.calendar import calendar_columns
 from gridtally.functions.expressions import literal, named, over
-from gridtally.operators.demand import (
-    analysed_groups,
-    dated,
-    demand_by_group,
-    household_days,
-    with_demand,
-)
+from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals
+from gridtally.operators.demand import analysed_groups, dated, demand_by_group, with_demand
+from gridtally.operators.joins import join_lookup
 from gridtally.sources import schemas
 from gridtally.sources.deliveries import DeliveryStore
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.outputs import Outputs
 from gridtally.streaming.runner import for_each_batch
-from gridtally.streaming.totals import (
-    TOTALS_SCHEMA,
-    ActivityLedger,
-    add_to_totals,
-    demand_increments,
-    distinct_days,
-)
+from gridtally.streaming.totals import add_to_totals, record_activity
 
 _GROUP_DAY = {"day": "date", "acorn_grouped": "string"}
 _ALERT = {**_GROUP_DAY, "season": "string", "demand": "double", "threshold": "double"}
 
 
-def _enter(ledger: ActivityLedger, readings: DataFrame, load: str) -> DataFrame:
-    days = [] if ledger.is_empty() else distinct_days(readings)
-    return ledger.record(household_days(readings), load, days)
-
-
 def _dated_stream(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
     stream = inputs.stream(schemas.READINGS, files_per_batch)
     return dated(stream).selectExpr("lclid", "day", "energy_sum")
@@ -51,11 +36,11 @@ def stream_daily_demand(
 ) -> DataFrame:
     """Keep each day's demand current as readings arrive; late ones revise their day."""
     outputs = Outputs(spark, output_dir)
-    ledger = ActivityLedger(outputs, "live_demand_activity")
+    ledger = outputs.table("live_demand_activity")
     totals = outputs.table("live_demand", {"day": "date", **TOTALS_SCHEMA}, keys=["day"])
 
     def apply(readings: DataFrame, load: str) -> None:
-        add_to_totals(totals, demand_increments(_enter(ledger, readings, load)), load)
+        add_to_totals(totals, daily_totals(record_activity(ledger, readings, load)), load)
 
     stream = _dated_stream(Inputs(spark, input_dir), files_per_batch)
     for_each_batch(stream, outputs, "live_demand", apply)
@@ -74,12 +59,12 @@ def stream_reading_files(
     """
     outputs = Outputs(spark, output_dir)
     store = DeliveryStore(outputs, "streamed")
-    ledger = ActivityLedger(outputs, "delivered_demand_activity")
+    ledger = outputs.table("delivered_demand_activity")
     totals = outputs.table("delivered_demand", {"day": "date", **TOTALS_SCHEMA}, keys=["day"])
 
     def apply(files: DataFrame, load: str) -> None:
         readings = store.load(files, load)
-        add_to_totals(totals, demand_increments(_enter(ledger, readings, load)), load)
+        add_to_totals(totals, daily_totals(record_activity(ledger, readings, load)), load)
 
     stream = Inputs(spark, input_dir).stream(schemas.DELIVERIES, files_per_batch)
     for_each_batch(stream, outputs, "delivered_demand", apply)
@@ -112,15 +97,17 @@ def stream_high_tier_alerts(
     thresholds = outputs.table("high_tier_thresholds")
     if not thresholds.exists():
         history = inputs.readings.where(f"day < {literal(history_end)}")
-        thresholds.replace(high_tier_thresholds(demand_by_group(history, inputs.households, cutoff)))
+        group_days = demand_by_group(history, inputs.households, cutoff)
+        thresholds.replace(high_tier_thresholds(group_days))
     keys = list(_GROUP_DAY)
-    ledger = ActivityLedger(outputs, "live_group_demand_activity")
+    ledger = outputs.table("live_group_demand_activity")
     totals = outputs.table("live_group_demand", {**_GROUP_DAY, **TOTALS_SCHEMA}, keys)
     alerts = outputs.table("high_tier_alerts", {**_ALERT, "is_active": "boolean"}, keys)
 
     def apply(readings: DataFrame, load: str) -> None:
-        entries = _enter(ledger, readings, load).join(analysed_groups(inputs.households), "lclid")
-        add_to_totals(totals, demand_increments(entries, ["acorn_grouped"]), load)
+        grouped = join_lookup(readings, analysed_groups(inputs.households), ["lclid"])
+        activity = record_activity(ledger, grouped, load, by=["acorn_grouped"])
+        add_to_totals(totals, daily_totals(activity, by=["acorn_grouped"]), load)
         judged = (
             with_demand(totals.read_load(load))
             .withColumnRenamed(DEMAND, "demand")

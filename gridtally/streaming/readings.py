@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.domain import HISTORY_END
 from gridtally.functions.expressions import literal, named, over
 from gridtally.models.linear import LeastSquares, LinearModel
-from gridtally.operators.demand import household_days, metered
+from gridtally.operators.demand import metered
 from gridtally.operators.enrich import IS_COMPLETE, enrich_readings, with_holiday_flag, with_weather
 from gridtally.operators.series import NEXT_DAY
 from gridtally.plans.regression import READING_FEATURES, reading_moments, reading_samples
@@ -140,7 +140,8 @@ def stream_household_lookback(
     lookbacks = outputs.table("household_lookback", schema, keys=["lclid"])
 
     def apply(readings: DataFrame, load: str) -> None:
-        days = household_days(readings).selectExpr("*", "true AS touched")
+        arrived = named(readings="count(*)", kwh="sum(energy_sum)", touched="true")
+        days = readings.groupBy("lclid", "day").agg(*arrived)
         if lookbacks.exists():
             stored = lookbacks.read().selectExpr("lclid", "inline(recent)", "false AS touched")
             merged = named(readings="sum(readings)", kwh="sum(kwh)", touched="bool_or(touched)")

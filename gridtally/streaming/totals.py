@@ -3,67 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gridtally.functions.expressions import is_in, named
-from gridtally.sources.outputs import Outputs
+from gridtally.functions.expressions import is_in, named, over
+from gridtally.operators.activity import BLOCK, summarize_activity
 from gridtally.sources.tables import StoredTable
 
-TOTALS_SCHEMA = {
-    "readings": "bigint",
-    "total_kwh_per_day": "double",
-    "num_active_households": "bigint",
-}
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-_ENTRY_SCHEMA = {
-    "lclid": "string",
-    "day": "date",
-    "readings": "bigint",
-    "kwh": "double",
-    "is_new": "boolean",
-}
 
+def record_activity(
+    ledger: StoredTable, readings: DataFrame, load: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Append a load's activity to the ledger, without the household days seen before; return it.
 
-def distinct_days(readings: DataFrame) -> list[date]:
-    """The days that a load touches. The calendar bounds their number."""
-    return [row.day for row in readings.select("day").distinct().collect()]
-
-
-class ActivityLedger:
-    """Remembers which households have reported which days, so that each counts once per day."""
-
-    def __init__(self, outputs: Outputs, name: str) -> None:
-        self._table = outputs.table(name, _ENTRY_SCHEMA)
-
-    def is_empty(self) -> bool:
-        return not self._table.exists()
-
-    def record(self, household_days: DataFrame, load: str, days: Sequence[date]) -> DataFrame:
-        """Enter a load's household days, and return them with ``is_new`` on those not seen before.
-
-        Earlier entries are read for the touched ``days`` only; the filter reaches the files.
-        """
-        if not self._table.has(load):
-            earlier = self._table.read().where(f"is_new AND {is_in('day', days)}")
-            seen = earlier.selectExpr("lclid", "day", "true AS seen")
-            entries = household_days.join(seen, ["lclid", "day"], "left").selectExpr(
-                "lclid", "day", "readings", "kwh", "lclid IS NOT NULL AND seen IS NULL AS is_new"
-            )
-            self._table.append(entries, load)
-        return self._table.read_load(load)
-
-
-def demand_increments(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """What a load's ledger entries add to each day's readings, kWh and active households."""
-    return entries.groupBy("day", *by).agg(
-        *named(
-            readings="sum(readings)",
-            total_kwh_per_day="sum(kwh)",
-            num_active_households="count_if(is_new)",
-        )
-    )
+    The daily totals of what is returned are thus exactly what the load adds. Earlier entries are
+    read only for the blocks of days that the load touches. Where the load has a household's day
+    under several values of ``by``, it counts under the lowest.
+    """
+    if not ledger.has(load):
+        activity = summarize_activity(readings, by)
+        entries = activity.selectExpr("*", "true AS arriving")
+        if ledger.exists():
+            blocks = [row[0] for row in readings.selectExpr(BLOCK).distinct().collect()]
+            earlier = ledger.read().where(f"lclid IS NOT NULL AND {is_in('block', blocks)}")
+            entries = entries.unionByName(earlier.selectExpr("*", "false AS arriving"))
+        in_order = over(["lclid", "block"], ", ".join(["arriving", *by]), _BEFORE)
+        seen = f"nvl2(lclid, coalesce(bit_or(day_bits) {in_order}, 0), 0)"
+        unseen = entries.selectExpr("* EXCEPT (day_bits)", f"day_bits & ~{seen} AS day_bits")
+        new_entries = unseen.where("arriving AND day_bits <> 0")
+        ledger.append(new_entries.selectExpr(*activity.columns), load)
+    return ledger.read_load(load)
 
 
 def add_to_totals(
