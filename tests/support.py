@@ -2,18 +2,49 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
+from gridtally.catalog import JOBS
+from gridtally.sources.tables import StoredTable
+
+
+def _statement(name: str) -> str | None:
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
+# The SQL statement of each job that has one.
+STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
+
+
+class Broken:
+    """A regressor that always fails."""
+
+    def fit(self, samples):
+        raise ArithmeticError("no luck")
+
 
 def run_sql(sql: str, input_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with each Parquet table of the folder as a view."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave out NaN, and DuckDB would conclude from them that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(input_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
@@ -63,3 +94,30 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a stable order, nulls last."""
     rows = (frame.selectExpr(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def rmse(actual: ArrayLike, predicted: ArrayLike) -> float:
+    return float(np.sqrt(np.mean((np.asarray(actual) - np.asarray(predicted)) ** 2)))
+
+
+def assert_stopped_on_time(history: pd.DataFrame, loss: str, limit: int, patience: int) -> None:
+    """Require gapless epochs that end exactly when due, with the first best one marked."""
+    assert list(history.round_no) == list(range(1, len(history) + 1))
+    best = int(np.argmin(history[loss])) + 1
+    assert len(history) == min(limit, best + patience)
+    assert list(history.round_no[history.is_best]) == [best]
+
+
+@contextmanager
+def stop_once(monkeypatch: pytest.MonkeyPatch, table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to stop at a write to the named table, once ``after`` writes have passed."""
+    write, attempts = StoredTable._write, count()
+
+    def write_or_stop(self: StoredTable, *args: object) -> None:
+        if self.folder.path.endswith(f"/{table}") and next(attempts) >= after:
+            raise RuntimeError("stopped by the test")
+        write(self, *args)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(StoredTable, "_write", write_or_stop)
+        yield
