@@ -6,34 +6,51 @@
 from __future__ import annotations
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_DECIMAL = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
 def split_lines(text: str) -> str:
     """The non-empty lines of a text whose lines end in LF or CRLF."""
-    return f"array_remove(split({text}, r'\\r?\\n'), '')"
+    return f"array_remove(split(replace({text}, '\\r\\n', '\\n'), '\\n'), '')"
 
 
 def split_fields(line: str) -> str:
-    """The fields of one line, unquoted. Lines without a quote take the plain, faster split."""
+    """The fields of one line, still quoted. Lines without a quote take the plain, faster split."""
     fields = f"regexp_extract_all(concat({line}, ','), r'({_QUOTED}|[^,]*+),', 1)"
-    unquoted = (
-        f"IF(field RLIKE r'\\A{_QUOTED}\\z',"
-        """ replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    )
-    return (
-        f"""IF(contains({line}, '"'), transform({fields}, field -> {unquoted}),"""
-        f" split({line}, ','))"
-    )
+    return f"""IF(contains({line}, '"'), {fields}, split({line}, ','))"""
 
 
-def parse_day(text: str) -> str:
+def unquote(field: str) -> str:
+    """The text of a field, without its enclosing quotes and with doubled quotes undone."""
+    is_quoted = f"""startswith({field}, '"') AND {field} RLIKE r'\\A{_QUOTED}\\z'"""
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"IF({is_quoted}, {inside}, {field})"
+
+
+def parse_day(field: str) -> str:
     """A real date written yyyy-MM-dd, with or without a time HH:mm:ss; otherwise null."""
-    return f"IF({text} RLIKE r'{_DAY}', try_cast(left({text}, 10) AS DATE), NULL)"
+    return f"try_cast({_whole_field(field, _DATE, f'(?: {_TIME})?')} AS DATE)"
+
+
+def parse_number(field: str) -> str:
+    """A decimal number, with optional sign, exponent and padding; otherwise null.
+
+    A plain cast would also take ``NaN``, ``1d`` or ``0x1p3``.
+    """
+    return f"try_cast({_whole_field(field, _DECIMAL)} AS DOUBLE)"
+
+
+def finite(number: str) -> str:
+    """The number, or null if its exponent was too large for a double."""
+    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+
 
+def _whole_field(field: str, pattern: str, ignored_suffix: str = "") -> str:
+    """The text matching ``pattern`` if that is all of the field, quoted or not; else null.
 
-def parse_number(text: str) -> str:
-    """A finite decimal number, with optional sign, exponent and padding; otherwise null."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
+    Null rather than empty, because every failing ``try_cast`` costs an exception.
+    """
+    whole = f"""r'\\A("?)({pattern}){ignored_suffix}\\1\\z'"""
+    return f"nullif(regexp_extract({field}, {whole}, 2), '')"

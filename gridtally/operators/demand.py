@@ -17,6 +17,8 @@ from gridtally.operators.joins import join_lookup
 
 DEMAND_COLUMNS = ("total_kwh_per_day", "num_active_households", DEMAND)
 
+_PERIOD_DAYS = 16
+
 
 def dated(rows: DataFrame, cutoff: date | None = None) -> DataFrame:
     """The rows that have a day, through ``cutoff`` if one is given."""
@@ -73,16 +75,37 @@ def drop_latest_day(days: DataFrame) -> DataFrame:
     return marked.where("day < latest_day").drop("latest_day")
 
 
-def household_series(readings: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """Each household's ``kwh`` per day: the mean of the readings it sent for that day.
+def metered(readings: DataFrame, cutoff: date | None = None) -> DataFrame:
+    """The readings that say who used how much on which day."""
+    return dated(readings, cutoff).where("lclid IS NOT NULL AND energy_sum IS NOT NULL")
+
+
+def household_days(readings: DataFrame, cutoff: date | None = None) -> DataFrame:
+    """The number of :func:`metered` ``readings`` and their ``total_kwh`` per household and day.
 
-    The result is partitioned by household, which is safe now that each has at most one row per
-    day. Windows and aggregates per household then need no further shuffle.
+    The sums start on the map side and are spread by household and period, so a hot account is
+    reduced before it meets in one task. A period's days share one row, which spares the shuffles
+    most repeats of the id. The result is partitioned by household, safely now that each has at
+    most one row per day, so windows and aggregates per household need no further shuffle.
     """
-    daily = metered(readings, cutoff).groupBy("lclid", "day").agg(*named(kwh="avg(energy_sum)"))
-    return daily.repartition("lclid")
 
+    def per_slot(aggregate: str) -> str:
+        slots = (f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(_PERIOD_DAYS))
+        return f"array({', '.join(slots)})"
 
-def metered(readings: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """The readings that say who used how much on which day."""
-    return dated(readings, cutoff).where("lclid IS NOT NULL AND energy_sum IS NOT NULL")
+    return (
+        metered(readings, cutoff)
+        .selectExpr("*", f"pmod(unix_date(day), {_PERIOD_DAYS}) AS slot")
+        .groupBy("lclid", *named(period_start="day - slot"))
+        .agg(*named(counts=per_slot("count(*)"), totals=per_slot("sum(energy_sum)")))
+        .repartition("lclid")
+        .selectExpr("*", "posexplode(counts) AS (slot, readings)")
+        .where("readings > 0")
+        .selectExpr("lclid", "period_start + slot AS day", "readings", "totals[slot] AS total_kwh")
+    )
+
+
+def household_series(readings: DataFrame, cutoff: date | None = None) -> DataFrame:
+    """Each household's ``kwh`` per day, the mean of its readings, partitioned by household."""
+    days = household_days(readings, cutoff)
+    return days.selectExpr("lclid", "day", "total_kwh / readings AS kwh")

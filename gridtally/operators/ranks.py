@@ -21,7 +21,7 @@ from gridtally.sources.scratch import materialize
 _SLICE = "floor(signum(value) * log1p(abs(value) * 1000) * 256)"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-# The most values of one group that the built-in exact percentile may hold in memory.
+# The most values of one group that may be sorted in memory.
 MAX_GROUP_ROWS = 100_000
 
 
@@ -73,7 +73,7 @@ def exact_quantiles(
     def interpolated(position: str) -> str:
         lower = f"max(IF(below <= floor({position}), value, NULL))"
         upper = f"max(IF(below <= ceil({position}), value, NULL))"
-        return f"{lower} + ({upper} - {lower}) * max({position} % 1)"
+        return _between(lower, upper, f"max({position})")
 
     quantiles = {name: interpolated(position) for name, position in positions.items()}
     return ranked.groupBy(*by).agg(*named(**quantiles))
@@ -91,28 +91,39 @@ def exact_box_stats(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def quartiles_per_key(
-    rows: DataFrame, value: str, key: str, max_group_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame, value: str, sizes: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Exact quartiles for very many keys, of which most are small and a few may be huge.
 
-    Keys with up to ``max_group_rows`` values use the built-in aggregate; the rest are sliced.
+    ``sizes`` has two columns, the key and its number of values. Keys with up to ``max_group_rows``
+    values are sorted in memory; the rest are sliced.
     """
+    key, size = sizes.columns
     values = rows.selectExpr(key, value).dropna()
-
-    def in_memory(small: DataFrame) -> DataFrame:
-        quartiles = f"percentile({value}, {literal(tuple(QUARTILES.values()))})"
-        columns = {name: f"{quartiles}[{index}]" for index, name in enumerate(QUARTILES)}
-        return small.repartition(key).groupBy(key).agg(*named(**columns))
-
-    sizes = values.groupBy(key).count()
-    hot_keys = materialize(sizes.where(f"count > {max_group_rows}").drop("count"))
+    hot_keys = materialize(sizes.where(f"{size} > {max_group_rows}").select(key))
     if hot_keys.isEmpty():
-        return in_memory(values)
+        return _sorted_quartiles(values, value, key)
     hot_counts = value_counts(values.join(hot_keys, key, "left_semi"), value, [key])
-    ordinary = in_memory(values.join(hot_keys, key, "left_anti"))
+    ordinary = _sorted_quartiles(values.join(hot_keys, key, "left_anti"), value, key)
     return ordinary.unionByName(exact_quantiles(hot_counts, [key]))
 
 
+def _sorted_quartiles(values: DataFrame, value: str, key: str) -> DataFrame:
+    """Quartiles of groups known to be small. A sorted array costs less than ``percentile``."""
+
+    def interpolated(level: float) -> str:
+        position = f"((size(sorted) - 1) * {literal(level)})"
+        return _between(f"sorted[floor({position})]", f"sorted[ceil({position})]", position)
+
+    groups = values.repartition(key).groupBy(key)
+    arrays = groups.agg(*named(sorted=f"sort_array(collect_list({value}))"))
+    return arrays.select(key, *named(**{name: interpolated(p) for name, p in QUARTILES.items()}))
+
+
+def _between(lower: str, upper: str, position: str) -> str:
+    return f"{lower} + ({upper} - {lower}) * ({position} % 1)"
+
+
 def with_tiers(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Add each row's ``percentile`` in its group, ties averaged, and its tier ``level`` 0 to 2.
 

@@ -62,13 +62,18 @@ class Series:
         def per_channel(formula: str) -> str:
             return f"array({', '.join(formula.format(channel) for channel in channels)})"
 
-        steps = f"sort_array(collect_list(struct(day, {per_channel('double({})')} AS step)))"
+        numbers = ", ".join(f"double({channel}) AS {channel}" for channel in channels)
+        steps = f"sort_array(collect_list(struct(day, {numbers})))"
+        if len(channels) == 1:
+            values = f"steps.{channels[0]}"
+        else:
+            values = f"flatten(transform(steps, step -> {per_channel('step.{}')}))"
         lows, highs = per_channel("double(min({}))"), per_channel("double(max({}))")
         packed = (
             days.where(all_present(["day", *channels]))
             .groupBy(*by)
             .agg(*named(steps=steps, lows=lows, highs=highs))
-            .selectExpr(*by, "steps.day AS days", "flatten(steps.step) AS values", "lows", "highs")
+            .selectExpr(*by, "steps.day AS days", f"{values} AS values", "lows", "highs")
         )
         return cls(packed, tuple(channels), tuple(by))
 

@@ -18,6 +18,7 @@ from gridtally.operators.group_fits import least_squares_per_group
 from gridtally.operators.ranks import quartiles_per_key
 from gridtally.operators.trends import rolling_mean, with_day_numbers
 from gridtally.sources.inputs import Inputs
+from gridtally.sources.scratch import materialize
 
 
 def household_rolling_mean(spark: SparkSession, input_dir: str, span: int = 30) -> DataFrame:
@@ -43,12 +44,13 @@ def household_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         "stddev": "stddev_samp(energy_sum)",
         "minimum": "min(energy_sum)",
     }
+    maximum = {"maximum": "max(energy_sum)"}
+    summary = materialize(readings.groupBy("lclid").agg(*named(**figures, **maximum)))
+    quartiles = quartiles_per_key(readings, "energy_sum", summary.select("lclid", "readings"))
     return (
-        readings.groupBy("lclid")
-        .agg(*named(**figures, maximum="max(energy_sum)"))
-        .join(active_days(readings), "lclid")
-        .join(quartiles_per_key(readings, "energy_sum", "lclid"), "lclid", "left")
-        .selectExpr("lclid", "active_days", *figures, *QUARTILES, "maximum")
+        summary.join(active_days(readings), "lclid")
+        .join(quartiles, "lclid", "left")
+        .selectExpr("lclid", "active_days", *figures, *QUARTILES, *maximum)
     )
 
 

@@ -116,10 +116,9 @@ def merge_reading_files(
         no_file = ("bigint(NULL) AS file_id", "CAST(NULL AS timestamp_ntz) AS file_received_at")
         stored = inputs.readings.selectExpr(*READING_COLUMNS, *no_file)
     lines = parse_deliveries(inputs.table(DELIVERIES))
-    changes = accepted_lines(lines, "received_at AS file_received_at").where("lclid IS NOT NULL")
-    merged = merge_newest(
-        stored, materialize(changes), keys=["lclid", "day"], version=["file_received_at", "file_id"]
-    )
+    delivered = materialize(accepted_lines(lines, "received_at AS file_received_at"))
+    changes = delivered.where("lclid IS NOT NULL")
+    merged = merge_newest(stored, changes, ["lclid", "day"], ["file_received_at", "file_id"])
     return table.replace(merged).drop("file_received_at")
 
 

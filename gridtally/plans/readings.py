@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.domain import ENERGY_MEASURES, GROUPS, SEASONS, TARIFFS, TIERS
 from gridtally.functions.calendar import calendar_columns
-from gridtally.functions.expressions import literal, named
+from gridtally.functions.expressions import named
 from gridtally.functions.labels import label_at, position_of, tier_level
 from gridtally.functions.statistics import HIGH_FENCE, LOW_FENCE, QUARTILES
 from gridtally.operators.demand import analysed_groups, metered
@@ -23,6 +23,7 @@ from gridtally.operators.ranks import (
     value_counts,
     value_percentiles,
 )
+from gridtally.operators.sketches import sketched_quantiles
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.scratch import materialize
 
@@ -33,9 +34,6 @@ _BOX_DIMENSIONS = {
     "tariff": ("stdortou", TARIFFS),
 }
 
-# Sketched quantiles are off by at most 1/2000 of the rows, half of the promised 0.1%.
-_SKETCH_ACCURACY = 2000
-
 _GROUP_AND_SEASON = ["acorn_grouped", "season"]
 
 
@@ -123,20 +121,9 @@ def reading_quartiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     The count and the extremes are exact.
     """
     inputs = Inputs(spark, input_dir)
-    levels = literal(tuple(QUARTILES.values()))
-    summaries = ", ".join(
-        f"struct({literal(x)} AS measure, min({x}) AS minimum, max({x}) AS maximum,"
-        f" percentile_approx({x}, {levels}, {_SKETCH_ACCURACY}) AS quartiles)"
-        for x in ENERGY_MEASURES
-    )
-    quartiles = (f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES))
-    return (
-        enrich_readings(inputs.readings, inputs.households)
-        .groupBy("season")
-        .agg(*named(readings="count(*)", summaries=f"array({summaries})"))
-        .selectExpr("season", "readings", "inline(summaries)")
-        .selectExpr("season", "measure", "readings", "minimum", *quartiles, "maximum")
-    )
+    readings = enrich_readings(inputs.readings, inputs.households)
+    quartiles = sketched_quantiles(readings, ENERGY_MEASURES, ["season"], QUARTILES)
+    return quartiles.withColumnRenamed("count", "readings")
 
 
 def tier_thresholds_approx(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -145,10 +132,9 @@ def tier_thresholds_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     A second pass counts exactly how many readings those cut points put into each tier.
     """
     readings = _grouped_readings(Inputs(spark, input_dir))
-    thirds = f"percentile_approx(energy_sum, array(1D / 3, 2D / 3), {_SKETCH_ACCURACY})"
-    cuts = readings.groupBy(*_GROUP_AND_SEASON).agg(
-        *named(low_cut=f"{thirds}[0]", high_cut=f"{thirds}[1]")
-    )
+    thirds = {"low_cut": 1 / 3, "high_cut": 2 / 3}
+    sketched = sketched_quantiles(readings, ["energy_sum"], _GROUP_AND_SEASON, thirds)
+    cuts = sketched.selectExpr(*_GROUP_AND_SEASON, *thirds)
     counts = {
         "low_count": "count_if(energy_sum <= low_cut)",
         "normal_count": "count_if(energy_sum > low_cut AND energy_sum <= high_cut)",

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridtally.domain import ENERGY_MEASURES
-from gridtally.functions.csv_text import parse_day, parse_number, split_fields, split_lines
+from gridtally.functions.csv_text import (
+    finite,
+    parse_day,
+    parse_number,
+    split_fields,
+    split_lines,
+    unquote,
+)
 from gridtally.functions.expressions import literal
 from gridtally.sources.outputs import Outputs
 from gridtally.sources.schemas import READINGS
@@ -32,38 +39,39 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     name, from 1, or 0 if it has not. Files are parsed where they are read; nothing is shuffled.
     """
     about_file = ("file_id", "file_name", "received_at")
+    header = f"transform({split_fields('first_line')}, name -> {unquote('name')})"
     positions = f"transform({literal(EXPECTED_HEADERS)}, name -> int(array_position(header, name)))"
     lines = (
-        files.selectExpr(*about_file, f"coalesce({split_lines('content')}, array()) AS lines")
+        files.selectExpr(*about_file, f"{split_lines('content')} AS lines")
         .selectExpr("*", "coalesce(get(lines, 0), '') AS first_line")
-        .selectExpr("*", f"{split_fields('first_line')} AS header")
-        .selectExpr(*about_file, "lines", "size(header) AS width", f"{positions} AS positions")
-        .selectExpr(
-            *about_file,
-            "width",
-            "positions",
-            "posexplode_outer(slice(lines, 2, size(lines))) AS (line_index, line)",
-        )
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("*", "size(header) AS width", f"{positions} AS positions")
+        .selectExpr("*", "posexplode_outer(slice(lines, 2, size(lines))) AS (line_index, line)")
+        # Coming from a generator, the split is done once and not copied into later filters.
+        .selectExpr("*", f"explode(array({split_fields('line')})) AS fields")
     )
-    texts = lines.selectExpr("*", f"{split_fields('line')} AS fields").selectExpr(
+    field = {
+        column: f"get(fields, positions[{index}] - 1)"
+        for index, column in enumerate(READING_COLUMNS)
+    }
+    typed = lines.selectExpr(
         "*",
-        *(
-            f"get(fields, positions[{index}] - 1) AS {column}"
-            for index, column in enumerate(READING_COLUMNS)
-        ),
+        f"{unquote(field['lclid'])} AS lclid",
+        f"{parse_day(field['day'])} AS day",
+        *(f"{parse_number(field[measure])} AS {measure}" for measure in ENERGY_MEASURES),
     )
-    return texts.selectExpr(
+    return typed.selectExpr(
         *about_file,
         "positions",
         "line_index + 1 AS line_no",
         "line",
         "nullif(lclid, '') AS lclid",
-        f"{parse_day('day')} AS day",
-        *(f"{parse_number(measure)} AS {measure}" for measure in ENERGY_MEASURES),
-        f"""CASE WHEN line IS NULL THEN NULL
-                 WHEN size(fields) > width THEN 'too_wide'
-                 WHEN {parse_day("day")} IS NULL THEN 'bad_day'
-                 ELSE 'accepted' END AS verdict""",
+        "day",
+        *(f"{finite(measure)} AS {measure}" for measure in ENERGY_MEASURES),
+        """CASE WHEN line IS NULL THEN NULL
+                WHEN size(fields) > width THEN 'too_wide'
+                WHEN day IS NULL THEN 'bad_day'
+                ELSE 'accepted' END AS verdict""",
     )
 
 

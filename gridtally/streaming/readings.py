@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.domain import HISTORY_END
 from gridtally.functions.expressions import literal, named, over
 from gridtally.models.linear import LeastSquares, LinearModel
-from gridtally.operators.demand import metered
+from gridtally.operators.demand import household_days
 from gridtally.operators.enrich import IS_COMPLETE, enrich_readings, with_holiday_flag, with_weather
+from gridtally.operators.joins import join_lookup
 from gridtally.operators.series import NEXT_DAY
 from gridtally.plans.regression import READING_FEATURES, reading_moments, reading_samples
 from gridtally.sources.inputs import Inputs
@@ -89,31 +90,22 @@ def stream_quality_monitor(
     A reading is late if it arrives more than a day after the day that it measures.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    delay = "datediff(arrival_day, day)"
     counts = {
-        "readings": "sum(readings)",
-        "null_ids": "sum(IF(lclid IS NULL, readings, 0))",
-        "null_days": "sum(null_days)",
-        "null_energy": "sum(null_energy)",
-        "unregistered": "sum(IF(lclid IS NOT NULL AND registered IS NULL, readings, 0))",
-        "late": "sum(late)",
+        "readings": "count(*)",
+        "null_ids": "count_if(lclid IS NULL)",
+        "null_days": "count_if(day IS NULL)",
+        "null_energy": "count_if(energy_sum IS NULL)",
+        "unregistered": "count_if(lclid IS NOT NULL AND registered IS NULL)",
+        "late": f"count_if({delay} > 1)",
     }
     schema = {"arrival_day": "date", **dict.fromkeys(counts, "bigint"), "max_delay_days": "int"}
     totals = outputs.table("feed_quality", schema, keys=["arrival_day"])
     register = inputs.households.selectExpr("lclid", "true AS registered")
 
     def apply(readings: DataFrame, load: str) -> None:
-        # Counting per id first keeps a hot id out of the join with the register.
-        per_id = readings.groupBy("arrival_day", "lclid").agg(
-            *named(
-                readings="count(*)",
-                null_days="count_if(day IS NULL)",
-                null_energy="count_if(energy_sum IS NULL)",
-                late="count_if(datediff(arrival_day, day) > 1)",
-                delay="max(datediff(arrival_day, day))",
-            )
-        )
-        per_day = per_id.join(register, "lclid", "left").groupBy("arrival_day")
-        increments = per_day.agg(*named(**counts, max_delay_days="max(delay)"))
+        per_day = join_lookup(readings, register, ["lclid"], "left").groupBy("arrival_day")
+        increments = per_day.agg(*named(**counts, max_delay_days=f"max({delay})"))
         add_to_totals(totals, increments, load, merges={"max_delay_days": "max"})
 
     stream = inputs.stream(READINGS, files_per_batch).selectExpr(
@@ -136,18 +128,18 @@ def stream_household_lookback(
     so nothing older has to be remembered.
     """
     outputs, length = Outputs(spark, output_dir), NEXT_DAY.length
-    schema = {"lclid": "string", "recent": "array<struct<day:date,readings:bigint,kwh:double>>"}
+    entry = "struct<day:date,readings:bigint,total_kwh:double>"
+    schema = {"lclid": "string", "recent": f"array<{entry}>"}
     lookbacks = outputs.table("household_lookback", schema, keys=["lclid"])
 
     def apply(readings: DataFrame, load: str) -> None:
-        arrived = named(readings="count(*)", kwh="sum(energy_sum)", touched="true")
-        days = readings.groupBy("lclid", "day").agg(*arrived)
+        days = household_days(readings).selectExpr("*", "true AS touched")
         if lookbacks.exists():
             stored = lookbacks.read().selectExpr("lclid", "inline(recent)", "false AS touched")
-            merged = named(readings="sum(readings)", kwh="sum(kwh)", touched="bool_or(touched)")
+            sums = {"readings": "sum(readings)", "total_kwh": "sum(total_kwh)"}
             both = days.unionByName(stored).repartition("lclid")
-            days = both.groupBy("lclid", "day").agg(*merged)
-        recent = "sort_array(collect_list(struct(day, readings, kwh)))"
+            days = both.groupBy("lclid", "day").agg(*named(**sums, touched="bool_or(touched)"))
+        recent = "sort_array(collect_list(struct(day, readings, total_kwh)))"
         households = (
             days.selectExpr("*", f"row_number() {over(['lclid'], 'day DESC')} AS age")
             .where(f"age <= {length}")
@@ -156,13 +148,13 @@ def stream_household_lookback(
         )
         lookbacks.upsert(households.where("touched").drop("touched"), load)
 
-    stream = metered(Inputs(spark, input_dir).stream(READINGS, files_per_batch))
+    stream = Inputs(spark, input_dir).stream(READINGS, files_per_batch)
     stream = stream.selectExpr("lclid", "day", "energy_sum")
     for_each_batch(stream, outputs, "household_lookback", apply)
     return lookbacks.read().selectExpr(
         "lclid",
         "array_min(recent.day) AS first_day",
         "array_max(recent.day) AS last_day",
-        "transform(recent, entry -> entry.kwh / entry.readings) AS recent_kwh",
+        "transform(recent, entry -> entry.total_kwh / entry.readings) AS recent_kwh",
         f"size(recent) = {length} AS is_ready",
     )

@@ -96,7 +96,8 @@ def test_sliced_percentiles_equal_average_ranks(spark, spread):
 
 @pytest.mark.parametrize("max_group_rows", [0, 600, 10_000])
 def test_quartiles_are_exact_on_both_sides_of_the_size_limit(spark, spread, max_group_rows):
-    actual = ranks.quartiles_per_key(spark.createDataFrame(spread), "x", "key", max_group_rows)
+    rows = spark.createDataFrame(spread)
+    actual = ranks.quartiles_per_key(rows, "x", rows.groupBy("key").count(), max_group_rows)
     expected = spread.groupby("key").x.quantile([0.25, 0.5, 0.75]).unstack()
     by_key = actual.toPandas().set_index("key").sort_index()
     np.testing.assert_allclose(by_key, expected, rtol=1e-13)
