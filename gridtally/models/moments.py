@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -86,11 +87,10 @@ def sum_by_split(
         .selectExpr("split", "posexplode(sums) AS (entry, part)")
         .groupBy("split", "entry")
         .agg(*named(total="sum(part)"))
-        .toArrow()
-        .sort_by("entry")
+        .groupBy("split")
+        .agg(*named(totals="sort_array(collect_list(struct(entry, total))).total"))
     )
-    splits, values = totals["split"].to_numpy(), totals["total"].to_numpy()
-    return {split: values[splits == split] for split in set(splits)}
+    return {row.split: np.array(row.totals) for row in totals.collect()}
 
 
 def moments_by_split(
@@ -98,11 +98,17 @@ def moments_by_split(
 ) -> dict[str, Moments]:
     """The moments of ``design(inputs, target)`` per split, in one pass. For wide feature arrays."""
 
-    def gram(inputs: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    def upper_gram(inputs: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
         rows = np.column_stack([np.ones(len(target)), design(inputs, target)])
-        return rows.T @ (rows * weight[:, None])
+        return (rows.T @ (rows * weight[:, None]))[np.triu_indices(rows.shape[1])]
 
-    return {
-        split: Moments.from_gram(flat.reshape(int(np.sqrt(flat.size)), -1))
-        for split, flat in sum_by_split(samples, gram).items()
-    }
+    sums = sum_by_split(samples, upper_gram)
+    return {split: Moments.from_gram(_symmetric(upper)) for split, upper in sums.items()}
+
+
+def _symmetric(upper: np.ndarray) -> np.ndarray:
+    """The symmetric matrix with this upper triangle."""
+    size = math.isqrt(2 * len(upper))
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper
+    return matrix + np.triu(matrix, 1).T

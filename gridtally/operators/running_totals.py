@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gridtally.functions.expressions import is_in, named, over
 from gridtally.operators.activity import BLOCK, summarize_activity
-from gridtally.sources.tables import StoredTable
+from gridtally.sources.tables import KeyedTable, StoredTable
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -38,7 +38,7 @@ def record_activity(
 
 
 def add_to_totals(
-    totals: StoredTable, increments: DataFrame, load: str, merges: Mapping[str, str] | None = None
+    totals: KeyedTable, increments: DataFrame, load: str, merges: Mapping[str, str] | None = None
 ) -> None:
     """Add a load's increments to a keyed table, writing only the keys that the load touches.
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.concurrency import all_at_once
 from gridtally.functions.expressions import is_in, literal, named
+from gridtally.models.metrics_log import LOG_KEYS, MetricsLog
 from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals
 from gridtally.operators.demand import DEMAND_COLUMNS, dated, with_demand
 from gridtally.operators.enrich import IS_COMPLETE
 from gridtally.operators.merges import latest_per_key, merge_newest, stack
+from gridtally.operators.running_totals import add_to_totals, record_activity
 from gridtally.sources.deliveries import (
     EXPECTED_HEADERS,
     READING_COLUMNS,
@@ -22,14 +24,15 @@ from gridtally.sources.deliveries import (
     parse_deliveries,
 )
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.metrics_log import LOG_KEYS, MetricsLog
 from gridtally.sources.outputs import Outputs
-from gridtally.sources.schemas import DELIVERIES, EXPORT_TABLES, MODEL_RUNS, TableSpec
+from gridtally.sources.schemas import DELIVERIES, EXPORT_TABLES, MODEL_RUNS, READINGS, TableSpec
 from gridtally.sources.scratch import materialize
-from gridtally.streaming.totals import add_to_totals, record_activity
 
 _DATING_COLUMNS = ("day", "temperature_max_time", "bank_holiday")
 
+_WINNING_FILE = {"file_id": "bigint", "file_received_at": "timestamp_ntz"}
+_MERGED_SCHEMA = {**{name: READINGS.schema[name] for name in READING_COLUMNS}, **_WINNING_FILE}
+
 
 def load_source_folder(
     spark: SparkSession,
@@ -41,7 +44,7 @@ def load_source_folder(
     """Load the four CSV files of a metering export into typed tables, and describe each.
 
     Columns are found by header, in any order. An unreadable date or time becomes null, or with
-    ``strict`` stops the load. The output folder can serve as the input folder of any other job.
+    ``strict`` stops the load. The output folder can serve as the input folder of the analyses.
     """
     inputs, outputs = Inputs(spark, input_dir, strict, multiline), Outputs(spark, output_dir)
 
@@ -106,20 +109,20 @@ def merge_reading_files(
 
     The table starts as the readings. For each household and day, the lines of the file received
     last replace all stored rows. The table remembers that file, so deliveries may be applied
-    again, or in any order, with the same result.
+    again, or in any order, with the same result. Later runs rewrite only the months they touch.
     """
     inputs = Inputs(spark, input_dir)
-    table = Outputs(spark, output_dir).table("merged_readings")
-    if table.exists():
-        stored = table.read()
-    else:
-        no_file = ("bigint(NULL) AS file_id", "CAST(NULL AS timestamp_ntz) AS file_received_at")
-        stored = inputs.readings.selectExpr(*READING_COLUMNS, *no_file)
     lines = parse_deliveries(inputs.table(DELIVERIES))
     delivered = materialize(accepted_lines(lines, "received_at AS file_received_at"))
     changes = delivered.where("lclid IS NOT NULL")
+    table = Outputs(spark, output_dir).monthly("merged_readings", _MERGED_SCHEMA)
+    if table.exists():
+        stored = table.read_months_of(changes)
+    else:
+        no_file = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _WINNING_FILE.items())
+        stored = inputs.readings.selectExpr(*READING_COLUMNS, *no_file)
     merged = merge_newest(stored, changes, ["lclid", "day"], ["file_received_at", "file_id"])
-    return table.replace(merged).drop("file_received_at")
+    return table.replace_months(merged).drop("file_received_at")
 
 
 def daily_demand_incremental(
@@ -133,7 +136,7 @@ def daily_demand_incremental(
     """
     outputs = Outputs(spark, output_dir)
     schema = {"day": "date", **TOTALS_SCHEMA, "loads": "bigint", "last_load": "date"}
-    totals = outputs.table("loaded_demand", schema, keys=["day"])
+    totals = outputs.keyed("loaded_demand", ["day"], schema)
     ledger = outputs.table("loaded_demand_activity")
 
     def ledger_quarters() -> list[date]:

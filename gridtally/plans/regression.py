@@ -16,6 +16,7 @@ from gridtally.functions.expressions import literal_table, named
 from gridtally.functions.labels import position_of
 from gridtally.models.kernel import KernelRidge
 from gridtally.models.linear import Lasso, LeastSquares, Ridge
+from gridtally.models.metrics_log import DATA_SCHEMA_VERSION, MetricsLog
 from gridtally.models.moments import Moments, cell_moments
 from gridtally.models.neighbours import NearestNeighbours
 from gridtally.models.network import NetworkRegressor
@@ -28,7 +29,6 @@ from gridtally.operators.joins import join_lookup
 from gridtally.operators.splits import TEST_SHARE, exact_split, hash_split, ranked_split
 from gridtally.plans.features import build_daily_features
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.metrics_log import DATA_SCHEMA_VERSION, MetricsLog
 from gridtally.sources.outputs import Outputs
 from gridtally.sources.schemas import SCORES
 from gridtally.sources.scratch import materialize

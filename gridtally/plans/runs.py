@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.concurrency import all_at_once
 from gridtally.domain import CUTOFF_DAY
 from gridtally.functions.expressions import literal_table
+from gridtally.models.metrics_log import MetricsLog
 from gridtally.models.samples import Regressor
 from gridtally.operators.checks import require_passed
 from gridtally.operators.demand import analysed_groups, dated, roll_up, segment_demand
@@ -27,7 +28,6 @@ from gridtally.plans.forecasting import complete_steps, forecast_from_features,
 from gridtally.plans.quality import check_inputs
 from gridtally.plans.regression import compare_regressors, comparison_samples
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.metrics_log import MetricsLog
 from gridtally.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from gridtally.session import shared_dir
 from gridtally.sources.folders import Folder
 from gridtally.sources.schemas import Schema
-from gridtally.sources.tables import StoredTable
+from gridtally.sources.tables import CsvTable, KeyedTable, MonthlyTable, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -52,15 +52,17 @@ class Outputs:
             log.info("Writing results to %s", output_dir)
         self.folder = Folder(spark, str(output_dir))
 
-    def table(
-        self, name: str, schema: Schema | None = None, keys: Sequence[str] = ()
-    ) -> StoredTable:
-        """The Parquet table of this name."""
-        return StoredTable(self.folder / name, schema, keys)
+    def table(self, name: str, schema: Schema | None = None) -> StoredTable:
+        return StoredTable(self.folder / name, schema)
 
-    def csv(self, name: str, schema: Schema | None = None) -> StoredTable:
-        """The CSV table of this name. Each of its files has a header."""
-        return StoredTable(self.folder / name, schema, csv=True)
+    def csv(self, name: str, schema: Schema | None = None) -> CsvTable:
+        return CsvTable(self.folder / name, schema)
+
+    def keyed(self, name: str, keys: Sequence[str], schema: Schema | None = None) -> KeyedTable:
+        return KeyedTable(self.folder / name, keys, schema)
+
+    def monthly(self, name: str, schema: Schema | None = None) -> MonthlyTable:
+        return MonthlyTable(self.folder / name, schema)
 
     def documents(self, name: str) -> Documents:
         return Documents(self.folder / name)

@@ -10,9 +10,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from posixpath import basename
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from gridtally.functions.expressions import literal_table, over
 from gridtally.sources.csv_files import CSV_DIALECT
@@ -23,9 +24,8 @@ from gridtally.sources.schemas import Schema, ddl
 MAX_DELTAS = 16
 
 _VERSION_NAME = re.compile(r"(\d{8})-(full|delta)-(\w+)-[0-9a-f]{8}")
-
-# With a null marker that never occurs, only unquoted empty fields are read as null.
-_CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
+_MONTH = "trunc(day, 'month')"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Version(NamedTuple):
@@ -36,27 +36,16 @@ class _Version(NamedTuple):
 
 
 class StoredTable:
-    """A Parquet or CSV table: its latest full version, plus the deltas written after it.
+    """A Parquet table: its latest full version, plus the deltas written after it.
 
     Deltas are labelled with the load that they came from. Writing a load a second time does
-    nothing, which is what makes retried micro-batches and restarted jobs safe.
-
-    Args:
-        schema: Needed to read a CSV table, or to read an absent table as an empty one.
-        keys: Makes this a keyed table, in which a later row replaces that of the same key.
+    nothing, which is what makes retried micro-batches and restarted jobs safe. With a ``schema``,
+    an absent table reads as an empty one.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        schema: Schema | None = None,
-        keys: Sequence[str] = (),
-        csv: bool = False,
-    ) -> None:
+    def __init__(self, folder: Folder, schema: Schema | None = None) -> None:
         self.folder = folder
-        self.keys = list(keys)
         self._schema = schema
-        self._csv = csv
         self._versions = [
             _Version(int(match[1]), match[2], match[3], (folder / name).path)
             for name in folder.names()
@@ -66,29 +55,20 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._versions)
 
-    def loads(self) -> list[str]:
-        """The loads that have been written completely, oldest first."""
-        return [version.load for version in self._versions]
-
     def has(self, load: str) -> bool:
-        return load in self.loads()
+        """Whether this load has been written completely."""
+        return any(version.load == load for version in self._versions)
 
     def current_paths(self) -> list[str]:
-        """The folders that make up the table now, oldest first."""
+        """The folders that make up the table now."""
         full = [index for index, version in enumerate(self._versions) if version.kind == "full"]
         return [version.path for version in self._versions[max(full, default=0) :]]
 
     def read(self) -> DataFrame:
-        paths = self.current_paths()
-        rows = self._scan(paths)
-        if not self.keys or len(paths) < 2:
-            return rows
-        newest_first = over(self.keys, "_metadata.file_path DESC")
-        ranked = rows.selectExpr("*", f"row_number() {newest_first} AS recency")
-        return ranked.where("recency = 1").drop("recency")
+        return self._scan(self.current_paths())
 
     def read_load(self, load: str) -> DataFrame:
-        """The rows written for one load. After an upsert they include every changed row."""
+        """The rows that were written for one load."""
         return self._scan([version.path for version in self._versions if version.load == load])
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -101,39 +81,87 @@ class StoredTable:
         if not self.has(load):
             self._write(rows, "delta", load)
 
-    def upsert(self, rows: DataFrame, load: str) -> None:
-        """Store a load's new and changed rows, one per key, leaving the other keys alone."""
-        if not self.keys:
-            raise ValueError(f"{self.folder.path} has no keys to upsert by")
-        if self.has(load):
-            return
-        if len(self.current_paths()) < MAX_DELTAS:
-            self._write(rows, "delta", load)
-        else:
-            untouched = self.read().join(rows, self.keys, "left_anti")
-            self._write(rows.unionByName(untouched), "full", load)
-
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
         number = self._versions[-1].number + 1 if self._versions else 1
         name = f"{number:08d}-{kind}-{load}-{uuid.uuid4().hex[:8]}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A load is named with letters, digits and underscores, not {load!r}")
         path = (self.folder / name).path
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if self._csv:
-            writer.options(**CSV_DIALECT).csv(path)
-        else:
-            writer.parquet(path)
+        self._writer(rows).options(**_MARK_SUCCESS).save(path, mode="errorifexists")
         self._schema = dict(rows.dtypes)
         self._versions.append(_Version(number, kind, load, path))
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        spark = self.folder.spark
-        if not paths:
-            if self._schema is None:
-                raise FileNotFoundError(f"There is no table {self.folder.path}")
-            return literal_table(spark, self._schema)
-        reader = spark.read.schema(ddl(self._schema)) if self._schema else spark.read
-        if self._csv:
-            return reader.options(**_CSV_READ_OPTIONS).csv(list(paths))
-        return reader.parquet(*paths)
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if paths:
+            return self._reader().load(paths, schema=ddl(self._schema) if self._schema else None)
+        if self._schema is None:
+            raise FileNotFoundError(f"There is no table {self.folder.path}")
+        return literal_table(self.folder.spark, self._schema)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
+
+    def _reader(self) -> DataFrameReader:
+        return self.folder.spark.read.format("parquet")
+
+
+class CsvTable(StoredTable):
+    """A table of CSV files with headers. Without a schema its columns are read as text."""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("csv").options(**CSV_DIALECT)
+
+    def _reader(self) -> DataFrameReader:
+        # With a null marker that never occurs, only unquoted empty fields are read as null.
+        reader = self.folder.spark.read.format("csv")
+        return reader.options(**CSV_DIALECT, multiLine=True, nullValue="\0")
+
+
+class KeyedTable(StoredTable):
+    """A table with one row per key, in which a later row replaces an earlier one."""
+
+    def __init__(self, folder: Folder, keys: Sequence[str], schema: Schema | None = None) -> None:
+        super().__init__(folder, schema)
+        self.keys = list(keys)
+
+    def read(self) -> DataFrame:
+        rows = super().read()
+        if len(self.current_paths()) < 2:
+            return rows
+        newest_first = over(self.keys, "_metadata.file_path DESC")
+        ranked = rows.selectExpr("*", f"row_number() {newest_first} AS recency")
+        return ranked.where("recency = 1").drop("recency")
+
+    def upsert(self, rows: DataFrame, load: str) -> None:
+        """Store a load's new and changed rows, and now and then all the others with them."""
+        if len(self.current_paths()) < MAX_DELTAS:
+            self.append(rows, load)
+        elif not self.has(load):
+            untouched = self.read().join(rows, self.keys, "left_anti")
+            self._write(rows.unionByName(untouched), "full", load)
+
+
+class MonthlyTable(StoredTable):
+    """A large table, kept by the month of its ``day`` so that a change rewrites only its months."""
+
+    def current_paths(self) -> list[str]:
+        newest = {
+            name: f"{path}/{name}"
+            for path in super().current_paths()
+            for name in Folder(self.folder.spark, path).names()
+            if name.startswith("month=")
+        }
+        return list(newest.values())
+
+    def read_months_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the months in which the dated ``rows`` fall. No other file is read."""
+        wanted = {f"month={month}" for (month,) in rows.selectExpr(_MONTH).distinct().collect()}
+        return self._scan([path for path in self.current_paths() if basename(path) in wanted])
+
+    def replace_months(self, rows: DataFrame) -> DataFrame:
+        """Replace, all at once, the months that ``rows`` has rows for; return the whole table."""
+        self._write(rows, "delta" if self.exists() else "full", "all")
+        return self.read()
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.selectExpr("*", f"{_MONTH} AS month")).partitionBy("month")

@@ -12,12 +12,12 @@ from gridtally.functions.expressions import literal, named, over
 from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals
 from gridtally.operators.demand import analysed_groups, dated, demand_by_group, with_demand
 from gridtally.operators.joins import join_lookup
+from gridtally.operators.running_totals import add_to_totals, record_activity
 from gridtally.sources import schemas
 from gridtally.sources.deliveries import DeliveryStore
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.outputs import Outputs
 from gridtally.streaming.runner import for_each_batch
-from gridtally.streaming.totals import add_to_totals, record_activity
 
 _GROUP_DAY = {"day": "date", "acorn_grouped": "string"}
 _ALERT = {**_GROUP_DAY, "season": "string", "demand": "double", "threshold": "double"}
@@ -37,7 +37,7 @@ def stream_daily_demand(
     """Keep each day's demand current as readings arrive; late ones revise their day."""
     outputs = Outputs(spark, output_dir)
     ledger = outputs.table("live_demand_activity")
-    totals = outputs.table("live_demand", {"day": "date", **TOTALS_SCHEMA}, keys=["day"])
+    totals = outputs.keyed("live_demand", ["day"], {"day": "date", **TOTALS_SCHEMA})
 
     def apply(readings: DataFrame, load: str) -> None:
         add_to_totals(totals, daily_totals(record_activity(ledger, readings, load)), load)
@@ -60,7 +60,7 @@ def stream_reading_files(
     outputs = Outputs(spark, output_dir)
     store = DeliveryStore(outputs, "streamed")
     ledger = outputs.table("delivered_demand_activity")
-    totals = outputs.table("delivered_demand", {"day": "date", **TOTALS_SCHEMA}, keys=["day"])
+    totals = outputs.keyed("delivered_demand", ["day"], {"day": "date", **TOTALS_SCHEMA})
 
     def apply(files: DataFrame, load: str) -> None:
         readings = store.load(files, load)
@@ -101,8 +101,8 @@ def stream_high_tier_alerts(
         thresholds.replace(high_tier_thresholds(group_days))
     keys = list(_GROUP_DAY)
     ledger = outputs.table("live_group_demand_activity")
-    totals = outputs.table("live_group_demand", {**_GROUP_DAY, **TOTALS_SCHEMA}, keys)
-    alerts = outputs.table("high_tier_alerts", {**_ALERT, "is_active": "boolean"}, keys)
+    totals = outputs.keyed("live_group_demand", keys, {**_GROUP_DAY, **TOTALS_SCHEMA})
+    alerts = outputs.keyed("high_tier_alerts", keys, {**_ALERT, "is_active": "boolean"})
 
     def apply(readings: DataFrame, load: str) -> None:
         grouped = join_lookup(readings, analysed_groups(inputs.households), ["lclid"])

@@ -13,13 +13,13 @@ from gridtally.models.linear import LeastSquares, LinearModel
 from gridtally.operators.demand import household_days
 from gridtally.operators.enrich import IS_COMPLETE, enrich_readings, with_holiday_flag, with_weather
 from gridtally.operators.joins import join_lookup
+from gridtally.operators.running_totals import add_to_totals
 from gridtally.operators.series import NEXT_DAY
 from gridtally.plans.regression import READING_FEATURES, reading_moments, reading_samples
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.outputs import Outputs
 from gridtally.sources.schemas import READINGS
 from gridtally.streaming.runner import append_to_tables, for_each_batch
-from gridtally.streaming.totals import add_to_totals
 
 
 def stream_enriched_readings(
@@ -100,7 +100,7 @@ def stream_quality_monitor(
         "late": f"count_if({delay} > 1)",
     }
     schema = {"arrival_day": "date", **dict.fromkeys(counts, "bigint"), "max_delay_days": "int"}
-    totals = outputs.table("feed_quality", schema, keys=["arrival_day"])
+    totals = outputs.keyed("feed_quality", ["arrival_day"], schema)
     register = inputs.households.selectExpr("lclid", "true AS registered")
 
     def apply(readings: DataFrame, load: str) -> None:
@@ -130,7 +130,7 @@ def stream_household_lookback(
     outputs, length = Outputs(spark, output_dir), NEXT_DAY.length
     entry = "struct<day:date,readings:bigint,total_kwh:double>"
     schema = {"lclid": "string", "recent": f"array<{entry}>"}
-    lookbacks = outputs.table("household_lookback", schema, keys=["lclid"])
+    lookbacks = outputs.keyed("household_lookback", ["lclid"], schema)
 
     def apply(readings: DataFrame, load: str) -> None:
         days = household_days(readings).selectExpr("*", "true AS touched")

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from gridtally.catalog import JOBS
+from gridtally.concurrency import side_by_side
 from gridtally.domain import DEMAND
 from gridtally.models.linear import Lasso, LeastSquares, Ridge
+from gridtally.models.metrics_log import MetricsLog
 from gridtally.models.neighbours import NearestNeighbours
 from gridtally.models.samples import Samples, predict
 from gridtally.models.trees import gradient_boosting
@@ -18,7 +22,6 @@ from gridtally.plans import regression
 from gridtally.plans.features_sql import DAILY_FEATURES
 from gridtally.plans.regression_sql import READING_SAMPLES
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.metrics_log import MetricsLog
 from gridtally.sources.outputs import Outputs
 from tests.support import Broken, rmse, rows_of, run_sql
 from tests.tables import reading, rough_tables, write_tables
@@ -109,17 +112,30 @@ def mae(actual, predicted) -> float:
     return float(np.mean(np.abs(actual - predicted)))
 
 
-@pytest.mark.parametrize(
-    ("job", "error"),
-    [
-        (regression.forest_regression, rmse),
-        (regression.boosted_regression, rmse),
-        (regression.network_regression, rmse),
-        (regression.kernel_regression, mae),
-    ],
-)
-def test_flexible_models_beat_a_line_and_log_their_scores(spark, sample_dir, tmp_path, job, error):
-    rows = job(spark, sample_dir, tmp_path).toArrow().to_pandas()
+FLEXIBLE_MODELS = {
+    "forest_regression": rmse,
+    "boosted_regression": rmse,
+    "network_regression": rmse,
+    "kernel_regression": mae,
+}
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, tmp_path_factory):
+    """The slow trainings, run side by side: each job's rows and its metrics log."""
+
+    def run(name, output_dir):
+        rows = JOBS[name](spark, sample_dir, output_dir).toArrow().to_pandas()
+        return rows, MetricsLog(Outputs(spark, output_dir)).read()
+
+    names = [*FLEXIBLE_MODELS, "regressor_comparison"]
+    steps = {name: partial(run, name, tmp_path_factory.mktemp(name)) for name in names}
+    return side_by_side(spark, steps)
+
+
+@pytest.mark.parametrize(("name", "error"), list(FLEXIBLE_MODELS.items()))
+def test_flexible_models_beat_a_line_and_log_their_scores(trained, sample_dir, name, error):
+    rows, log = trained[name].result()
     assert len(rows) == len(run_sql(READING_SAMPLES, sample_dir))
     assert np.isfinite(rows.predicted_kwh).all()
     assert (rows.groupby(FEATURES).predicted_kwh.nunique() == 1).all()
@@ -128,8 +144,8 @@ def test_flexible_models_beat_a_line_and_log_their_scores(spark, sample_dir, tmp
     line = np.linalg.lstsq(train[["one", *FEATURES]], train.energy_sum)[0]
     line_error = error(test.energy_sum, test[["one", *FEATURES]] @ line)
     assert error(test.energy_sum, test.predicted_kwh) < line_error
-    (entry,) = MetricsLog(Outputs(spark, tmp_path)).read().collect()
-    assert entry.model_type == job.__name__
+    (entry,) = log.collect()
+    assert entry.model_type == name
     assert entry.rmse == pytest.approx(rmse(test.energy_sum, test.predicted_kwh), abs=1e-4)
 
 
@@ -161,8 +177,8 @@ def test_fewer_than_k_train_samples_are_all_used(spark):
     assert rows_of(scored, "prediction", "farthest") == [(1, pytest.approx(3 / np.std([0, 1, 2])))]
 
 
-def test_eight_regressors_share_one_split(spark, sample_dir, tmp_path):
-    scores = regression.regressor_comparison(spark, sample_dir, tmp_path).toPandas()
+def test_eight_regressors_share_one_split(trained, sample_dir):
+    scores, log = trained["regressor_comparison"].result()
     days = run_sql(DAILY_FEATURES, sample_dir).to_pandas()
     size = len(days.dropna(subset=[DEMAND, "temperature_high"]))
     assert list(scores.model_type) == list(regression.default_regressors())
@@ -170,7 +186,7 @@ def test_eight_regressors_share_one_split(spark, sample_dir, tmp_path):
     np.testing.assert_allclose(scores.rmse**2, scores.mse)
     np.testing.assert_allclose(scores.mse / (1 - scores.r2), scores.mse[0] / (1 - scores.r2[0]))
     assert (scores.r2[scores.model_type != "Lasso"] > 0.2).all()
-    logged = MetricsLog(Outputs(spark, tmp_path)).read().where("data_schema_version = '1.0'")
+    logged = log.where("data_schema_version = '1.0'")
     both = scores.merge(logged.toPandas(), on="model_type")
     np.testing.assert_allclose(both.mse_y, scores.mse.round(4))
 

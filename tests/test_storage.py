@@ -7,11 +7,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from gridtally.models.metrics_log import MetricsLog
 from gridtally.operators.encoding import decode
 from gridtally.plans import demand, features, loading, loading_sql, preparation
 from gridtally.session import shared_dir
 from gridtally.sources import tables
-from gridtally.sources.metrics_log import MetricsLog
 from gridtally.sources.outputs import Outputs
 from tests.support import assert_same_rows, rows_of, run_sql, stop_once
 from tests.tables import rough_tables, write_tables
@@ -32,8 +32,8 @@ def test_upserts_replace_by_key_once_per_load_and_get_compacted(spark, tmp_path,
     outputs = Outputs(spark, tmp_path)
     for load in (0, 1, 2, 1, 3, 4):
         rows = spark.range(load, load + 2, numPartitions=1).selectExpr("id", f"{load} AS load")
-        outputs.table("keyed", keys=["id"]).upsert(rows, str(load))
-    table = outputs.table("keyed", keys=["id"])
+        outputs.keyed("keyed", ["id"]).upsert(rows, str(load))
+    table = outputs.keyed("keyed", ["id"])
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
     assert len(table.current_paths()) == 2
 
@@ -87,6 +87,8 @@ def test_deliveries_merge_to_the_same_table_in_any_order(spark, rough_dir, tmp_p
         input_dir = write_tables(tmp_path / str(step), {**rough_tables(), "reading_files": load})
         merged = loading.merge_reading_files(spark, input_dir, tmp_path / "out")
     assert_same_rows(merged, run_sql(loading_sql.MERGE_READING_FILES, rough_dir))
+    rewritten = (tmp_path / "out" / "merged_readings").glob("*-delta-*/month=*")
+    assert {month.name for month in rewritten} == {"month=2014-02-01"}
 
 
 def test_quarterly_loads_resume_and_touch_only_their_days(spark, rough_dir, tmp_path, monkeypatch):
@@ -97,7 +99,7 @@ def test_quarterly_loads_resume_and_touch_only_their_days(spark, rough_dir, tmp_
     written = sorted(tmp_path.rglob("*"))
     assert_same_rows(loading.daily_demand_incremental(spark, rough_dir, tmp_path), expected)
     assert sorted(tmp_path.rglob("*")) == written
-    table = Outputs(spark, tmp_path).table("loaded_demand")
+    table = Outputs(spark, tmp_path).keyed("loaded_demand", ["day"])
     touched = """SELECT DISTINCT day FROM daily_readings
                  WHERE received_at >= '2014-04-01' AND day IS NOT NULL"""
     assert_same_rows(table.read_load("20140401").select("day"), run_sql(touched, rough_dir))
