@@ -49,13 +49,14 @@ def over(by: Sequence[str] = (), order: str = "", frame: str = "") -> str:
     return f"OVER ({partition} {ordering} {frame})"
 
 
+def struct_of(**fields: str) -> str:
+    """A struct with one field per keyword, as SQL text."""
+    return f"struct({', '.join(f'{formula} AS {name}' for name, formula in fields.items())})"
+
+
 def inline_rows(rows: Iterable[Mapping[str, str]]) -> Column:
-    """A generator that emits one row per mapping of column name to formula."""
-    structs = (
-        "struct(" + ", ".join(f"{formula} AS {name}" for name, formula in row.items()) + ")"
-        for row in rows
-    )
-    return F.expr(f"inline(array({', '.join(structs)}))")
+    """A generator of one row per mapping of column name to formula, or to aggregate in ``agg``."""
+    return F.expr(f"inline(array({', '.join(struct_of(**row) for row in rows)}))")
 
 
 def literal_table(

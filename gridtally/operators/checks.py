@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from gridtally.errors import CheckFailedError
-from gridtally.functions.expressions import inline_rows, literal, named, over
+from gridtally.functions.expressions import inline_rows, literal, literal_table, named, over
+from gridtally.operators.describe import with_empty_cells
 
 
 def run_checks(rows: DataFrame, **checks: tuple[str, str]) -> DataFrame:
@@ -15,13 +16,15 @@ def run_checks(rows: DataFrame, **checks: tuple[str, str]) -> DataFrame:
 
     Each keyword gives the observed and the expected number as aggregates over ``rows``.
     """
-    outcomes = ", ".join(
-        f"struct({literal(name)} AS check_name, bigint(coalesce({observed}, 0)) AS observed,"
-        f" bigint(coalesce({expected}, 0)) AS expected)"
+    outcomes = (
+        {
+            "check_name": literal(name),
+            "observed": f"coalesce({observed}, 0L)",
+            "expected": f"coalesce({expected}, 0L)",
+        }
         for name, (observed, expected) in checks.items()
     )
-    listed = rows.agg(*named(outcomes=f"array({outcomes})")).selectExpr("inline(outcomes)")
-    return listed.selectExpr("*", "observed = expected AS passed")
+    return rows.agg(inline_rows(outcomes)).selectExpr("*", "observed = expected AS passed")
 
 
 def require_passed(checks: DataFrame) -> None:
@@ -47,17 +50,15 @@ def guard_unique_days(days: DataFrame, table: str) -> DataFrame:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per ``column_name``, its ``null_count`` and ``null_share``."""
-    totals = rows.agg(*named(row_count="count(*)", **{x: f"count({x})" for x in rows.columns}))
-    return totals.select(
-        inline_rows(
-            {
-                "column_name": literal(x),
-                "null_count": f"row_count - {x}",
-                "null_share": f"try_divide(row_count - {x}, row_count)",
-            }
-            for x in rows.columns
-        )
+    columns = (
+        {
+            "column_name": literal(x),
+            "null_count": f"count_if({x} IS NULL)",
+            "null_share": f"avg(int({x} IS NULL))",
+        }
+        for x in rows.columns
     )
+    return rows.agg(inline_rows(columns))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -76,22 +77,19 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     cells = rows.select(inline_rows(cell(i, *column) for i, column in enumerate(rows.dtypes)))
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    tally = f"array(sum(count), sum(IF({is_null}, count, 0)), count_if(NOT ({is_null})))"
-    return (
-        cells.groupBy("column_no", *slots.values())
-        .count()
-        .groupBy("column_no")
-        .agg(*named(tally=tally))
-        .agg(*named(tallies="map_from_entries(collect_list(struct(column_no, tally)))"))
-        .selectExpr("tallies", f"posexplode({literal(rows.columns)}) AS (column_no, column_name)")
-        .selectExpr("column_name", "coalesce(tallies[column_no], array(0L, 0L, 0L)) AS tally")
-        .selectExpr(
-            "column_name",
-            "tally[0] AS row_count",
-            "tally[1] AS null_count",
-            "try_divide(tally[1], tally[0]) AS null_share",
-            "tally[2] AS distinct_values",
-        )
+    counts = {
+        "row_count": "sum(count)",
+        "null_count": f"sum(IF({is_null}, count, 0))",
+        "distinct_values": f"count_if(NOT ({is_null}))",
+    }
+    values = cells.groupBy("column_no", *slots.values()).count()
+    names = literal_table(
+        rows.sparkSession, {"column_no": "int", "column_name": "string"}, enumerate(rows.columns)
+    )
+    profile = with_empty_cells(values.groupBy("column_no").agg(*named(**counts)), names, counts)
+    null_share = "try_divide(null_count, row_count) AS null_share"
+    return profile.selectExpr(
+        "column_name", "row_count", "null_count", null_share, "distinct_values"
     )
 
 

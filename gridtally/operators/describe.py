@@ -19,17 +19,19 @@ _UNPACK_QUARTILES = [f"quartiles[{index}] AS {name}" for index, name in enumerat
 
 def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per measure: its non-null ``count``, mean, sample deviation, extremes, quartiles."""
-    statistics = (
-        "struct({name} AS measure, count({x}) AS count, avg({x}) AS mean,"
-        " stddev_samp({x}) AS stddev, double(min({x})) AS minimum,"
-        " percentile({x}, {levels}) AS quartiles, double(max({x})) AS maximum)"
-    )
-    summaries = ", ".join(statistics.format(name=literal(x), x=x, levels=_LEVELS) for x in measures)
-    return (
-        rows.agg(*named(summaries=f"array({summaries})"))
-        .selectExpr("inline(summaries)")
-        .selectExpr("measure", "count", "mean", "stddev", "minimum", *_UNPACK_QUARTILES, "maximum")
+    summaries = (
+        {
+            "measure": literal(x),
+            "count": f"count({x})",
+            "mean": f"avg({x})",
+            "stddev": f"stddev_samp({x})",
+            "minimum": f"double(min({x}))",
+            **{name: f"percentile({x}, {literal(level)})" for name, level in QUARTILES.items()},
+            "maximum": f"double(max({x}))",
+        }
+        for x in measures
     )
+    return rows.agg(inline_rows(summaries))
 
 
 def box_stats(

@@ -71,45 +71,44 @@ def confusion_matrix(
 def classification_report(
     rows: DataFrame, actual: str, predicted: str, labels: Sequence[str] = TIERS
 ) -> DataFrame:
-    """Precision, recall, F1 and support per label, then their plain and support-weighted means.
+    """Precision, recall, F1 and support per label, and their plain and support-weighted means.
 
     Every row also carries the overall ``accuracy``. A ratio of 0 to 0 counts as 0.
     """
     classes = range(len(labels))
-
-    def ratio(part: str, whole: str) -> str:
-        return f"coalesce(try_divide({part}, {whole}), 0D)"
-
     tallies = inline_rows(
         {
-            "label": literal(label),
+            "name": literal(label),
             "hits": f"n_{own}_{own}",
             "support": " + ".join(f"n_{own}_{other}" for other in classes),
             "claimed": " + ".join(f"n_{other}_{own}" for other in classes),
         }
         for own, label in enumerate(labels)
     )
+    # Each line of the report is a weighted mean of labels: of one alone, or of them all.
+    lines = inline_rows(
+        [
+            {"label": "name", "weight": "1L"},
+            {"label": "'macro avg'", "weight": "1L"},
+            {"label": "'weighted avg'", "weight": "support"},
+        ]
+    )
     scores = {
-        "precision": ratio("hits", "claimed"),
-        "recall": ratio("hits", "support"),
-        "f1": ratio("2 * hits", "claimed + support"),
+        "precision": _ratio("hits", "claimed"),
+        "recall": _ratio("hits", "support"),
+        "f1": _ratio("2 * hits", "claimed + support"),
     }
-
-    def average(label: str, weight: str) -> str:
-        means = (ratio(f"sum({x} * {weight})", f"sum({weight})") + f" AS {x}" for x in scores)
-        return f"struct({literal(label)} AS label, {', '.join(means)}, sum(support) AS support)"
-
-    per_label = "collect_list(struct(label, precision, recall, f1, support))"
-    averages = f"array({average('macro avg', '1')}, {average('weighted avg', 'support')})"
+    means = {name: _ratio(f"sum({x} * weight)", "sum(weight)") for name, x in scores.items()}
+    accuracy = _ratio(f"sum(hits) {over()}", f"sum(support) {over()}")
     return (
         _confusion_counts(rows, actual, predicted, len(labels))
         .select(tallies)
-        .select("*", *named(**scores))
-        .agg(
-            *named(
-                lines=f"concat({per_label}, {averages})",
-                accuracy=ratio("sum(hits)", "sum(support)"),
-            )
-        )
-        .selectExpr("inline(lines)", "accuracy")
+        .select("*", *named(accuracy=accuracy))
+        .select("*", lines)
+        .groupBy("label")
+        .agg(*named(**means, support="sum(support)", accuracy="max(accuracy)"))
     )
+
+
+def _ratio(part: str, whole: str) -> str:
+    return f"coalesce(try_divide({part}, {whole}), 0D)"

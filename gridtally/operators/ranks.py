@@ -9,103 +9,135 @@ the values of one slice are ever sorted together.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from gridtally.functions.expressions import literal, named, over
 from gridtally.functions.labels import tier_level
 from gridtally.functions.statistics import QUARTILES, whiskers
+from gridtally.operators.joins import join_lookup
 from gridtally.sources.scratch import materialize
 
-# Slices keep the order of values and are each about 0.4% of their magnitude wide.
-_SLICE = "floor(signum(value) * log1p(abs(value) * 1000) * 256)"
+# The first cut keeps the order of values, in slices about 0.4% of their magnitude wide.
+_FIRST_SLICE = "double(floor(signum(value) * log1p(abs(value) * 1000) * 256))"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-# The most values of one group that may be sorted in memory.
-MAX_GROUP_ROWS = 100_000
+# The most values that are ever sorted together.
+MAX_SORTED = 100_000
 
 
-def value_counts(rows: DataFrame, value: str, by: Sequence[str], weight: str = "1") -> DataFrame:
-    """A scratch table of the ``copies`` of each non-null ``value`` per group."""
-    present = rows.where(f"{value} IS NOT NULL")
-    counts = present.groupBy(*by, *named(value=value)).agg(*named(copies=f"sum({weight})"))
-    return materialize(counts)
+@dataclass(frozen=True)
+class Distribution:
+    """The exact distribution of a column in each group, held in two scratch tables.
 
-
-def _slices(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per slice, the group's rows ``before`` it, ``within`` it and in ``total``."""
-    sizes = counts.groupBy(*by, *named(slice=_SLICE)).agg(*named(within="sum(copies)"))
-    return sizes.selectExpr(
-        "*",
-        f"sum(within) {over(by, 'slice', _SO_FAR)} - within AS before",
-        f"sum(within) {over(by)} AS total",
-    )
-
-
-def _rank_values(counts: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The values in these slices, each with the number of the group's rows ``below`` it."""
-    keys = [*by, "slice"]
-    sliced = counts.selectExpr("*", f"{_SLICE} AS slice").join(slices, keys)
-    below = f"before + sum(copies) {over(keys, 'value', _SO_FAR)} - copies AS below"
-    return sliced.selectExpr(*by, "value", "copies", "total", below)
-
-
-def value_percentiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For :func:`value_counts`: each value's rank, ties averaged, divided by the group's size."""
-    ranked = _rank_values(counts, _slices(counts, by), by)
-    return ranked.selectExpr(*by, "value", "(below + (copies + 1) / 2) / total AS percentile")
-
-
-def exact_quantiles(
-    counts: DataFrame, by: Sequence[str], levels: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """For :func:`value_counts`: a column per level p, interpolated at sorted position (n-1)p.
-
-    Only the few slices that hold a wanted position are sorted.
+    Attributes:
+        counts: The ``copies`` of each non-null ``value``, and its ``slice``.
+        slices: Per slice, the group's rows ``before`` it, ``within`` it and in ``total``.
     """
-    positions = {name: f"((total - 1) * {literal(level)})" for name, level in levels.items()}
-    holds_position = " OR ".join(
-        f"before <= ceil({position}) AND floor({position}) < before + within"
-        for position in positions.values()
-    )
-    ranked = _rank_values(counts, _slices(counts, by).where(holds_position), by)
-
-    def interpolated(position: str) -> str:
-        lower = f"max(IF(below <= floor({position}), value, NULL))"
-        upper = f"max(IF(below <= ceil({position}), value, NULL))"
-        return _between(lower, upper, f"max({position})")
-
-    quantiles = {name: interpolated(position) for name, position in positions.items()}
-    return ranked.groupBy(*by).agg(*named(**quantiles))
-
 
-def exact_box_stats(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For :func:`value_counts`: each group's ``count``, quartiles, whiskers and ``outliers``."""
-    figures = whiskers("value", weight="copies")
-    return (
-        counts.join(materialize(exact_quantiles(counts, by)), list(by))
-        .groupBy(*by, *QUARTILES)
-        .agg(*named(count="sum(copies)", **figures))
-        .selectExpr(*by, "count", *QUARTILES, *figures)
+    counts: DataFrame
+    slices: DataFrame
+    by: tuple[str, ...]
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        value: str,
+        by: Sequence[str],
+        weight: str = "1",
+        max_sorted: int = MAX_SORTED,
+    ) -> Distribution:
+        """Count the values in one pass over ``rows``; cut crowded slices until none is left."""
+        present = rows.where(f"{value} IS NOT NULL")
+        counted = present.groupBy(*by, *named(value=value)).agg(*named(copies=f"sum({weight})"))
+        counts = materialize(counted.selectExpr("*", f"{_FIRST_SLICE} AS slice"))
+        sizes = _slice_sizes(counts, by)
+        while not sizes.where(f"values > {max_sorted}").isEmpty():
+            counts = materialize(_cut_crowded(counts, sizes, by, max_sorted))
+            sizes = _slice_sizes(counts, by)
+        slices = sizes.selectExpr(
+            *by,
+            "slice",
+            "within",
+            f"sum(within) {over(by, 'slice', _SO_FAR)} - within AS before",
+            f"sum(within) {over(by)} AS total",
+        )
+        return cls(counts, slices, tuple(by))
+
+    def percentiles(self) -> DataFrame:
+        """Each ``value`` with its ``percentile``: its rank, ties averaged, over the group size."""
+        percentile = "(below + (copies + 1) / 2) / total AS percentile"
+        return self._ranked(self.slices).selectExpr(*self.by, "value", percentile)
+
+    def quantiles(self, levels: Mapping[str, float] = QUARTILES) -> DataFrame:
+        """A column per level p, interpolated linearly at the sorted position (n - 1) p.
+
+        Only the few slices that hold a wanted position are sorted.
+        """
+        positions = {name: f"((total - 1) * {literal(level)})" for name, level in levels.items()}
+        holds_position = " OR ".join(
+            f"before <= ceil({position}) AND floor({position}) < before + within"
+            for position in positions.values()
+        )
+
+        def interpolated(position: str) -> str:
+            lower = f"max(IF(below <= floor({position}), value, NULL))"
+            upper = f"max(IF(below <= ceil({position}), value, NULL))"
+            return _between(lower, upper, f"max({position})")
+
+        groups = self._ranked(self.slices.where(holds_position)).groupBy(*self.by)
+        return groups.agg(*named(**{name: interpolated(at) for name, at in positions.items()}))
+
+    def box_stats(self) -> DataFrame:
+        """Each group's ``count``, quartiles, whiskers and number of ``outliers``."""
+        figures = whiskers("value", weight="copies")
+        return (
+            join_lookup(self.counts, materialize(self.quantiles()), self.by)
+            .groupBy(*self.by, *QUARTILES)
+            .agg(*named(count="sum(copies)", **figures))
+            .selectExpr(*self.by, "count", *QUARTILES, *figures)
+        )
+
+    def _ranked(self, slices: DataFrame) -> DataFrame:
+        """The values in these slices, each with the number of the group's rows ``below`` it."""
+        keys = [*self.by, "slice"]
+        below = f"before + sum(copies) {over(keys, 'value', _SO_FAR)} - copies AS below"
+        ranked = self.counts.join(slices, keys)
+        return ranked.selectExpr(*self.by, "value", "copies", "total", below)
+
+
+def _slice_sizes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    figures = named(within="sum(copies)", values="count(*)", low="min(value)", high="max(value)")
+    return materialize(counts.groupBy(*by, "slice").agg(*figures))
+
+
+def _cut_crowded(counts: DataFrame, sizes: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """Cut each slice of over ``limit`` values into equal steps, and name slices by their start."""
+    step = f"((high - low) / ceil(4 * values / {limit}))"
+    start = f"least(low + floor((value - low) / {step}) * {step}, high)"
+    return join_lookup(counts, sizes, [*by, "slice"]).selectExpr(
+        *by, "value", "copies", f"IF(values > {limit}, {start}, low) AS slice"
     )
 
 
 def quartiles_per_key(
-    rows: DataFrame, value: str, sizes: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame, value: str, sizes: DataFrame, max_sorted: int = MAX_SORTED
 ) -> DataFrame:
     """Exact quartiles for very many keys, of which most are small and a few may be huge.
 
-    ``sizes`` has two columns, the key and its number of values. Keys with up to ``max_group_rows``
+    ``sizes`` has two columns, the key and its number of values. Keys with up to ``max_sorted``
     values are sorted in memory; the rest are sliced.
     """
     key, size = sizes.columns
     values = rows.selectExpr(key, value).dropna()
-    hot_keys = materialize(sizes.where(f"{size} > {max_group_rows}").select(key))
+    hot_keys = materialize(sizes.where(f"{size} > {max_sorted}").select(key))
     if hot_keys.isEmpty():
         return _sorted_quartiles(values, value, key)
-    hot_counts = value_counts(values.join(hot_keys, key, "left_semi"), value, [key])
+    hot = Distribution.of(values.join(hot_keys, key, "left_semi"), value, [key])
     ordinary = _sorted_quartiles(values.join(hot_keys, key, "left_anti"), value, key)
-    return ordinary.unionByName(exact_quantiles(hot_counts, [key]))
+    return ordinary.unionByName(hot.quantiles())
 
 
 def _sorted_quartiles(values: DataFrame, value: str, key: str) -> DataFrame:

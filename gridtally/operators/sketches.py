@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gridtally.functions.expressions import inline_rows, literal, named
+from gridtally.functions.expressions import inline_rows, literal, named, struct_of
 
 # At this size a quantile is off by less than 0.04% of the rows in 99 cases of 100, so that 0.1% is
 # about seven standard deviations away.
@@ -23,8 +23,12 @@ def sketched_quantiles(
     """
     shards = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     summaries = {
-        x: f"struct(count({x}) AS count, min({x}) AS low, max({x}) AS high,"
-        f" kll_sketch_agg_double({x}, {_SKETCH_SIZE}) AS sketch)"
+        x: struct_of(
+            count=f"count({x})",
+            low=f"min({x})",
+            high=f"max({x})",
+            sketch=f"kll_sketch_agg_double({x}, {_SKETCH_SIZE})",
+        )
         for x in measures
     }
     merged = f"kll_merge_agg_double(part.sketch, {_SKETCH_SIZE})"

@@ -1,8 +1,8 @@
 """How daily demand is distributed, and how it differs by calendar, group, tariff and holiday.
 
 Means here are plain means of daily demands: each day weighs the same, however many households
-reported on it. Every job has a twin that starts from demand already computed, so that a longer
-run can share one pass over the readings.
+reported on it. The jobs of the full analysis have twins that start from demand already computed,
+so that they can share one pass over the readings.
 """
 
 from __future__ import annotations

@@ -17,12 +17,7 @@ from gridtally.functions.statistics import HIGH_FENCE, LOW_FENCE, QUARTILES
 from gridtally.operators.demand import analysed_groups, metered
 from gridtally.operators.enrich import enrich_readings
 from gridtally.operators.joins import join_lookup
-from gridtally.operators.ranks import (
-    exact_box_stats,
-    exact_quantiles,
-    value_counts,
-    value_percentiles,
-)
+from gridtally.operators.ranks import Distribution
 from gridtally.operators.sketches import sketched_quantiles
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.scratch import materialize
@@ -60,7 +55,7 @@ def reading_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
         .where("segment_no IS NOT NULL")
     )
     by = ["segment_no", "measure_no"]
-    boxes = exact_box_stats(value_counts(counted, "kwh", by, weight="count"), by)
+    boxes = Distribution.of(counted, "kwh", by, weight="count").box_stats()
     labelled = boxes.select(
         label_at("segment_no", dimensions).alias("dimension"),
         label_at("segment_no", segments).alias("segment"),
@@ -75,7 +70,7 @@ def reading_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     readings = analysed_groups(enrich_readings(inputs.readings, inputs.households))
     by = ["acorn_grouped"]
-    quartiles = exact_quantiles(value_counts(readings, "energy_sum", by), by)
+    quartiles = Distribution.of(readings, "energy_sum", by).quantiles()
     # One row for each of the three groups.
     fences = F.broadcast(quartiles.selectExpr(*by, f"{LOW_FENCE} AS low", f"{HIGH_FENCE} AS high"))
     return (
@@ -105,8 +100,7 @@ def reading_tiers(spark: SparkSession, input_dir: str) -> DataFrame:
     so that table tends to be small enough to broadcast, and then the readings are never shuffled.
     """
     readings = _grouped_readings(Inputs(spark, input_dir))
-    counts = value_counts(readings, "energy_sum", _GROUP_AND_SEASON)
-    percentiles = value_percentiles(counts, _GROUP_AND_SEASON)
+    percentiles = Distribution.of(readings, "energy_sum", _GROUP_AND_SEASON).percentiles()
     lookup = materialize(percentiles.withColumnRenamed("value", "energy_sum"))
     return (
         join_lookup(readings, lookup, [*_GROUP_AND_SEASON, "energy_sum"])

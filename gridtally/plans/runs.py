@@ -103,6 +103,16 @@ def model_suite_run(
     return literal_table(spark, _STAGE_SCHEMA, rows)
 
 
+def _checked(inputs: Inputs, outputs: Outputs, cutoff: date, strict: bool) -> DataFrame:
+    """The stored checks. Those that stopped a strict run are redone, as the inputs may be fixed."""
+    table = outputs.table("input_checks")
+    if not table.exists() or (strict and not table.read().where("NOT passed").isEmpty()):
+        table.replace(check_inputs(inputs, cutoff))
+    if strict:
+        require_passed(table.read())
+    return table.read()
+
+
 def full_analysis_run(
     spark: SparkSession,
     input_dir: str,
@@ -128,10 +138,7 @@ def full_analysis_run(
             export()
         return outputs.csv(name).read()
 
-    checks = keep("input_checks", lambda: check_inputs(inputs, cutoff))
-    if strict:
-        require_passed(checks)
-
+    checks = _checked(inputs, outputs, cutoff, strict)
     attributes = ["acorn_grouped", "stdortou"]
     segments = keep(
         "segment_demand",

@@ -87,17 +87,20 @@ def spread() -> pd.DataFrame:
     return pd.concat(pd.DataFrame({"key": key, "x": values}) for key, values in groups.items())
 
 
-def test_sliced_percentiles_equal_average_ranks(spark, spread):
-    counts = ranks.value_counts(spark.createDataFrame(spread), "x", ["key"])
-    actual = ranks.value_percentiles(counts, ["key"]).toPandas().sort_values(["key", "value"])
+@pytest.mark.parametrize("max_sorted", [20, 10_000])
+def test_sliced_percentiles_equal_average_ranks(spark, spread, max_sorted):
+    rows = spark.createDataFrame(spread)
+    distribution = ranks.Distribution.of(rows, "x", ["key"], max_sorted=max_sorted)
+    assert distribution.counts.toPandas().value_counts(["key", "slice"]).max() <= max_sorted
+    actual = distribution.percentiles().toPandas().sort_values(["key", "value"])
     expected = spread.assign(percentile=spread.groupby("key").x.rank(pct=True)).drop_duplicates()
     np.testing.assert_allclose(actual.percentile, expected.sort_values(["key", "x"]).percentile)
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 600, 10_000])
-def test_quartiles_are_exact_on_both_sides_of_the_size_limit(spark, spread, max_group_rows):
+@pytest.mark.parametrize("max_sorted", [0, 600, 10_000])
+def test_quartiles_are_exact_on_both_sides_of_the_size_limit(spark, spread, max_sorted):
     rows = spark.createDataFrame(spread)
-    actual = ranks.quartiles_per_key(rows, "x", rows.groupBy("key").count(), max_group_rows)
+    actual = ranks.quartiles_per_key(rows, "x", rows.groupBy("key").count(), max_sorted)
     expected = spread.groupby("key").x.quantile([0.25, 0.5, 0.75]).unstack()
     by_key = actual.toPandas().set_index("key").sort_index()
     np.testing.assert_allclose(by_key, expected, rtol=1e-13)

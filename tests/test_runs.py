@@ -61,10 +61,14 @@ def test_the_analysis_resumes_and_equals_the_single_jobs(spark, rough_dir, tmp_p
         full_analysis_run(spark, rough_dir, tmp_path, cutoff=date(2013, 1, 1))
 
 
-def test_a_strict_analysis_stops_at_the_checks(spark, rough_dir, tmp_path):
+def test_a_strict_analysis_stops_until_checks_pass(
+    spark, rough_dir, empty_dir, tmp_path, monkeypatch
+):
     with pytest.raises(CheckFailedError, match="days_parsed"):
         full_analysis_run(spark, rough_dir, tmp_path, strict=True)
     assert {path.name for path in tmp_path.iterdir()} == {"analysis_settings", "input_checks"}
+    with stop_once(monkeypatch, "segment_demand"):
+        full_analysis_run(spark, empty_dir, tmp_path, strict=True)
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, rough_dir, tmp_path, capsys):

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from gridtally.catalog import JOBS
 from gridtally.domain import ENERGY_MEASURES
+from gridtally.models import analogues, network
 from gridtally.operators.demand import household_series
 from gridtally.operators.enrich import enrich_readings
-from gridtally.plans import baselines, demand, households, preparation, profiles
+from gridtally.plans import baselines, demand, households, preparation, profiles, regression
+from gridtally.sources.inputs import Inputs
 from tests.support import STATEMENTS, assert_same_rows, run_sql
 
 
@@ -66,6 +71,19 @@ def test_salted_joins_give_the_same_results(as_if_large, rough_dir, name):
     assert_same_rows(JOBS[name](as_if_large, rough_dir), run_sql(STATEMENTS[name], rough_dir))
 
 
+def test_salting_keeps_filters_and_the_choice_of_columns_at_the_scan(as_if_large, rough_dir):
+    inputs = Inputs(as_if_large, rough_dir)
+    narrow = "ReadSchema: struct<lclid:string,day:date,energy_sum:double>"
+    assert narrow in plan_of(regression.reading_samples(inputs.readings, inputs))
+    assert "LessThanOrEqual(day,2014-02-27)" in plan_of(demand.group_demand(as_if_large, rough_dir))
+
+
+def test_code_for_python_workers_loads_where_the_library_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([analogues._entries, analogues._matches, network._train_shard])
+    script = "import pickle, sys; sys.modules['gridtally'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_a_hot_household_is_reduced_before_it_gets_a_task_of_its_own(hot_readings):
     assert largest_task_share(household_series(hot_readings)) < 0.1
 
