@@ -40,8 +40,13 @@ class MllibRegressor:
     def fit(self, samples: Samples) -> MllibModel:
         vector = array_to_vector(F.expr(samples.scaler.vector(samples.features)))
         tasks = math.ceil(samples.n_cells / self.cells_per_task)
-        cells = samples.train_cells.repartition(tasks, *samples.features)
-        cells = cells.sortWithinPartitions(*samples.features).withColumn("features", vector)
+        # The checkpoint keeps the cells' lineage out of the hundreds of jobs that follow.
+        cells = (
+            samples.train_cells.repartition(tasks, *samples.features)
+            .sortWithinPartitions(*samples.features)
+            .select(vector.alias("features"), "target", "weight")
+            .checkpoint()
+        )
         columns = {"labelCol": "target", "weightCol": "weight"}
         settings = {self.estimator.getParam(name): value for name, value in columns.items()}
         return MllibModel(self.estimator.fit(cells, settings), vector)

@@ -91,7 +91,8 @@ def classify_group_days(dataset: DataFrame, outputs: Outputs) -> DataFrame:
     for name, table in (("confusion", confusion_matrix), ("scores", classification_report)):
         lines = table(tested, actual, predicted).collect()
         outputs.report(f"tier_classifier_{name}", [line.asDict() for line in lines])
-    outputs.csv("tier_classifier_export").replace(scored.drop("split"))
+    in_order = scored.drop("split").sortWithinPartitions("day", "acorn_grouped")
+    outputs.csv("tier_classifier_export").replace(in_order)
     return scored
 
 

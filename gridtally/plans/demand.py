@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.concurrency import all_at_once
 from gridtally.domain import CUTOFF_DAY, DEMAND, GROUPS, TARIFFS
 from gridtally.functions.calendar import calendar_columns
 from gridtally.functions.expressions import inline_rows, literal, named, over
@@ -140,7 +142,10 @@ def segment_trends(
 
     outputs = Outputs(spark, output_dir)
     trends = outputs.table("segment_trends").replace(smoothed)
-    for name in _DIMENSIONS:
+
+    def store_wide(name: str) -> None:
         own = trends.where(f"dimension = {literal(name)}")
         outputs.table(f"{name}_trends").replace(pivot_by_day(own, "segment", "rolling_mean"))
+
+    all_at_once(spark, {name: partial(store_wide, name) for name in _DIMENSIONS})
     return trends

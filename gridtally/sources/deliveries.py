@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from gridtally.concurrency import all_at_once
 from gridtally.domain import ENERGY_MEASURES
 from gridtally.functions.csv_text import (
     finite,
@@ -16,6 +20,7 @@ from gridtally.functions.csv_text import (
 from gridtally.functions.expressions import literal
 from gridtally.sources.outputs import Outputs
 from gridtally.sources.schemas import READINGS
+from gridtally.sources.tables import StoredTable
 
 READING_COLUMNS = ("lclid", "day", *ENERGY_MEASURES)
 EXPECTED_HEADERS = tuple(READINGS.headers.get(column, column) for column in READING_COLUMNS)
@@ -96,13 +101,17 @@ class DeliveryStore:
     def load(self, files: DataFrame, load: str) -> DataFrame:
         """Add the lines of new files, and return the readings that this load added.
 
-        Each table skips the files that it already holds lines of. A load that stops between the
-        two writes is thus completed, not doubled, by the next one.
+        Each table skips the files that it already holds lines of. A load that stops with only one
+        table written is thus completed, not doubled, by the next one.
         """
-        for table, pick in ((self.rejects, rejected_lines), (self.readings, accepted_lines)):
-            new_files = files
-            if table.exists():
-                loaded = table.read().select("file_id").distinct()
-                new_files = files.join(loaded, "file_id", "left_anti")
-            table.append(pick(parse_deliveries(new_files)), load)
+
+        def append(table: StoredTable, pick: Callable[[DataFrame], DataFrame]) -> None:
+            loaded = table.read().select("file_id").distinct()
+            table.append(pick(parse_deliveries(files.join(loaded, "file_id", "left_anti"))), load)
+
+        writes = {
+            "readings": partial(append, self.readings, accepted_lines),
+            "rejects": partial(append, self.rejects, rejected_lines),
+        }
+        all_at_once(files.sparkSession, writes)
         return self.readings.read_load(load)
