@@ -8,16 +8,18 @@ stopping those early keeps the model from fitting noise.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from gridtally.errors import NoTrainingDataError, NotTrainedError
 from gridtally.functions.expressions import literal
-from gridtally.models.moments import Moments, moments_by_split, sum_by_split
+from gridtally.models.moments import Moments, sum_by_key, upper_gram
 from gridtally.models.stopping import EarlyStopping, best_epoch
 from gridtally.operators.evaluation import held_out_scores
 from gridtally.operators.series import Lookback, Series
@@ -126,14 +128,11 @@ def train_forecaster(
         return epochs
     model = epochs[-1].model if epochs else Forecaster(lookback, series.channels, series.ranges())
     low, span = model.scaling()
-    moments = moments_by_split(
-        series.samples(lookback).where("split <> 'test'"),
-        lambda inputs, target: (np.column_stack([inputs, target]) - low) / span,
-    )
-    if "train" not in moments:
+    sums = _sum_over_samples(series, lookback, lambda samples: upper_gram((samples - low) / span))
+    if "train" not in sums:
         raise NoTrainingDataError(f"No series is long enough to train with {lookback}.")
-    train = moments["train"]
-    validation = moments.get("validation", train)
+    train = Moments.from_upper_gram(sums["train"])
+    validation = Moments.from_upper_gram(sums.get("validation", sums["train"]))
 
     weights = np.array(model.weights) if epochs else _initial_weights(model)
     direction = np.array(epochs[-1].direction) if epochs else np.zeros_like(weights)
@@ -149,21 +148,40 @@ def train_forecaster(
 
 
 def absolute_errors(
-    samples: DataFrame, models: Sequence[Forecaster]
+    series: Series, models: Sequence[Forecaster]
 ) -> dict[str, tuple[int, list[float]]]:
-    """Per split, the number of samples and every model's mean absolute error, in one pass."""
+    """For train and validation, the number of samples and every model's mean absolute error."""
     weights, intercepts = map(np.array, zip(*(model.unscaled() for model in models)))
 
-    def measure(inputs: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        errors = np.abs(inputs @ weights.T + intercepts - target[:, None])
-        return np.append(weight.sum(), weight @ errors)
+    def measure(samples: np.ndarray) -> np.ndarray:
+        errors = samples[:, :-1] @ weights.T + intercepts - samples[:, -1:]
+        return np.append(len(samples), np.abs(errors).sum(axis=0))
 
     return {
         split: (int(sums[0]), (sums[1:] / sums[0]).tolist())
-        for split, sums in sum_by_split(samples, measure).items()
+        for split, sums in _sum_over_samples(series, models[0].lookback, measure).items()
     }
 
 
+def _sum_over_samples(
+    series: Series, lookback: Lookback, measure: Callable[[np.ndarray], np.ndarray]
+) -> dict[str, np.ndarray]:
+    """For train and validation, sum ``measure`` of matrices whose rows are inputs, then target.
+
+    The samples are cut inside the Python workers, so each value is sent there only once.
+    """
+    width = len(series.channels)
+    extent = (lookback.reach + 1) * width
+    columns = [*range(lookback.length * width), extent - 1]
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        for split, stretch in zip(batch["split"].to_pylist(), batch["values"]):
+            spans = sliding_window_view(stretch.values.to_numpy(), extent)[::width]
+            yield split, measure(spans[:, columns])
+
+    return sum_by_key(series.stretches(lookback).where("split <> 'test'"), parts)
+
+
 def _initial_weights(model: Forecaster) -> np.ndarray:
     weights = np.zeros((model.lookback.length, len(model.channels)))
     weights[::-1, -1] = _INITIAL_DECAY ** np.arange(model.lookback.length)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.domain import SEED
 from gridtally.functions.expressions import named
-from gridtally.models.moments import as_matrix, moments_by_split
+from gridtally.models.moments import Moments, as_matrix, sum_by_key, upper_gram
 from gridtally.models.samples import Samples
 
 
@@ -66,11 +67,15 @@ class KernelRidge:
         medians = (
             samples.train_rows.groupBy(*samples.features)
             .agg(*named(weight="count(*)", target=median))
-            .selectExpr("'train' AS split", f"{vector} AS inputs", "target", "weight")
+            .selectExpr(f"{vector} AS inputs", "target", "weight")
         )
-        moments = moments_by_split(
-            medians, lambda x, y: np.column_stack([fourier_features(x, frequencies), y])
-        )["train"]
+
+        def parts(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+            features = fourier_features(as_matrix(batch["inputs"]), frequencies)
+            cells = np.column_stack([features, batch["target"].to_numpy()])
+            yield "train", upper_gram(cells, batch["weight"].to_numpy())
+
+        moments = Moments.from_upper_gram(sum_by_key(medians, parts)["train"])
         penalty = np.eye(2 * self.frequencies) * self.alpha / moments.count
         covariance = moments.covariance
         weights = np.linalg.solve(covariance[:-1, :-1] + penalty, covariance[:-1, -1])

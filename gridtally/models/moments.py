@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,14 @@ class Moments:
         mean = gram[0, 1:] / count
         return cls(float(count), mean, gram[1:, 1:] / count - np.outer(mean, mean))
 
+    @classmethod
+    def from_upper_gram(cls, upper: np.ndarray) -> Moments:
+        """From the sum of all parts of :func:`upper_gram`."""
+        size = math.isqrt(2 * len(upper))
+        gram = np.zeros((size, size))
+        gram[_upper(size)] = upper
+        return cls.from_gram(gram + np.triu(gram, 1).T)
+
     def intercept(self, weights: np.ndarray) -> float:
         """The best intercept to go with these feature weights."""
         return float(self.mean[-1] - self.mean[:-1] @ weights)
@@ -59,10 +67,21 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
-def sum_by_split(
-    samples: DataFrame, measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+def upper_gram(samples: np.ndarray, weight: np.ndarray | float = 1.0) -> np.ndarray:
+    """The part that these samples, each its features and then its target, add to the moments."""
+    rows = np.column_stack([np.ones(len(samples)), samples])
+    gram = (rows.T * weight) @ rows
+    return gram[_upper(len(gram))]
+
+
+def _upper(size: int) -> np.ndarray:
+    return np.tri(size, dtype=bool).T
+
+
+def sum_by_key(
+    rows: DataFrame, parts: Callable[[pa.RecordBatch], Iterable[tuple[str, np.ndarray]]]
 ) -> dict[str, np.ndarray]:
-    """Sum ``measure(inputs, target, weight)``, flattened, over the samples of each ``split``.
+    """Sum, for each of a few keys, the vectors that ``parts`` makes of every batch of rows.
 
     Every task adds up its own batches, and Spark adds up the tasks' sums entry by entry, so the
     size of what comes back depends on neither the rows nor the number of tasks.
@@ -71,44 +90,17 @@ def sum_by_split(
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            inputs = as_matrix(batch["inputs"])
-            target, weight = batch["target"].to_numpy(), batch["weight"].to_numpy()
-            splits = batch["split"].dictionary_encode()
-            for index, split in enumerate(splits.dictionary.to_pylist()):
-                own = splits.indices.to_numpy() == index
-                sums[split] += measure(inputs[own], target[own], weight[own]).ravel()
+            for key, part in parts(batch):
+                sums[key] += part
         if sums:
-            yield pa.record_batch({"split": list(sums), "sums": list(sums.values())})
+            yield pa.record_batch({"key": list(sums), "sums": list(sums.values())})
 
-    weight = "double(weight)" if "weight" in samples.columns else "1D"
     totals = (
-        samples.selectExpr("split", "inputs", "target", f"{weight} AS weight")
-        .mapInArrow(sum_partition, "split string, sums array<double>")
-        .selectExpr("split", "posexplode(sums) AS (entry, part)")
-        .groupBy("split", "entry")
+        rows.mapInArrow(sum_partition, "key string, sums array<double>")
+        .selectExpr("key", "posexplode(sums) AS (entry, part)")
+        .groupBy("key", "entry")
         .agg(*named(total="sum(part)"))
-        .groupBy("split")
+        .groupBy("key")
         .agg(*named(totals="sort_array(collect_list(struct(entry, total))).total"))
     )
-    return {row.split: np.array(row.totals) for row in totals.collect()}
-
-
-def moments_by_split(
-    samples: DataFrame, design: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> dict[str, Moments]:
-    """The moments of ``design(inputs, target)`` per split, in one pass. For wide feature arrays."""
-
-    def upper_gram(inputs: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        rows = np.column_stack([np.ones(len(target)), design(inputs, target)])
-        return (rows.T @ (rows * weight[:, None]))[np.triu_indices(rows.shape[1])]
-
-    sums = sum_by_split(samples, upper_gram)
-    return {split: Moments.from_gram(_symmetric(upper)) for split, upper in sums.items()}
-
-
-def _symmetric(upper: np.ndarray) -> np.ndarray:
-    """The symmetric matrix with this upper triangle."""
-    size = math.isqrt(2 * len(upper))
-    matrix = np.zeros((size, size))
-    matrix[np.triu_indices(size)] = upper
-    return matrix + np.triu(matrix, 1).T
+    return {row.key: np.array(row.totals) for row in totals.collect()}

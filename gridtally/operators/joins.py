@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.expressions import is_in
+from gridtally.sources.scratch import materialize
 
 # A key is hot if it may hold this share of the rows. That allows for at most 500 such keys.
 HOT_SHARE = 0.002
@@ -47,3 +48,12 @@ def join_lookup(
     salted = rows.selectExpr("*", f"pmod({origin}, {salts}) AS salt")
     replicated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
     return salted.join(replicated, [*keys, "salt"], how).drop("salt")
+
+
+def for_several_passes(joined: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Rows that were joined to ``lookup``, ready to be read more than once.
+
+    A broadcast join is cheaper to repeat than to store. A shuffled one is stored, so that the
+    readings cross the network only once.
+    """
+    return joined if fits_broadcast(lookup) else materialize(joined)

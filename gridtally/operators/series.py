@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from gridtally.functions.expressions import all_present, literal, named
+from gridtally.functions.expressions import all_present, inline_rows, literal, named
 from gridtally.functions.statistics import min_max_scaled
 from gridtally.sources.scratch import materialize
 
@@ -30,6 +31,11 @@ class Lookback:
     train_share: float = 0.8
     fit_share: float = 1.0
 
+    @property
+    def reach(self) -> int:
+        """How many steps after a sample's first input its target lies."""
+        return self.length + self.horizon - 1
+
     def with_validation(self, fit_share: float = 0.9) -> Lookback:
         return replace(self, fit_share=fit_share)
 
@@ -101,24 +107,27 @@ class Series:
 
         ``inputs`` is flat and oldest first, so its last element is the latest target value.
         """
-        width, reach = len(self.channels), lookback.length + lookback.horizon - 1
-        never_start = reach + lookback.held_back
-        not_test = f"floor(sample_count * {literal(lookback.train_share)})"
+        width, reach = len(self.channels), lookback.reach
         return (
-            self.packed.selectExpr("*", f"size(days) - {never_start} AS sample_count")
-            .where("sample_count > 0")
-            .selectExpr("*", "explode(sequence(0, sample_count - 1)) AS start")
+            self._splits(lookback)
+            .selectExpr("*", "explode(sequence(first_sample, end_sample - 1)) AS start")
             .selectExpr(
                 *self.by,
                 "bigint(start) AS sample_no",
                 f"days[start + {reach}] AS target_day",
                 f"slice(values, start * {width} + 1, {lookback.length * width}) AS inputs",
                 f"values[(start + {reach + 1}) * {width} - 1] AS target",
-                f"""CASE WHEN start < floor({not_test} * {literal(lookback.fit_share)}) THEN 'train'
-                         WHEN start < {not_test} THEN 'validation' ELSE 'test' END AS split""",
+                "split",
             )
         )
 
+    def stretches(self, lookback: Lookback) -> DataFrame:
+        """Per series and ``split``, the ``values`` that its samples span, still uncut."""
+        width = len(self.channels)
+        size = f"(end_sample - first_sample + {lookback.reach}) * {width}"
+        stretch = f"slice(values, first_sample * {width} + 1, {size}) AS values"
+        return self._splits(lookback).selectExpr("split", stretch)
+
     def latest(self, length: int) -> DataFrame:
         """The ``last_day`` and last ``length`` steps (``inputs``) of each series that long."""
         size = length * len(self.channels)
@@ -127,3 +136,15 @@ class Series:
             "element_at(days, -1) AS last_day",
             f"slice(values, {-size}, {size}) AS inputs",
         )
+
+    def _splits(self, lookback: Lookback) -> DataFrame:
+        """Each series once per ``split`` that has samples, with their range of sample numbers."""
+        count = f"greatest(size(days) - {lookback.reach + lookback.held_back}, 0)"
+        not_test = f"int(floor({count} * {literal(lookback.train_share)}))"
+        train = f"int(floor({not_test} * {literal(lookback.fit_share)}))"
+        bounds = zip(("train", "validation", "test"), pairwise(["0", train, not_test, count]))
+        splits = inline_rows(
+            {"split": literal(split), "first_sample": first, "end_sample": end}
+            for split, (first, end) in bounds
+        )
+        return self.packed.select("*", splits).where("first_sample < end_sample")

@@ -197,8 +197,7 @@ def forecast_training_history(
     finished = [Epoch.from_document(document) for document in journal.all()]
     epochs = train_forecaster(series, lookback, finished=finished, after_epoch=keep_progress)
 
-    samples = series.samples(lookback).where("split <> 'test'")
-    errors = absolute_errors(samples, [epoch.model for epoch in epochs])
+    errors = absolute_errors(series, [epoch.model for epoch in epochs])
     (n_train, train_mae), (n_validation, validation_mae) = errors["train"], errors["validation"]
     best = best_model(epochs)
     rows = [

@@ -15,7 +15,7 @@ from gridtally.operators.checks import guard
 from gridtally.operators.demand import dated, demand_by_group, household_series
 from gridtally.operators.encoding import code_table, encode
 from gridtally.operators.enrich import IS_COMPLETE
-from gridtally.operators.joins import join_lookup
+from gridtally.operators.joins import for_several_passes, join_lookup
 from gridtally.operators.scaling import Standardizer
 from gridtally.operators.series import NEXT_DAY, THREE_DAYS_AHEAD, Series
 from gridtally.operators.splits import exact_split
@@ -50,12 +50,13 @@ def reading_label_encoding(
     """
     inputs = Inputs(spark, input_dir)
     joined = join_lookup(dated(inputs.readings), inputs.households.dropna(), ["lclid"])
-    labelled = joined.select("*", *calendar_columns("season"))
+    columns = ("lclid", "day", "energy_sum", *CODE_COLUMNS)
+    seasonal = joined.select("*", *calendar_columns("season")).selectExpr(*columns)
+    labelled = for_several_passes(seasonal, inputs.households)
     codes = code_table(labelled, list(CODE_COLUMNS))
     stored_codes = Outputs(spark, output_dir).table("label_codes").replace(codes)
-    return encode(labelled, stored_codes, CODE_COLUMNS).selectExpr(
-        "lclid", "day", "energy_sum", *CODE_COLUMNS, *CODE_COLUMNS.values()
-    )
+    encoded = encode(labelled, stored_codes, CODE_COLUMNS)
+    return encoded.selectExpr(*columns, *CODE_COLUMNS.values())
 
 
 def reading_random_split(spark: SparkSession, input_dir: str, seed: int = SEED) -> DataFrame:

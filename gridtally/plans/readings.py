@@ -16,7 +16,7 @@ from gridtally.functions.labels import label_at, position_of, tier_level
 from gridtally.functions.statistics import HIGH_FENCE, LOW_FENCE, QUARTILES
 from gridtally.operators.demand import analysed_groups, metered
 from gridtally.operators.enrich import enrich_readings
-from gridtally.operators.joins import join_lookup
+from gridtally.operators.joins import for_several_passes, join_lookup
 from gridtally.operators.ranks import Distribution
 from gridtally.operators.sketches import sketched_quantiles
 from gridtally.sources.inputs import Inputs
@@ -68,7 +68,9 @@ def reading_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 def reading_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The complete readings whose kWh lie beyond a box-plot fence of their group."""
     inputs = Inputs(spark, input_dir)
-    readings = analysed_groups(enrich_readings(inputs.readings, inputs.households))
+    columns = ("lclid", "day", "acorn_grouped", "energy_sum")
+    grouped = analysed_groups(enrich_readings(inputs.readings, inputs.households))
+    readings = for_several_passes(grouped.selectExpr(*columns), inputs.households)
     by = ["acorn_grouped"]
     quartiles = Distribution.of(readings, "energy_sum", by).quantiles()
     # One row for each of the three groups.
@@ -77,10 +79,7 @@ def reading_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
         readings.join(fences, by)
         .where("energy_sum NOT BETWEEN low AND high")
         .selectExpr(
-            "lclid",
-            "day",
-            "acorn_grouped",
-            "energy_sum",
+            *columns,
             "IF(energy_sum < low, 'low', 'high') AS side",
             "IF(energy_sum < low, low, high) AS fence",
         )
@@ -90,7 +89,8 @@ def reading_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
 def _grouped_readings(inputs: Inputs) -> DataFrame:
     """The dated readings of the three groups that have a kWh value, with group and season."""
     joined = join_lookup(metered(inputs.readings), analysed_groups(inputs.households), ["lclid"])
-    return joined.select("lclid", "day", "acorn_grouped", *calendar_columns("season"), "energy_sum")
+    rows = joined.select("lclid", "day", "acorn_grouped", *calendar_columns("season"), "energy_sum")
+    return for_several_passes(rows, inputs.households)
 
 
 def reading_tiers(spark: SparkSession, input_dir: str) -> DataFrame:

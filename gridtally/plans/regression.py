@@ -25,7 +25,7 @@ from gridtally.models.trees import gradient_boosting, random_forest
 from gridtally.operators.demand import metered
 from gridtally.operators.enrich import daily_weather, with_holiday_flag
 from gridtally.operators.evaluation import held_out_scores
-from gridtally.operators.joins import join_lookup
+from gridtally.operators.joins import for_several_passes, join_lookup
 from gridtally.operators.splits import TEST_SHARE, exact_split, hash_split, ranked_split
 from gridtally.plans.features import build_daily_features
 from gridtally.sources.inputs import Inputs
@@ -136,7 +136,8 @@ def score_readings(
     ``extras`` names further columns of the model to return after ``predicted_kwh``.
     """
     inputs = Inputs(spark, input_dir)
-    samples = split_readings(reading_samples(inputs.readings, inputs))
+    rows = for_several_passes(reading_samples(inputs.readings, inputs), inputs.households)
+    samples = split_readings(rows)
     if samples.n_train or samples.n_test:
         scored = samples.score(samples.fit(regressor))
         scores = held_out_scores(scored, "energy_sum", "prediction")

@@ -11,7 +11,7 @@ from gridtally.domain import DEMAND
 from gridtally.errors import NoTrainingDataError, NotTrainedError
 from gridtally.models.analogues import nearest_windows
 from gridtally.models.forecaster import Forecaster, best_model, train_forecaster
-from gridtally.operators.series import NEXT_DAY, Series
+from gridtally.operators.series import NEXT_DAY, Lookback, Series
 from gridtally.plans import forecasting
 from gridtally.plans.baselines_sql import FORECAST_BASELINE_RESIDUALS
 from gridtally.plans.common_sql import WITH_COMMON
@@ -156,6 +156,16 @@ def test_training_resumes_and_reports_the_true_errors(spark, households, tmp_pat
         assert best[f"{split}_mse"] < own.target_kwh.var(ddof=0)
 
 
+def test_training_sees_the_same_samples_as_scoring(spark):
+    days = spark.range(80).selectExpr("DATE '2013-01-01' + int(id) AS day", "sin(id * id) AS y")
+    series = Series.pack(days.selectExpr("*", "day(day) AS x"), ["x", "y"])
+    lookback = Lookback(length=4, horizon=3, held_back=2, train_share=0.7, fit_share=0.8)
+    last = train_forecaster(series, lookback)[-1]
+    rows = last.model.predict(series.samples(lookback)).toPandas()
+    errors = ((rows.predicted_kwh - rows.target) ** 2).groupby(rows.split).mean()
+    assert (last.train_mse, last.validation_mse) == pytest.approx((errors.train, errors.validation))
+
+
 def test_test_samples_do_not_shape_the_model(spark):
     past = np.append([0, 20], 10 + np.random.default_rng(0).normal(size=110))
     lookback = NEXT_DAY.with_validation()
