@@ -58,7 +58,8 @@ class Inputs:
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of the files that are in it or land in it later."""
-        reader = self._spark.readStream.schema(ddl(spec.schema))
+        # By default Spark would skip a file that lands with a timestamp over a week old.
+        reader = self._spark.readStream.schema(ddl(spec.schema)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         table = self._folder / f"{spec.name}.parquet"

@@ -42,7 +42,8 @@ class Broken:
 
 def run_sql(sql: str, input_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with each Parquet table of the folder as a view."""
-    with duckdb.connect() as connection:
+    # Without a spill folder, a statement that is too large fails instead of filling the disk.
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         # Parquet statistics leave out NaN, and DuckDB would conclude from them that there is none.
         connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(input_dir).glob("*.parquet"):

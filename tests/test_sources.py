@@ -82,6 +82,22 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
         Inputs(spark, tmp_path).table(EXPORT_TABLES[1])
 
 
+def test_a_byte_order_mark_is_not_part_of_the_first_header(spark, tmp_path):
+    (tmp_path / "households.csv").write_text("LCLid,Acorn_grouped,stdorToU\r\na,,\r\n", "utf-8-sig")
+    (tmp_path / "holidays.csv").write_text("Bank holidays,Type\r\n2013-01-01,x\r\n", "utf-8-sig")
+    assert rows_of(Inputs(spark, tmp_path).households) == [("a", None, None)]
+    assert rows_of(Inputs(spark, tmp_path).holidays) == [(date(2013, 1, 1), "x")]
+
+
+def test_files_of_one_table_must_share_their_layout(spark, tmp_path):
+    folder = tmp_path / "households.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text("LCLid,Acorn_grouped,stdorToU\na,Affluent,Std\n")
+    (folder / "2.csv").write_text("LCLid,stdorToU,Acorn_grouped\nb,Std,Affluent\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        Inputs(spark, tmp_path).households.collect()
+
+
 def deliveries(spark, *texts):
     rows = [(number, "f.csv", datetime(2014, 1, 1), text) for number, text in enumerate(texts)]
     return parse_deliveries(spark.createDataFrame(rows, ddl(DELIVERIES.schema)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import numpy as np
@@ -52,6 +53,15 @@ def test_later_runs_append_only_what_is_new(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "incomplete_readings")).count() == incomplete
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_taken_in(spark, tmp_path):
+    input_dir = land(tmp_path / "in", "daily_readings", 0)
+    readings.stream_quality_monitor(spark, input_dir, tmp_path / "out")
+    land(tmp_path / "in", "daily_readings", 1)
+    os.utime(tmp_path / "in" / "daily_readings.parquet" / "part-1.parquet", (1e9, 1e9))
+    result = readings.stream_quality_monitor(spark, input_dir, tmp_path / "out")
+    assert_same_rows(result, run_sql(readings_sql.STREAM_QUALITY_MONITOR, input_dir))
+
+
 def test_an_alert_is_raised_revised_and_withdrawn(spark, tmp_path):
     history = [reading("poor", date(2012, 7, day), float(day)) for day in (1, 2, 3)]
     write_tables(tmp_path / "in", {**rough_tables(), "daily_readings": history})
