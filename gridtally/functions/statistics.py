@@ -4,9 +4,14 @@ from __future__ import annotations
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Box-plot fences, from the columns q1 and q3.
-LOW_FENCE = "(q1 - 1.5D * (q3 - q1))"
-HIGH_FENCE = "(q3 + 1.5D * (q3 - q1))"
+
+def fences(q1: str = "q1", q3: str = "q3") -> tuple[str, str]:
+    """A box plot's low and high fence, one and a half box lengths from the box."""
+    reach = f"1.5D * ({q3} - {q1})"
+    return f"({q1} - {reach})", f"({q3} + {reach})"
+
+
+LOW_FENCE, HIGH_FENCE = fences()
 
 
 def pearson(x: str, y: str) -> str:

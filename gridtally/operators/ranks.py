@@ -8,19 +8,19 @@ the values of one slice are ever sorted together.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gridtally.functions.expressions import literal, named, over
+from gridtally.functions.expressions import inline_rows, literal, named, over
 from gridtally.functions.labels import tier_level
-from gridtally.functions.statistics import QUARTILES, whiskers
+from gridtally.functions.statistics import QUARTILES, fences, whiskers
 from gridtally.operators.joins import join_lookup
 from gridtally.sources.scratch import materialize
 
 # The first cut keeps the order of values, in slices about 0.4% of their magnitude wide.
-_FIRST_SLICE = "double(floor(signum(value) * log1p(abs(value) * 1000) * 256))"
+_FIRST_SLICE = "int(floor(signum(value) * log1p(least(abs(value), 1e300) * 1000) * 256))"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 # The most values that are ever sorted together.
@@ -50,20 +50,13 @@ class Distribution:
         max_sorted: int = MAX_SORTED,
     ) -> Distribution:
         """Count the values in one pass over ``rows``; cut crowded slices until none is left."""
-        present = rows.where(f"{value} IS NOT NULL")
-        counted = present.groupBy(*by, *named(value=value)).agg(*named(copies=f"sum({weight})"))
-        counts = materialize(counted.selectExpr("*", f"{_FIRST_SLICE} AS slice"))
+        counted = rows.groupBy(*by, *named(value=value)).agg(*named(copies=f"sum({weight})"))
+        counts = materialize(_with_slice(counted))
         sizes = _slice_sizes(counts, by)
         while not sizes.where(f"values > {max_sorted}").isEmpty():
             counts = materialize(_cut_crowded(counts, sizes, by, max_sorted))
             sizes = _slice_sizes(counts, by)
-        slices = sizes.selectExpr(
-            *by,
-            "slice",
-            "within",
-            f"sum(within) {over(by, 'slice', _SO_FAR)} - within AS before",
-            f"sum(within) {over(by)} AS total",
-        )
+        slices = _placed(sizes, by).selectExpr(*by, "slice", "before", "within", "total")
         return cls(counts, slices, tuple(by))
 
     def percentiles(self) -> DataFrame:
@@ -113,6 +106,11 @@ def _slice_sizes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return materialize(counts.groupBy(*by, "slice").agg(*figures))
 
 
+def _placed(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
+    before = f"sum(within) {over(by, 'slice', _SO_FAR)} - within AS before"
+    return sizes.selectExpr("*", before, f"sum(within) {over(by)} AS total")
+
+
 def _cut_crowded(counts: DataFrame, sizes: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
     """Cut each slice of over ``limit`` values into equal steps, and name slices by their start."""
     step = f"((high - low) / ceil(4 * values / {limit}))"
@@ -122,6 +120,59 @@ def _cut_crowded(counts: DataFrame, sizes: DataFrame, by: Sequence[str], limit:
     )
 
 
+def _with_slice(rows: DataFrame) -> DataFrame:
+    return rows.where("value IS NOT NULL").selectExpr("*", f"{_FIRST_SLICE} AS slice")
+
+
+def exact_box_stats(
+    rows: DataFrame,
+    by: Sequence[str],
+    assign: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """:meth:`Distribution.box_stats` of the column ``value``, shuffling only a sliver of the rows.
+
+    A first pass counts the slices, which brackets the quartiles and so the fences. The second
+    keeps the values of just the slices within those brackets. A stretch between brackets lies
+    wholly on one side of everything that matters, so its two ends can stand in for all its values.
+
+    Args:
+        rows: ``value``, and key columns with few combinations.
+        assign: Derives the ``by`` columns from those keys, and may put a row into several groups.
+    """
+    keys, values = [*by, "slice"], _with_slice(rows)
+    extent = named(within="count(*)", low="min(value)", high="max(value)")
+    cells = values.groupBy(*values.drop("value").columns).agg(*extent)
+    stretches = materialize(_box_stretches(_merged(assign(cells), keys), by))
+    kept = join_lookup(assign(values), stretches.selectExpr(*keys).dropna(subset="slice"), keys)
+    ends = [{"value": "low", "copies": "1L"}, {"value": "high", "copies": "within - 1"}]
+    stand_ins = stretches.where("slice IS NULL").select(*by, inline_rows(ends)).where("copies > 0")
+    condensed = kept.selectExpr(*by, "value", "1L AS copies").unionByName(stand_ins)
+    return Distribution.of(condensed, "value", by, weight="copies").box_stats()
+
+
+def _box_stretches(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The slices within the brackets and, with a null ``slice``, the stretches between those."""
+
+    def bracket(level: float) -> tuple[str, str]:
+        position = f"(total - 1) * {literal(level)}"
+        least = f"max(IF(before <= floor({position}), low, NULL)) {over(by)}"
+        return least, f"max(IF(before <= ceil({position}), high, NULL)) {over(by)}"
+
+    q1, median, q3 = map(bracket, QUARTILES.values())
+    widest, narrowest = fences(q1[0], q3[1]), fences(q1[1], q3[0])
+    brackets = [q1, median, q3, (widest[0], narrowest[0]), (narrowest[1], widest[1])]
+    reached = " + ".join(f"int(high >= {least})" for least, _ in brackets)
+    passed = " + ".join(f"int(low > {most})" for _, most in brackets)
+    located = _placed(sizes, by).selectExpr(
+        "* EXCEPT (slice)", f"{passed} AS passed", f"IF({reached} > {passed}, slice, NULL) AS slice"
+    )
+    return _merged(located, [*by, "passed", "slice"])
+
+
+def _merged(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sizes.groupBy(*keys).agg(*named(within="sum(within)", low="min(low)", high="max(high)"))
+
+
 def quartiles_per_key(
     rows: DataFrame, value: str, sizes: DataFrame, max_sorted: int = MAX_SORTED
 ) -> DataFrame:

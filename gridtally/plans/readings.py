@@ -6,6 +6,8 @@ segment. The exact jobs rank counted values in slices; the approximate ones merg
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from gridtally.functions.statistics import HIGH_FENCE, LOW_FENCE, QUARTILES
 from gridtally.operators.demand import analysed_groups, metered
 from gridtally.operators.enrich import enrich_readings
 from gridtally.operators.joins import for_several_passes, join_lookup
-from gridtally.operators.ranks import Distribution
+from gridtally.operators.ranks import Distribution, exact_box_stats
 from gridtally.operators.sketches import sketched_quantiles
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.scratch import materialize
@@ -35,34 +37,29 @@ _GROUP_AND_SEASON = ["acorn_grouped", "season"]
 def reading_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact box plots of the six energy measures over complete readings, by season, group, tariff.
 
-    The readings are scanned once. Segments and measures travel as small numbers, and a value is
-    handed to its three dimensions only after it has been counted.
+    All 54 plots share two scans, in which each plot is known by a small number.
     """
     inputs = Inputs(spark, input_dir)
-    dimensions, segments, numbers = [], [], {}
-    for dimension, (column, labels) in _BOX_DIMENSIONS.items():
-        numbers[f"{dimension}_no"] = position_of(column, labels, start=len(segments))
-        dimensions += [dimension] * len(labels)
-        segments += labels
-    measures = f"posexplode(array({', '.join(ENERGY_MEASURES)})) AS (measure_no, kwh)"
-    counted = (
-        enrich_readings(inputs.readings, inputs.households)
-        .withColumns(numbers)
-        .selectExpr(*numbers, measures)
-        .groupBy(*numbers, "measure_no", "kwh")
-        .count()
-        .selectExpr("*", f"explode(array({', '.join(numbers)})) AS segment_no")
-        .where("segment_no IS NOT NULL")
-    )
-    by = ["segment_no", "measure_no"]
-    boxes = Distribution.of(counted, "kwh", by, weight="count").box_stats()
-    labelled = boxes.select(
-        label_at("segment_no", dimensions).alias("dimension"),
-        label_at("segment_no", segments).alias("segment"),
-        label_at("measure_no", ENERGY_MEASURES).alias("measure"),
-        "*",
-    )
-    return labelled.drop(*by).withColumnRenamed("count", "readings")
+    plots, first_plots = [], {}
+    for dimension, (column, segments) in _BOX_DIMENSIONS.items():
+        first_plot = position_of(column, segments) * len(ENERGY_MEASURES) + len(plots)
+        first_plots[f"{dimension}_plot"] = first_plot
+        plots += product([dimension], segments, ENERGY_MEASURES)
+    readings = enrich_readings(inputs.readings, inputs.households).withColumns(first_plots)
+    measures = f"posexplode(array({', '.join(ENERGY_MEASURES)})) AS (measure_no, value)"
+
+    def assign(rows: DataFrame) -> DataFrame:
+        own_plots = ", ".join(f"{first_plot} + measure_no" for first_plot in first_plots)
+        assigned = rows.selectExpr("*", f"explode(array({own_plots})) AS plot_no")
+        return assigned.where("plot_no IS NOT NULL")
+
+    boxes = exact_box_stats(readings.selectExpr(*first_plots, measures), ["plot_no"], assign)
+    labels = {
+        name: label_at("plot_no", texts)
+        for name, texts in zip(("dimension", "segment", "measure"), zip(*plots))
+    }
+    labelled = boxes.withColumns(labels).select(*labels, *boxes.columns)
+    return labelled.drop("plot_no").withColumnRenamed("count", "readings")
 
 
 def reading_outliers(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from gridtally.operators.scaling import Standardizer
 from gridtally.operators.series import THREE_DAYS_AHEAD, Series
 from gridtally.operators.splits import exact_split, ranked_split
 from gridtally.plans.quality import input_checks
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def column_of(spark, values):
@@ -97,6 +97,14 @@ def test_sliced_percentiles_equal_average_ranks(spark, spread, max_sorted):
     np.testing.assert_allclose(actual.percentile, expected.sort_values(["key", "x"]).percentile)
 
 
+def test_box_stats_from_slices_equal_those_from_all_values(spark, spread):
+    random = np.random.default_rng(4)
+    dense = pd.DataFrame({"key": "dense", "x": 100 + random.standard_t(3, 20_000)})
+    rows = spark.createDataFrame(pd.concat([spread, dense])).withColumnRenamed("x", "value")
+    actual = ranks.exact_box_stats(rows, ["key"])
+    assert_same_rows(actual, box_stats(rows, "value", ["key"]).drop("mean"))
+
+
 @pytest.mark.parametrize("max_sorted", [0, 600, 10_000])
 def test_quartiles_are_exact_on_both_sides_of_the_size_limit(spark, spread, max_sorted):
     rows = spark.createDataFrame(spread)
