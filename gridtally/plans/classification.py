@@ -110,7 +110,10 @@ def tier_classifier_export(
 
 
 def tier_classifier_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Precision, recall, F1 and accuracy of the peak-risk classifier on its test rows."""
+    """Precision, recall, F1 and accuracy of the peak-risk classifier on its test rows.
+
+    Those rows also chose the best epoch, so the scores are slightly optimistic.
+    """
     rows, model, _ = _train_on_groups(build_tier_dataset(Inputs(spark, input_dir)))
     tested = model.transform(rows.where("split = 'test'"))
     return classification_report(tested, "consumption_level", "prediction")
