@@ -132,25 +132,26 @@ def daily_demand_incremental(
 
     A load revises only the days that it has rows for, late ones included. Finished loads are
     recorded and never applied again, so a restart goes on with the first unfinished one. A quarter
-    has to be complete when it is loaded; for a running feed use the streaming job.
+    has to be complete when it is loaded: readings that join it later are not merged, but reported
+    as ``readings_after_their_load``. For a running feed use the streaming job.
     """
     outputs = Outputs(spark, output_dir)
     schema = {"day": "date", **TOTALS_SCHEMA, "loads": "bigint", "last_load": "date"}
     totals = outputs.keyed("loaded_demand", ["day"], schema)
     ledger = outputs.table("loaded_demand_activity")
 
-    def ledger_quarters() -> list[date]:
-        found = ledger.read().select("quarter").distinct().collect() if ledger.exists() else []
-        return sorted(row.quarter for row in found)
-
     arrivals = dated(Inputs(spark, input_dir).readings).selectExpr(
         "*", "trunc(CAST(received_at AS DATE), 'quarter') AS quarter"
     )
-    # However many loads are waiting, their readings are summarised in a single pass.
-    waiting = arrivals.where(f"NOT {is_in('quarter', ledger_quarters())}")
-    if not waiting.isEmpty():
-        record_activity(ledger, waiting, uuid.uuid4().hex, by=["quarter"])
-    for quarter in ledger_quarters():
+    arrived = _readings_per_quarter(arrivals, "count(*)")
+    loaded = _readings_per_quarter(ledger.read(), "sum(readings)") if ledger.exists() else {}
+    if missed := {str(q): arrived[q] - n for q, n in loaded.items() if arrived.get(q, 0) > n}:
+        outputs.report("readings_after_their_load", missed)
+    if waiting := arrived.keys() - loaded.keys():
+        # However many loads are waiting, their readings are summarised in a single pass.
+        backlog = arrivals.where(is_in("quarter", waiting))
+        record_activity(ledger, backlog, uuid.uuid4().hex, by=["quarter"])
+    for quarter in sorted(loaded.keys() | waiting):
         activity = ledger.read().where(f"quarter = {literal(quarter)}")
         stamps = ("1L AS loads", f"{literal(quarter)} AS last_load")
         increments = daily_totals(activity).selectExpr("*", *stamps)
@@ -160,6 +161,10 @@ def daily_demand_incremental(
     )
 
 
+def _readings_per_quarter(rows: DataFrame, count: str) -> dict[date, int]:
+    return dict(rows.groupBy("quarter").agg(*named(readings=count)).collect())
+
+
 def metrics_log_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -14,7 +15,7 @@ from gridtally.session import shared_dir
 from gridtally.sources import tables
 from gridtally.sources.outputs import Outputs
 from tests.support import assert_same_rows, rows_of, run_sql, stop_once
-from tests.tables import rough_tables, write_tables
+from tests.tables import reading, rough_tables, write_tables
 
 
 def test_a_stopped_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, tmp_path):
@@ -105,6 +106,17 @@ def test_quarterly_loads_resume_and_touch_only_their_days(spark, rough_dir, tmp_
     assert_same_rows(table.read_load("20140401").select("day"), run_sql(touched, rough_dir))
 
 
+def test_a_later_run_loads_new_quarters_and_reports_missed_readings(spark, tmp_path):
+    day, output_dir = date(2013, 3, 1), tmp_path / "out"
+    later = [reading("a", day, 2.0, delay=60), reading("b", day, 4.0, delay=2)]
+    for part, rows in enumerate([[reading("a", day, 1.0)], later]):
+        input_dir = write_tables(tmp_path / "in", {"daily_readings": rows}, part)
+        totals = loading.daily_demand_incremental(spark, input_dir, output_dir)
+    assert rows_of(totals) == [(day, 3.0, 1, 3.0, 2, date(2013, 4, 1))]
+    missed = Outputs(spark, output_dir).documents("readings_after_their_load")
+    assert missed.all() == [{"2013-01-01": 1}]
+
+
 def test_trends_are_stored_with_a_column_per_spelling(spark, rough_dir, tmp_path):
     trends = demand.segment_trends(spark, rough_dir, tmp_path)
     wide = Outputs(spark, tmp_path).table("tariff_trends").read()
