@@ -45,7 +45,9 @@ def reading_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
         first_plot = position_of(column, segments) * len(ENERGY_MEASURES) + len(plots)
         first_plots[f"{dimension}_plot"] = first_plot
         plots += product([dimension], segments, ENERGY_MEASURES)
-    readings = enrich_readings(inputs.readings, inputs.households).withColumns(first_plots)
+    numbered = enrich_readings(inputs.readings, inputs.households).withColumns(first_plots)
+    needed = numbered.selectExpr(*first_plots, *ENERGY_MEASURES)
+    readings = for_several_passes(needed, inputs.households)
     measures = f"posexplode(array({', '.join(ENERGY_MEASURES)})) AS (measure_no, value)"
 
     def assign(rows: DataFrame) -> DataFrame:
