@@ -28,8 +28,8 @@ _HOST = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?/*(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#
 # A suffix is the last label, or the last two under a country's registry, as in co.uk.
 _SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)"
 
-# Until pages show otherwise, this share of them declares the right language and this share none.
-_DECLARES_RIGHT, _DECLARES_NONE = 0.6, 0.3
+# Until pages show otherwise, this share of their declarations is right.
+_DECLARES_RIGHT = 0.85
 
 
 def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float = 5.0) -> DataFrame:
@@ -48,10 +48,10 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     voted = evidence.withColumn("votes", F.expr(_votes(count)))
     markup = materialize(_markup_likelihoods(voted, model.languages, smoothing))
     hosts = materialize(_host_priors(voted, count, smoothing))
-    joined = join_unique(join_unique(voted, markup, "declared"), hosts, "host")
+    joined = join_unique(join_unique(voted, markup, "declared", how="left"), hosts, "host")
 
     address = _smoothed("host_votes", "votes", "above", count, smoothing)
-    logits = _each(count, "text[{i}] + ln(markup[{i}]) + ln(address[{i}])")
+    logits = _each(count, "text[{i}] + ln(coalesce(markup[{i}], 1)) + ln(address[{i}])")
     fused = joined.withColumn("address", F.expr(address)).withColumn("logits", F.expr(logits))
     fused = fused.withColumn("posterior", F.expr(_softmax("logits", count)))
     names = literal(model.languages)
@@ -85,15 +85,15 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _markup_likelihoods(voted: DataFrame, languages: list[str], smoothing: float) -> DataFrame:
-    """P(declared | language) for each of the at most two more declarations than languages."""
-    count, wrong = len(languages), (1 - _DECLARES_RIGHT - _DECLARES_NONE) / len(languages)
+    """P(declared | language) for each known language that pages declare, and for ``other``."""
+    count, wrong = len(languages), (1 - _DECLARES_RIGHT) / len(languages)
     likelihoods = [
-        f"(votes[{i}] + {smoothing}D * CASE declared WHEN {literal(language)}"
-        f" THEN {_DECLARES_RIGHT}D WHEN '' THEN {_DECLARES_NONE}D ELSE {wrong}D END)"
+        f"(votes[{i}] + {smoothing}D * IF(declared = '{language}', {_DECLARES_RIGHT}D, {wrong}D))"
         f" / (sum(votes[{i}]) {over()} + {smoothing}D)"
         for i, language in enumerate(languages)
     ]
-    by_declared = voted.groupBy("declared").agg(_summed("votes", count, "votes"))
+    declaring = voted.where("declared != ''").groupBy("declared")
+    by_declared = declaring.agg(_summed("votes", count, "votes"))
     return by_declared.selectExpr("declared", f"array({', '.join(likelihoods)}) AS markup")
 
 
