@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,8 @@ from gridtally.session import shared_dir
 from gridtally.sources.folders import Folder
 from gridtally.sources.outputs import Documents
 
-OCCURRENCE_SCHEMA = "line_hash binary, doc_id long, text_hash long, line_no int"
+_RUN_SCHEMA = "line_hash binary, owner long"
+_OCCURRENCE_SCHEMA = "line_hash binary, doc_id long, text_hash long, line_no int"
 
 
 class LineIndex:
@@ -79,9 +79,9 @@ class LineIndex:
         while len(levels[depth]) + 1 >= self._runs_per_level:
             depth += 1
         merged = _unique("run")
-        with self._tables([merged, *(run for level in levels[:depth] for run in level)]) as tables:
-            runs = map(self._spark.table, tables[1:])
-            self._fill(tables[0], reduce(DataFrame.unionByName, runs))
+        paths = [(self._folder / run).path for level in levels[:depth] for run in level]
+        with self._tables([merged]) as (table,):
+            self._fill(table, self._spark.read.schema(_RUN_SCHEMA).parquet(*paths))
         emptied = [[] for _ in range(depth)]
         self._save([*emptied, [*levels[depth], merged], *self.levels[depth + 1 :]], self.batches)
 
@@ -89,7 +89,7 @@ class LineIndex:
         """The occurrences of lines outside their owner, in one added batch or in all of them."""
         logs = self.batches.values() if batch is None else [self.batches[batch]]
         paths = [(self._folder / log).path for log in logs]
-        return self._spark.read.schema(OCCURRENCE_SCHEMA).parquet(*paths)
+        return self._spark.read.schema(_OCCURRENCE_SCHEMA).parquet(*paths)
 
     def _fill(self, table: str, entries: DataFrame) -> None:
         entries.repartition(self.buckets, "line_hash").write.insertInto(table)
@@ -105,7 +105,7 @@ class LineIndex:
         try:
             for table, run in zip(tables, runs):
                 self._spark.sql(
-                    f"CREATE TABLE {table} (line_hash binary, owner long) USING parquet"
+                    f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet"
                     f" CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self.buckets} BUCKETS"
                     f" LOCATION {literal(self._location(run))}"
                 )

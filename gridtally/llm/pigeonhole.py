@@ -63,7 +63,7 @@ class PigeonholeJoin:
         return pa.table({"node": ids[linked], "root": ids[roots[linked]], "links": links[linked]})
 
     def _linked_pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The tile's links, as row numbers. Probes skip the leaves that their budget can't reach."""
+        """The tile's links, as row numbers. Probes skip the leaves beyond their budget."""
         number = tile["cell"][0].as_py() % len(self.blocks)
         block, earlier = self.blocks[number], self.blocks[:number]
         units = directions(as_matrix(tile["vector"], len(self.axes)))
