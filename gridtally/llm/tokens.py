@@ -16,7 +16,10 @@ from gridtally.llm.texts import SPACE, ranges, slabs, utf8
 
 # Each distinct word is encoded once per this many bytes of text.
 _MEMO_BYTES = 48 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_RUN = 64
+_PUNCTUATION = ".,;:!?"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Bytes that surely begin no white space: none up to the space, nor the first bytes of U+0085,
 # U+00A0, U+1680, U+2000-205F and U+3000.
 _BEGINS_WORD = ~np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -30,8 +33,8 @@ def read_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None)
 class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, without added special tokens.
 
-    Byte-level BPE never merges across the start of a word. For such a tokenizer, texts are cut
-    there and each distinct word is encoded once, which is several times faster. Any other
+    Byte-level BPE never merges across the start or the end of a word. For such a tokenizer, texts
+    are cut there and each distinct word is encoded once, which is several times faster. Any other
     tokenizer gets the texts uncut.
     """
 
@@ -41,47 +44,86 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
-        )
+        self._token_bytes = _token_bytes(tokenizer) if _splits_at_words(tokenizer) else None
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. A null text has none."""
         for part in slabs(texts, _MEMO_BYTES):
-            words, firsts = zip(*map(self._cut, slabs(part)))
-            coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-            ids, counts = self._encode_words(coded.dictionary)
-            starts = np.cumsum(counts) - counts
-            slab_ends = np.cumsum([len(slab) for slab in words])
-            for numbers, first in zip(np.split(coded.indices.to_numpy(), slab_ends), firsts):
-                text_starts = np.concatenate([[0], np.cumsum(counts[numbers])])[first[1:-1]]
-                yield from np.split(ids[ranges(starts[numbers], counts[numbers])], text_starts)
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of a slab, each with the white space before it, and each text's first one."""
-        data, bounds = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            before, after = data[:-1], data[1:]
-            is_cut[:-2] = (before == SPACE) & _BEGINS_WORD[after]
-            is_cut[1:-1] |= (after == ord("\n")) & (before > SPACE) & (before < 0x7F)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return words, np.searchsorted(cuts, bounds)
+            if self._token_bytes is None:
+                yield from (np.array(ids, "<u4") for ids in self._encode_each(part))
+            else:
+                yield from self._encode_by_word(part)
+
+    def _encode_each(self, texts: pa.Array) -> Iterator[list[int]]:
+        for slab in slabs(texts):
+            encodings = self._tokenizer.encode_batch_fast(slab.tolist(), add_special_tokens=False)
+            yield from (encoding.ids for encoding in encodings)
+
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words, firsts = zip(*map(_cut, slabs(texts)))
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        ids, bounds = self._encode_words(coded.dictionary)
+        counts, slab_ends = np.diff(bounds), np.cumsum([len(slab) for slab in words])
+        for numbers, first in zip(np.split(coded.indices.to_numpy(), slab_ends), firsts):
+            lengths = counts[numbers]
+            text_starts = np.concatenate([[0], np.cumsum(lengths)])[first[1:-1]]
+            yield from np.split(ids[ranges(bounds[numbers], lengths)], text_starts)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and how many belong to each."""
-        ids, counts = [np.empty(0, "<u4")], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
-            counts.extend(map(len, lists))
-        return np.concatenate(ids), np.array(counts, np.int64)
+        """The ids of all words end to end, and where each word's ones begin and the last end.
+
+        Words that begin with a space can follow any other, so they go to the tokenizer in runs.
+        """
+        data, bounds = utf8(words)
+        stands_alone = ~_begins_word(data, bounds)[bounds[:-1]]
+        stands_alone[::_WORDS_PER_RUN] = True
+        runs = _strings(data, np.append(bounds[:-1][stands_alone], bounds[-1]))
+        ids = np.fromiter(chain.from_iterable(self._encode_each(runs)), "<u4")
+        return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+
+
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens spell out a text's bytes and never span one of :func:`_cut`'s cuts."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not getattr(tokenizer.model, "continuing_subword_prefix", None)
+        and not getattr(tokenizer.model, "end_of_word_suffix", None)
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and not any(t.lstrip or t.rstrip or {*t.content} & {*f" \n{_PUNCTUATION}"} for t in added)
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The number of bytes that each id stands for."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of a slab, each with the white space before it, and each text's first one."""
+    data, bounds = utf8(texts)
+    before, after = data[:-1], data[1:]
+    is_cut = _begins_word(data, bounds)
+    is_cut[1:-1] |= (after == ord("\n")) & (before > SPACE) & (before < 0x7F)
+    is_cut[1:-1] |= _IS_LETTER.take(before) & _IS_PUNCTUATION.take(after)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _strings(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _begins_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether its text goes on with a space and no white space."""
+    marks = np.zeros(len(data) + 1, bool)
+    marks[:-2] = (data[:-1] == SPACE) & _BEGINS_WORD.take(data[1:])
+    marks[bounds - 1] = False
+    return marks
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
