@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gridtally.functions.expressions import literal, named
 from gridtally.llm.texts import SPACE, is_letter, matrix_rows, per_slab, slabs, spaced_utf8
