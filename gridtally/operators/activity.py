@@ -16,6 +16,13 @@ from gridtally.functions.expressions import named
 BLOCK = "shiftright(unix_date(day), 6)"
 _DAY_BITS = "bit_or(shiftleft(1L, coalesce(unix_date(day) & 63, 0)))"
 
+ACTIVITY_SCHEMA = {
+    "block": "int",
+    "lclid": "string",
+    "day_bits": "bigint",
+    "readings": "bigint",
+    "kwh": "double",
+}
 TOTALS_SCHEMA = {
     "readings": "bigint",
     "total_kwh_per_day": "double",
@@ -51,6 +58,14 @@ def summarize_activity(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def merge_activity(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Combine several summaries of readings into the summary of all those readings."""
+    # The rows without a household stay apart by their day.
+    merged = activity.groupBy(*by, "block", "lclid", *named(day="nvl2(lclid, 0, day_bits)"))
+    sums = named(day_bits="bit_or(day_bits)", readings="sum(readings)", kwh="sum(kwh)")
+    return merged.agg(*sums).drop("day")
+
+
 def daily_totals(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From :func:`summarize_activity`, each day's readings, total kWh and active households."""
     return (

@@ -6,35 +6,46 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gridtally.functions.expressions import is_in, named, over
-from gridtally.operators.activity import BLOCK, summarize_activity
-from gridtally.sources.tables import KeyedTable, StoredTable
+from gridtally.functions.expressions import named
+from gridtally.operators.activity import ACTIVITY_SCHEMA, merge_activity, summarize_activity
+from gridtally.sources.outputs import Outputs
+from gridtally.sources.scratch import materialize
+from gridtally.sources.tables import KeyedTable, Parts
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+class ActivityLedger:
+    """The days on which each household has reported so far, stored by block of days.
 
-def record_activity(
-    ledger: StoredTable, readings: DataFrame, load: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Append a load's activity to the ledger, without the household days seen before; return it.
-
-    The daily totals of what is returned are thus exactly what the load adds. Earlier entries are
-    read only for the blocks of days that the load touches. Where the load has a household's day
-    under several values of ``by``, it counts under the lowest.
+    ``by`` names text attributes of a household, such as its group, to keep with its days.
     """
-    if not ledger.has(load):
-        activity = summarize_activity(readings, by)
-        entries = activity.selectExpr("*", "true AS arriving")
-        if ledger.exists():
-            blocks = [row[0] for row in readings.selectExpr(BLOCK).distinct().collect()]
-            earlier = ledger.read().where(f"lclid IS NOT NULL AND {is_in('block', blocks)}")
-            entries = entries.unionByName(earlier.selectExpr("*", "false AS arriving"))
-        in_order = over(["lclid", "block"], ", ".join(["arriving", *by]), _BEFORE)
-        seen = f"nvl2(lclid, coalesce(bit_or(day_bits) {in_order}, 0), 0)"
-        unseen = entries.selectExpr("* EXCEPT (day_bits)", f"day_bits & ~{seen} AS day_bits")
-        new_entries = unseen.where("arriving AND day_bits <> 0")
-        ledger.append(new_entries.selectExpr(*activity.columns), load)
-    return ledger.read_load(load)
+
+    def __init__(self, outputs: Outputs, name: str, by: Sequence[str] = ()) -> None:
+        self._by = by
+        schema = {**dict.fromkeys(by, "string"), **ACTIVITY_SCHEMA}
+        self.table = outputs.table(name, schema, Parts("days", "block"))
+
+    def record(self, readings: DataFrame, load: str) -> DataFrame:
+        """Append a load's activity, without the household days seen before, and return it.
+
+        The daily totals of what is returned are thus exactly what the load adds. Only the blocks
+        that the load touches are read, and only its own households' entries are shuffled. Now and
+        then all entries are merged into one per household and block.
+        """
+        if not self.table.has(load):
+            if self.table.needs_compaction():
+                self.table.replace(merge_activity(self.table.read(), self._by))
+            activity = summarize_activity(readings, self._by)
+            self.table.append(self._unseen(activity) if self.table.exists() else activity, load)
+        return self.table.read_load(load)
+
+    def _unseen(self, activity: DataFrame) -> DataFrame:
+        activity, keys = materialize(activity), ["lclid", "block"]
+        earlier = self.table.read_parts_of(activity).join(activity, keys, "left_semi")
+        seen = earlier.groupBy(*keys).agg(*named(seen="bit_or(day_bits)"))
+        unseen = activity.join(seen, keys, "left").selectExpr(
+            "* EXCEPT (day_bits)", "day_bits & ~coalesce(seen, 0) AS day_bits"
+        )
+        return unseen.where("day_bits <> 0").selectExpr(*activity.columns)
 
 
 def add_to_totals(

@@ -5,17 +5,23 @@ from __future__ import annotations
 import uuid
 from datetime import date
 from functools import partial
+from itertools import count, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.concurrency import all_at_once
 from gridtally.functions.expressions import is_in, literal, named
 from gridtally.models.metrics_log import LOG_KEYS, MetricsLog
-from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals
+from gridtally.operators.activity import (
+    ACTIVITY_SCHEMA,
+    TOTALS_SCHEMA,
+    daily_totals,
+    merge_activity,
+    summarize_activity,
+)
 from gridtally.operators.demand import DEMAND_COLUMNS, dated, with_demand
 from gridtally.operators.enrich import IS_COMPLETE
 from gridtally.operators.merges import latest_per_key, merge_newest, stack
-from gridtally.operators.running_totals import add_to_totals, record_activity
 from gridtally.sources.deliveries import (
     EXPECTED_HEADERS,
     READING_COLUMNS,
@@ -27,6 +33,7 @@ from gridtally.sources.inputs import Inputs
 from gridtally.sources.outputs import Outputs
 from gridtally.sources.schemas import DELIVERIES, EXPORT_TABLES, MODEL_RUNS, READINGS, TableSpec
 from gridtally.sources.scratch import materialize
+from gridtally.sources.tables import Parts
 
 _DATING_COLUMNS = ("day", "temperature_max_time", "bank_holiday")
 
@@ -117,12 +124,12 @@ def merge_reading_files(
     changes = delivered.where("lclid IS NOT NULL")
     table = Outputs(spark, output_dir).monthly("merged_readings", _MERGED_SCHEMA)
     if table.exists():
-        stored = table.read_months_of(changes)
+        stored = table.read_parts_of(changes)
     else:
         no_file = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _WINNING_FILE.items())
         stored = inputs.readings.selectExpr(*READING_COLUMNS, *no_file)
     merged = merge_newest(stored, changes, ["lclid", "day"], ["file_received_at", "file_id"])
-    return table.replace_months(merged).drop("file_received_at")
+    return table.replace_parts(merged).drop("file_received_at")
 
 
 def daily_demand_incremental(
@@ -131,38 +138,48 @@ def daily_demand_incremental(
     """Merge the readings into a stored daily demand table, one load per quarter of arrival.
 
     A load revises only the days that it has rows for, late ones included. Finished loads are
-    recorded and never applied again, so a restart goes on with the first unfinished one. A quarter
-    has to be complete when it is loaded: readings that join it later are not merged, but reported
-    as ``readings_after_their_load``. For a running feed use the streaming job.
+    recorded in ``finished_loads`` with the count and checksum of their readings. An unchanged one
+    is never applied again, so a restart goes on with the first unfinished one. A quarter that has
+    grown since, such as the open one, is loaded anew, so the table always equals a single pass.
     """
     outputs = Outputs(spark, output_dir)
     schema = {"day": "date", **TOTALS_SCHEMA, "loads": "bigint", "last_load": "date"}
     totals = outputs.keyed("loaded_demand", ["day"], schema)
-    ledger = outputs.table("loaded_demand_activity")
+    ledger = outputs.parted(
+        "quarterly_activity", Parts("load", "quarter"), {"quarter": "date", **ACTIVITY_SCHEMA}
+    )
+    record = outputs.documents("finished_loads")
+    finished = record.latest() if record.exists() else {}
 
     arrivals = dated(Inputs(spark, input_dir).readings).selectExpr(
         "*", "trunc(CAST(received_at AS DATE), 'quarter') AS quarter"
     )
-    arrived = _readings_per_quarter(arrivals, "count(*)")
-    loaded = _readings_per_quarter(ledger.read(), "sum(readings)") if ledger.exists() else {}
-    if missed := {str(q): arrived[q] - n for q, n in loaded.items() if arrived.get(q, 0) > n}:
-        outputs.report("readings_after_their_load", missed)
-    if waiting := arrived.keys() - loaded.keys():
+    stamp = "array(count(*), sum(hash(lclid, day, energy_sum) & 65535))"
+    stamps = dict(arrivals.groupBy("quarter").agg(*named(stamp=stamp)).collect())
+    if waiting := sorted(q for q in stamps if finished.get(str(q)) != stamps[q]):
         # However many loads are waiting, their readings are summarised in a single pass.
         backlog = arrivals.where(is_in("quarter", waiting))
-        record_activity(ledger, backlog, uuid.uuid4().hex, by=["quarter"])
-    for quarter in sorted(loaded.keys() | waiting):
-        activity = ledger.read().where(f"quarter = {literal(quarter)}")
-        stamps = ("1L AS loads", f"{literal(quarter)} AS last_load")
-        increments = daily_totals(activity).selectExpr("*", *stamps)
-        add_to_totals(totals, increments, f"{quarter:%Y%m%d}", merges={"last_load": "max"})
+        activity = ledger.replace_parts(summarize_activity(backlog, ["quarter"]))
+        revisions = materialize(_revised_days(activity, waiting))
+    for quarter in waiting:
+        labels = (f"{quarter:%Y%m%d}" + (f"_{again}" if again else "") for again in count())
+        touched = revisions.where(f"array_contains(quarters, {literal(quarter)})")
+        totals.upsert(touched.drop("quarters"), next(filterfalse(totals.has, labels)))
+        finished[str(quarter)] = stamps[quarter]
+        record.add(finished)
     return with_demand(totals.read()).selectExpr(
         "day", *DEMAND_COLUMNS, "int(loads) AS loads", "last_load"
     )
 
 
-def _readings_per_quarter(rows: DataFrame, count: str) -> dict[date, int]:
-    return dict(rows.groupBy("quarter").agg(*named(readings=count)).collect())
+def _revised_days(activity: DataFrame, quarters: list[date]) -> DataFrame:
+    """The totals over all loads, with the ``quarters`` behind each, for these loads' blocks."""
+    own = activity.where(f"lclid IS NULL AND {is_in('quarter', quarters)}")
+    blocks = [row.block for row in own.select("block").distinct().collect()]
+    affected = activity.where(is_in("block", blocks))
+    loads = daily_totals(affected.where("lclid IS NULL"), ["quarter"]).groupBy("day")
+    stamps = named(loads="count(*)", last_load="max(quarter)", quarters="collect_list(quarter)")
+    return daily_totals(merge_activity(affected)).join(loads.agg(*stamps), "day")
 
 
 def metrics_log_upsert(

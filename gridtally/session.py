@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from gridtally.sources.folders import Folder
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # One account can hold a third of the readings: split its join partition even where that
@@ -32,7 +35,7 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -40,5 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         # MLlib cuts the lineage of its iterations only if the context has a checkpoint folder.
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gridtally-"))
+        context.setCheckpointDir(configured or _temporary_dir(spark))
     return configured or context.getCheckpointDir()
+
+
+def _temporary_dir(spark: SparkSession) -> str:
+    folder = Folder(spark, Path(tempfile.mkdtemp(prefix="gridtally-")).as_uri())
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder.path

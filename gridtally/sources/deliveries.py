@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from gridtally.functions.csv_text import (
 from gridtally.functions.expressions import literal
 from gridtally.sources.outputs import Outputs
 from gridtally.sources.schemas import READINGS
-from gridtally.sources.tables import StoredTable
+from gridtally.sources.scratch import materialize
 
 READING_COLUMNS = ("lclid", "day", *ENERGY_MEASURES)
 EXPECTED_HEADERS = tuple(READINGS.headers.get(column, column) for column in READING_COLUMNS)
@@ -92,26 +91,42 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 class DeliveryStore:
-    """The tables ``<name>_readings`` and ``<name>_rejects``, which take each file only once."""
+    """The tables ``<name>_readings`` and ``<name>_rejects``, which take each file only once.
+
+    ``<name>_files`` lists the ids that each load has taken on. It is written first, so a load
+    that stops half way is known, and the next one completes it.
+    """
 
     def __init__(self, outputs: Outputs, name: str) -> None:
         self.readings = outputs.table(f"{name}_readings", ACCEPTED_SCHEMA)
         self.rejects = outputs.table(f"{name}_rejects", REJECTED_SCHEMA)
+        self._taken = outputs.table(f"{name}_files", {"file_id": "bigint"})
 
     def load(self, files: DataFrame, load: str) -> DataFrame:
-        """Add the lines of new files, and return the readings that this load added.
-
-        Each table skips the files that it already holds lines of. A load that stops with only one
-        table written is thus completed, not doubled, by the next one.
-        """
+        """Parse the new files once, add their lines, and return the readings of this load."""
+        if (last := self._taken.last_load()) and not self._is_stored(last):
+            if not self._taken.read_load(last).join(files, "file_id", "left_anti").isEmpty():
+                raise FileNotFoundError(f"The unfinished load {last} needs files that are gone")
+            self._store(files, last)
+        if not self._taken.has(load):
+            if self._taken.needs_compaction():
+                self._taken.replace(self._taken.read())
+            new_ids = files.select("file_id").join(self._taken.read(), "file_id", "left_anti")
+            self._taken.append(new_ids, load)
+            self._store(files, load)
+        return self.readings.read_load(load)
 
-        def append(table: StoredTable, pick: Callable[[DataFrame], DataFrame]) -> None:
-            loaded = table.read().select("file_id").distinct()
-            table.append(pick(parse_deliveries(files.join(loaded, "file_id", "left_anti"))), load)
+    def _is_stored(self, load: str) -> bool:
+        return self.readings.has(load) and self.rejects.has(load)
 
+    def _store(self, files: DataFrame, load: str) -> None:
+        parsed = parse_deliveries(files.join(self._taken.read_load(load), "file_id", "left_semi"))
+        text = "IF(verdict = 'accepted', NULL, line) AS line"
+        lines = materialize(
+            parsed.selectExpr(*ACCEPTED_SCHEMA, "file_name", "line_no", text, "verdict")
+        )
         writes = {
-            "readings": partial(append, self.readings, accepted_lines),
-            "rejects": partial(append, self.rejects, rejected_lines),
+            "readings": partial(self.readings.append, accepted_lines(lines), load),
+            "rejects": partial(self.rejects.append, rejected_lines(lines), load),
         }
         all_at_once(files.sparkSession, writes)
-        return self.readings.read_load(load)

@@ -39,6 +39,19 @@ class Folder:
         children = self.file_system.listStatus(self.hadoop_path)
         return sorted(child.getPath().getName() for child in children)
 
+    def copy_to(self, target: Folder) -> None:
+        """Copy a small folder to a path that doesn't exist yet."""
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        ends = self.file_system, self.hadoop_path, target.file_system, target.hadoop_path
+        if not files.copy(*ends, False, self.spark._jsc.hadoopConfiguration()):
+            raise OSError(f"Could not write {target.path}")
+
+    def move_to(self, target: Folder) -> None:
+        """Rename a file or folder to a path that doesn't exist yet."""
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"Could not write {target.path}")
+
     def write_json(self, name: str, document: Any) -> None:
         """Add a small JSON file. It appears under its name only once it is complete."""
         draft, target = self / f".{name}.{uuid.uuid4().hex}", self / name
@@ -47,8 +60,7 @@ class Folder:
             stream.write(json.dumps(document, default=str).encode())
         finally:
             stream.close()
-        if not self.file_system.rename(draft.hadoop_path, target.hadoop_path):
-            raise OSError(f"Could not write {target.path}")
+        draft.move_to(target)
 
     def read_json(self, name: str) -> Any:
         stream = self.file_system.open((self / name).hadoop_path)

@@ -56,6 +56,21 @@ class Inputs:
             return _nan_as_null(self._spark.read.schema(ddl(spec.schema)).parquet(path))
         return _nan_as_null(read_csv(self._spark, path, spec, self._strict, self._multiline))
 
+    def fingerprint(self, *specs: TableSpec) -> str:
+        """A mark that changes when a file of these tables is added, removed or rewritten.
+
+        It comes from the files' paths, sizes and times; their content is not read.
+        """
+        paths = []
+        for spec in specs:
+            path = self._locate(spec)
+            paths += [path] if path else StoredTable(self._folder / spec.name).current_paths()
+        if not paths:
+            return "0"
+        files = self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+        return files.selectExpr(f"concat_ws('-', count(*), {digest})").first()[0]
+
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of the files that are in it or land in it later."""
         # By default Spark would skip a file that lands with a timestamp over a week old.

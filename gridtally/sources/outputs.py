@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from gridtally.session import shared_dir
 from gridtally.sources.folders import Folder
 from gridtally.sources.schemas import Schema
-from gridtally.sources.tables import CsvTable, KeyedTable, MonthlyTable, StoredTable
+from gridtally.sources.tables import CsvTable, KeyedTable, PartedTable, Parts, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -52,17 +52,29 @@ class Outputs:
             log.info("Writing results to %s", output_dir)
         self.folder = Folder(spark, str(output_dir))
 
-    def table(self, name: str, schema: Schema | None = None) -> StoredTable:
-        return StoredTable(self.folder / name, schema)
+    def table(
+        self, name: str, schema: Schema | None = None, parts: Parts | None = None
+    ) -> StoredTable:
+        return StoredTable(self.folder / name, schema, parts)
 
     def csv(self, name: str, schema: Schema | None = None) -> CsvTable:
         return CsvTable(self.folder / name, schema)
 
-    def keyed(self, name: str, keys: Sequence[str], schema: Schema | None = None) -> KeyedTable:
-        return KeyedTable(self.folder / name, keys, schema)
-
-    def monthly(self, name: str, schema: Schema | None = None) -> MonthlyTable:
-        return MonthlyTable(self.folder / name, schema)
+    def keyed(
+        self,
+        name: str,
+        keys: Sequence[str],
+        schema: Schema | None = None,
+        parts: Parts | None = None,
+    ) -> KeyedTable:
+        return KeyedTable(self.folder / name, keys, schema, parts)
+
+    def parted(self, name: str, parts: Parts, schema: Schema | None = None) -> PartedTable:
+        return PartedTable(self.folder / name, schema, parts)
+
+    def monthly(self, name: str, schema: Schema | None = None) -> PartedTable:
+        """A table that is kept by the month of its ``day``."""
+        return self.parted(name, Parts("month", "trunc(day, 'month')"), schema)
 
     def documents(self, name: str) -> Documents:
         return Documents(self.folder / name)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from posixpath import basename
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
@@ -20,19 +21,31 @@ from gridtally.sources.csv_files import CSV_DIALECT
 from gridtally.sources.folders import Folder
 from gridtally.sources.schemas import Schema, ddl
 
-# After this many upserts the next one writes the whole table, which keeps reads short.
+# After this many deltas the next write holds the whole table, which keeps reads short.
 MAX_DELTAS = 16
 
 _VERSION_NAME = re.compile(r"(\d{8})-(full|delta)-(\w+)-[0-9a-f]{8}")
-_MONTH = "trunc(day, 'month')"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class _Version(NamedTuple):
+@dataclass(frozen=True)
+class _Version:
     number: int
     kind: str
     load: str
-    path: str
+    folder: Folder
+
+    @cached_property
+    def is_complete(self) -> bool:
+        return (self.folder / "_SUCCESS").exists()
+
+
+@dataclass(frozen=True)
+class Parts:
+    """A table's division into subfolders ``<name>=<value>``, by a formula with few values."""
+
+    name: str
+    formula: str
 
 
 class StoredTable:
@@ -40,36 +53,58 @@ class StoredTable:
 
     Deltas are labelled with the load that they came from. Writing a load a second time does
     nothing, which is what makes retried micro-batches and restarted jobs safe. With a ``schema``,
-    an absent table reads as an empty one.
+    an absent table reads as an empty one. A table in ``parts`` needs a schema.
     """
 
-    def __init__(self, folder: Folder, schema: Schema | None = None) -> None:
+    def __init__(
+        self, folder: Folder, schema: Schema | None = None, parts: Parts | None = None
+    ) -> None:
         self.folder = folder
         self._schema = schema
+        self._parts = parts
         self._versions = [
-            _Version(int(match[1]), match[2], match[3], (folder / name).path)
+            _Version(int(match[1]), match[2], match[3], folder / name)
             for name in folder.names()
-            if (match := _VERSION_NAME.fullmatch(name)) and (folder / name / "_SUCCESS").exists()
+            if (match := _VERSION_NAME.fullmatch(name))
         ]
 
     def exists(self) -> bool:
-        return bool(self._versions)
+        return self.last_load() is not None
+
+    def last_load(self) -> str | None:
+        """The label of the load that was last written completely."""
+        return next((version.load for version in self._newest_first()), None)
 
     def has(self, load: str) -> bool:
         """Whether this load has been written completely."""
-        return any(version.load == load for version in self._versions)
+        return bool(self._paths_of(load))
+
+    def needs_compaction(self) -> bool:
+        return len(self._current_versions()) >= MAX_DELTAS
 
     def current_paths(self) -> list[str]:
-        """The folders that make up the table now."""
-        full = [index for index, version in enumerate(self._versions) if version.kind == "full"]
-        return [version.path for version in self._versions[max(full, default=0) :]]
+        """The folders that make up the table now, oldest first."""
+        folders = [version.folder for version in self._current_versions()]
+        if self._parts:
+            prefix = f"{self._parts.name}="
+            folders = [top / name for top in folders for name in top.names() if prefix in name]
+        return [folder.path for folder in folders]
 
     def read(self) -> DataFrame:
         return self._scan(self.current_paths())
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that were written for one load."""
-        return self._scan([version.path for version in self._versions if version.load == load])
+        return self._scan(self._paths_of(load))
+
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the parts in which ``rows`` fall. No other file is read."""
+        paths = self.current_paths()
+        if self._parts and paths:
+            values = rows.selectExpr(self._parts.formula).distinct().collect()
+            wanted = {f"{self._parts.name}={value}" for (value,) in values}
+            paths = [path for path in paths if basename(path) in wanted]
+        return self._scan(paths)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as read back."""
@@ -81,15 +116,30 @@ class StoredTable:
         if not self.has(load):
             self._write(rows, "delta", load)
 
+    def _newest_first(self) -> Iterator[_Version]:
+        """The complete versions. Markers are looked up only as far back as a caller goes."""
+        return (version for version in reversed(self._versions) if version.is_complete)
+
+    def _current_versions(self) -> list[_Version]:
+        current = []
+        for version in self._newest_first():
+            current.append(version)
+            if version.kind == "full":
+                break
+        return current[::-1]
+
+    def _paths_of(self, load: str) -> list[str]:
+        return [v.folder.path for v in self._versions if v.load == load and v.is_complete]
+
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
         number = self._versions[-1].number + 1 if self._versions else 1
         name = f"{number:08d}-{kind}-{load}-{uuid.uuid4().hex[:8]}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A load is named with letters, digits and underscores, not {load!r}")
-        path = (self.folder / name).path
-        self._writer(rows).options(**_MARK_SUCCESS).save(path, mode="errorifexists")
+        target = self.folder / name
+        self._writer(rows).options(**_MARK_SUCCESS).save(target.path, mode="errorifexists")
         self._schema = dict(rows.dtypes)
-        self._versions.append(_Version(number, kind, load, path))
+        self._versions.append(_Version(number, kind, load, target))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if paths:
@@ -99,14 +149,42 @@ class StoredTable:
         return literal_table(self.folder.spark, self._schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        if not self._parts:
+            return rows.write.format("parquet")
+        # Rebalancing gives a small part one file, and spreads a large one over many tasks.
+        name = self._parts.name
+        parted = rows.selectExpr("*", f"{self._parts.formula} AS {name}").hint("rebalance", name)
+        return parted.write.format("parquet").partitionBy(name)
 
     def _reader(self) -> DataFrameReader:
-        return self.folder.spark.read.format("parquet")
+        return self.folder.spark.read.format("parquet").option("recursiveFileLookup", True)
 
 
 class CsvTable(StoredTable):
-    """A table of CSV files with headers. Without a schema its columns are read as text."""
+    """A table of CSV files with headers. Without a schema its columns are read as text.
+
+    For dashboards and other plain readers, the folder ``<name>.csv`` beside the table always holds
+    a copy of its latest version.
+    """
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        stored = super().replace(rows)
+        self.publish()
+        return stored
+
+    def publish(self) -> None:
+        """Bring ``<name>.csv`` up to date. The copy that it held is kept under ``_superseded``."""
+        latest = next(self._newest_first()).folder
+        published = Folder(self.folder.spark, f"{self.folder.path}.csv")
+        receipt = f"_{basename(latest.path)}.json"
+        if (published / receipt).exists():
+            return
+        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+        latest.copy_to(draft)
+        draft.write_json(receipt, {"copy_of": latest.path})
+        if published.exists():
+            published.move_to(self.folder / "_superseded" / f"before-{basename(latest.path)}")
+        draft.move_to(published)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**CSV_DIALECT)
@@ -118,50 +196,56 @@ class CsvTable(StoredTable):
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, in which a later row replaces an earlier one."""
+    """A table with one row per key, in which a later row replaces an earlier one.
+
+    Its ``parts``, if it has any, follow from the keys.
+    """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], schema: Schema | None = None) -> None:
-        super().__init__(folder, schema)
+    def __init__(
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        schema: Schema | None = None,
+        parts: Parts | None = None,
+    ) -> None:
+        super().__init__(folder, schema, parts)
         self.keys = list(keys)
 
     def read(self) -> DataFrame:
-        rows = super().read()
-        if len(self.current_paths()) < 2:
-            return rows
-        newest_first = over(self.keys, "_metadata.file_path DESC")
-        ranked = rows.selectExpr("*", f"row_number() {newest_first} AS recency")
-        return ranked.where("recency = 1").drop("recency")
+        return self._newest_rows(super().read())
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys are in ``wanted``. The others are left out before any shuffle."""
+        return self._newest_rows(self.read_parts_of(wanted), wanted)
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Store a load's new and changed rows, and now and then all the others with them."""
-        if len(self.current_paths()) < MAX_DELTAS:
+        if not self.needs_compaction():
             self.append(rows, load)
         elif not self.has(load):
             untouched = self.read().join(rows, self.keys, "left_anti")
             self._write(rows.unionByName(untouched), "full", load)
 
+    def _newest_rows(self, rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        is_layered = len(self._current_versions()) > 1 and bool(rows.inputFiles())
+        if is_layered:
+            rows = rows.selectExpr("*", "_metadata.file_path AS stored_in")
+        if wanted is not None:
+            rows = rows.join(wanted, self.keys, "left_semi")
+        if not is_layered:
+            return rows
+        newest_first = over(self.keys, "stored_in DESC")
+        ranked = rows.selectExpr("*", f"row_number() {newest_first} AS recency")
+        return ranked.where("recency = 1").drop("recency", "stored_in")
+
 
-class MonthlyTable(StoredTable):
-    """A large table, kept by the month of its ``day`` so that a change rewrites only its months."""
+class PartedTable(StoredTable):
+    """A large table in which a change rewrites only its parts, and a part's latest write counts."""
 
     def current_paths(self) -> list[str]:
-        newest = {
-            name: f"{path}/{name}"
-            for path in super().current_paths()
-            for name in Folder(self.folder.spark, path).names()
-            if name.startswith("month=")
-        }
-        return list(newest.values())
-
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months in which the dated ``rows`` fall. No other file is read."""
-        wanted = {f"month={month}" for (month,) in rows.selectExpr(_MONTH).distinct().collect()}
-        return self._scan([path for path in self.current_paths() if basename(path) in wanted])
-
-    def replace_months(self, rows: DataFrame) -> DataFrame:
-        """Replace, all at once, the months that ``rows`` has rows for; return the whole table."""
+        return list({basename(path): path for path in super().current_paths()}.values())
+
+    def replace_parts(self, rows: DataFrame) -> DataFrame:
+        """Replace, all at once, the parts that ``rows`` has rows for; return the whole table."""
         self._write(rows, "delta" if self.exists() else "full", "all")
         return self.read()
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows.selectExpr("*", f"{_MONTH} AS month")).partitionBy("month")

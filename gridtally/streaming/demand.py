@@ -12,7 +12,7 @@ from gridtally.functions.expressions import literal, named, over
 from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals
 from gridtally.operators.demand import analysed_groups, dated, demand_by_group, with_demand
 from gridtally.operators.joins import join_lookup
-from gridtally.operators.running_totals import add_to_totals, record_activity
+from gridtally.operators.running_totals import ActivityLedger, add_to_totals
 from gridtally.sources import schemas
 from gridtally.sources.deliveries import DeliveryStore
 from gridtally.sources.inputs import Inputs
@@ -36,11 +36,11 @@ def stream_daily_demand(
 ) -> DataFrame:
     """Keep each day's demand current as readings arrive; late ones revise their day."""
     outputs = Outputs(spark, output_dir)
-    ledger = outputs.table("live_demand_activity")
+    ledger = ActivityLedger(outputs, "live_demand_activity")
     totals = outputs.keyed("live_demand", ["day"], {"day": "date", **TOTALS_SCHEMA})
 
     def apply(readings: DataFrame, load: str) -> None:
-        add_to_totals(totals, daily_totals(record_activity(ledger, readings, load)), load)
+        add_to_totals(totals, daily_totals(ledger.record(readings, load)), load)
 
     stream = _dated_stream(Inputs(spark, input_dir), files_per_batch)
     for_each_batch(stream, outputs, "live_demand", apply)
@@ -59,12 +59,12 @@ def stream_reading_files(
     """
     outputs = Outputs(spark, output_dir)
     store = DeliveryStore(outputs, "streamed")
-    ledger = outputs.table("delivered_demand_activity")
+    ledger = ActivityLedger(outputs, "delivered_demand_activity")
     totals = outputs.keyed("delivered_demand", ["day"], {"day": "date", **TOTALS_SCHEMA})
 
     def apply(files: DataFrame, load: str) -> None:
         readings = store.load(files, load)
-        add_to_totals(totals, daily_totals(record_activity(ledger, readings, load)), load)
+        add_to_totals(totals, daily_totals(ledger.record(readings, load)), load)
 
     stream = Inputs(spark, input_dir).stream(schemas.DELIVERIES, files_per_batch)
     for_each_batch(stream, outputs, "delivered_demand", apply)
@@ -100,14 +100,13 @@ def stream_high_tier_alerts(
         group_days = demand_by_group(history, inputs.households, cutoff)
         thresholds.replace(high_tier_thresholds(group_days))
     keys = list(_GROUP_DAY)
-    ledger = outputs.table("live_group_demand_activity")
+    ledger = ActivityLedger(outputs, "live_group_demand_activity", by=["acorn_grouped"])
     totals = outputs.keyed("live_group_demand", keys, {**_GROUP_DAY, **TOTALS_SCHEMA})
     alerts = outputs.keyed("high_tier_alerts", keys, {**_ALERT, "is_active": "boolean"})
 
     def apply(readings: DataFrame, load: str) -> None:
         grouped = join_lookup(readings, analysed_groups(inputs.households), ["lclid"])
-        activity = record_activity(ledger, grouped, load, by=["acorn_grouped"])
-        add_to_totals(totals, daily_totals(activity, by=["acorn_grouped"]), load)
+        add_to_totals(totals, daily_totals(ledger.record(grouped, load), ["acorn_grouped"]), load)
         judged = (
             with_demand(totals.read_load(load))
             .withColumnRenamed(DEMAND, "demand")

@@ -19,8 +19,12 @@ from gridtally.plans.regression import READING_FEATURES, reading_moments, readin
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.outputs import Outputs
 from gridtally.sources.schemas import READINGS
+from gridtally.sources.scratch import materialize
+from gridtally.sources.tables import Parts
 from gridtally.streaming.runner import append_to_tables, for_each_batch
 
+_HOUSEHOLD_BUCKETS = Parts("bucket", "pmod(xxhash64(lclid), 16)")
+
 
 def stream_enriched_readings(
     spark: SparkSession,
@@ -125,28 +129,27 @@ def stream_household_lookback(
 
     Latest means by day, not by arrival. The stored days keep their kWh total and reading count,
     so a late reading revises its day's mean. A day that has left the list can never re-enter it,
-    so nothing older has to be remembered.
+    so nothing older has to be remembered. A batch reads and rewrites only its own households.
     """
     outputs, length = Outputs(spark, output_dir), NEXT_DAY.length
     entry = "struct<day:date,readings:bigint,total_kwh:double>"
     schema = {"lclid": "string", "recent": f"array<{entry}>"}
-    lookbacks = outputs.keyed("household_lookback", ["lclid"], schema)
+    lookbacks = outputs.keyed("household_lookback", ["lclid"], schema, _HOUSEHOLD_BUCKETS)
 
     def apply(readings: DataFrame, load: str) -> None:
-        days = household_days(readings).selectExpr("*", "true AS touched")
+        days = household_days(readings)
         if lookbacks.exists():
-            stored = lookbacks.read().selectExpr("lclid", "inline(recent)", "false AS touched")
-            sums = {"readings": "sum(readings)", "total_kwh": "sum(total_kwh)"}
-            both = days.unionByName(stored).repartition("lclid")
-            days = both.groupBy("lclid", "day").agg(*named(**sums, touched="bool_or(touched)"))
-        recent = "sort_array(collect_list(struct(day, readings, total_kwh)))"
+            days = materialize(days)
+            stored = lookbacks.read_keys(days).selectExpr("lclid", "inline(recent)")
+            both = days.unionByName(stored).repartition("lclid").groupBy("lclid", "day")
+            days = both.agg(*named(readings="sum(readings)", total_kwh="sum(total_kwh)"))
         households = (
             days.selectExpr("*", f"row_number() {over(['lclid'], 'day DESC')} AS age")
             .where(f"age <= {length}")
             .groupBy("lclid")
-            .agg(*named(recent=recent, touched="bool_or(touched)"))
+            .agg(*named(recent="sort_array(collect_list(struct(day, readings, total_kwh)))"))
         )
-        lookbacks.upsert(households.where("touched").drop("touched"), load)
+        lookbacks.upsert(households, load)
 
     stream = Inputs(spark, input_dir).stream(READINGS, files_per_batch)
     stream = stream.selectExpr("lclid", "day", "energy_sum")

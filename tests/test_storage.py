@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -12,7 +12,7 @@ from gridtally.models.metrics_log import MetricsLog
 from gridtally.operators.encoding import decode
 from gridtally.plans import demand, features, loading, loading_sql, preparation
 from gridtally.session import shared_dir
-from gridtally.sources import tables
+from gridtally.sources import deliveries, tables
 from gridtally.sources.outputs import Outputs
 from tests.support import assert_same_rows, rows_of, run_sql, stop_once
 from tests.tables import reading, rough_tables, write_tables
@@ -46,6 +46,12 @@ def test_csv_tables_keep_awkward_text(spark, tmp_path):
     assert_same_rows(Outputs(spark, tmp_path).csv("texts").replace(rows), rows)
 
 
+def test_a_plain_reader_finds_the_newest_csv_rows_once_under_a_fixed_path(spark, tmp_path):
+    for start in (0, 10):
+        Outputs(spark, tmp_path).csv("numbers").replace(spark.range(start, start + 2))
+    assert rows_of(spark.read.csv(str(tmp_path / "numbers.csv"), header=True)) == [("10",), ("11",)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -82,6 +88,19 @@ def test_a_file_is_ingested_once_even_after_a_stop(spark, rough_dir, tmp_path, m
     assert rows_of(rejects.groupBy("reason").count()) == [("bad_day", 5), ("too_wide", 2)]
 
 
+def test_each_delivered_file_is_parsed_once(spark, rough_dir, tmp_path, monkeypatch):
+    parse, parsed = deliveries.parse_deliveries, []
+
+    def parse_and_count(files):
+        parsed.append(files.count())
+        return parse(files)
+
+    monkeypatch.setattr(deliveries, "parse_deliveries", parse_and_count)
+    for _ in range(2):
+        loading.ingest_reading_files(spark, rough_dir, tmp_path)
+    assert parsed == [len(rough_tables()["reading_files"]), 0]
+
+
 def test_deliveries_merge_to_the_same_table_in_any_order(spark, rough_dir, tmp_path):
     files = rough_tables()["reading_files"]
     for step, load in enumerate([files[5:], files[:5], files[5:6] + files[8:]]):
@@ -106,15 +125,26 @@ def test_quarterly_loads_resume_and_touch_only_their_days(spark, rough_dir, tmp_
     assert_same_rows(table.read_load("20140401").select("day"), run_sql(touched, rough_dir))
 
 
-def test_a_later_run_loads_new_quarters_and_reports_missed_readings(spark, tmp_path):
+def test_a_later_run_loads_new_quarters_and_readings_that_join_a_loaded_one(spark, tmp_path):
     day, output_dir = date(2013, 3, 1), tmp_path / "out"
     later = [reading("a", day, 2.0, delay=60), reading("b", day, 4.0, delay=2)]
     for part, rows in enumerate([[reading("a", day, 1.0)], later]):
         input_dir = write_tables(tmp_path / "in", {"daily_readings": rows}, part)
         totals = loading.daily_demand_incremental(spark, input_dir, output_dir)
-    assert rows_of(totals) == [(day, 3.0, 1, 3.0, 2, date(2013, 4, 1))]
-    missed = Outputs(spark, output_dir).documents("readings_after_their_load")
-    assert missed.all() == [{"2013-01-01": 1}]
+    assert rows_of(totals) == [(day, 7.0, 2, 3.5, 2, date(2013, 4, 1))]
+
+
+def test_a_run_in_mid_quarter_and_a_later_one_equal_a_fresh_run(spark, rough_dir, tmp_path):
+    for part, is_early in enumerate([True, False]):
+        rows = rough_tables()["daily_readings"]
+        rows = [row for row in rows if (row["received_at"] < datetime(2014, 1, 15)) == is_early]
+        input_dir = write_tables(tmp_path / "in", {"daily_readings": rows}, part)
+        totals = loading.daily_demand_incremental(spark, input_dir, tmp_path / "out")
+    assert_same_rows(totals, run_sql(loading_sql.DAILY_DEMAND_INCREMENTAL, rough_dir))
+    written = sorted(tmp_path.rglob("*"))
+    assert len(list((tmp_path / "out" / "loaded_demand").glob("*-20131001*"))) == 1
+    loading.daily_demand_incremental(spark, input_dir, tmp_path / "out")
+    assert sorted(tmp_path.rglob("*")) == written
 
 
 def test_trends_are_stored_with_a_column_per_spelling(spark, rough_dir, tmp_path):
