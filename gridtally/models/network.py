@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gridtally.domain import SEED
 from gridtally.errors import NoTrainingDataError
+from gridtally.functions.expressions import named
 from gridtally.functions.labels import most_probable
 from gridtally.models.moments import as_matrix
 from gridtally.models.samples import Samples
@@ -29,11 +30,6 @@ from gridtally.models.stopping import EarlyStopping, best_epoch
 from gridtally.operators.scaling import Standardizer
 from gridtally.operators.splits import draw
 
-# The number of shards follows the data, not the cluster, so a seed gives the same network on any
-# cluster. Its upper bound also bounds what an epoch sends back: one network per shard.
-_ROWS_PER_SHARD = 640
-_MAX_SHARDS = 256
-
 
 @dataclass(frozen=True)
 class Network:
@@ -110,13 +106,20 @@ class Network:
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. ``passes`` is how often a task goes over its rows between two averagings."""
+    """How to train.
+
+    Attributes:
+        passes: How often a task goes over its rows between two averagings.
+        shards: How many copies are trained side by side. It is fixed, so a seed gives the same
+            learner for any amount of data and on any cluster.
+    """
 
     stopping: EarlyStopping
     learning_rate: float
     batch_size: int = 64
     passes: int = 1
     dropout: float = 0.0
+    shards: int = 4
     seed: int = SEED
 
     def mini_batches(self, rows: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
@@ -186,11 +189,8 @@ def train_network(
     ``rows`` has ``inputs``, ``target``, ``weight``, the flag ``validates``, and a repeatable random
     ``draw`` that places it in a shard. If no row validates, the train loss decides when to stop.
     """
-    size, learners = rows.selectExpr("count(*)", "count_if(NOT validates)").first()
-    if not learners:
-        raise NoTrainingDataError("There are no train samples for the network.")
     shards = (
-        rows.repartition(min(math.ceil(size / _ROWS_PER_SHARD), _MAX_SHARDS), "draw")
+        rows.repartition(training.shards, "draw")
         .sortWithinPartitions("draw", "validates", "target")
         .selectExpr("inputs", "double(target) AS target", "double(weight) AS weight", "validates")
         .persist()
@@ -221,7 +221,9 @@ def _run_epoch(
     results.sort(key=lambda result: result.shard)
     totals = np.array([result.totals for result in results])
     states = [np.frombuffer(result.state) for result in results]
-    train, validation = totals.sum(axis=0).reshape(2, 3)
+    train, validation = totals.sum(axis=0).reshape(2, 3) if results else np.zeros((2, 3))
+    if not train[0]:
+        raise NoTrainingDataError("There are no train samples for the network.")
     figures = {"n_train": int(train[0]), "n_validation": int(validation[0])}
     judged = {"train": train, "validation": validation if validation[0] else train}
     for split, (weight, loss, hits) in judged.items():
@@ -266,7 +268,7 @@ class NetworkModel:
 
 @dataclass(frozen=True)
 class NetworkRegressor:
-    """A regression network. A random tenth of the train cells decides when training stops.
+    """A regression network. A random tenth of the train rows decides when training stops.
 
     By default it makes at most 500 passes: 50 epochs of 10.
     """
@@ -276,14 +278,15 @@ class NetworkRegressor:
 
     def fit(self, samples: Samples) -> NetworkModel:
         features, scaler = samples.features, samples.scaler
-        cells = samples.train_cells.selectExpr(
+        validates = f"pmod({draw(samples.rows.columns, self.training.seed)}, 10) = 0"
+        sides = samples.train_rows.groupBy(*features, *named(validates=validates))
+        cells = sides.agg(*named(target=f"avg({samples.label})", weight="count(*)")).selectExpr(
             f"{scaler.vector(features)} AS inputs",
             f"{scaler.score('target')} AS target",
             "weight",
+            "validates",
             f"{draw(features, self.training.seed)} AS draw",
         )
-        # A cell that holds much of the data is too valuable to be spent on validation.
-        validates = f"pmod(draw, 10) = 0 AND 100 * weight <= {samples.n_train} AS validates"
         network = Network((len(features), *self.hidden, 1))
-        parameters, _ = train_network(cells.selectExpr("*", validates), network, self.training)
+        parameters, _ = train_network(cells, network, self.training)
         return NetworkModel(features, scaler, network.sizes, parameters.tolist())

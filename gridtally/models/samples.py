@@ -1,9 +1,9 @@
 """Regression samples, reduced to one weighted cell per distinct feature vector.
 
 Features such as group, tariff, holiday and the day's temperature repeat over and over: any number
-of readings has at most a few thousand distinct vectors. Under squared error, learning each cell's
-mean with its count as the weight is the same as learning the rows. So the rows are aggregated once,
-iterative training runs on the cells, and predictions are made per cell and joined back.
+of readings has at most a few thousand distinct vectors. A learner that only minimises the squared
+error gets the same from each cell's mean, with its count as the weight, as from the rows. One that
+draws or holds out rows aggregates them itself. Predictions are made per cell and joined back.
 """
 
 from __future__ import annotations

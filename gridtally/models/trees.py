@@ -1,71 +1,210 @@
-"""Random forests and boosted trees from MLlib, grown on weighted cells."""
+"""Random forests and boosted trees, grown from histograms of the train rows.
+
+Spark cuts each feature into bins and sums the rows of every combination of bins, which is all that
+a tree under squared error needs to know. The bins, not the rows, bound that histogram, so a task
+grows a whole tree from it. MLlib would run one job per level of every tree instead, and can't take
+a histogram per tree.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.domain import SEED
+from gridtally.functions.expressions import literal, named
+from gridtally.models.moments import as_matrix
 from gridtally.models.samples import Samples
 
+# Per node: the feature and highest bin that lead to its first child, that child's number (0 for a
+# leaf; the second child follows it), and the node's value.
+Tree = Mapping[str, Sequence[float]]
+
+_TREE_SCHEMA = (
+    "number int, feature array<long>, cut array<long>, child array<long>, value array<double>"
+)
+_SUMS = {"weight": "sum(weight)", "total": "sum(total)"}
+
 
 @dataclass(frozen=True)
-class MllibModel:
-    """A fitted MLlib model, with the expression that makes its standardised feature vector."""
+class TreeEnsemble:
+    """Trees whose values add up to the prediction, with the upper ``edges`` of the bins."""
 
-    fitted: Transformer
-    vector: Column
+    features: Sequence[str]
+    edges: Sequence[Sequence[float]]
+    trees: Sequence[Tree]
 
     def transform(self, points: DataFrame) -> DataFrame:
-        return self.fitted.transform(points.withColumn("features", self.vector)).drop("features")
+        edges = self.edges
+        trees = [{name: np.array(values) for name, values in tree.items()} for tree in self.trees]
+
+        @F.arrow_udf("double")
+        def predict(vectors: pa.Array) -> pa.Array:
+            bins = _bins(as_matrix(vectors), edges)
+            return pa.array(sum(_leaf_values(tree, bins) for tree in trees))
+
+        return points.withColumn("prediction", predict(F.expr(_vector(self.features))))
 
 
 @dataclass(frozen=True)
-class MllibRegressor:
-    """Any MLlib regressor that takes sample weights.
+class RandomForest:
+    """Bagged trees that may split on every feature.
 
-    The cells are partitioned by their content and number, so that a seed draws the same
-    resamples on any cluster.
+    Each tree takes each train row a Poisson(1) number of times (Oza and Russell, 2001). The draws
+    are summed where the rows are read, so only histograms are shuffled.
     """
 
-    estimator: Estimator
-    cells_per_task: int = 50_000
-
-    def fit(self, samples: Samples) -> MllibModel:
-        vector = array_to_vector(F.expr(samples.scaler.vector(samples.features)))
-        tasks = math.ceil(samples.n_cells / self.cells_per_task)
-        # The checkpoint keeps the cells' lineage out of the hundreds of jobs that follow.
-        cells = (
-            samples.train_cells.repartition(tasks, *samples.features)
-            .sortWithinPartitions(*samples.features)
-            .select(vector.alias("features"), "target", "weight")
-            .checkpoint()
+    trees: int = 100
+    depth: int = 20
+    bins: int = 32
+    seed: int = SEED
+
+    def fit(self, samples: Samples) -> TreeEnsemble:
+        edges, depth, share = _bin_edges(samples, self.bins), self.depth, 1 / self.trees
+        mean = samples.scaler.means["target"]
+
+        def grow(key: tuple[pa.Scalar], histogram: pa.Table) -> pa.Table:
+            bins, weight, total = _unpacked(histogram)
+            if not weight.any():
+                weight, total = weight + 1, total + mean
+            tree = _grow_tree(bins, weight, total, depth, share)
+            return pa.Table.from_pylist([{"number": np.int32(key[0].as_py()), **tree}])
+
+        # In sorted order, a task that is run again gives each row the same draws.
+        rows = samples.train_rows.sortWithinPartitions(*samples.features, samples.label)
+        rows = rows.select(*named(inputs=_vector(samples.features), label=f"{samples.label} * 1D"))
+        resample = partial(_resampled_sums, edges=edges, trees=self.trees, seed=self.seed)
+        sums = rows.mapInArrow(resample, "bins binary, weight array<long>, total array<double>")
+        per_tree = sums.selectExpr("bins", "posexplode(arrays_zip(weight, total)) AS (number, own)")
+        histograms = per_tree.select("*", "own.*").groupBy("number", "bins").agg(*named(**_SUMS))
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        by_tree = histograms.repartition(min(tasks, self.trees), "number").groupBy("number")
+        return _ensemble(samples, edges, by_tree.applyInArrow(grow, _TREE_SCHEMA))
+
+
+@dataclass(frozen=True)
+class GradientBoosting:
+    """Boosting under squared error: each tree after the first corrects ``rate`` of the error."""
+
+    trees: int = 100
+    depth: int = 3
+    rate: float = 0.1
+    bins: int = 32
+
+    def fit(self, samples: Samples) -> TreeEnsemble:
+        edges, depth = _bin_edges(samples, self.bins), self.depth
+        shares = [1.0, *[self.rate] * (self.trees - 1)]
+
+        def boost(histogram: pa.Table) -> pa.Table:
+            bins, weight, errors = _unpacked(histogram)
+            trees = []
+            for number, share in enumerate(shares):
+                tree = _grow_tree(bins, weight, errors, depth, share)
+                errors = errors - weight * _leaf_values(tree, bins)
+                trees.append({"number": np.int32(number), **tree})
+            return pa.Table.from_pylist(trees)
+
+        @F.arrow_udf("binary")
+        def bins_of(vectors: pa.Array) -> pa.Array:
+            return pa.array(map(bytes, _bins(as_matrix(vectors), edges)), pa.binary())
+
+        cells = samples.train_cells.select(
+            bins_of(F.expr(_vector(samples.features))).alias("bins"),
+            *named(weight="weight", total="weight * target"),
+        )
+        histogram = cells.groupBy("bins").agg(*named(**_SUMS))
+        return _ensemble(samples, edges, histogram.groupBy().applyInArrow(boost, _TREE_SCHEMA))
+
+
+def _vector(features: Sequence[str]) -> str:
+    return f"array({', '.join(f'double({feature})' for feature in features)})"
+
+
+def _bin_edges(samples: Samples, bins: int) -> list[list[float]]:
+    """Per feature, quantiles of its distinct train values. Few values each get their own bin."""
+    values = samples.train_cells.selectExpr(f"posexplode({_vector(samples.features)})").distinct()
+    levels = literal([number / bins for number in range(1, bins)])
+    edges = values.groupBy("pos").agg(F.expr(f"percentile(col, {levels})"))
+    return [own for _, own in sorted(edges.collect())]
+
+
+def _ensemble(samples: Samples, edges: list[list[float]], trees: DataFrame) -> TreeEnsemble:
+    in_order = trees.toArrow().sort_by("number").drop_columns("number")
+    return TreeEnsemble(samples.features, edges, in_order.to_pylist())
+
+
+def _bins(vectors: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
+    return np.column_stack(list(map(np.searchsorted, edges, vectors.T))).astype(np.int16)
+
+
+def _resampled_sums(
+    batches: Iterator[pa.RecordBatch], edges: Sequence[Sequence[float]], trees: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """For each combination of bins in a batch, every tree's count of draws and label sum."""
+    random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+    for batch in batches:
+        bins = _bins(as_matrix(batch["inputs"]), edges)
+        order = np.lexsort(bins.T)
+        draws = random.poisson(1, (len(bins), trees))[order]
+        firsts = np.flatnonzero(np.diff(bins[order], axis=0, prepend=-1).any(axis=1))
+        totals = draws * batch["label"].to_numpy()[order, None]
+        yield pa.record_batch(
+            {
+                "bins": list(map(bytes, bins[order[firsts]])),
+                "weight": list(np.add.reduceat(draws, firsts)),
+                "total": list(np.add.reduceat(totals, firsts)),
+            }
+        )
+
+
+def _unpacked(histogram: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    histogram = histogram.sort_by("bins")
+    bins = np.frombuffer(b"".join(histogram["bins"].to_pylist()), np.int16)
+    sums = (histogram[name].to_numpy() for name in _SUMS)
+    return bins.reshape(len(histogram), -1), *sums
+
+
+def _grow_tree(
+    bins: np.ndarray, weight: np.ndarray, total: np.ndarray, depth: int, share: float
+) -> Tree:
+    """Split all nodes of a level where that cuts the squared error most. Values are scaled."""
+    features, width = bins.shape[1], int(bins.max()) + 1
+    nodes, numbered, levels = np.zeros(len(bins), int), 0, []
+    while len(nodes):
+        count = nodes.max() + 1
+        numbered += count
+        slots = ((nodes[:, None] * features + np.arange(features)) * width + bins).ravel()
+        low_weight, low_total = (
+            np.bincount(slots, sums.repeat(features), count * features * width)
+            .reshape(count, features, width)
+            .cumsum(axis=2)
+            .reshape(count, -1)
+            for sums in (weight, total)
         )
-        columns = {"labelCol": "target", "weightCol": "weight"}
-        settings = {self.estimator.getParam(name): value for name, value in columns.items()}
-        return MllibModel(self.estimator.fit(cells, settings), vector)
-
-
-def random_forest(trees: int = 100, depth: int = 20, seed: int = SEED) -> MllibRegressor:
-    """Bagged trees that may split on every feature. A resample draws a cell's rows together."""
-    # With cached node ids, the growing trees aren't sent to the executors again at every level.
-    forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", cacheNodeIds=True, seed=seed
-    )
-    return MllibRegressor(forest, cells_per_task=math.ceil(60_000 / trees))
-
-
-def gradient_boosting(
-    trees: int = 100, depth: int = 3, rate: float = 0.1, bins: int = 32, seed: int = SEED
-) -> MllibRegressor:
-    """Boosting under squared error: each tree corrects ``rate`` of the remaining error."""
-    # MLlib fits each tree to the loss gradient, which is twice the residual.
-    return MllibRegressor(
-        GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate / 2, maxBins=bins, seed=seed)
-    )
+        all_weight, mean = low_weight[:, -1:], low_total[:, -1:] / low_weight[:, -1:]
+        balance = low_weight * (all_weight - low_weight)
+        gain = (low_total - mean * low_weight) ** 2 / np.where(balance > 0, balance, np.inf)
+        # Of gains that differ only by rounding, the first is taken.
+        best = (gain >= gain.max(axis=1, keepdims=True) * (1 - 1e-9)).argmax(axis=1)
+        splits = (gain.max(axis=1) > 1e-18) & (len(levels) < depth)
+        feature, cut = np.divmod(best, width)
+        child = 2 * (np.cumsum(splits) - 1)
+        levels.append((feature, cut, (numbered + child) * splits, share * mean[:, 0]))
+        bins, weight, total, nodes = (x[splits[nodes]] for x in (bins, weight, total, nodes))
+        nodes = child[nodes] + (bins[np.arange(len(bins)), feature[nodes]] > cut[nodes])
+    return dict(zip(("feature", "cut", "child", "value"), map(np.concatenate, zip(*levels))))
+
+
+def _leaf_values(tree: Tree, bins: np.ndarray) -> np.ndarray:
+    nodes = np.zeros(len(bins), int)
+    while (children := tree["child"][nodes]).any():
+        is_high = bins[np.arange(len(bins)), tree["feature"][nodes]] > tree["cut"][nodes]
+        nodes = np.where(children > 0, children + is_high, nodes)
+    return tree["value"][nodes]

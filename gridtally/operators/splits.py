@@ -42,6 +42,16 @@ def hash_split(
     return rows.selectExpr("*", _split(f"{draw(identity, seed)} < {threshold}"))
 
 
+def independent_split(rows: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``split`` by one draw per row, in which copies of a row draw independently.
+
+    The share is approximate, but no mass of copies can upset it, and no row's side depends on
+    what other rows there are.
+    """
+    numbered = _number_copies(rows, MAX_TASK_ROWS)
+    return hash_split(numbered, numbered.columns, share, seed).drop("copy_no")
+
+
 def ranked_split(
     rows: DataFrame, identity: Sequence[str], share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.concurrency import side_by_side
+from gridtally.concurrency import Result, side_by_side
 from gridtally.domain import DEMAND, GROUPS, SEASONS, TARIFFS
 from gridtally.errors import NoTrainingDataError
 from gridtally.functions.calendar import calendar_columns
@@ -21,12 +21,13 @@ from gridtally.models.moments import Moments, cell_moments
 from gridtally.models.neighbours import NearestNeighbours
 from gridtally.models.network import NetworkRegressor
 from gridtally.models.samples import Regressor, Samples
-from gridtally.models.trees import gradient_boosting, random_forest
+from gridtally.models.trees import GradientBoosting, RandomForest
 from gridtally.operators.demand import metered
 from gridtally.operators.enrich import daily_weather, with_holiday_flag
-from gridtally.operators.evaluation import held_out_scores
-from gridtally.operators.joins import for_several_passes, join_lookup
-from gridtally.operators.splits import TEST_SHARE, exact_split, hash_split, ranked_split
+from gridtally.operators.evaluation import held_out_scores, regression_scores
+from gridtally.operators.joins import join_lookup
+from gridtally.operators.merges import stack
+from gridtally.operators.splits import independent_split, ranked_split
 from gridtally.plans.features import build_daily_features
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.outputs import Outputs
@@ -42,9 +43,6 @@ REQUESTED_FEATURES = ("acorn_grouped", "stdortou", "is_holiday", "temperature_hi
 
 _VOCABULARIES = {"acorn_grouped": GROUPS, "stdortou": TARIFFS, "season": SEASONS}
 
-# How far the share of test readings may stray from a fifth.
-_SPLIT_TOLERANCE = 0.02
-
 
 def reading_samples(readings: DataFrame, inputs: Inputs) -> DataFrame:
     """The readings that have a kWh value and all five features, with codes in alphabetical order.
@@ -110,17 +108,8 @@ def lasso_fit(
 
 
 def split_readings(rows: DataFrame) -> Samples:
-    """Hold out about a fifth of :func:`reading_samples`, without a shuffle where possible.
-
-    A hash keeps a reading's copies on one side. If a mass of copies, or sheer chance in a small
-    table, upsets the share, the exact split takes over.
-    """
-    hashed = hash_split(rows, ["lclid", "day", "energy_sum"])
-    samples = Samples.of(hashed, READING_FEATURES, "energy_sum")
-    size = samples.n_train + samples.n_test
-    if abs(samples.n_test - TEST_SHARE * size) <= _SPLIT_TOLERANCE * size:
-        return samples
-    return Samples.of(exact_split(rows), READING_FEATURES, "energy_sum")
+    """Hold out a random fifth of :func:`reading_samples`, and store them for several passes."""
+    return Samples.of(materialize(independent_split(rows)), READING_FEATURES, "energy_sum")
 
 
 def score_readings(
@@ -136,8 +125,7 @@ def score_readings(
     ``extras`` names further columns of the model to return after ``predicted_kwh``.
     """
     inputs = Inputs(spark, input_dir)
-    rows = for_several_passes(reading_samples(inputs.readings, inputs), inputs.households)
-    samples = split_readings(rows)
+    samples = split_readings(reading_samples(inputs.readings, inputs))
     if samples.n_train or samples.n_test:
         scored = samples.score(samples.fit(regressor))
         scores = held_out_scores(scored, "energy_sum", "prediction")
@@ -152,14 +140,14 @@ def forest_regression(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict every reading's kWh with a random forest of 100 trees, at most 20 deep."""
-    return score_readings(spark, input_dir, output_dir, "forest_regression", random_forest())
+    return score_readings(spark, input_dir, output_dir, "forest_regression", RandomForest())
 
 
 def boosted_regression(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict every reading's kWh with 100 boosted trees, at most 3 deep, at a rate of 0.1."""
-    return score_readings(spark, input_dir, output_dir, "boosted_regression", gradient_boosting())
+    return score_readings(spark, input_dir, output_dir, "boosted_regression", GradientBoosting())
 
 
 def kernel_regression(
@@ -197,9 +185,9 @@ def default_regressors() -> dict[str, Regressor]:
         "LinearRegression": LeastSquares(),
         "Ridge": Ridge(),
         "Lasso": Lasso(),
-        "RandomForest": random_forest(),
-        "GradientBoosting": gradient_boosting(),
-        "FineBoosting": gradient_boosting(bins=256),
+        "RandomForest": RandomForest(),
+        "GradientBoosting": GradientBoosting(),
+        "FineBoosting": GradientBoosting(bins=256),
         "KNN": NearestNeighbours(axis="temperature_high"),
         "NeuralNetwork": NetworkRegressor(),
     }
@@ -220,32 +208,60 @@ def comparison_samples(days: DataFrame) -> tuple[DataFrame, list[str]]:
     return days.withColumns(numbers).selectExpr("day", *numbers, DEMAND).dropna(), list(numbers)
 
 
-def compare_regressors(
-    days: DataFrame,
-    outputs: Outputs,
-    metrics_log: MetricsLog,
-    regressors: Mapping[str, Regressor] | None = None,
-    standardize: bool = True,
-) -> DataFrame:
-    """Turn the daily features into the table of :func:`regressor_comparison`."""
-    spark, regressors = days.sparkSession, regressors or default_regressors()
+def split_days(days: DataFrame, standardize: bool = True) -> Samples:
+    """The :func:`comparison_samples` of the daily features, of which exactly a fifth is test."""
     usable, features = comparison_samples(days)
     divided = materialize(ranked_split(usable, ["day", *features]))
     samples = Samples.of(divided, features, DEMAND, standardize)
     if not samples.n_train:
-        raise NoTrainingDataError("There are too few days to compare regressors on.")
+        raise NoTrainingDataError("There are too few days to train regressors on.")
+    return samples
+
 
-    def test(regressor: Regressor) -> dict[str, float | None]:
-        return held_out_scores(samples.score(samples.fit(regressor)), DEMAND, "prediction")
+def label_codes(samples: Samples) -> dict[str, dict[str, int]]:
+    """For each feature of :func:`split_days` that was text, the codes of the labels that occur."""
+    coded = [feature for feature in samples.features if feature in _VOCABULARIES]
+    present = samples.cells.agg(*named(**{x: f"collect_set({x})" for x in coded})).first()
+    return {x: {sorted(_VOCABULARIES[x])[code]: code for code in sorted(present[x])} for x in coded}
 
-    steps = {name: partial(test, regressor) for name, regressor in regressors.items()}
-    scores, failures = {}, {}
+
+def each_that_succeeds(
+    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
+) -> tuple[dict[str, Result], dict[str, str]]:
+    """Run one step per model side by side; return the results, and the errors of the others."""
+    results, failures = {}, {}
     for name, outcome in side_by_side(spark, steps).items():
         if error := outcome.exception():
-            log.error("%s failed; the comparison goes on without it", name, exc_info=error)
+            log.error("%s failed; the other models go on without it", name, exc_info=error)
             failures[name] = str(error)
         else:
-            scores[name] = outcome.result()
+            results[name] = outcome.result()
+    return results, failures
+
+
+def compare_regressors(
+    days: DataFrame,
+    outputs: Outputs,
+    metrics_log: MetricsLog,
+    regressors: Mapping[str, Regressor] | None = None,
+    standardize: bool = True,
+) -> DataFrame:
+    """Turn the daily features into the table of :func:`regressor_comparison`."""
+    spark, regressors = days.sparkSession, regressors or default_regressors()
+    samples = split_days(days, standardize)
+    features = list(samples.features)
+    points = samples.cells.where("test_rows > 0").select(*features)
+
+    def predict(regressor: Regressor) -> DataFrame:
+        return materialize(samples.fit(regressor).transform(points).select(*features, "prediction"))
+
+    steps = {name: partial(predict, regressor) for name, regressor in regressors.items()}
+    predictions, failures = each_that_succeeds(spark, steps)
+    scores = {}
+    if predictions:
+        tested = stack(predictions, "model").join(samples.rows.where("split = 'test'"), features)
+        lines = regression_scores(tested, DEMAND, "prediction", by=["model"]).collect()
+        scores = {line.model: line.asDict() for line in lines}
     skipped = [feature for feature in REQUESTED_FEATURES if feature not in features]
     outputs.report("comparison_notes", {"skipped_features": skipped, "failed_models": failures})
     metrics_log.record(scores)

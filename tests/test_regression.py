@@ -9,21 +9,23 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from gridtally.catalog import JOBS
 from gridtally.concurrency import side_by_side
 from gridtally.domain import DEMAND
 from gridtally.models.linear import Lasso, LeastSquares, Ridge
 from gridtally.models.metrics_log import MetricsLog
+from gridtally.models.mllib import MllibRegressor
 from gridtally.models.neighbours import NearestNeighbours
 from gridtally.models.samples import Samples, predict
-from gridtally.models.trees import gradient_boosting
+from gridtally.models.trees import GradientBoosting, RandomForest
 from gridtally.plans import regression
 from gridtally.plans.features_sql import DAILY_FEATURES
 from gridtally.plans.regression_sql import READING_SAMPLES
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.outputs import Outputs
-from tests.support import Broken, rmse, rows_of, run_sql
+from tests.support import Broken, assert_same_rows, rmse, rows_of, run_sql
 from tests.tables import reading, rough_tables, write_tables
 
 FEATURES = list(regression.READING_FEATURES)
@@ -95,17 +97,42 @@ def test_unscaled_features_are_penalised_in_their_own_units(spark):
 def test_a_boosted_tree_corrects_the_stated_share_of_the_error(spark):
     rows = spark.range(4).selectExpr("id % 2 AS a", "id div 2 AS b", "'train' AS split")
     samples = Samples.of(rows.selectExpr("*", "100D * a + 2 * b AS y"), ["a", "b"], "y")
-    scored = samples.score(samples.fit(gradient_boosting(trees=2, depth=1, rate=0.1)))
+    scored = samples.score(samples.fit(GradientBoosting(trees=2, depth=1, rate=0.1)))
     predictions = [row[0] for row in rows_of(scored, "prediction")]
     assert predictions == pytest.approx([0.9, 1.1, 100.9, 101.1])
 
 
-def test_a_mass_of_copies_does_not_upset_the_test_share(spark, tmp_path):
+def test_boosted_trees_equal_those_of_mllib(spark):
+    columns = ("id % 7 AS a", "id % 11 AS b", "sin(id % 7) * (id % 11) + sin(id) AS y")
+    rows = spark.range(500, numPartitions=1).selectExpr(*columns, "'train' AS split")
+    samples = Samples.of(rows, ["a", "b"], "y")
+    # MLlib fits each tree to the loss gradient, which is twice the error.
+    peer = MllibRegressor(GBTRegressor(maxIter=4, maxDepth=3, stepSize=0.05))
+    assert_same_rows(*(samples.score(samples.fit(x)) for x in (GradientBoosting(trees=4), peer)))
+
+
+def test_a_forest_resamples_rows_and_not_feature_vectors(spark):
+    def predictions(rows: int) -> list[float]:
+        columns = ("id % 4 AS x", "IF(id % 4 = 3, 100D, 0D) AS y", "'train' AS split")
+        samples = Samples.of(spark.range(rows).selectExpr(*columns), ["x"], "y")
+        scored = samples.score(samples.fit(RandomForest())).select("x", "prediction").distinct()
+        return [prediction for _, prediction in rows_of(scored)]
+
+    assert predictions(4000) == pytest.approx([0, 0, 0, 100])
+    assert predictions(4)[3] == pytest.approx(100 * (1 - 1 / math.e), abs=15)
+
+
+def test_a_mass_of_copies_upsets_neither_the_test_share_nor_other_rows(spark, rough_dir, tmp_path):
+    def split(input_dir: str) -> Samples:
+        inputs = Inputs(spark, input_dir)
+        return regression.split_readings(regression.reading_samples(inputs.readings, inputs))
+
     readings = rough_tables()["daily_readings"] + [reading("rich", date(2014, 2, 2), 3.0)] * 1000
-    inputs = Inputs(spark, write_tables(tmp_path, {**rough_tables(), "daily_readings": readings}))
-    samples = regression.split_readings(regression.reading_samples(inputs.readings, inputs))
-    assert samples.rows.where("energy_sum = 3 AND lclid = 'rich'").count() == 1000
-    assert samples.n_test == math.ceil((samples.n_train + samples.n_test) / 5)
+    samples = split(write_tables(tmp_path, {**rough_tables(), "daily_readings": readings}))
+    is_copy = "energy_sum = 3 AND lclid = 'rich'"
+    assert samples.rows.where(is_copy).count() == 1000
+    assert 0.17 <= samples.n_test / (samples.n_train + samples.n_test) <= 0.23
+    assert_same_rows(samples.rows.where(f"NOT ({is_copy})"), split(rough_dir).rows)
 
 
 def mae(actual, predicted) -> float:
@@ -149,6 +176,12 @@ def test_flexible_models_beat_a_line_and_log_their_scores(trained, sample_dir, n
     assert entry.rmse == pytest.approx(rmse(test.energy_sum, test.predicted_kwh), abs=1e-4)
 
 
+def test_a_forest_stays_within_the_range_of_its_train_labels(trained):
+    rows, _ = trained["forest_regression"].result()
+    labels = rows.energy_sum[rows.split == "train"]
+    assert rows.predicted_kwh.between(labels.min(), labels.max()).all()
+
+
 def test_neighbours_are_the_truly_nearest(spark, problem):
     rows = regression.knn_regression(spark, problem[0]).toArrow().to_pandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
