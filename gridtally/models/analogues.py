@@ -1,10 +1,11 @@
-"""Approximate nearest windows among all households' history, by sorted neighbourhood.
-
-Each window gets a locality-sensitive code: a band of its mean level, then the signs of its cosine
-transform from slow to fast. Similar windows tend to sort close together. Each series' latest window
-is entered as several probes, once as it is and otherwise jittered (Panigrahy, 2006), and each probe
-is compared with the windows around it. The windows are shuffled once, the work per probe is the
-same at any scale, and range partitioning spreads even a mass of equal windows over many tasks.
+"""Approximate nearest windows among all households' history, by locality-sensitive buckets.
+
+Each window gets a code: a band of its mean level, then the signs of its cosine transform from slow
+to fast. Exact counts per code lay all windows on a line in code order, which is cut into buckets
+of equal size. So no bucket is short of windows, and a mass of equal ones is spread over many. Each
+series' latest window probes the buckets around its own code and around some jittered ones
+(Panigrahy, 2006). Nothing depends on partitions or batches, and the work per probe is the same at
+any scale.
 """
 
 from __future__ import annotations
@@ -15,30 +16,40 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from gridtally.domain import SEED
 from gridtally.functions.expressions import named, over
-from gridtally.operators.series import Lookback, Series
+from gridtally.models.moments import as_matrix
+from gridtally.operators.joins import join_lookup
+from gridtally.operators.series import Series
+from gridtally.sources.scratch import materialize
 
-_ENTRY = "lclid string, day date, kwh double, window binary, code long, level float, place long"
+_ENTRY = "lclid string, start int, probe int, band int, signs long"
 _MATCH = "lclid string, match_lclid string, match_day date, match_kwh double, distance double"
 
 _BANDS_PER_DOUBLING = 8
+_MAX_SIGNS = 40
+_PROBES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class Search:
-    """How hard to look. More ``probes``, or more ``reach`` to each side, find nearer windows."""
+    """How hard to look. More ``probes``, or larger buckets, find nearer windows."""
 
     length: int = 24
     matches: int = 5
-    probes: int = 16
-    reach: int = 512
+    probes: int = 8
+    bucket_size: int = 2048
     jitter: float = 0.7
     seed: int = SEED
 
+    @property
+    def signs(self) -> int:
+        return min(self.length - 1, _MAX_SIGNS)
+
 
 def nearest_windows(series: Series, search: Search = Search()) -> DataFrame:
     """For each household's latest window, its nearest earlier windows of any household.
@@ -47,107 +58,102 @@ def nearest_windows(series: Series, search: Search = Search()) -> DataFrame:
     window (``match_lclid``, ``match_day``, ``match_kwh``) and the true Euclidean ``distance``.
     """
     packed = series.packed.where(f"size(days) >= {search.length}").select("lclid", "days", "values")
-    order = ["code", "level", "tie"]
-    found = (
-        packed.mapInArrow(partial(_entries, search=search), _ENTRY)
-        .selectExpr("*", "xxhash64(lclid, place) AS tie")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("lclid", "day", "kwh", "window")
-        .mapInArrow(partial(_matches, search=search), _MATCH)
+    entries = materialize(packed.drop("days").mapInArrow(partial(_entries, search=search), _ENTRY))
+    placed = _with_buckets(entries, search).groupBy("lclid")
+    visits = placed.agg(*named(visits="collect_set(struct(start, bucket))"))
+    windows = (
+        packed.join(visits, "lclid")
+        .selectExpr("lclid", "days", "values", "inline(visits)")
+        .selectExpr(
+            "bucket",
+            "lclid",
+            f"get(days, start + {search.length}) AS day",
+            f"get(values, start + {search.length}) AS kwh",
+            f"slice(values, start + 1, {search.length}) AS window",
+        )
     )
+
+    def match(bucket: pa.Table) -> pa.Table:
+        return _matches(bucket, search.matches)
+
     nearest_first = over(["lclid"], "distance, match_lclid, match_day")
     return (
-        found.unionByName(_stand_ins(series, search))
+        windows.groupBy("bucket")
+        .applyInArrow(match, _MATCH)
         .repartition("lclid")
-        .groupBy("lclid", "match_lclid", "match_day", "match_kwh")
-        .agg(*named(distance="min(distance)"))
+        .distinct()
         .selectExpr("lclid", f"row_number() {nearest_first} AS place", "* EXCEPT (lclid)")
         .where(f"place <= {search.matches}")
     )
 
 
-def _stand_ins(series: Series, search: Search) -> DataFrame:
-    """The same few windows for every household, so that even one without luck gets its matches."""
-    candidates = series.samples(Lookback(search.length)).where(f"sample_no < {search.matches}")
-    few = candidates.orderBy("lclid", "sample_no").limit(search.matches)
-    as_match = "lclid AS match_lclid, target_day AS match_day, target AS match_kwh, inputs AS other"
-    listed = few.selectExpr(f"collect_list(struct({as_match}))").scalar()
-    squares = "zip_with(inputs, other, (a, b) -> (a - b) * (a - b))"
-    return (
-        series.latest(search.length)
-        .withColumn("stand_ins", listed)
-        .selectExpr("lclid", "inputs", "inline(stand_ins)")
-        .selectExpr("*", f"sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)) AS distance")
-        .drop("inputs", "other")
-    )
+def _with_buckets(entries: DataFrame, search: Search) -> DataFrame:
+    """Each window with its ``bucket``, and each probe with the two buckets nearest to its code."""
+    total = entries.where("probe IS NULL").count()
+    buckets = max(total // search.bucket_size, 1)
+    unused_signs = max(search.signs - buckets.bit_length(), 0)
+    entries = entries.selectExpr("*", f"shiftright(signs, {unused_signs}) AS shape")
+    codes = entries.groupBy("band", "shape").agg(*named(size="count_if(probe IS NULL)"))
+    bands = codes.groupBy("band").agg(*named(size="sum(size)"))
+    bands = bands.selectExpr("band", f"sum(size) {over(order='band')} - size AS below")
+    first = f"below + sum(size) {over(['band'], 'shape')} - size AS first"
+    line = materialize(codes.join(bands, "band").selectExpr("band", "shape", "size", first))
 
-
-def window_codes(windows: np.ndarray) -> np.ndarray:
-    """The sort code of each row of ``windows``."""
-    length = windows.shape[1]
-    bits = min(length - 1, 40)
-    waves = np.cos(np.pi * np.outer(np.arange(length) + 0.5, np.arange(1, bits + 1)) / length)
-    signs = (windows - windows[:, :1]) @ waves > 0
-    band = np.floor(np.arcsinh(4 * windows.mean(axis=1)) * _BANDS_PER_DOUBLING / np.log(2))
-    return (band.astype(np.int64) << bits) + signs @ (1 << np.arange(bits))[::-1]
+    position = "first + pmod(xxhash64(lclid, start, probe), greatest(size, 1))"
+    spot = f"({position} + 0.5D) * {buckets} / {max(total, 1)}"
+    sides = "explode(IF(probe IS NULL, array(0D), array(-0.5D, 0.5D))) AS side"
+    bucket = f"int(least(greatest(floor({spot} + side), 0), {buckets - 1})) AS bucket"
+    lined_up = join_lookup(entries, line, ["band", "shape"])
+    return lined_up.selectExpr("*", sides).selectExpr("lclid", "start", bucket)
 
 
 def _entries(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """Every window of each series with what followed it, and then its probes, without a day."""
+    """The code of every window that has a next value, and of each series' numbered probes."""
     noise = np.random.default_rng(search.seed).normal(size=(search.probes, search.length))
     noise[0] = 0
-    for batch in batches:
-        for lclid, days, values in zip(*batch.columns):
-            history = sliding_window_view(values.values.to_numpy(), search.length)
-            windows = np.vstack([history[:-1], np.tile(history[-1], (search.probes, 1))])
-            # Jitter moves a probe in the sort order only; distances are to the true window.
-            sorted_as = windows.copy()
-            sorted_as[-search.probes :] += noise * search.jitter * history[-1].std()
-            day, kwh = (
-                pa.concat_arrays([steps[search.length :], pa.nulls(search.probes, steps.type)])
-                for steps in (days.values, values.values)
-            )
-            as_bytes = pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(8 * search.length), len(windows), [None, pa.py_buffer(windows.tobytes())]
-            )
-            yield pa.record_batch(
-                {
-                    "lclid": pa.repeat(lclid, len(windows)),
-                    "day": day,
-                    "kwh": kwh,
-                    "window": as_bytes.cast(pa.binary()),
-                    "code": window_codes(sorted_as),
-                    "level": sorted_as.mean(axis=1).astype(np.float32),
-                    "place": np.arange(len(windows)),
-                }
-            )
-
-
-def _matches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """For each probe in a sorted batch, the nearest of the windows within its reach."""
-    for batch in batches:
-        is_probe = batch["day"].is_null().to_numpy(zero_copy_only=False)
-        probes, candidates = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-        if not (probes.size and candidates.size):
-            continue
-        windows = np.frombuffer(b"".join(batch["window"].to_pylist())).reshape(len(batch), -1)
-        history = windows[candidates]
-        askers, matches, distances = [], [], []
-        for probe, middle in zip(probes, np.searchsorted(candidates, probes)):
-            start = max(min(middle, len(history) - search.reach) - search.reach, 0)
-            gaps = history[start : start + 2 * search.reach] - windows[probe]
-            squares = np.einsum("ij,ij->i", gaps, gaps)
-            count = min(search.matches, len(squares))
-            nearest = np.argpartition(squares, count - 1)[:count]
-            askers.append(np.full(count, probe))
-            matches.append(candidates[start + nearest])
-            distances.append(np.sqrt(squares[nearest]))
-        matched = batch.select(["lclid", "day", "kwh"]).take(np.concatenate(matches))
-        yield pa.record_batch(
+    speeds = np.arange(1, search.signs + 1)
+    waves = np.cos(np.pi * np.outer(np.arange(search.length) + 0.5, speeds) / search.length)
+
+    def of_series(lclid: pa.Scalar, values: pa.ListScalar) -> pa.RecordBatch:
+        history = sliding_window_view(values.values.to_numpy(), search.length)
+        # Jitter moves a probe's code only; distances are to the true window.
+        windows = np.vstack([history[:-1], history[-1] + noise * search.jitter * history[-1].std()])
+        places, latest = np.arange(len(windows), dtype=np.int32), len(history) - 1
+        doublings = np.arcsinh(4 * windows.mean(axis=1)) / np.log(2)
+        return pa.record_batch(
             {
-                "lclid": batch["lclid"].take(np.concatenate(askers)),
-                **{f"match_{name}": matched[name] for name in matched.column_names},
-                "distance": np.concatenate(distances),
+                "lclid": pa.repeat(lclid, len(windows)),
+                "start": np.minimum(places, latest),
+                "probe": pa.array(places - latest, mask=places < latest),
+                "band": np.floor(doublings * _BANDS_PER_DOUBLING).astype(np.int32),
+                "signs": ((windows - windows[:, :1]) @ waves > 1e-9) @ (1 << (speeds[::-1] - 1)),
             }
         )
+
+    for batch in batches:
+        yield from map(of_series, batch["lclid"], batch["values"])
+
+
+def _matches(bucket: pa.Table, count: int) -> pa.Table:
+    """For each latest window that visits a bucket, the nearest of the bucket's own windows."""
+    bucket = bucket.sort_by([("lclid", "ascending"), ("day", "ascending")])
+    is_latest = bucket["day"].is_null()
+    askers, stored = bucket.filter(is_latest), bucket.filter(pc.invert(is_latest))
+    count = min(count, len(stored))
+    nearest, distances = np.empty((len(askers), count), int), np.empty((len(askers), count))
+    if nearest.size:
+        latest, history = (as_matrix(rows["window"].combine_chunks()) for rows in (askers, stored))
+        squares = np.einsum("ij,ij->i", history, history)
+        for start in range(0, len(latest), _PROBES_AT_ONCE):
+            block = slice(start, start + _PROBES_AT_ONCE)
+            ranks = squares - 2 * latest[block] @ history.T
+            nearest[block] = np.argpartition(ranks, count - 1, axis=1)[:, :count]
+            distances[block] = np.linalg.norm(history[nearest[block]] - latest[block, None], axis=2)
+    matched = stored.select(["lclid", "day", "kwh"]).take(nearest.ravel())
+    return pa.table(
+        {
+            "lclid": askers["lclid"].take(np.arange(len(askers)).repeat(count)),
+            **{f"match_{name}": matched[name] for name in matched.column_names},
+            "distance": distances.ravel(),
+        }
+    )

@@ -6,24 +6,46 @@ import re
 import subprocess
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from gridtally.catalog import JOBS
 from gridtally.domain import ENERGY_MEASURES
-from gridtally.models import analogues, network
+from gridtally.models import analogues, network, trees
+from gridtally.operators.activity import daily_totals, summarize_activity
 from gridtally.operators.demand import household_series
 from gridtally.operators.enrich import enrich_readings
+from gridtally.operators.running_totals import ActivityLedger
 from gridtally.plans import baselines, demand, households, preparation, profiles, regression
+from gridtally.sources import tables
 from gridtally.sources.inputs import Inputs
-from tests.support import STATEMENTS, assert_same_rows, run_sql
+from gridtally.sources.outputs import Outputs
+from gridtally.streaming import readings as live_readings
+from tests.support import STATEMENTS, assert_same_rows, rows_of, run_sql
+from tests.tables import DAYS, reading, rough_tables, write_tables
 
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the frame, and return the most rows that any of its shuffles moved."""
+
+    def largest(node) -> int:
+        name, children = node.getClass().getSimpleName(), node.children()
+        below = [children.apply(place) for place in range(children.size())]
+        below += [node.executedPlan()] if name == "AdaptiveSparkPlanExec" else []
+        below += [node.plan()] if name.endswith("QueryStageExec") else []
+        written = node.metrics().get("shuffleRecordsWritten")
+        return max([written.get().value() if written.isDefined() else 0, *map(largest, below)])
+
+    frame.collect()
+    return largest(frame._jdf.queryExecution().executedPlan())
+
+
 def largest_task_share(rows: DataFrame) -> float:
     tasks = rows.selectExpr("spark_partition_id() AS task").toPandas().task
     return tasks.value_counts(normalize=True).max()
@@ -80,7 +102,8 @@ def test_salting_keeps_filters_and_the_choice_of_columns_at_the_scan(as_if_large
 
 
 def test_code_for_python_workers_loads_where_the_library_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps([analogues._entries, analogues._matches, network._train_shard])
+    steps = [analogues._entries, analogues._matches, network._train_shard, trees._resampled_sums]
+    shipped = cloudpickle.dumps(steps)
     script = "import pickle, sys; sys.modules['gridtally'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
 
@@ -125,3 +148,55 @@ def test_the_readings_are_scanned_once(spark, rough_dir, job):
 )
 def test_work_per_household_reuses_one_partitioning(spark, rough_dir, job):
     assert plan_of(job(spark, rough_dir)).count("Exchange hashpartitioning(lclid") <= 2
+
+
+@pytest.mark.parametrize(
+    ("name", "state"),
+    [("stream_household_lookback", "lookback"), ("stream_daily_demand", "activity")],
+)
+def test_a_batch_of_one_reading_shuffles_only_its_households_state(
+    spark, tmp_path, monkeypatch, name, state
+):
+    backlog = [reading(f"h{number}", day, 1.0) for number in range(500) for day in DAYS[-30:]]
+    write, shuffled = tables.StoredTable._write, []
+
+    def measure_and_write(self, rows, *labels):
+        if self.folder.path.endswith(state):
+            shuffled.append(shuffled_rows(rows))
+        write(self, rows, *labels)
+
+    monkeypatch.setattr(tables.StoredTable, "_write", measure_and_write)
+    for part, rows in enumerate([backlog, backlog[:1], backlog[-1:]]):
+        JOBS[name](spark, write_tables(tmp_path / "in", {"daily_readings": rows}, part), tmp_path)
+    assert shuffled[0] >= 500 and max(shuffled[1:]) <= 25
+
+
+def test_a_ledger_is_compacted_without_forgetting_a_day(spark, rough_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_DELTAS", 3)
+    readings = Inputs(spark, rough_dir).readings.where("day > '2014-01-01'")
+    ledger = ActivityLedger(Outputs(spark, tmp_path), "activity")
+    loads = [readings.where(f"pmod(hash(energy_sum), 4) = {number}") for number in range(4)]
+    for number, rows in enumerate(loads):
+        ledger.record(rows, f"load{number}")
+    assert len({path.rpartition("/")[0] for path in ledger.table.current_paths()}) == 2
+    assert_same_rows(daily_totals(ledger.table.read()), daily_totals(summarize_activity(readings)))
+    assert rows_of(ledger.record(readings, "again").where("lclid IS NOT NULL")) == []
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (live_readings.stream_enriched_readings, "live_readings"),
+        (live_readings.stream_model_scoring, "scored_readings"),
+    ],
+)
+def test_a_hot_household_is_split_in_streams(as_if_large, hot_readings, tmp_path, job, table):
+    attributes = {"acorn_grouped": "Affluent", "stdortou": "Std"}
+    register = [{"lclid": str(number), **attributes} for number in range(1009)]
+    others = {name: rough_tables()[name] for name in ("weather_daily", "holidays")}
+    input_dir = write_tables(tmp_path / "in", {**others, "households": register})
+    arrived = hot_readings.selectExpr("*", "CAST(day AS timestamp_ntz) AS received_at")
+    arrived.write.parquet(f"{input_dir}/daily_readings.parquet")
+    job(as_if_large, input_dir, tmp_path)
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / table).glob("*.parquet")]
+    assert max(sizes) < 0.2 * sum(sizes)
