@@ -1,6 +1,7 @@
 """Entry points that run many jobs into one output folder, and go on after a stop.
 
-Run again with the same output folder, they keep what is finished and redo the rest.
+Run again with the same output folder, they keep what is finished and redo the rest. A result is
+finished only if it was made from the input files as they are now.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from gridtally.plans.classification import classify_group_days
 from gridtally.plans.features import build_daily_features, label_group_days
 from gridtally.plans.forecasting import complete_steps, forecast_from_features, forecast_three_days
 from gridtally.plans.quality import check_inputs
-from gridtally.plans.regression import compare_regressors, comparison_samples
+from gridtally.plans.regression import compare_regressors, comparison_samples, default_regressors
+from gridtally.sources import schemas
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.outputs import Outputs
+from gridtally.sources.outputs import Documents, Outputs
+from gridtally.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +48,18 @@ def _pin_settings(outputs: Outputs, run: str, **settings: str) -> None:
 
 
 def _run_stage(
-    outputs: Outputs, name: str, source: Callable[[], DataFrame], work: Callable[[], DataFrame]
+    outputs: Outputs,
+    name: str,
+    made_from: str,
+    source: Callable[[], DataFrame],
+    work: Callable[[], DataFrame],
 ) -> dict:
     """Do a stage unless it has finished before; record its status, and its rows in and out."""
     record = outputs.documents(f"stages/{name}")
-    if record.exists() and (earlier := record.latest())["status"] == "ok":
+    outcome = {"stage": name, "status": "ok", "made_from": made_from}
+    if record.exists() and (earlier := record.latest()).items() >= outcome.items():
         return earlier
-    outcome = {"stage": name, "status": "ok"}
+    record.add({**outcome, "status": "begun"})
     try:
         outcome["rows_in"] = source().count()
         outcome["rows_out"] = work().count()
@@ -71,14 +79,21 @@ def model_suite_run(
     """Store the daily features once, then compare regressors and forecast, side by side.
 
     Returns each stage's status with the rows that it read and stored. A stage that fails is
-    recorded, with its error, under ``stages``, and doesn't stop the other branch.
+    recorded, with its error, under ``stages``, and doesn't stop the other branch. Other
+    ``regressors`` than last time redo the comparison.
     """
     inputs, outputs = Inputs(spark, input_dir, strict=True), Outputs(spark, output_dir)
-    features = outputs.table("daily_features")
+    features, regressors = outputs.table("daily_features"), regressors or default_regressors()
+    files = inputs.fingerprint(schemas.READINGS, schemas.WEATHER, schemas.HOLIDAYS)
+
+    def days() -> DataFrame:
+        if first["status"] != "ok":
+            raise FileNotFoundError("There are no daily features of the current inputs")
+        return features.read()
 
     def regress() -> DataFrame:
         metrics_log = MetricsLog(outputs)
-        models = compare_regressors(features.read(), outputs, metrics_log, regressors).collect()
+        models = compare_regressors(days(), outputs, metrics_log, regressors).collect()
         if failed := [model.model_type for model in models if model.mse is None]:
             raise RuntimeError(f"These regressors failed: {', '.join(failed)}")
         return metrics_log.read()
@@ -86,14 +101,16 @@ def model_suite_run(
     first = _run_stage(
         outputs,
         "features",
+        files,
         source=lambda: inputs.readings,
         work=lambda: features.replace(build_daily_features(inputs)),
     )
     branches = {
-        "regression": (lambda: comparison_samples(features.read())[0], regress),
+        "regression": (f"{files} {regressors}", lambda: comparison_samples(days())[0], regress),
         "forecast": (
-            lambda: complete_steps(features.read()),
-            lambda: forecast_from_features(features.read(), outputs),
+            files,
+            lambda: complete_steps(days()),
+            lambda: forecast_from_features(days(), outputs),
         ),
     }
     later = all_at_once(
@@ -103,14 +120,15 @@ def model_suite_run(
     return literal_table(spark, _STAGE_SCHEMA, rows)
 
 
-def _checked(inputs: Inputs, outputs: Outputs, cutoff: date, strict: bool) -> DataFrame:
-    """The stored checks. Those that stopped a strict run are redone, as the inputs may be fixed."""
-    table = outputs.table("input_checks")
-    if not table.exists() or (strict and not table.read().where("NOT passed").isEmpty()):
-        table.replace(check_inputs(inputs, cutoff))
-    if strict:
-        require_passed(table.read())
-    return table.read()
+def _store_once(table: StoredTable, made_from: str, write: Callable[[], object]) -> None:
+    """Let ``write`` store the table, unless it was last stored from the same input files."""
+    record = Documents(table.folder / "_made_from")
+    if record.exists():
+        if record.latest() == made_from and table.exists():
+            return
+        record.add(None)
+    write()
+    record.add(made_from)
 
 
 def full_analysis_run(
@@ -128,17 +146,20 @@ def full_analysis_run(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     _pin_settings(outputs, "analysis", cutoff=cutoff.isoformat())
+    files = inputs.fingerprint(*schemas.EXPORT_TABLES)
 
     def keep(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = outputs.table(name)
-        return table.read() if table.exists() else table.replace(build())
+        _store_once(table, files, lambda: table.replace(build()))
+        return table.read()
 
     def keep_export(name: str, export: Callable[[], DataFrame]) -> DataFrame:
-        if not outputs.csv(name).exists():
-            export()
+        _store_once(outputs.csv(name), files, export)
         return outputs.csv(name).read()
 
-    checks = _checked(inputs, outputs, cutoff, strict)
+    checks = keep("input_checks", lambda: check_inputs(inputs, cutoff))
+    if strict:
+        require_passed(checks)
     attributes = ["acorn_grouped", "stdortou"]
     segments = keep(
         "segment_demand",

@@ -16,7 +16,7 @@ from gridtally.plans.preparation_sql import MULTIVARIATE_WINDOWS
 from gridtally.plans.runs import full_analysis_run, model_suite_run
 from gridtally.sources.outputs import Outputs
 from tests.support import STATEMENTS, Broken, assert_same_rows, rows_of, run_sql, stop_once
-from tests.tables import rough_tables
+from tests.tables import reading, rough_tables, write_tables
 
 
 def versions(folder: Path) -> int:
@@ -30,7 +30,8 @@ def test_a_failed_branch_spares_the_other_and_is_redone_alone(spark, rough_dir,
         ("forecast", "ok", False),
         ("regression", "failed", True),
     ]
-    second = model_suite_run(spark, rough_dir, tmp_path, {"Line": LeastSquares(), "Other": Ridge()})
+    working = {"Line": LeastSquares(), "Other": Ridge()}
+    second = model_suite_run(spark, rough_dir, tmp_path, working)
     days = run_sql(DAILY_FEATURES, rough_dir)
     usable = days.select(["avg_kwh_per_household_per_day", "temperature_high"]).drop_null()
     samples = len(run_sql(MULTIVARIATE_WINDOWS, rough_dir))
@@ -39,10 +40,31 @@ def test_a_failed_branch_spares_the_other_and_is_redone_alone(spark, rough_dir,
         ("forecast", "ok", samples + 24, samples),
         ("regression", "ok", len(usable), 2),
     ]
-    assert rows_of(model_suite_run(spark, rough_dir, tmp_path)) == rows_of(second)
+    assert rows_of(model_suite_run(spark, rough_dir, tmp_path, working)) == rows_of(second)
     assert versions(tmp_path / "daily_features") == versions(tmp_path / "forecast_next_day") == 1
 
 
+def test_the_suite_is_redone_for_new_readings_and_logs_eight_models(spark, tmp_path):
+    readings, ridge = rough_tables()["daily_readings"], {"Ridge": Ridge()}
+    input_dir = write_tables(tmp_path / "in", {**rough_tables(), "daily_readings": readings[:900]})
+    assert rows_of(model_suite_run(spark, input_dir, tmp_path, ridge))[0][2] == 900
+    write_tables(tmp_path / "in", {"daily_readings": readings[900:]}, part=1)
+    features, forecast, regression = rows_of(model_suite_run(spark, input_dir, tmp_path))
+    assert (features[2], forecast[1], regression[3]) == (len(readings), "ok", 8)
+    assert versions(tmp_path / "forecast_next_day") == 2
+
+
+def test_the_analysis_is_redone_for_new_readings(spark, tmp_path):
+    input_dir = write_tables(tmp_path / "in", rough_tables())
+    before = dict(rows_of(full_analysis_run(spark, input_dir, tmp_path)))
+    write_tables(tmp_path / "in", {"daily_readings": [reading("rich", date(2012, 9, 1), 1.0)]}, 1)
+    after = dict(rows_of(full_analysis_run(spark, input_dir, tmp_path)))
+    for name in ("daily_demand", "forecast_three_days_export"):
+        assert after[name] == before[name] + 1
+    for name in ("tier_classifier_export", "forecast_three_days_export"):
+        assert spark.read.csv(str(tmp_path / f"{name}.csv"), header=True).count() == after[name]
+
+
 def test_the_analysis_resumes_and_equals_the_single_jobs(spark, rough_dir, tmp_path, monkeypatch):
     with stop_once(monkeypatch, "group_profile"):
         full_analysis_run(spark, rough_dir, tmp_path)
