@@ -14,6 +14,7 @@ from gridtally.plans import (
     forecasting,
     households,
     loading,
+    outlook,
     preparation,
     profiles,
     quality,
@@ -101,10 +102,18 @@ _JOBS = (
     forecasting.forecast_residuals,
     forecasting.forecast_comparison,
     forecasting.household_forecast,
+    forecasting.forecast_backtest,
     forecasting.saved_model_scoring,
+    forecasting.train_household_model,
     forecasting.forecast_from_saved_model,
     forecasting.forecast_training_history,
     forecasting.similar_window_forecast,
+    outlook.demand_outlook,
+    outlook.demand_from_saved_models,
+    outlook.tier_outlook,
+    outlook.tiers_from_saved_model,
+    outlook.saved_regressor_predictions,
+    outlook.predict_with_saved_regressor,
     runs.model_suite_run,
     runs.full_analysis_run,
     live_demand.stream_daily_demand,

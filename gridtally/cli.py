@@ -8,23 +8,27 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from gridtally.catalog import JOBS
-from gridtally.errors import CheckFailedError, NoTrainingDataError
+from gridtally.errors import CheckFailedError, NoTrainingDataError, WrongModelError
 from gridtally.session import build_session
 
 log = logging.getLogger("gridtally")
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # How to read an option, by the annotation of its argument. Other arguments are for Python callers.
 _OPTION_TYPES = {"str": str, "int": int, "float": float, "date": date.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("gridtally", description="Household electricity analytics")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("gridtally", description="Run one job on Spark")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -41,19 +45,21 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, action=argparse.BooleanOptionalAction, **default)
             elif kind in _OPTION_TYPES:
                 command.add_argument(flag, type=_OPTION_TYPES[kind], **default)
+            elif (item := kind.removeprefix("Sequence[").removesuffix("]")) in _OPTION_TYPES:
+                command.add_argument(flag, type=_OPTION_TYPES[item], nargs="+", **default)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job and print the start of its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, show, save = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session()
     try:
-        result = JOBS[name](spark, **options)
-    except (CheckFailedError, NoTrainingDataError, FileNotFoundError) as error:
+        result = jobs[name](spark, options.pop("input_dir"), **options)
+    except (CheckFailedError, NoTrainingDataError, WrongModelError, FileNotFoundError) as error:
         log.error("%s stopped: %s", name, error)
         return 1
     if save:

@@ -69,4 +69,7 @@ CUTOFF_DAY = date(2014, 2, 27)
 # Streaming jobs learn their thresholds and models from the days before this one.
 HISTORY_END = date(2013, 3, 1)
 
+# The tier outlook learns from the days before this one.
+OUTLOOK_START = date(2013, 9, 1)
+
 SEED = 42

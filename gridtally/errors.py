@@ -11,3 +11,7 @@ class NoTrainingDataError(ValueError):
 
 class NotTrainedError(RuntimeError):
     """A model was used or saved before it was trained."""
+
+
+class WrongModelError(ValueError):
+    """A saved model is incomplete, or was trained for something else than it is asked to do."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,12 +11,15 @@ from gridtally.domain import TEMPERATURE_BANDS
 from gridtally.functions.expressions import literal
 
 
+def code_of(column: str, codes: Mapping[str, int]) -> Column:
+    """The code of the column's text; null for text that has none."""
+    cases = " ".join(f"WHEN {literal(label)} THEN {code}" for label, code in codes.items())
+    return F.expr(f"CASE {column} {cases} END")
+
+
 def position_of(column: str, labels: Sequence[str], start: int = 0) -> Column:
     """The position of the column's text among ``labels``; null for any other text."""
-    cases = " ".join(
-        f"WHEN {literal(label)} THEN {position}" for position, label in enumerate(labels, start)
-    )
-    return F.expr(f"CASE {column} {cases} END")
+    return code_of(column, {label: position for position, label in enumerate(labels, start)})
 
 
 def label_at(column: str, labels: Sequence[str]) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from gridtally.errors import NoTrainingDataError, NotTrainedError
+from gridtally.errors import NoTrainingDataError, NotTrainedError, WrongModelError
 from gridtally.functions.expressions import literal
 from gridtally.models.moments import Moments, sum_by_key, upper_gram
 from gridtally.models.stopping import EarlyStopping, best_epoch
@@ -25,7 +27,8 @@ from gridtally.operators.evaluation import held_out_scores
 from gridtally.operators.series import Lookback, Series
 from gridtally.sources.outputs import Documents
 
-STOPPING = EarlyStopping(max_epochs=50, patience=10)
+MAX_EPOCHS = 50
+STOPPING = EarlyStopping(MAX_EPOCHS, patience=10)
 
 _INITIAL_DECAY = 0.6
 
@@ -51,8 +54,13 @@ class Forecaster:
 
     @classmethod
     def load(cls, saved: Documents) -> Forecaster:
-        """The model that was saved last."""
-        return cls.from_document(saved.latest())
+        """The model that was saved last. Anything but a whole, trained forecaster is refused."""
+        try:
+            model = cls.from_document(saved.latest())
+            model.unscaled()
+        except (KeyError, TypeError, ValueError, IndexError) as error:
+            raise WrongModelError(f"The saved files hold no whole forecaster: {error!r}") from error
+        return model
 
     def save(self, saved: Documents) -> None:
         self._require_trained()
@@ -113,7 +121,7 @@ def train_forecaster(
 ) -> list[Epoch]:
     """Train one model on the samples of all series, and return all epochs.
 
-    Test samples play no part. Without validation samples the train error decides when to stop.
+    Test samples play no part. If there are only train or only validation samples, they do both.
 
     Args:
         finished: The epochs of an interrupted training, to go on from.
@@ -129,10 +137,8 @@ def train_forecaster(
     model = epochs[-1].model if epochs else Forecaster(lookback, series.channels, series.ranges())
     low, span = model.scaling()
     sums = _sum_over_samples(series, lookback, lambda samples: upper_gram((samples - low) / span))
-    if "train" not in sums:
-        raise NoTrainingDataError(f"No series is long enough to train with {lookback}.")
-    train = Moments.from_upper_gram(sums["train"])
-    validation = Moments.from_upper_gram(sums.get("validation", sums["train"]))
+    train = Moments.from_upper_gram(sums.get("train", sums.get("validation")))
+    validation = Moments.from_upper_gram(sums.get("validation", sums.get("train")))
 
     weights = np.array(model.weights) if epochs else _initial_weights(model)
     direction = np.array(epochs[-1].direction) if epochs else np.zeros_like(weights)
@@ -147,6 +153,44 @@ def train_forecaster(
     return epochs
 
 
+def quarterly_forecasters(series: Series, lookback: Lookback) -> dict[date, tuple[int, Forecaster]]:
+    """For each quarter that holds a target, the count and the model of all earlier samples.
+
+    One pass sums the moments per quarter, and each model follows from those before it. It is a
+    least-squares fit, drawn towards the usual starting weights as if they had as many samples
+    behind them as there are weights. It uses no scaling and no stopping that could see later days.
+    """
+    width, reach = len(series.channels), lookback.reach
+    extent = (reach + 1) * width
+    columns = [*range(lookback.length * width), extent - 1]
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        for days, values in zip(batch["days"], batch["values"]):
+            months = days.values.to_numpy(False)[reach:].astype("datetime64[M]")
+            quarters, firsts = np.unique(months - months.astype(int) % 3, return_index=True)
+            spans = sliding_window_view(values.values.to_numpy(), extent)[::width, columns]
+            for quarter, samples in zip(quarters, np.split(spans, firsts[1:])):
+                yield f"{quarter}-01", upper_gram(samples)
+
+    long_enough = series.packed.where(f"size(days) > {lookback.reach}").select("days", "values")
+    sums = sorted(sum_by_key(long_enough, parts).items())
+    untrained = Forecaster(lookback, series.channels, [(0, 1)] * width)
+    prior, models = _initial_weights(untrained), {}
+    for (quarter, _), gram in zip(sums[1:], accumulate(gram for _, gram in sums)):
+        history = Moments.from_upper_gram(gram)
+        curvature, pull = history.covariance[:-1, :-1], history.covariance[:-1, -1]
+        stiffness = (np.trace(curvature) / history.count + 1e-9) * np.eye(len(prior))
+        weights = prior + np.linalg.solve(curvature + stiffness, pull - curvature @ prior)
+        model = replace(untrained, weights=weights.tolist(), intercept=history.intercept(weights))
+        models[date.fromisoformat(quarter)] = int(history.count), model
+    return models
+
+
+def weighted_inputs(size: int) -> str:
+    """A forecast from ``inputs`` by a row's own ``weights`` and ``intercept``, as SQL text."""
+    return _balanced_sum(["intercept", *(f"inputs[{i}] * weights[{i}]" for i in range(size))])
+
+
 def absolute_errors(
     series: Series, models: Sequence[Forecaster]
 ) -> dict[str, tuple[int, list[float]]]:
@@ -179,7 +223,10 @@ def _sum_over_samples(
             spans = sliding_window_view(stretch.values.to_numpy(), extent)[::width]
             yield split, measure(spans[:, columns])
 
-    return sum_by_key(series.stretches(lookback).where("split <> 'test'"), parts)
+    sums = sum_by_key(series.stretches(lookback).where("split <> 'test'"), parts)
+    if not sums:
+        raise NoTrainingDataError(f"No series is long enough to train with {lookback}.")
+    return sums
 
 
 def _initial_weights(model: Forecaster) -> np.ndarray:

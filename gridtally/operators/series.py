@@ -31,6 +31,10 @@ class Lookback:
     train_share: float = 0.8
     fit_share: float = 1.0
 
+    def __post_init__(self) -> None:
+        if min(self.length, self.horizon) < 1 or not 0 < self.train_share <= 1:
+            raise ValueError(f"{self} needs a step of input, a step ahead and a share up to 1")
+
     @property
     def reach(self) -> int:
         """How many steps after a sample's first input its target lies."""
@@ -102,12 +106,14 @@ class Series:
         extremes = (f"array(min(lows[{i}]), max(highs[{i}]))" for i in range(len(self.channels)))
         return [tuple(pair) for pair in self.packed.selectExpr(*extremes).first()]
 
-    def samples(self, lookback: Lookback) -> DataFrame:
+    def samples(self, lookback: Lookback, with_origin: bool = False) -> DataFrame:
         """One row per sample: ``sample_no``, ``target_day``, ``inputs``, ``target``, ``split``.
 
         ``inputs`` is flat and oldest first, so its last element is the latest target value.
+        ``with_origin`` adds the day of that latest step as ``origin_day``.
         """
         width, reach = len(self.channels), lookback.reach
+        origin = [f"days[start + {lookback.length - 1}] AS origin_day"] if with_origin else []
         return (
             self._splits(lookback)
             .selectExpr("*", "explode(sequence(first_sample, end_sample - 1)) AS start")
@@ -118,9 +124,25 @@ class Series:
                 f"slice(values, start * {width} + 1, {lookback.length * width}) AS inputs",
                 f"values[(start + {reach + 1}) * {width} - 1] AS target",
                 "split",
+                *origin,
             )
         )
 
+    def open_samples(self, lookback: Lookback) -> DataFrame:
+        """The ``origin_day``, ``target_day`` and ``inputs`` of the samples that end past a series.
+
+        Past its end, a step is a calendar day.
+        """
+        width = len(self.channels)
+        ahead = self.packed.selectExpr("*", f"explode(sequence(1, {lookback.horizon})) AS ahead")
+        starts = ahead.selectExpr("*", f"size(days) - 1 + ahead - {lookback.reach} AS start")
+        return starts.where("start >= 0").selectExpr(
+            *self.by,
+            f"days[start + {lookback.length - 1}] AS origin_day",
+            "element_at(days, -1) + ahead AS target_day",
+            f"slice(values, start * {width} + 1, {lookback.length * width}) AS inputs",
+        )
+
     def stretches(self, lookback: Lookback) -> DataFrame:
         """Per series and ``split``, the ``values`` that its samples span, still uncut."""
         width = len(self.channels)

@@ -52,9 +52,15 @@ def with_tier_features(dataset: DataFrame) -> DataFrame:
 
 
 def _train_on_groups(dataset: DataFrame) -> tuple[DataFrame, NetworkModel, list[dict[str, float]]]:
+    return train_tier_classifier(with_tier_features(dataset))
+
+
+def train_tier_classifier(
+    coded: DataFrame,
+) -> tuple[DataFrame, NetworkModel, list[dict[str, float]]]:
     """The split rows, the best classifier and the history. The test fifth only stops training."""
     identity = ["day", "acorn_grouped", *TIER_WEATHER]
-    rows = materialize(ranked_split(with_tier_features(dataset), identity))
+    rows = materialize(ranked_split(coded, identity))
     scaler = Standardizer.fit(rows.where("split = 'train'"), TIER_FEATURES)
     prepared = rows.selectExpr(
         f"{scaler.vector(TIER_FEATURES)} AS inputs",

@@ -8,22 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.concurrency import all_at_once
-from gridtally.domain import CUTOFF_DAY, DEMAND
+from gridtally.domain import CUTOFF_DAY, DEMAND, HISTORY_END
+from gridtally.errors import WrongModelError
 from gridtally.functions.expressions import all_present, literal_table, over
 from gridtally.models.analogues import nearest_windows
 from gridtally.models.forecaster import (
+    MAX_EPOCHS,
+    STOPPING,
     Epoch,
     Forecaster,
     absolute_errors,
     best_model,
+    quarterly_forecasters,
     train_forecaster,
+    weighted_inputs,
 )
 from gridtally.operators.demand import overall_demand
 from gridtally.operators.evaluation import regression_scores, with_residuals
@@ -34,25 +40,54 @@ from gridtally.plans.preparation import STEP_CHANNELS, packed_households
 from gridtally.sources.folders import Folder
 from gridtally.sources.inputs import Inputs
 from gridtally.sources.outputs import Documents, Outputs
+from gridtally.sources.schemas import READINGS
 from gridtally.sources.scratch import materialize
 
 _FORECAST = ("target AS actual_kwh", "predicted_kwh", "split")
+_RECENT_MEAN = "aggregate(inputs, 0D, (sum, kwh) -> sum + kwh) / size(inputs) AS recent_mean"
+_CURVES = ("train_mse", "validation_mse", "train_mae", "validation_mae")
+_HISTORY = {
+    "round_no": "int",
+    **dict.fromkeys(("n_train", "n_validation"), "bigint"),
+    **dict.fromkeys(_CURVES, "double"),
+    "is_best": "boolean",
+}
+
+
+def epoch_history(series: Series, epochs: Sequence[Epoch]) -> list[dict[str, float | None]]:
+    """Each epoch's squared and absolute errors on the train and the validation samples."""
+    errors, best = absolute_errors(series, [epoch.model for epoch in epochs]), best_model(epochs)
+    (n_train, train_mae), (n_validation, validation_mae) = (
+        errors.get(split, (0, next(iter(errors.values()))[1])) for split in ("train", "validation")
+    )
+    rows = (
+        (number, n_train, n_validation, e.train_mse, e.validation_mse, *maes, e.model is best)
+        for number, (e, *maes) in enumerate(zip(epochs, train_mae, validation_mae), 1)
+    )
+    return [dict(zip(_HISTORY, row)) for row in rows]
+
+
+def train_and_save(
+    series: Series, lookback: Lookback, outputs: Outputs, name: str, max_epochs: int = MAX_EPOCHS
+) -> Forecaster:
+    """Store the best model as ``<name>_model``, and each epoch's errors as ``<name>_history``."""
+    stopping = replace(STOPPING, max_epochs=max_epochs)
+    epochs = train_forecaster(series, lookback.with_validation(), stopping)
+    best_model(epochs).save(outputs.documents(f"{name}_model"))
+    outputs.documents(f"{name}_history").add(epoch_history(series, epochs))
+    return best_model(epochs)
 
 
 def train_and_forecast(
-    series: Series, lookback: Lookback, outputs: Outputs, name: str
+    series: Series, lookback: Lookback, outputs: Outputs, name: str, max_epochs: int = MAX_EPOCHS
 ) -> DataFrame:
-    """Train a forecaster on the series, and return all samples with their ``predicted_kwh``.
+    """Do :func:`train_and_save`, and return all samples with their ``predicted_kwh``.
 
-    Stores the best model as ``<name>_model``, each epoch's errors as ``<name>_history`` and the
-    test scores as ``<name>_scores``.
+    The test scores are stored as ``<name>_scores``.
     """
     series = series.materialized()
-    epochs = train_forecaster(series, lookback.with_validation())
-    model, samples = best_model(epochs), series.samples(lookback)
-    model.save(outputs.documents(f"{name}_model"))
-    curves = [{"train_mse": e.train_mse, "validation_mse": e.validation_mse} for e in epochs]
-    outputs.documents(f"{name}_history").add(curves)
+    model = train_and_save(series, lookback, outputs, name, max_epochs)
+    samples = series.samples(lookback)
     outputs.report(f"{name}_scores", model.evaluate(samples))
     return model.predict(samples)
 
@@ -62,45 +97,74 @@ def complete_steps(features: DataFrame) -> DataFrame:
     return features.where(all_present(STEP_CHANNELS))
 
 
-def forecast_from_features(features: DataFrame, outputs: Outputs) -> DataFrame:
+def forecast_from_features(
+    features: DataFrame, outputs: Outputs, cut: Lookback = NEXT_DAY, epochs: int = MAX_EPOCHS
+) -> DataFrame:
     """Turn the daily features into the stored table and model of :func:`forecast_next_day`."""
     series = Series.pack(complete_steps(features), [DEMAND])
-    forecasts = train_and_forecast(series, NEXT_DAY, outputs, "next_day")
+    forecasts = train_and_forecast(series, cut, outputs, "next_day", epochs)
     table = outputs.table("forecast_next_day")
     return table.replace(forecasts.selectExpr("sample_no", "target_day AS day", *_FORECAST))
 
 
 def forecast_next_day(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    lookback: int = NEXT_DAY.length,
+    horizon: int = NEXT_DAY.horizon,
+    train_share: float = NEXT_DAY.train_share,
+    epochs: int = MAX_EPOCHS,
 ) -> DataFrame:
-    """Forecast each day's demand from the 24 before it; store model, scores and forecasts."""
+    """Forecast each day's demand from the 24 before it; store model, scores and forecasts.
+
+    ``lookback`` days of input forecast the day ``horizon`` steps after them. The earliest
+    ``train_share`` of the samples train the model, for at most ``epochs`` epochs.
+    """
     features = build_daily_features(Inputs(spark, input_dir, strict=True))
-    return forecast_from_features(features, Outputs(spark, output_dir))
+    cut = Lookback(lookback, horizon, train_share=train_share)
+    return forecast_from_features(features, Outputs(spark, output_dir), cut, epochs)
 
 
 def forecast_multivariate(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    lookback: int = NEXT_DAY.length,
+    horizon: int = NEXT_DAY.horizon,
+    train_share: float = NEXT_DAY.train_share,
+    epochs: int = MAX_EPOCHS,
 ) -> DataFrame:
     """Forecast next-day demand from 24 days of demand, calendar, weather and household counts."""
     series = Series.pack(build_daily_features(Inputs(spark, input_dir, strict=True)), STEP_CHANNELS)
-    forecasts = train_and_forecast(series, NEXT_DAY, Outputs(spark, output_dir), "multivariate")
+    cut, outputs = Lookback(lookback, horizon, train_share=train_share), Outputs(spark, output_dir)
+    forecasts = train_and_forecast(series, cut, outputs, "multivariate", epochs)
     return forecasts.selectExpr("sample_no", "target_day", *_FORECAST)
 
 
-def forecast_three_days(days: DataFrame, outputs: Outputs) -> DataFrame:
+def forecast_three_days(
+    days: DataFrame, outputs: Outputs, cut: Lookback = THREE_DAYS_AHEAD, epochs: int = MAX_EPOCHS
+) -> DataFrame:
     """Turn overall demand into the CSV and model of :func:`forecast_three_days_export`."""
-    series = Series.pack(days, [DEMAND])
-    forecasts = train_and_forecast(series, THREE_DAYS_AHEAD, outputs, "three_days")
+    forecasts = train_and_forecast(Series.pack(days, [DEMAND]), cut, outputs, "three_days", epochs)
     table = outputs.csv("forecast_three_days_export")
     return table.replace(forecasts.selectExpr("target_day AS day", *_FORECAST))
 
 
 def forecast_three_days_export(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF_DAY
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF_DAY,
+    lookback: int = THREE_DAYS_AHEAD.length,
+    horizon: int = THREE_DAYS_AHEAD.horizon,
+    train_share: float = THREE_DAYS_AHEAD.train_share,
+    epochs: int = MAX_EPOCHS,
 ) -> DataFrame:
     """Forecast demand three days ahead from 48 days, for grid planning, and export it as CSV."""
     days = overall_demand(Inputs(spark, input_dir).readings, cutoff)
-    return forecast_three_days(days, Outputs(spark, output_dir))
+    cut = replace(THREE_DAYS_AHEAD, length=lookback, horizon=horizon, train_share=train_share)
+    return forecast_three_days(days, Outputs(spark, output_dir), cut, epochs)
 
 
 def forecast_residuals(
@@ -131,11 +195,19 @@ def forecast_comparison(
 
 
 def household_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF_DAY
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF_DAY,
+    lookback: int = NEXT_DAY.length,
+    horizon: int = NEXT_DAY.horizon,
+    train_share: float = NEXT_DAY.train_share,
+    epochs: int = MAX_EPOCHS,
 ) -> DataFrame:
     """Forecast every household's daily kWh from its 24 previous values, with one shared model."""
     series = packed_households(Inputs(spark, input_dir), cutoff)
-    return train_and_forecast(series, NEXT_DAY, Outputs(spark, output_dir), "household").selectExpr(
+    cut, outputs = Lookback(lookback, horizon, train_share=train_share), Outputs(spark, output_dir)
+    return train_and_forecast(series, cut, outputs, "household", epochs).selectExpr(
         "lclid",
         "target_day",
         "target AS actual_kwh",
@@ -145,6 +217,39 @@ def household_forecast(
     )
 
 
+def forecast_backtest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF_DAY
+) -> DataFrame:
+    """Replay quarterly retraining of the household forecaster, with no sight of later days.
+
+    Each quarter's samples are forecast by a model of the ``n_history`` samples before it, so the
+    first quarter has no rows. The scores per quarter are reported as ``backtest_scores``.
+    """
+    series = packed_households(Inputs(spark, input_dir), cutoff).materialized()
+    schema = {"quarter_start": "date", "n_history": "bigint"}
+    schema |= {"weights": "array<double>", "intercept": "double"}
+    models = [
+        (quarter, count, model.weights, model.intercept)
+        for quarter, (count, model) in quarterly_forecasters(series, NEXT_DAY).items()
+    ]
+    samples = series.samples(NEXT_DAY).withColumn("quarter_start", F.trunc("target_day", "quarter"))
+    # The models are one row per calendar quarter.
+    paired = samples.join(F.broadcast(literal_table(spark, schema, models)), "quarter_start")
+    forecasts = paired.selectExpr(
+        "lclid",
+        "target_day",
+        "quarter_start",
+        "n_history",
+        "target AS actual_kwh",
+        "element_at(inputs, -1) AS last_kwh",
+        f"{weighted_inputs(NEXT_DAY.length)} AS predicted_kwh",
+    )
+    scores = regression_scores(forecasts, "actual_kwh", "predicted_kwh", by=["quarter_start"])
+    lines = [line.asDict() for line in sorted(scores.collect())]
+    Outputs(spark, output_dir).report("backtest_scores", lines)
+    return forecasts
+
+
 def saved_model_scoring(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF_DAY
 ) -> DataFrame:
@@ -160,8 +265,26 @@ def saved_model_scoring(
     model.save(outputs.documents("serving_model"))
     reloaded = Forecaster.load(outputs.documents("serving_model"))
     forecasts = reloaded.predict(model.predict(series.latest(NEXT_DAY.length)), "reloaded_kwh")
-    recent_mean = "aggregate(inputs, 0D, (sum, kwh) -> sum + kwh) / size(inputs) AS recent_mean"
-    return forecasts.selectExpr("lclid", "last_day", recent_mean, "predicted_kwh", "reloaded_kwh")
+    return forecasts.selectExpr("lclid", "last_day", _RECENT_MEAN, "predicted_kwh", "reloaded_kwh")
+
+
+def train_household_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    history_end: date = HISTORY_END,
+    lookback: int = NEXT_DAY.length,
+    epochs: int = MAX_EPOCHS,
+) -> DataFrame:
+    """Save a next-value forecaster of all days before ``history_end`` as ``serving_model``.
+
+    Returns its training history. :func:`forecast_from_saved_model` serves from the saved folder.
+    """
+    outputs, cut = Outputs(spark, output_dir), Lookback(lookback, train_share=1.0)
+    series = packed_households(Inputs(spark, input_dir), history_end - timedelta(1))
+    train_and_save(series.materialized(), cut, outputs, "serving", epochs)
+    history = outputs.documents("serving_history").latest()
+    return literal_table(spark, _HISTORY, [epoch.values() for epoch in history])
 
 
 def forecast_from_saved_model(
@@ -169,11 +292,16 @@ def forecast_from_saved_model(
 ) -> DataFrame:
     """Forecast each household's next value with a model that an earlier job saved; no training.
 
-    ``model_dir`` is the model's own folder, such as ``<output_dir>/serving_model``.
+    ``model_dir`` is the model's own folder, such as ``<output_dir>/serving_model``; it is only
+    read. A missing or incomplete model is refused, as is one for other inputs or another horizon.
     """
     model = Forecaster.load(Documents(Folder(spark, str(model_dir))))
-    latest = packed_households(Inputs(spark, input_dir), cutoff).latest(model.lookback.length)
-    return model.predict(latest).drop("inputs")
+    series = packed_households(Inputs(spark, input_dir), cutoff)
+    if (tuple(model.channels), model.lookback.horizon) != (series.channels, 1):
+        purpose = f"{model.channels[-1]} {model.lookback.horizon} steps ahead"
+        raise WrongModelError(f"{model_dir} forecasts {purpose}, not a household's next value")
+    forecasts = model.predict(series.latest(model.lookback.length))
+    return forecasts.selectExpr("lclid", "last_day", _RECENT_MEAN, "predicted_kwh")
 
 
 def forecast_training_history(
@@ -183,34 +311,26 @@ def forecast_training_history(
 
     Training ends after 50 epochs, or 10 without a better validation MSE. Every better model is
     saved as ``household_model``, and every epoch in ``household_epochs``, from where a restart
-    with the same output folder goes on.
+    with the same output folder goes on. With other readings or another cutoff, it starts afresh.
     """
-    outputs, lookback = Outputs(spark, output_dir), NEXT_DAY.with_validation()
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     journal, saved = outputs.documents("household_epochs"), outputs.documents("household_model")
+    made_from = f"{inputs.fingerprint(READINGS)} through {cutoff}"
 
     def keep_progress(epochs: Sequence[Epoch]) -> None:
-        if best_model(epochs) is epochs[-1].model:
-            epochs[-1].model.save(saved)
-        journal.add(asdict(epochs[-1]))
+        journal.add({"made_from": made_from, "epoch": asdict(epochs[-1])})
+        keep_best(epochs)
 
-    series = packed_households(Inputs(spark, input_dir), cutoff).materialized()
-    finished = [Epoch.from_document(document) for document in journal.all()]
-    epochs = train_forecaster(series, lookback, finished=finished, after_epoch=keep_progress)
+    def keep_best(epochs: Sequence[Epoch]) -> None:
+        if not saved.exists() or saved.latest()["weights"] != best_model(epochs).weights:
+            best_model(epochs).save(saved)
 
-    errors = absolute_errors(series, [epoch.model for epoch in epochs])
-    (n_train, train_mae), (n_validation, validation_mae) = errors["train"], errors["validation"]
-    best = best_model(epochs)
-    rows = [
-        (number, n_train, n_validation, e.train_mse, e.validation_mse, *maes, e.model is best)
-        for number, (e, *maes) in enumerate(zip(epochs, train_mae, validation_mae), 1)
-    ]
-    schema = {
-        "round_no": "int",
-        **dict.fromkeys(("n_train", "n_validation"), "bigint"),
-        **dict.fromkeys(("train_mse", "validation_mse", "train_mae", "validation_mae"), "double"),
-        "is_best": "boolean",
-    }
-    return literal_table(spark, schema, rows)
+    own = takewhile(lambda entry: entry.get("made_from") == made_from, reversed(journal.all()))
+    finished = [Epoch.from_document(entry["epoch"]) for entry in own][::-1]
+    series, lookback = packed_households(inputs, cutoff).materialized(), NEXT_DAY.with_validation()
+    epochs = train_forecaster(series, lookback, finished=finished, after_epoch=keep_progress)
+    keep_best(epochs)
+    return literal_table(spark, _HISTORY, [row.values() for row in epoch_history(series, epochs)])
 
 
 def similar_window_forecast(

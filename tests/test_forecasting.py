@@ -6,10 +6,11 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from gridtally.domain import DEMAND
 from gridtally.errors import NoTrainingDataError, NotTrainedError
-from gridtally.models.analogues import nearest_windows
+from gridtally.models.analogues import Search, nearest_windows
 from gridtally.models.forecaster import Forecaster, best_model, train_forecaster
 from gridtally.operators.series import NEXT_DAY, Lookback, Series
 from gridtally.plans import forecasting
@@ -20,6 +21,7 @@ from gridtally.plans.preparation import STEP_CHANNELS
 from gridtally.plans.preparation_sql import HOUSEHOLD_LOOKBACK_WINDOWS
 from gridtally.sources.outputs import Documents, Outputs
 from tests.support import assert_same_rows, assert_stopped_on_time, rmse, rows_of, run_sql
+from tests.tables import reading, rough_tables, write_tables
 
 LATEST_WINDOWS = f"""{WITH_COMMON}
 SELECT lclid, max(day) AS last_day, list(kwh ORDER BY day)[-24:] AS inputs
@@ -71,7 +73,9 @@ def test_the_three_day_export_beats_the_mean_and_the_last_value(spark, sample_di
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     error = rmse(test.actual_kwh, test.predicted_kwh)
     assert error < min(rmse(test.actual_kwh, train.actual_kwh.mean()), rmse(naive.residual, 0))
-    (file,) = (tmp_path / "forecast_three_days_export").glob("*/*.csv")
+    scores = Outputs(spark, tmp_path).documents("three_days_scores").latest()
+    assert scores["rmse"] == pytest.approx(error)
+    (file,) = (tmp_path / "forecast_three_days_export.csv").glob("*.csv")
     assert file.read_text().startswith("day,actual_kwh,predicted_kwh,split\n")
 
 
@@ -101,9 +105,9 @@ def households(request):
     return input_dir, samples.to_pandas(), run_sql(LATEST_WINDOWS, input_dir).to_pandas()
 
 
-def test_one_model_for_all_households_beats_their_last_value(spark, households):
+def test_one_model_for_all_households_beats_their_last_value(spark, households, tmp_path):
     input_dir, samples, _ = households
-    rows = forecasting.household_forecast(spark, input_dir).toArrow().to_pandas()
+    rows = forecasting.household_forecast(spark, input_dir, tmp_path).toArrow().to_pandas()
     rows = rows.sort_values(["lclid", "target_day"])
     np.testing.assert_allclose(rows.actual_kwh, samples.target_kwh)
     np.testing.assert_allclose(rows.last_kwh, np.stack(samples.inputs)[:, -1])
@@ -111,6 +115,17 @@ def test_one_model_for_all_households_beats_their_last_value(spark, households):
     test = rows[rows.split == "test"]
     assert np.isfinite(rows.predicted_kwh).all()
     assert rmse(test.actual_kwh, test.predicted_kwh) < rmse(test.actual_kwh, test.last_kwh)
+    scores = Outputs(spark, tmp_path).documents("household_scores").latest()
+    assert scores["rmse"] == pytest.approx(rmse(test.actual_kwh, test.predicted_kwh))
+
+
+def test_lookback_horizon_share_and_epochs_can_be_set(spark, rough_dir, tmp_path):
+    settings = {"lookback": 5, "horizon": 7, "train_share": 0.5, "epochs": 2}
+    rows = forecasting.forecast_next_day(spark, rough_dir, tmp_path, **settings).toPandas()
+    steps = run_sql(DAILY_FEATURES, rough_dir).to_pandas().dropna(subset=list(STEP_CHANNELS))
+    assert sorted(rows.day) == sorted(steps.day)[11:]
+    assert (rows.split == "train").sum() == len(rows) // 2
+    assert len(Outputs(spark, tmp_path).documents("next_day_history").latest()) == 2
 
 
 def test_the_reloaded_model_forecasts_the_same(spark, households, tmp_path):
@@ -156,6 +171,16 @@ def test_training_resumes_and_reports_the_true_errors(spark, households, tmp_pat
         assert best[f"{split}_mse"] < own.target_kwh.var(ddof=0)
 
 
+def test_training_starts_afresh_for_another_cutoff_or_other_readings(spark, tmp_path):
+    input_dir, cutoff = write_tables(tmp_path / "in", rough_tables()), date(2013, 12, 1)
+    forecasting.forecast_training_history(spark, input_dir, tmp_path)
+    for part in (1, 2):
+        again = forecasting.forecast_training_history(spark, input_dir, tmp_path, cutoff)
+        fresh = forecasting.forecast_training_history(spark, input_dir, cutoff=cutoff)
+        assert_same_rows(again, fresh)
+        write_tables(tmp_path / "in", {"daily_readings": [reading("rich", cutoff, 90.0)]}, part)
+
+
 def test_training_sees_the_same_samples_as_scoring(spark):
     days = spark.range(80).selectExpr("DATE '2013-01-01' + int(id) AS day", "sin(id * id) AS y")
     series = Series.pack(days.selectExpr("*", "day(day) AS x"), ["x", "y"])
@@ -221,3 +246,26 @@ def test_with_few_candidates_every_household_gets_them_all(spark):
     assert rows_of(nearest_windows(series), "lclid", "place", "match_kwh") == [
         (lclid, place, 27 - place) for lclid in ("just", "long") for place in (1, 2, 3)
     ]
+
+
+def test_similar_windows_ignore_batches_partitions_and_a_mass_of_equal_ones(spark):
+    random = np.random.default_rng(0)
+    households = {f"h{n}": np.round(random.gamma(9, 1, 200) * 8) / 8 for n in range(40)}
+    households |= {f"flat{n}": np.full(200, 9.0) for n in range(20)}
+
+    def search(batch_size: int, partitions: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        return rows_of(nearest_windows(series_of(session, **households), Search(bucket_size=128)))
+
+    matches = search(10_000, 2)
+    assert matches == search(7, 5) and len(matches) == 5 * len(households)
+    windows = np.vstack([sliding_window_view(values[:-1], 24) for values in households.values()])
+    close_enough = [
+        np.mean([row[-1] for row in matches if row[0] == lclid])
+        <= 1.25 * np.sort(np.linalg.norm(windows - values[-24:], axis=1))[:5].mean()
+        for lclid, values in households.items()
+    ]
+    assert np.mean(close_enough[:40]) >= 0.9 and all(close_enough[40:])
