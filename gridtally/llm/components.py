@@ -63,7 +63,15 @@ def elect_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in batched(batches, _BATCHES_AT_ONCE):
-        links = pa.Table.from_batches(group)
-        nodes, roots = stars(links["node"].to_numpy(), links["root"].to_numpy())
-        yield pa.record_batch({"node": nodes, "root": roots})
+    """Replace links, which come sorted by node, with stars.
+
+    The last node of a group may have more links in the next, so its link waits for those.
+    """
+    waiting = np.empty((2, 0), np.int64)
+    for group in batched(filter(len, batches), _BATCHES_AT_ONCE):
+        links = np.hstack([waiting, *([batch["node"], batch["root"]] for batch in group)])
+        found = np.stack(stars(*links))
+        is_last = found[0] == links[0, -1]
+        waiting = found[:, is_last]
+        yield pa.record_batch(list(found[:, ~is_last]), names=["node", "root"])
+    yield pa.record_batch(list(waiting), names=["node", "root"])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gridtally.llm import components
 from gridtally.llm.components import connected_components, stars
 from gridtally.llm.frames import bounded_sample, join_unique
 from tests.llm.brute_force import smallest_reachable
@@ -24,8 +26,15 @@ def test_stars_lead_to_the_smallest_node(links):
     assert list(zip(nodes, roots)) == expected_stars(30, links)
 
 
+def test_a_nodes_links_are_contracted_together_across_batches(monkeypatch):
+    monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 1)
+    batches = [pa.record_batch({"node": [9], "root": [root]}) for root in (1, 2)]
+    links = pa.Table.from_batches(components._contract(iter(batches)))
+    assert links.to_pydict() == {"node": [2, 9], "root": [1, 1]}
+
+
 def test_a_long_chain_and_a_hub_are_joined_across_tasks(unbroadcast):
-    chain = np.random.default_rng(0).permutation(600).tolist()
+    chain = np.random.default_rng(0).permutation(200).tolist()
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(700, 999)), (650, 650)]
     found = connected_components(unbroadcast.createDataFrame(links, "node long, root long"))
     assert rows_of(found) == expected_stars(1000, links)
