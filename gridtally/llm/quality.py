@@ -35,10 +35,10 @@ class QualityModel:
     prior: float
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is good. Null and empty texts are measured like others."""
+        """The probability that a text is good. It is 0 for a null or blank one."""
         terms = F.zip_with(text_shape(text), F.lit(self.weights), lambda x, weight: x * weight)
         margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        return 0.5 + 0.5 * F.tanh(margin / 2)
+        return F.when(text.rlike(r"\S"), 0.5 + 0.5 * F.tanh(margin / 2)).otherwise(0.0)
 
 
 def fit_quality(
@@ -49,7 +49,7 @@ def fit_quality(
     The trusted documents should be a fair sample of the good ones. The model is fitted on seeded
     samples of at most ``max_sample`` trusted and as many unlabelled documents. Repeated documents
     count as often as they occur; trusted ids that are null, repeated or absent from ``docs`` have
-    no effect, nor have other columns. Without a trusted document, every text scores 0.5.
+    no effect, nor have other columns. Without a trusted document, any text with words scores 0.5.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     known = materialize(docs.select("doc_id").join(trusted, "doc_id", "left_semi"))

@@ -69,7 +69,7 @@ def test_junk_is_dropped_though_none_was_labelled(unbroadcast):
     assert_clashes_kept(kept)
     odd = documents(unbroadcast, enumerate([*ODD_TEXTS, prose(0, 100_000), "x" * 1_000_000]))
     scores = [row[0] for row in odd.select(model.score(F.col("text"))).collect()]
-    assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
+    assert all(0 <= score <= 1 for score in scores) and scores[:3] == [0, 0, 0]
 
 
 def test_without_trusted_documents_nothing_is_known(spark):
