@@ -43,10 +43,14 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     language of the others. Ties go to the language that sorts first. Repeated rows count as often
     as they occur, ids may be null, and other columns are ignored.
     """
-    evidence = materialize(_evidence(pages, model))
-    count = len(model.languages)
-    voted = evidence.withColumn("votes", F.expr(_votes(count)))
-    markup = materialize(_markup_likelihoods(voted, model.languages, smoothing))
+    return fuse_evidence(page_evidence(pages, model), model.languages, smoothing)
+
+
+def fuse_evidence(evidence: DataFrame, languages: list[str], smoothing: float = 5.0) -> DataFrame:
+    """The result of :func:`identify_languages` for the evidence of pages, documents or both."""
+    ids, count = [name for name in evidence.columns if name.endswith("_id")], len(languages)
+    voted = materialize(evidence).withColumn("votes", F.expr(_votes(count)))
+    markup = materialize(_markup_likelihoods(voted, languages, smoothing))
     hosts = materialize(_host_priors(voted, count, smoothing))
     joined = join_unique(join_unique(voted, markup, "declared", how="left"), hosts, "host")
 
@@ -54,9 +58,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     logits = _each(count, "text[{i}] + ln(coalesce(markup[{i}], 1)) + ln(address[{i}])")
     fused = joined.withColumn("address", F.expr(address)).withColumn("logits", F.expr(logits))
     fused = fused.withColumn("posterior", F.expr(_softmax("logits", count)))
-    names = literal(model.languages)
+    names = literal(languages)
     return fused.select(
-        "page_id",
+        *ids,
         *named(
             lang=f"{names}[{_argmax('posterior')}]",
             confidence="array_max(posterior)",
@@ -68,7 +72,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     )
 
 
-def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
+def page_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """Each page without its markup. ``declared`` is a known language, ``other`` or empty."""
     root = f"regexp_extract(html, {literal(_ROOT_LANGUAGE)}, 1)"
     meta = f"regexp_extract(html, {literal(_META_LANGUAGE)}, 1)"
@@ -84,6 +88,12 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     return read.withColumn("declared", F.expr(declared))
 
 
+def document_evidence(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Plain documents (``doc_id``, ``text``) as pages that have neither markup nor an address."""
+    unknown = named(**dict.fromkeys(("declared_tag", "host", "declared"), "''"))
+    return docs.select("doc_id", model.log_likelihoods(F.col("text")).alias("text"), *unknown)
+
+
 def _markup_likelihoods(voted: DataFrame, languages: list[str], smoothing: float) -> DataFrame:
     """P(declared | language) for each known language that pages declare, and for ``other``."""
     count, wrong = len(languages), (1 - _DECLARES_RIGHT) / len(languages)

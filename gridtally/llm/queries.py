@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.expressions import named
 from gridtally.llm.embedding_dedup import embedding_groups
 from gridtally.llm.frames import word_count
-from gridtally.llm.language import identify_languages
+from gridtally.llm.language import document_evidence, fuse_evidence, page_evidence
 from gridtally.llm.language_model import LanguageModel
 from gridtally.llm.lines import dedup_lines
 from gridtally.llm.mixing import cyclic_weights, plan_mix
@@ -95,10 +95,16 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return _verdicts(read_table(spark, input_dir, "documents"), score, TOXIC_FROM)
 
 
-def page_languages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The language of every web page, with text likelihoods learned from the documents."""
-    model = LanguageModel.fit(read_table(spark, input_dir, "documents"))
-    return identify_languages(read_table(spark, input_dir, "pages"), model)
+def languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The language of every web page (``page_id``) and of every document (``doc_id``).
+
+    Text likelihoods are learned from the documents that are not held out. A document has no markup
+    or address, so only its text and the languages of the other documents count.
+    """
+    docs, pages = (read_table(spark, input_dir, name) for name in ("documents", "pages"))
+    model = LanguageModel.fit(docs.where(f"NOT ({IS_HELD_OUT})"))
+    both = page_evidence(pages, model).unionByName(document_evidence(docs, model), True)
+    return fuse_evidence(both, model.languages)
 
 
 def embedding_components(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -76,8 +76,12 @@ def test_ties_empty_tables_and_an_empty_model_have_defined_results(spark, model)
     assert identify_languages(blank, unlearned).first().probabilities == {"und": 1}
 
 
-def test_sample_pages_get_the_language_of_their_unseen_address_path(spark, labelled_dir):
-    found = queries.page_languages(spark, labelled_dir).drop("probabilities").toPandas()
-    both = found.merge(pd.read_parquet(f"{labelled_dir}/pages.parquet"), how="outer")
-    truth = both.url.str.extract("/([a-z]{2})/")[0]
-    assert (both.lang == truth).mean() >= (both.text_lang == truth).mean() >= 0.98
+def test_sample_pages_and_held_out_documents_get_their_language(spark, sample_dir):
+    found = queries.languages(spark, sample_dir).drop("probabilities")
+    found = found.where(f"doc_id IS NULL OR {queries.IS_HELD_OUT}").toPandas()
+    pages = pd.read_parquet(f"{sample_dir}/pages.parquet").merge(found, how="left")
+    # The path of an address is no input, so its language folder can serve as the truth.
+    truth = pages.url.str.extract("/([a-z]{2})/")[0]
+    assert (pages.lang == truth).mean() >= (pages.text_lang == truth).mean() >= 0.98
+    docs = pd.read_parquet(f"{sample_dir}/documents.parquet").merge(found, on="doc_id")
+    assert (docs.lang_x == docs.lang_y).mean() >= 0.95
