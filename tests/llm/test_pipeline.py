@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gridtally import cli
 from gridtally.llm import queries
+from gridtally.llm.__main__ import JOBS
 from gridtally.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes
 
@@ -60,3 +62,10 @@ def test_held_out_labels_do_not_shape_the_toxicity_model(spark, tmp_path):
 @pytest.mark.parametrize("kept", ["false", "text IS NULL"])
 def test_a_corpus_without_words_gives_no_sequences(spark, tmp_path, kept):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, corpus(spark).where(kept))).isEmpty()
+
+
+def test_the_command_line_saves_a_corpus_query(spark, tmp_path):
+    input_dir = write_folder(tmp_path, documents(spark, [(1, "one")]))
+    arguments = ["packed_pieces", input_dir, "--save", str(tmp_path / "pieces")]
+    assert cli.main(arguments, {job.__name__: job for job in JOBS}) == 0
+    assert spark.read.parquet(arguments[-1]).first().length == 2
