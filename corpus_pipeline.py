@@ -8,9 +8,12 @@ and an empty table stays empty. The operators define the results for odd rows.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.cli import main
 from gridtally.llm import queries
 from gridtally.llm.frames import unwrapped
 from gridtally.llm.lines import dedup_lines
@@ -71,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
     return rows
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
