@@ -37,7 +37,7 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def connected_components(links: DataFrame) -> DataFrame:
     """Every linked ``node`` but the smallest of its component, with that smallest as ``root``.
 
-    ``links`` joins ``node`` to ``root`` in either direction. The rounds alternate the large-star
+    ``links`` joins ``node`` to ``root`` in either direction. Each pass does the large-star
     and small-star steps of Kiveris et al. (2014), the latter widened to all links that a task
     holds. Links never grow in number, and a node gets at most one root from each contraction, so
     no row or group grows with its component.

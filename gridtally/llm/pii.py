@@ -13,21 +13,24 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.expressions import literal
 from gridtally.llm.frames import unwrapped
+from gridtally.llm.pii_examples import made_up_examples
 from gridtally.llm.pii_formats import KINDS, RULES
-from gridtally.llm.pii_model import PiiModel, found, with_hints
+from gridtally.llm.pii_model import PiiModel, fit_pii, found, with_hints
 from gridtally.llm.spans import replaced, with_reach
 
 
-def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
+def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     """Every row of ``docs`` with the ``spans`` of its whole text, in order of their start.
 
     A span has a ``kind``, ``start`` and exclusive ``stop`` in code points, a ``score``, and
     ``is_base``. Base spans always stay and score 1. Any other span is left out if it lies within
-    another one, so where spans are equal the base span or the first generator's stays.
+    another one, so where spans are equal the base span or the first generator's stays. Without a
+    ``model`` of your own annotated texts, one is fitted to the built-in formats.
 
     A null or empty text has no spans. Rows don't affect each other, so repeated rows get equal
     spans and the other columns may hold anything.
     """
+    model = model or fit_pii(made_up_examples(docs.sparkSession))
     base = [found(rule, "row.text", score="1D", is_base="true") for rule in RULES]
     added = (
         f"transform({model.accepted('row.text')},"
@@ -39,7 +42,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     return rows.select(unwrapped(docs, spans=F.expr(spans)))
 
 
-def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
+def redact_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     """Like :func:`find_pii`, with each span of ``text`` replaced by its kind, as in ``<EMAIL>``.
 
     Overlapping spans are replaced together, under the kind of the first. A null text stays null.

@@ -20,9 +20,7 @@ from gridtally.llm.mixing import cyclic_weights, plan_mix
 from gridtally.llm.neighbours import nearest_neighbours
 from gridtally.llm.packing import pack_documents
 from gridtally.llm.pii import find_pii, span_listing
-from gridtally.llm.pii_examples import made_up_examples
 from gridtally.llm.pii_formats import KINDS
-from gridtally.llm.pii_model import fit_pii
 from gridtally.llm.quality import fit_quality
 from gridtally.llm.simhash import simhash_groups
 from gridtally.llm.tokens import read_vocabulary
@@ -74,9 +72,8 @@ def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 def pii_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document, the count and SHA-256 of its base spans of personal data, and all its spans."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
-    found = find_pii(docs, fit_pii(made_up_examples(spark)))
     count = "bigint(size(filter(spans, s -> s.is_base AND s.kind = '{}')))"
-    return found.select(
+    return find_pii(docs).select(
         "doc_id",
         *named(**{f"n_{kind}": count.format(kind) for kind in KINDS}),
         F.sha2(span_listing("filter(spans, s -> s.is_base)"), 256).alias("base_sha256"),

@@ -15,8 +15,8 @@ from gridtally.llm.descent import minimise, softmax, with_intercept
 from gridtally.llm.vectors import directions
 
 _GRAPH_BLOCK = 256
-_SMOOTHING_ROUNDS = 20
-_SWAP_ROUNDS = 10
+_SMOOTHING_PASSES = 20
+_SWAP_PASSES = 10
 
 
 class Router(NamedTuple):
@@ -71,7 +71,7 @@ def balanced_parts(graph: np.ndarray, count: int, rng: np.random.Generator) -> n
     both_ways = np.hstack([edges, edges[::-1]])
     for number, members in enumerate(_bisect(np.arange(len(graph)), both_ways, count, rng)):
         parts[members] = number
-    for _ in range(_SWAP_ROUNDS):
+    for _ in range(_SWAP_PASSES):
         _swap(graph, parts, count, rng)
     return parts
 
@@ -87,7 +87,7 @@ def _bisect(
         return [nodes]
     heights = rng.standard_normal(len(nodes))
     degrees = np.bincount(edges[0], minlength=len(nodes)) + 1
-    for _ in range(_SMOOTHING_ROUNDS):
+    for _ in range(_SMOOTHING_PASSES):
         heights = (heights + np.bincount(edges[0], heights[edges[1]], len(nodes))) / degrees
     is_low = np.zeros(len(nodes), bool)
     is_low[np.argsort(heights)[: len(nodes) * (count // 2) // count]] = True
