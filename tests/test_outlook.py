@@ -18,7 +18,7 @@ from gridtally.models.saved import SavedRegressor
 from gridtally.plans import forecasting, outlook
 from gridtally.plans.demand_sql import DAILY_DEMAND
 from gridtally.plans.features_sql import DAILY_FEATURES, TIER_DATASET
-from gridtally.plans.preparation_sql import HOUSEHOLD_LOOKBACK_WINDOWS
+from gridtally.plans.forecasting_sql import BACKTEST_SAMPLES
 from gridtally.plans.regression import default_regressors
 from gridtally.plans.weather_sql import WEATHER_DAILY_MEAN
 from gridtally.sources.outputs import Outputs
@@ -141,12 +141,7 @@ def test_only_a_whole_next_value_model_is_served(spark, rough_dir, tmp_path):
 
 def test_the_backtest_beats_the_last_value_from_earlier_quarters(spark, sample_dir, tmp_path):
     rows = forecasting.forecast_backtest(spark, sample_dir, tmp_path).toArrow()
-    expected = f"""
-        SELECT lclid, target_day, date_trunc('quarter', target_day)::DATE AS quarter_start,
-               rank() OVER (ORDER BY date_trunc('quarter', target_day)) - 1 AS n_history,
-               target_kwh AS actual_kwh, inputs[-1] AS last_kwh
-        FROM ({HOUSEHOLD_LOOKBACK_WINDOWS}) QUALIFY n_history > 0"""
-    assert_same_rows(rows.drop_columns("predicted_kwh"), run_sql(expected, sample_dir))
+    assert_same_rows(rows.drop_columns("predicted_kwh"), run_sql(BACKTEST_SAMPLES, sample_dir))
     error = rmse(rows["actual_kwh"], rows["predicted_kwh"])
     assert error < rmse(rows["actual_kwh"], rows["last_kwh"])
     scores = pd.DataFrame(Outputs(spark, tmp_path).documents("backtest_scores").latest())
