@@ -28,6 +28,7 @@ from gridtally.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _MATCH_SCHEMA = "query_id long, vec_id long, score double, cell int"
+_MIN_SAMPLE = 8192
 _MIN_SAMPLES_PER_PARTITION = 32
 _QUERY_BLOCK = 128
 
@@ -53,20 +54,21 @@ class PartitionIndex:
         cls,
         vectors: DataFrame,
         partitions: int | None = None,
-        max_sample: int = 8192,
+        max_sample: int = 32_768,
         graph_degree: int = 15,
         seed: int = 42,
     ) -> PartitionIndex:
         """Fit the router on at most ``max_sample`` vectors, and index every row.
 
-        ``partitions`` defaults to half the square root of the row count. It is lowered if the
-        sample is too small for it, so raise ``max_sample`` with it.
+        ``partitions`` defaults to half the square root of the row count. The sample grows with it
+        up to its bound, and beyond that the bound limits the partitions, so raise both together.
         """
         length, total = common_length(_identified(vectors))
         rows = _identified(vectors).where(is_usable(length))
-        drawn = bounded_sample(rows, F.xxhash64(F.lit(seed), "id"), max_sample, total)
-        sample = as_matrix(drawn.toArrow()["vector"], length)
         wanted = partitions or math.isqrt(total) // 2
+        sample_size = min(max_sample, max(_MIN_SAMPLE, wanted * _MIN_SAMPLES_PER_PARTITION))
+        drawn = bounded_sample(rows, F.xxhash64(F.lit(seed), "id"), sample_size, total)
+        sample = as_matrix(drawn.toArrow()["vector"], length)
         partitions = max(1, min(wanted, len(sample) // _MIN_SAMPLES_PER_PARTITION))
         router = Router.fit(sample, partitions, graph_degree, seed)
 
