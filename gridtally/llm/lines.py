@@ -43,7 +43,8 @@ def dedup_lines(
         index.add(waiting.where(F.col("doc_id") >= lower_end), f"from {lower_end}")
         waiting = occurrences.where((F.col("doc_id") < lower_end) | F.isnull("doc_id"))
     index.add(waiting, "rest")
-    return _without_lines(docs, index.repeats(), _common_lines(index, min_docs))
+    repeats = index.repeats()
+    return _without_lines(docs, repeats, _common_lines(repeats, min_docs))
 
 
 def dedup_new_batch(
@@ -55,7 +56,9 @@ def dedup_new_batch(
     """
     if batch not in index.batches:
         index.add(materialize(line_occurrences(docs, min_chars)), batch)
-    return _without_lines(docs, index.repeats(batch), _common_lines(index, min_docs))
+    own = index.repeats(batch)
+    related = join_unique(index.repeats(), own.select("line_hash").distinct(), "line_hash")
+    return _without_lines(docs, own, _common_lines(related, min_docs))
 
 
 def line_occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -76,8 +79,8 @@ def _line_hashes(texts: pa.Array, min_chars: int) -> pa.Array:
     return pa.ListArray.from_arrays(lines.offsets, pa.array(hashes, pa.binary(), mask=is_short))
 
 
-def _common_lines(index: LineIndex, min_docs: int) -> DataFrame:
-    holders = index.repeats().select("line_hash", "doc_id").distinct()
+def _common_lines(repeats: DataFrame, min_docs: int) -> DataFrame:
+    holders = repeats.select("line_hash", "doc_id").distinct()
     besides_owner = holders.groupBy("line_hash").count()
     return materialize(besides_owner.where(F.col("count") + 1 >= min_docs).select("line_hash"))
 
