@@ -11,7 +11,7 @@ import pyarrow as pa
 from gridtally.llm.components import stars
 from gridtally.llm.subspaces import Block, Box, grid_points, kd_cells, within_budget
 from gridtally.llm.texts import as_lists
-from gridtally.llm.vectors import as_matrix, directions, pair_products
+from gridtally.llm.vectors import as_matrix, directions, pair_products, rescaled
 
 _LEAF_ROWS = 256
 _PROBES_AT_ONCE = 2048
@@ -66,8 +66,9 @@ class PigeonholeJoin:
         """The tile's links, as row numbers. Probes skip the leaves beyond their budget."""
         number = tile["cell"][0].as_py() % len(self.blocks)
         block, earlier = self.blocks[number], self.blocks[:number]
-        units = directions(as_matrix(tile["vector"], len(self.axes)))
-        points = grid_points(units, self.axes[: block.axes.stop])
+        vectors = rescaled(as_matrix(tile["vector"], len(self.axes)))
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        points = grid_points(directions(vectors), self.axes[: block.axes.stop])
         part = np.ascontiguousarray(points[:, block.axes])
         ids, at_home, is_probe = (tile[name].to_numpy() for name in ("id", "at_home", "is_probe"))
         stored, probes = np.flatnonzero(~is_probe), np.flatnonzero(is_probe)
@@ -78,36 +79,44 @@ class PigeonholeJoin:
                 in_reach = probes[box.squared_distances(probe_points) <= block.budget]
                 for near in _chunks(in_reach, _PROBES_AT_ONCE):
                     close = within_budget(part[leaf], part[near], block.budget)
-                    left, right = self._verified(close, leaf, near, units, points, earlier)
+                    rows, columns, cosines = _cosines(close, leaf, near, vectors, squares)
+                    linked = np.stack([rows, columns])[:, cosines >= self.min_cosine]
+                    left, right = _not_reported(*linked, leaf, near, points, earlier)
                     # Two vectors of one cell probe each other; the larger id reports the link.
                     once = ~at_home[right] | (ids[left] < ids[right])
                     yield left[once], right[once]
 
-    def _verified(
-        self,
-        close: np.ndarray,
-        leaf: np.ndarray,
-        near: np.ndarray,
-        units: np.ndarray,
-        points: np.ndarray,
-        earlier: list[Block],
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The candidates whose cosine is high enough and that no earlier block reports."""
-        candidates = np.flatnonzero(close)
-        if len(candidates) > _DENSE_SHARE * close.size:
-            cosines = (units[leaf] @ units[near].T).ravel()[candidates]
-        else:
-            rows, columns = np.divmod(candidates, len(near))
-            cosines = pair_products(units, units, leaf[rows], near[columns])
-        rows, columns = np.divmod(candidates[cosines >= self.min_cosine], len(near))
-        for axes, budget in earlier:
-            if not len(rows):
-                break
-            is_used = np.bincount(columns, minlength=len(near)) > 0
-            reported = within_budget(points[leaf, axes], points[near[is_used], axes], budget)
-            fresh = ~reported[rows, (np.cumsum(is_used) - 1)[columns]]
-            rows, columns = rows[fresh], columns[fresh]
-        return leaf[rows], near[columns]
+
+def _cosines(
+    close: np.ndarray, leaf: np.ndarray, near: np.ndarray, vectors: np.ndarray, squares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and column of each candidate in ``close``, and its cosine on the whole vectors."""
+    candidates = np.flatnonzero(close)
+    rows, columns = np.divmod(candidates, len(near))
+    if len(candidates) > _DENSE_SHARE * close.size:
+        products = (vectors[leaf] @ vectors[near].T).ravel()[candidates]
+    else:
+        products = pair_products(vectors, vectors, leaf[rows], near[columns])
+    return rows, columns, products / np.sqrt(squares[leaf][rows] * squares[near][columns])
+
+
+def _not_reported(
+    rows: np.ndarray,
+    columns: np.ndarray,
+    leaf: np.ndarray,
+    near: np.ndarray,
+    points: np.ndarray,
+    earlier: list[Block],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the links between ``leaf`` and ``near``, those that are no earlier block's candidates."""
+    for axes, budget in earlier:
+        if not len(rows):
+            break
+        is_used = np.bincount(columns, minlength=len(near)) > 0
+        reported = within_budget(points[leaf, axes], points[near[is_used], axes], budget)
+        fresh = ~reported[rows, (np.cumsum(is_used) - 1)[columns]]
+        rows, columns = rows[fresh], columns[fresh]
+    return leaf[rows], near[columns]
 
 
 def _chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:

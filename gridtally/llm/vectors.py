@@ -34,9 +34,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, length)
 
 
+def rescaled(matrix: np.ndarray) -> np.ndarray:
+    """Each row times a power of two, which is exact, so that its squares can't overflow."""
+    return matrix / np.ldexp(0.5, np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
 def directions(matrix: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1, even where their squares would overflow."""
-    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    """The rows scaled to length 1."""
+    scaled = rescaled(matrix)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 

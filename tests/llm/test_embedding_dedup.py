@@ -56,5 +56,10 @@ def test_unusable_vectors_stand_alone_and_repeated_rows_link(spark):
     ]
 
 
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    table = embeddings(spark, [(1, [3, 1, 0]), (2, [3, 0, 1])])
+    assert rows_of(embedding_groups(table, 0.9)) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(embeddings(spark, [])).isEmpty()
