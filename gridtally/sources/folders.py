@@ -39,13 +39,6 @@ class Folder:
         children = self.file_system.listStatus(self.hadoop_path)
         return sorted(child.getPath().getName() for child in children)
 
-    def copy_to(self, target: Folder) -> None:
-        """Copy a small folder to a path that doesn't exist yet."""
-        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        ends = self.file_system, self.hadoop_path, target.file_system, target.hadoop_path
-        if not files.copy(*ends, False, self.spark._jsc.hadoopConfiguration()):
-            raise OSError(f"Could not write {target.path}")
-
     def move_to(self, target: Folder) -> None:
         """Rename a file or folder to a path that doesn't exist yet."""
         self.file_system.mkdirs(target.hadoop_path.getParent())

@@ -168,23 +168,16 @@ class CsvTable(StoredTable):
     """
 
     def replace(self, rows: DataFrame) -> DataFrame:
+        """Store and publish the rows. The copy published before is kept under ``_superseded``."""
         stored = super().replace(rows)
-        self.publish()
-        return stored
-
-    def publish(self) -> None:
-        """Bring ``<name>.csv`` up to date. The copy that it held is kept under ``_superseded``."""
-        latest = next(self._newest_first()).folder
+        version = basename(self.current_paths()[0])
         published = Folder(self.folder.spark, f"{self.folder.path}.csv")
-        receipt = f"_{basename(latest.path)}.json"
-        if (published / receipt).exists():
-            return
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        latest.copy_to(draft)
-        draft.write_json(receipt, {"copy_of": latest.path})
+        draft = self.folder / f"draft-{version}"
+        self._writer(stored).save(draft.path, mode="errorifexists")
         if published.exists():
-            published.move_to(self.folder / "_superseded" / f"before-{basename(latest.path)}")
+            published.move_to(self.folder / "_superseded" / f"before-{version}")
         draft.move_to(published)
+        return stored
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**CSV_DIALECT)
