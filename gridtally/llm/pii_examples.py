@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.functions.expressions import literal, struct_of
 from gridtally.llm.pii_formats import luhn_sum
 
-_PLAIN = ["", "~~~~~ ~~~ ", "~~ ~~~~~~, ", "~~~~. ", "~~~~~: ", "~~~ ~~ ~~~~\n"]
+_PLAIN = ["", "~~~~~ ~~~ ", "~~ ~~~~~~, ", "~~~~. ", "~~~~~: ", "~~~ ~~ ~~~~\n", "~~~~ ("]
 _CALL = ["Tel. ", "Phone: ", "call me on ", "Telefon ", "téléphone : ", "móvil ", "fax "]
 _WRITE = ["E-mail: ", "write to ", "Kontakt: ", "courriel ", "correo "]
 _PAY = ["card ", "Visa no. ", "Kreditkarte: ", "carte ", "tarjeta "]
@@ -35,6 +35,7 @@ _EMAILS = [
     "~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~~(at)~~~~~.de", "~~~~ at ~~~~~~~ dot org",
     "~~~~##[at]~~~~.~~", "~~~~~ @ ~~~~~.net", "~~é~~@~~~~~.fr", "~~~~@~ü~~~~.de",
     "~~~~~~ (at) ~~~ (dot) ~~~~ (dot) edu", "~~~~.##@~~~~#.~~~~~~~.com",
+    "~~~~.~~~ at ~~~~~ dot com",
 ]
 _ADDRESSES = [
     "2***:****:****:****:****:****:****:****", "2***:***:**::*", "fe80::***:****:****:****",
@@ -48,7 +49,14 @@ _LOOK_ALIKES = [
     "%#######", "################", "#### #### #### ####", "##################", "#.##.####.###",
     "# ## ## ## ##", "## ## ## ## ## ##", "********************************", "~~#########~~",
     "~~~~~@#.##.#", "~~~~ at ~~~~~~.com", "~~~~~ at #.##", "## @ #.##", "~~~::~~~", "a[::#]",
-    "~~~~/%#########", "**:**:**:**:**:**",
+    "~~~~/%#########", "**:**:**:**:**:**", "0.#########", "#.###########", "+#.######",
+]
+_NO_ADDRESSES = [
+    "9##.%##.###.###", "#.#.#.4##", "3##.##.#.##", "1#.8##.##.1##", "1##.1##.#.0/2#", "1#.0.0.0/8",
+]
+_WEB_SITES = [
+    "~~ at ~~~~.~~~~~~~.com", "~~~~~~~~~ at www.~~~~~~~~.org", "~~~~ at ~~~~~~~~~~~~.de",
+    "~~~~~ at ~~~.~~~~~.co.uk", "~~~ @ ~~~~~.~", "~~~~~~ at ~~~~.~~~~~~~~~",
 ]
 
 # The kind of a value, or None if it is no personal data; its formats; the words that may lead in.
@@ -61,6 +69,9 @@ _RECIPES = [
     (None, _LOOK_ALIKES, _PLAIN),
     (None, _LOOK_ALIKES, _PLAIN + _OTHER),
     (None, _LOOK_ALIKES + _BARE_NUMBERS * 4, _PLAIN + _OTHER),
+    ("email", _WEB_SITES[2:4], _WRITE),
+    (None, _WEB_SITES, _PLAIN),
+    (None, _NO_ADDRESSES, _PLAIN + _CONNECT),
     (None, _LOOK_ALIKES[:9], _CALL + _PAY + _CONNECT),
     (None, _PHONES[1:4] + _CARDS[:3] + _BARE_NUMBERS, _OTHER),
 ]

@@ -20,7 +20,7 @@ HINTS = {
     "has_digit": "{0} RLIKE '[0-9]'",
     "has_colon": "contains({0}, ':')",
     "has_bracket": "contains({0}, '[') OR contains({0}, '(')",
-    "has_dot_word": "contains({0}, ' dot ') OR contains({0}, ' DOT ')",
+    "has_at_word": "contains({0}, ' at ') OR contains({0}, ' AT ')",
 }
 
 
@@ -63,7 +63,7 @@ RULES = (
 )
 
 _ANY_NAME, _ANY_LABEL = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}+"
-_AT = r"(?: ?@ ?| ?[\[(] ?(?:at|@) ?[\])] ?| at )"
+_AT = r"(?: ?@ ?| ?[\[(] ?(?:at|@) ?[\])] ?| (?-i:at|AT) )"
 _DOT = r"(?:\.| ?[\[(] ?(?:dot|\.) ?[\])] ?| dot )"
 _DISGUISED_EMAIL = (
     rf"(?i)(?<!{_ANY_NAME}){_ANY_NAME}{{1,64}}+{_AT}"
@@ -73,12 +73,12 @@ _IPV6 = r"(?<![\w:])\p{XDigit}{0,4}+(?::\p{XDigit}{0,4}+){2,7}+(?!\w)"
 _DISGUISED_IP = r"(?<!\d)\d{1,3}+(?:(?:\[\.\]|\(\.\)|[.,])\d{1,3}+){3}(?!\d)"
 _DIGIT_RUN = r"(?<!\d)\d{13,19}+(?!\d)"
 _EVEN_GROUPS = r"(?<!\d)\d{4}([ ./-])\d{4,6}+(?:\1\d{4,5}+){1,2}(?!\d)"
-_ANY_GROUPS = r"(?<!\d)\+?\(?\d{1,15}+(?:(?:\) ?| ?\(|[ ./-])\d{1,9}+){0,6}(?!\d)"
+_ANY_GROUPS = r"(?<!\d)\+?(?:\((?=\d++\)))?\d{1,15}+(?:(?:\) ?| ?\(|[ ./-])\d{1,9}+){0,6}(?!\d)"
 _AREA_CODE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\d)"
 
 # These find far more than personal data, and often the same digits twice; the trees choose.
 GENERATORS = (
-    Finder("email", "has_at OR has_bracket OR has_dot_word", _DISGUISED_EMAIL),
+    Finder("email", "has_at OR has_bracket OR has_at_word", _DISGUISED_EMAIL),
     Finder("ip", "has_colon", _IPV6),
     Finder("ip", "has_digit", _DISGUISED_IP),
     Finder("card", "has_digit", _DIGIT_RUN),
@@ -114,12 +114,14 @@ FEATURES = {
     "first_group": "length(regexp_extract(m.value, '[0-9]+', 0))",
     "last_group": "length(regexp_extract(m.value, '[0-9]*$', 0))",
     "first_digit": "ascii(regexp_extract(m.value, '[0-9]', 0))",
+    "has_large_group": _has("value", r"\d{4}|[3-9]\d\d|2[6-9]\d|25[6-9]"),
     "dots": _count("[.]"),
+    "slashes": _count("/"),
     "commas": _count(","),
     "dashes": _count("-"),
     "spaces": _count(" "),
     "colons": _count(":"),
-    "brackets": _count(r"[\[(]"),
+    "brackets": _count(r"[\])]"),
     "plus": "startswith(m.value, '+')",
     "at_sign": "contains(m.value, '@')",
     "spelled_dot": _has("value", r"(?i)\bdot\b"),

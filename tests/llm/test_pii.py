@@ -29,6 +29,7 @@ HARMLESS = [
     "On 2021-03-14 15:09:26 it cost 1,299,000,000 in all, or 12.345.678 elsewhere.",
     "Order 4829104857 has ISBN 978-3-161-48410-0 and needs version 3.12.1.",
     "The war (1914-1918) ended; pi is 3.14159265, and std::vector is at docs.example.com.",
+    "Neither 999.999.999.999 nor 1.2.3.400 nor 4111 1111 1111 1112 is valid.",
 ]
 
 
@@ -65,7 +66,10 @@ def test_unseen_examples_are_found_precisely(spark, model):
     rows = list(enumerate(find_pii(examples, model).collect()))
     found = {(number, *span[:3]) for number, row in rows for span in row.spans}
     true = {(number, *span) for number, row in rows for span in row.truth}
-    assert len(found & true) >= 0.95 * len(true) and len(found & true) >= 0.9 * len(found)
+    assert len(found & true) >= 0.98 * len(true)
+    # Base spans stay whether they are right or not, so precision is that of the added ones.
+    added = {(number, *span[:3]) for number, row in rows for span in row.spans if not span.is_base}
+    assert len(added & true) >= 0.98 * len(added) > 0.5 * len(true)
 
 
 def test_very_long_runs_and_thousands_of_spans_are_handled(spark, model):
