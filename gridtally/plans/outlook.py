@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
@@ -15,7 +15,7 @@ from gridtally.domain import CUTOFF_DAY, DEMAND, OUTLOOK_START, TIER_WEATHER, TI
 from gridtally.functions.calendar import calendar_columns
 from gridtally.functions.expressions import is_in, literal, literal_table, named, over
 from gridtally.functions.labels import label_at
-from gridtally.models.forecaster import MAX_EPOCHS, Forecaster
+from gridtally.models.forecaster import MAX_EPOCHS, Forecaster, weighted_inputs
 from gridtally.models.network import NetworkModel
 from gridtally.models.samples import Regressor
 from gridtally.models.saved import SavedRegressor
@@ -80,9 +80,9 @@ def demand_outlook(
     all_at_once(spark, trainings)
     outputs.documents("outlook_models").add([f"{name}_model" for name in trainings])
 
-    models = _outlook_models(outputs)
-    parts = (part(series, model) for model in models for part in (_past_rows, _future_rows))
-    rows = outputs.csv("demand_outlook").replace(_joined(spark, parts).repartition(1))
+    forecasts = _forecast(series, _outlook_models(outputs), with_past=True)
+    in_order = forecasts.repartition(1).sortWithinPartitions("origin_day", "horizon")
+    rows = outputs.csv("demand_outlook").replace(in_order)
     tested = rows.where("split = 'test'")
     scores = regression_scores(tested, "actual_kwh", "predicted_kwh", by=["horizon"])
     outputs.report("outlook_scores", [row.asDict() for row in sorted(scores.collect())])
@@ -97,8 +97,7 @@ def demand_from_saved_models(
     ``model_dir`` is the output folder of an earlier :func:`demand_outlook`.
     """
     models = _outlook_models(Outputs(spark, model_dir))
-    series = _demand_series(spark, input_dir, cutoff)
-    return _joined(spark, (_future_rows(series, model) for model in models))
+    return _forecast(_demand_series(spark, input_dir, cutoff), models, with_past=False)
 
 
 def _demand_series(spark: SparkSession, input_dir: str, cutoff: date) -> Series:
@@ -111,21 +110,28 @@ def _outlook_models(outputs: Outputs) -> list[Forecaster]:
     return [Forecaster.load(outputs.documents(name)) for name in names]
 
 
-def _past_rows(series: Series, model: Forecaster) -> DataFrame:
-    horizon = f"{model.lookback.horizon} AS horizon"
-    samples = series.samples(replace(model.lookback, fit_share=1.0), with_origin=True)
-    return model.predict(samples).selectExpr("*", horizon, "target AS actual_kwh")
-
-
-def _future_rows(series: Series, model: Forecaster) -> DataFrame:
-    horizon = f"{model.lookback.horizon} AS horizon"
-    forecasts = model.predict(series.open_samples(model.lookback))
-    return forecasts.selectExpr("*", horizon, "'future' AS split", "double(NULL) AS actual_kwh")
-
-
-def _joined(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
-    aligned = (part.select(*_OUTLOOK) for part in parts)
-    return reduce(DataFrame.union, aligned, literal_table(spark, _OUTLOOK))
+def _forecast(series: Series, models: Sequence[Forecaster], with_past: bool) -> DataFrame:
+    """The samples of all horizons, each forecast by its own model. All have one lookback length."""
+    spark = series.packed.sparkSession
+    if not models:
+        return literal_table(spark, _OUTLOOK)
+
+    def samples(cut: Lookback) -> DataFrame:
+        rows = series.open_samples(cut).select("*", *named(split="'future'", target="double(NULL)"))
+        if with_past:
+            past = series.samples(replace(cut, fit_share=1.0), with_origin=True)
+            rows = rows.unionByName(past.drop("sample_no"))
+        return rows.withColumn("horizon", F.lit(cut.horizon))
+
+    unscaled = {model.lookback.horizon: model.unscaled() for model in models}
+    table = literal_table(
+        spark,
+        {"horizon": "int", "weights": "array<double>", "intercept": "double"},
+        [(horizon, weights.tolist(), base) for horizon, (weights, base) in unscaled.items()],
+    )
+    paired = reduce(DataFrame.union, (samples(m.lookback) for m in models)).join(table, "horizon")
+    values = named(actual_kwh="target", predicted_kwh=weighted_inputs(models[0].lookback.length))
+    return paired.select("*", *values).select(*_OUTLOOK)
 
 
 def tier_outlook(
