@@ -3,7 +3,7 @@
 A feature says that a gram occurs anywhere in the whole text, so a few abusive words in a long
 text weigh as much as in a short one. Grams keep their full 64-bit hashes: in a small table of
 buckets, every long text would hit an abusive word's bucket by chance. The L1 penalty leaves a few
-hundred weights, and scoring is one pass without a shuffle.
+hundred weights, which are broadcast with the task, and scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.expressions import literal, named
+from gridtally.functions.expressions import named
 from gridtally.llm.descent import sigmoid
 from gridtally.llm.frames import bounded_sample
 from gridtally.llm.ftrl import Ftrl
@@ -28,6 +28,7 @@ from gridtally.llm.texts import (
     is_letter,
     per_slab,
     scramble,
+    slabs,
     spaced_utf8,
 )
 from gridtally.sources.scratch import materialize
@@ -36,6 +37,7 @@ from gridtally.sources.scratch import materialize
 GRAMS = ((0,), (0, 1), (0, 2))
 
 _FILTER_SLOTS = 1 << 20
+_RANGE_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -104,19 +106,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 
 
 def _admit(sample: DataFrame, max_features: int, min_evidence: float) -> np.ndarray:
-    """The sorted hashes of the grams whose counts differ most surely between the classes."""
+    """The sorted hashes of the grams whose counts differ most surely between the classes.
+
+    Most grams occur once, so counting them row by row would fill the heap and combine nothing.
+    They cross the shuffle as arrays instead, one per range of hashes.
+    """
     lengths = "(sum(label * octet_length(text)) + 1) / (sum(octet_length(text)) + 2)"
-    share = literal(sample.selectExpr(f"coalesce({lengths}, 0.5D)").first()[0])
-    present = per_slab(_distinct_grams, "array<long>", F.col("text"))
-    counts = sample.select("label", F.explode_outer(present).alias("gram")).groupBy("gram")
-    counts = counts.agg(*named(toxic="sum(label)", total="count(*)"))
-    evidence = (
-        f"2 * (toxic * ln(greatest(toxic, 1) / (total * {share}))"
-        f" + (total - toxic) * ln(greatest(total - toxic, 1) / (total * (1 - {share}))))"
-    )
-    rated = counts.selectExpr("gram", f"IF(gram IS NULL, NULL, {evidence}) AS evidence")
-    best = rated.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "gram")
-    return np.sort(best.limit(max_features).toArrow()["gram"].to_numpy())
+    toxic_share = sample.selectExpr(f"coalesce({lengths}, 0.5D)").first()[0]
+
+    def rate(rows: pa.Table) -> pa.Table:
+        labels = np.repeat(rows["label"].to_numpy(), pc.list_value_length(rows["grams"]).to_numpy())
+        grams, numbers = np.unique(pc.list_flatten(rows["grams"]).to_numpy(), return_inverse=True)
+        counts = np.bincount(2 * numbers + labels, minlength=2 * len(grams)).reshape(-1, 2)
+        expected = np.outer(counts.sum(axis=1), [1 - toxic_share, toxic_share])
+        evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+        return pa.table({"gram": grams, "evidence": evidence}).filter(evidence >= min_evidence)
+
+    ranges = sample.mapInArrow(_grams_by_range, "label int, part long, grams array<long>")
+    rated = ranges.groupBy("part").applyInArrow(rate, "gram long, evidence double")
+    best = rated.orderBy(F.desc("evidence"), "gram").limit(max_features)
+    return np.sort(best.toArrow()["gram"].to_numpy())
 
 
 def _train(
@@ -169,13 +178,18 @@ def _gram_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _distinct_grams(texts: pa.Array) -> pa.Array:
-    hashes, owners = _gram_hashes(texts)
-    order = np.argsort(hashes)
-    order = order[np.argsort(owners[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
-    hashes, owners = hashes[order], owners[order]
-    is_new = (np.diff(owners, prepend=-1) != 0) | (hashes != np.roll(hashes, 1))
-    return as_lists(hashes[is_new], owners[is_new], len(texts))
+def _grams_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slab, label and range of hashes: the grams, each once for every text that holds it."""
+    for batch, label in ((batch, label) for batch in batches for label in (0, 1)):
+        for texts in slabs(batch["text"].filter(pc.equal(batch["label"], label))):
+            hashes, owners = _gram_hashes(texts)
+            order = np.argsort(hashes, kind="stable")
+            hashes, owners = hashes[order], owners[order]
+            hashes = hashes[(np.diff(owners, prepend=-1) != 0) | (hashes != np.roll(hashes, 1))]
+            parts, firsts = np.unique(hashes >> (64 - _RANGE_BITS), return_index=True)
+            grams = pa.ListArray.from_arrays(np.append(firsts, len(hashes)), hashes)
+            labels = np.full(len(parts), label, np.int32)
+            yield pa.record_batch({"label": labels, "part": parts, "grams": grams})
 
 
 def _known_grams(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
