@@ -51,7 +51,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     each other. Rows with a repeated or null id are grouped by their text like any other, and
     ``component_id`` is null only if a whole group lacks ids. Other columns are ignored.
     """
-    members = _members(docs, shingle_words, max_distance)
+    members = join_unique(*_prints_and_leaders(docs, shingle_words, max_distance), "node")
     return members.selectExpr("key.doc_id", "node AS fingerprint", "leader.doc_id AS component_id")
 
 
@@ -59,9 +59,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of :func:`simhash_groups`: that of least id."""
-    leaders = _members(docs, shingle_words, max_distance).where("key = leader").select("key")
-    rows = docs.selectExpr("struct(*) AS row", f"{ROW_KEY} AS key")
-    kept = rows.join(materialize(leaders), "key", "left_semi")
+    _, nodes = _prints_and_leaders(docs, shingle_words, max_distance)
+    leaders = materialize(nodes.selectExpr("leader AS key").distinct())
+    # With keys of one type, the join needs no cast and the window can reuse its partitioning.
+    key = F.expr(ROW_KEY).cast(leaders.schema["key"].dataType).alias("key")
+    kept = docs.select(F.struct("*").alias("row"), key).join(leaders, "key", "left_semi")
     repeat_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("repeat_no", repeat_no).where("repeat_no = 1").select("row.*")
 
@@ -105,12 +107,14 @@ def hamming_links(
     return sharded.groupBy("tree", "shard").applyInArrow(search, LINK_SCHEMA)
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``key``, its fingerprint as ``node``, and its group's least key as ``leader``."""
+def _prints_and_leaders(
+    docs: DataFrame, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key`` and fingerprint (``node``), and each node's group's least key."""
     node = fingerprint(F.col("text"), shingle_words).alias("node")
     prints = materialize(docs.select(F.expr(ROW_KEY).alias("key"), node))
     nodes = materialize(prints.groupBy("node").agg(*named(leader="min(key)")))
-    return join_unique(prints, elect_leaders(nodes, hamming_links(nodes, max_distance)), "node")
+    return prints, elect_leaders(nodes, hamming_links(nodes, max_distance))
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:

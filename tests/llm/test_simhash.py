@@ -73,7 +73,9 @@ def test_exactly_one_row_of_each_group_stays(unbroadcast):
         *zip(range(8), [0, 0, 0, 3, 4, 5, 6, 7]),
         *[(10, 10), (11, 10), (12, 12), (12, 12), (12, 12), (None, 10), (None, None), (None, None)],
     ]
-    kept = simhash.drop_near_duplicates(docs).collect()
+    survivors = simhash.drop_near_duplicates(docs)
+    assert survivors._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    kept = survivors.collect()
     assert len(kept) == 10
     assert {row[:2] for row in kept} == {rows[0], *rows[3:8], rows[9], *rows[11:]}
     assert_clashes_kept(kept)
