@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from gridtally.domain import DEMAND, GROUPS
 from gridtally.functions.expressions import is_in, literal, named, over
 from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals, summarize_activity
-from gridtally.operators.joins import join_lookup
+from gridtally.operators.joins import fits_broadcast, join_lookup
 
 DEMAND_COLUMNS = ("total_kwh_per_day", "num_active_households", DEMAND)
 
@@ -40,11 +40,22 @@ def overall_demand(readings: DataFrame, cutoff: date | None = None) -> DataFrame
 def segment_demand(readings: DataFrame, households: DataFrame, by: Sequence[str]) -> DataFrame:
     """Readings, total kWh, active households and demand per day and household attributes.
 
-    Null days and null attributes are kept as segments of their own, so no reading is lost.
+    Null days and null attributes are kept as segments of their own, so no reading is lost. If the
+    register is too large to broadcast, the readings are reduced per household before they meet it,
+    which also leaves no hot key.
     """
-    needed = readings.selectExpr("lclid", "day", "energy_sum")
-    attributed = join_lookup(needed, households.selectExpr("lclid", *by), ["lclid"], "left")
-    return with_demand(daily_totals(summarize_activity(attributed, by), by))
+    needed = readings.select("lclid", "day", "energy_sum")
+    register = households.select("lclid", *by)
+    if fits_broadcast(register):
+        attributed = join_lookup(needed, register, ["lclid"], "left")
+        return with_demand(daily_totals(summarize_activity(attributed, by), by))
+    days = _days_of(_periods(needed).join(register, "lclid", "left")).groupBy("day", *by)
+    totals = named(
+        readings="sum(readings)",
+        total_kwh_per_day="coalesce(sum(total_kwh), 0D)",
+        num_active_households="count(lclid)",
+    )
+    return with_demand(days.agg(*totals))
 
 
 def roll_up(demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,23 +99,29 @@ def household_days(readings: DataFrame, cutoff: date | None = None) -> DataFrame
     most repeats of the id. The result is partitioned by household, safely now that each has at
     most one row per day, so windows and aggregates per household need no further shuffle.
     """
+    days = _days_of(_periods(metered(readings, cutoff)).repartition("lclid"))
+    return days.select("lclid", "day", "readings", "total_kwh")
+
+
+def _periods(readings: DataFrame) -> DataFrame:
+    """One row per id and period, with the ``counts`` and kWh ``totals`` of its days."""
 
     def per_slot(aggregate: str) -> str:
         slots = (f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(_PERIOD_DAYS))
         return f"array({', '.join(slots)})"
 
     return (
-        metered(readings, cutoff)
-        .selectExpr("*", f"pmod(unix_date(day), {_PERIOD_DAYS}) AS slot")
+        readings.selectExpr("*", f"coalesce(pmod(unix_date(day), {_PERIOD_DAYS}), 0) AS slot")
         .groupBy("lclid", *named(period_start="day - slot"))
         .agg(*named(counts=per_slot("count(*)"), totals=per_slot("sum(energy_sum)")))
-        .repartition("lclid")
-        .selectExpr("*", "posexplode(counts) AS (slot, readings)")
-        .where("readings > 0")
-        .selectExpr("lclid", "period_start + slot AS day", "readings", "totals[slot] AS total_kwh")
     )
 
 
+def _days_of(periods: DataFrame) -> DataFrame:
+    slots = periods.selectExpr("*", "posexplode(counts) AS (slot, readings)").where("readings > 0")
+    return slots.selectExpr("*", "period_start + slot AS day", "totals[slot] AS total_kwh")
+
+
 def household_series(readings: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Each household's ``kwh`` per day, the mean of its readings, partitioned by household."""
     days = household_days(readings, cutoff)

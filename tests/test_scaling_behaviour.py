@@ -15,7 +15,7 @@ from gridtally.catalog import JOBS
 from gridtally.domain import ENERGY_MEASURES
 from gridtally.models import analogues, network, trees
 from gridtally.operators.activity import daily_totals, summarize_activity
-from gridtally.operators.demand import household_series
+from gridtally.operators.demand import household_series, segment_demand
 from gridtally.operators.enrich import enrich_readings
 from gridtally.operators.running_totals import ActivityLedger
 from gridtally.plans import baselines, demand, households, preparation, profiles, regression
@@ -84,6 +84,8 @@ def test_a_hot_household_is_split_when_the_register_is_not_broadcast(as_if_large
     [
         "enriched_readings",
         "group_demand",
+        "tariff_demand",
+        "segment_demand_wide",
         "reading_box_stats",
         "reading_tiers",
         "reading_label_encoding",
@@ -94,6 +96,11 @@ def test_salted_joins_give_the_same_results(as_if_large, rough_dir, name):
     assert_same_rows(JOBS[name](as_if_large, rough_dir), run_sql(STATEMENTS[name], rough_dir))
 
 
+def test_segments_with_nulls_are_the_same_without_a_broadcast(spark, as_if_large, rough_dir):
+    both = (Inputs(session, rough_dir) for session in (spark, as_if_large))
+    assert_same_rows(*(segment_demand(x.readings, x.households, ["stdortou"]) for x in both))
+
+
 def test_salting_keeps_filters_and_the_choice_of_columns_at_the_scan(as_if_large, rough_dir):
     inputs = Inputs(as_if_large, rough_dir)
     narrow = "ReadSchema: struct<lclid:string,day:date,energy_sum:double>"
