@@ -23,6 +23,7 @@ from gridtally.llm.tokens import Encoder
 
 ID_BYTES = 4
 
+_PIECES_PER_BATCH = 256
 _PLACED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -114,13 +115,15 @@ def pack_documents(
         pieces = _pieces(batches, Encoder(shared_vocabulary.value), end, sequence_tokens)
         for window in batched(pieces, lookahead):
             longest_first = sorted(window, key=lambda piece: -piece.length)
-            placed = [(*piece, *bins.place(piece.length)) for piece in longest_first]
-            yield pa.record_batch([list(column) for column in zip(*placed)], schema=_PLACED)
+            placed = ((*piece, *bins.place(piece.length)) for piece in longest_first)
+            for rows in batched(placed, _PIECES_PER_BATCH):
+                yield pa.record_batch([list(column) for column in zip(*rows)], schema=_PLACED)
+        pa.default_memory_pool().release_unused()
 
-    rows = docs.select(
+    texts = docs.select(
         *named(doc_id="bigint(doc_id)", text="make_valid_utf8(text)", packer="spark_partition_id()")
     )
-    ordered = rows.sortWithinPartitions("doc_id", "text")
+    ordered = texts.sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(pack, from_arrow_schema(_PLACED)).selectExpr(
         *Piece._fields[:-1], "shiftleft(packer, 32) + bin AS sequence_id", "offset"
     )
@@ -139,14 +142,18 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end: bytes, size: int
 ) -> Iterator[Piece]:
-    for batch in batches:
-        keys = zip(batch["doc_id"].to_pylist(), batch["packer"].to_pylist())
-        for (doc_id, packer), ids in zip(keys, encoder.encode(batch["text"]), strict=True):
-            data, start = ids.tobytes() + end, 0
-            for number, stop in enumerate(range(len(ids) % size + 1, len(ids) + 2, size)):
-                token_ids = data[start * ID_BYTES : stop * ID_BYTES]
-                yield Piece(doc_id, number, start, stop - start, token_ids, packer)
-                start = stop
+    keys: deque[tuple[int | None, int]] = deque()
+
+    def texts_of(batch: pa.RecordBatch) -> pa.Array:
+        keys.extend(zip(batch["doc_id"].to_pylist(), batch["packer"].to_pylist()))
+        return batch["text"]
+
+    for ids in encoder.encode(map(texts_of, filter(len, batches))):
+        (doc_id, packer), data, start = keys.popleft(), ids.tobytes() + end, 0
+        for number, stop in enumerate(range(len(ids) % size + 1, len(ids) + 2, size)):
+            token_ids = data[start * ID_BYTES : stop * ID_BYTES]
+            yield Piece(doc_id, number, start, stop - start, token_ids, packer)
+            start = stop
 
 
 def _lowest_bit(bits: int) -> int:

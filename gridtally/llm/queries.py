@@ -34,8 +34,14 @@ GOOD_FROM = 0.7
 # A quarter of the documents is never learned from, so that scores can be judged on it.
 IS_HELD_OUT = "crc32(binary(string(doc_id))) % 4 = 2"
 
+# By default a batch of texts takes up to 64 MB, of which a task holds several copies off the heap.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Unless the session says otherwise, Python gets it in small batches."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +14,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from gridtally.llm.texts import SPACE, ranges, slabs, utf8
 
-# Each distinct word is encoded once per this many bytes of text.
-_MEMO_BYTES = 48 << 20
+# Each distinct word is encoded once per this many slabs of text.
+_MEMO_SLABS = 80
+_BYTES_PER_CALL = 1 << 16
 _WORDS_PER_RUN = 64
 _PUNCTUATION = ".,;:!?"
 _IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
@@ -46,25 +47,29 @@ class Encoder:
         tokenizer.no_padding()
         self._token_bytes = _token_bytes(tokenizer) if _splits_at_words(tokenizer) else None
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:
         """The ids of each text in turn. A null text has none."""
-        for part in slabs(texts, _MEMO_BYTES):
-            if self._token_bytes is None:
-                yield from (np.array(ids, "<u4") for ids in self._encode_each(part))
-            else:
-                yield from self._encode_by_word(part)
+        all_slabs = chain.from_iterable(map(slabs, batches))
+        if self._token_bytes is None:
+            return (np.array(ids, "<u4") for slab in all_slabs for ids in self._encode_each(slab))
+        return chain.from_iterable(map(self._encode_by_word, batched(all_slabs, _MEMO_SLABS)))
 
     def _encode_each(self, texts: pa.Array) -> Iterator[list[int]]:
-        for slab in slabs(texts):
+        for slab in slabs(texts, _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(slab.tolist(), add_special_tokens=False)
             yield from (encoding.ids for encoding in encodings)
 
-    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words, firsts = zip(*map(_cut, slabs(texts)))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        ids, bounds = self._encode_words(coded.dictionary)
-        counts, slab_ends = np.diff(bounds), np.cumsum([len(slab) for slab in words])
-        for numbers, first in zip(np.split(coded.indices.to_numpy(), slab_ends), firsts):
+    def _encode_by_word(self, texts: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+        words, firsts = zip(*map(_cut, texts))
+        ends = np.cumsum([0, *map(len, words)])
+        # The empty word at the end makes sure of one chunk, which has the shared dictionary.
+        words = pa.chunked_array([*words, _strings(np.zeros(0, np.uint8), np.zeros(2))])
+        words = words.dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        ids, bounds = self._encode_words(words.chunk(0).dictionary)
+        counts, coded = np.diff(bounds), pa.chunked_array([part.indices for part in words.chunks])
+        for (start, end), first in zip(pairwise(ends), firsts):
+            numbers = coded[start:end].to_numpy()
             lengths = counts[numbers]
             text_starts = np.concatenate([[0], np.cumsum(lengths)])[first[1:-1]]
             yield from np.split(ids[ranges(bounds[numbers], lengths)], text_starts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,8 @@ def encoders(request):
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == expected
+    batches = [pa.array(some, pa.string()) for some in batched(texts, 3)]
+    assert [ids.tolist() for ids in encoder.encode(batches)] == expected
 
 
 @given(st.lists(st.integers(1, 12)), st.integers(1, 4))
