@@ -89,7 +89,8 @@ def _range_join(rows: DataFrame, join: PigeonholeJoin, cell_rows: int) -> DataFr
         return join.search(tile)
 
     placed = materialize(rows.withColumn("cells", place("vector"))).select("*", "cells.*")
-    stored = placed.selectExpr(*rows.columns, "explode(homes) AS cell", "true AS at_home")
-    guests = placed.selectExpr(*rows.columns, "explode(visits) AS cell", "false AS at_home")
-    meetings = tiles(stored, stored.unionByName(guests), 2 * cell_rows, 3 * cell_rows)
+    stops = placed.selectExpr("*", "posexplode(concat(homes, visits)) AS (stop, cell)")
+    stops = stops.selectExpr(*rows.columns, "cell", "stop < size(homes) AS at_home")
+    roles = stops.selectExpr("*", "at_home AS is_stored", "true AS is_probe")
+    meetings = tiles(roles, 2 * cell_rows, 3 * cell_rows)
     return meetings.applyInArrow(search, "node long, root long, links long")

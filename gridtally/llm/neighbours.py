@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,13 +118,14 @@ class PartitionIndex:
             return as_lists(ranking[visits].astype(np.int32), visits.nonzero()[0], len(batch))
 
         def rerank(tile: pa.Table) -> pa.Table:
-            asked, stored = tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"]))
+            asked, stored = tile.filter(tile["is_probe"]), tile.filter(tile["is_stored"])
             vectors = as_matrix(asked["vector"], length)
             return _best_matches(asked["id"].to_numpy(), vectors, stored, k)
 
         routed = materialize(self._usable(queries).withColumn("cells", route("vector")))
-        visits = routed.selectExpr("id", "vector", "explode(cells) AS cell")
-        meetings = tiles(self.rows, visits, tile_rows, tile_rows)
+        visits = routed.selectExpr("id", "vector", "explode(cells) AS cell", "true AS is_probe")
+        both = visits.unionByName(self.rows.withColumn("is_probe", F.lit(False)))
+        meetings = tiles(both.withColumn("is_stored", ~F.col("is_probe")), tile_rows, tile_rows)
         best = _top(meetings.applyInArrow(rerank, _MATCH_SCHEMA), k)
         return best.select("query_id", "rank", "vec_id", "score")
 

@@ -70,8 +70,8 @@ class PigeonholeJoin:
         squares = np.einsum("ij,ij->i", vectors, vectors)
         points = grid_points(directions(vectors), self.axes[: block.axes.stop])
         part = np.ascontiguousarray(points[:, block.axes])
-        ids, at_home, is_probe = (tile[name].to_numpy() for name in ("id", "at_home", "is_probe"))
-        stored, probes = np.flatnonzero(~is_probe), np.flatnonzero(is_probe)
+        ids, at_home = tile["id"].to_numpy(), tile["at_home"].to_numpy()
+        stored, probes = (np.flatnonzero(tile[role]) for role in ("is_stored", "is_probe"))
         probe_points = part[probes]
         for _, members in kd_cells(part[stored], _LEAF_ROWS):
             for leaf in _chunks(stored[members], _LEAF_ROWS):

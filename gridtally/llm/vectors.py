@@ -56,25 +56,29 @@ def pair_products(
     return products
 
 
-def tiles(stored: DataFrame, probes: DataFrame, stored_rows: int, probe_rows: int) -> GroupedData:
+def tiles(rows: DataFrame, stored_rows: int, probe_rows: int) -> GroupedData:
     """Groups in which each probe meets each stored row of its ``cell`` exactly once.
 
-    Both tables have the same columns, among them an ``id``; ``is_probe`` tells their rows apart.
-    However large a cell is, it is cut by hashed id into a grid of tiles that hold about
-    ``stored_rows`` stored rows and ``probe_rows`` probes at most.
+    A row has an ``id``, and ``is_stored`` and ``is_probe`` give it one role or both. However large
+    a cell is, it is cut by hashed id into a grid of tiles that hold about ``stored_rows`` stored
+    rows and ``probe_rows`` probes at most. A stored row goes to one band of the grid and a probe
+    to one lane. Where the two cross, a row with both roles is sent only once.
     """
-    rows = stored.withColumn("is_probe", F.lit(False))
-    rows = rows.unionByName(probes.withColumn("is_probe", F.lit(True)))
     grids = rows.groupBy("cell").agg(
         *named(
-            height=f"ceil(count_if(NOT is_probe) / {stored_rows})",
+            height=f"ceil(count_if(is_stored) / {stored_rows})",
             width=f"ceil(count_if(is_probe) / {probe_rows})",
         )
     )
-    placed = join_unique(rows, materialize(grids.where("height * width > 0")), "cell")
-    spread = placed.selectExpr("*", "explode(sequence(0, IF(is_probe, height, width) - 1)) AS step")
-    tile = (
-        "IF(is_probe, step * width + pmod(xxhash64(id), width),"
-        " pmod(xxhash64(id), height) * width + step)"
+    placed = join_unique(rows, materialize(grids.where("height * width > 0")), "cell").select(
+        "*", *named(band="pmod(xxhash64(id), height)", lane="pmod(xxhash64(id), width)")
     )
-    return spread.selectExpr(*rows.columns, f"{tile} AS tile").groupBy("cell", "tile")
+    across = "IF(is_stored, sequence(band * width, (band + 1) * width - 1), array())"
+    down = "IF(is_probe, sequence(lane, height * width - 1, width), array())"
+    spread = placed.selectExpr("*", f"explode(array_union({across}, {down})) AS tile").withColumns(
+        {
+            "is_stored": F.expr("is_stored AND tile DIV width = band"),
+            "is_probe": F.expr("is_probe AND tile % width = lane"),
+        }
+    )
+    return spread.select(*rows.columns, "tile").groupBy("cell", "tile")
