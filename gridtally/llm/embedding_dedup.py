@@ -17,7 +17,7 @@ from gridtally.llm.components import elect_leaders
 from gridtally.llm.frames import bounded_sample, join_unique
 from gridtally.llm.pigeonhole import PigeonholeJoin
 from gridtally.llm.subspaces import Block, Box, grid_points, kd_cells, rotation, split_budget
-from gridtally.llm.vectors import as_matrix, common_length, directions, is_usable, tiles
+from gridtally.llm.vectors import DIGEST, as_matrix, common_length, directions, is_usable, tiles
 from gridtally.sources.scratch import materialize
 
 _SAMPLES_PER_CELL = 128
@@ -46,8 +46,7 @@ def embedding_groups(
         raise ValueError("min_cosine must be between -1 and 1")
     rows = vectors.selectExpr("vec_id", "embedding AS vector")
     length, _ = common_length(rows)
-    digest = F.expr("struct(xxhash64(vector), xxhash64(1, reverse(vector)))")
-    rows = rows.withColumn("digest", F.when(is_usable(length), digest))
+    rows = rows.withColumn("digest", F.when(is_usable(length), F.expr(DIGEST)))
     equal = rows.where("digest IS NOT NULL").groupBy("digest")
     distinct = equal.agg(*named(vector="first(vector)", copies="count(*)", leader="min(vec_id)"))
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))

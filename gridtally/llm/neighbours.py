@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.llm.frames import bounded_sample
+from gridtally.llm.frames import bounded_sample, join_unique
 from gridtally.llm.router import Router
 from gridtally.llm.texts import as_lists
-from gridtally.llm.vectors import as_matrix, common_length, is_usable, pair_products, tiles
+from gridtally.llm.vectors import DIGEST, as_matrix, common_length, is_usable, pair_products, tiles
 from gridtally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -124,11 +124,26 @@ class PartitionIndex:
 
         routed = materialize(self._usable(queries).withColumn("cells", route("vector")))
         visits = routed.selectExpr("id", "vector", "explode(cells) AS cell", "true AS is_probe")
-        both = visits.unionByName(self.rows.withColumn("is_probe", F.lit(False)))
+        both = visits.unionByName(self.contenders(k).withColumn("is_probe", F.lit(False)))
         meetings = tiles(both.withColumn("is_stored", ~F.col("is_probe")), tile_rows, tile_rows)
         best = _top(meetings.applyInArrow(rerank, _MATCH_SCHEMA), k)
         return best.select("query_id", "rank", "vec_id", "score")
 
+    def contenders(self, k: int) -> DataFrame:
+        """The indexed rows that can be among any query's ``k`` best.
+
+        Equal vectors score the same and ties go to the smaller id, so each copy after the first
+        ``k + 1``, of which one may be the query, always loses. Only digests are sorted to find
+        them, and each task sends on no more than that many of a group.
+        """
+        group = ("cell", "digest")
+        rows = self.rows.withColumn("digest", F.expr(DIGEST))
+        copy_no = F.row_number().over(Window.partitionBy(*group).orderBy("id"))
+        last = rows.withColumn("copy_no", copy_no).where(F.col("copy_no") == k + 1)
+        bounds = materialize(last.selectExpr(*group, "id AS last_id"))
+        bounded = join_unique(rows, bounds, *group, how="left")
+        return bounded.where("last_id IS NULL OR id <= last_id").select(self.rows.columns)
+
     def _usable(self, queries: DataFrame) -> DataFrame:
         return _one_per_id(_identified(queries).where(is_usable(self.length)))
 

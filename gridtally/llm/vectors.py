@@ -12,6 +12,9 @@ from gridtally.functions.expressions import named
 from gridtally.llm.frames import join_unique
 from gridtally.sources.scratch import materialize
 
+# Equal for equal vectors, and with 128 bits for no others in practice.
+DIGEST = "struct(xxhash64(vector), xxhash64(1, reverse(vector)))"
+
 _HAS_DIRECTION = (
     "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 )

@@ -71,6 +71,27 @@ def test_a_mass_of_equal_vectors_ties_to_the_smallest_ids(spark):
     ]
 
 
+def test_copies_that_always_lose_are_not_scored_and_the_result_is_exact(unbroadcast):
+    vectors = clusters(900)
+    vectors[::3] = vectors[0]
+    table = embeddings(unbroadcast, enumerate(vectors.tolist()))
+    index = PartitionIndex.build(table, partitions=4)
+    assert index.sizes.sum() == 900
+    scored = {row.id for row in index.contenders(5).collect()}
+    assert scored == {number for number in range(900) if number % 3 or number <= 15}
+
+    def nearest(query: int) -> list[int]:
+        order = np.argsort(-(vectors * vectors[query]).sum(axis=1), kind="stable")
+        return order[order != query][:5].tolist()
+
+    found = index.search(table.where("vec_id % 20 = 0"), 5, probes=4)
+    assert rows_of(found, "query_id", "rank", "vec_id") == [
+        (query, rank, vec_id)
+        for query in range(0, 900, 20)
+        for rank, vec_id in enumerate(nearest(query), 1)
+    ]
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1, 0]), (1, [-2, 1]), (1, [-2, 1]), (2, [3, 0]), (2, [4, 0]), (None, [1, 1])]
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1], [1, 2, 3]]
