@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridtally.functions.expressions import named
+from gridtally.functions.expressions import named, over
 
 BLOCK = "shiftright(unix_date(day), 6)"
 _DAY_BITS = "bit_or(shiftleft(1L, coalesce(unix_date(day) & 63, 0)))"
@@ -82,8 +82,35 @@ def daily_totals(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def active_days(readings: DataFrame) -> DataFrame:
-    """Each id's number of distinct ``active_days``. Ids without a dated reading have 0."""
-    blocks = readings.groupBy("lclid", *named(block=BLOCK)).agg(*named(day_bits=_DAY_BITS))
-    days = "sum(IF(block IS NULL, 0, bit_count(day_bits)))"
-    return blocks.groupBy("lclid").agg(*named(active_days=days))
+def describe_households(readings: DataFrame) -> DataFrame:
+    """Each id's active days and period, and its kWh's count, moments and extremes, in one pass.
+
+    The blocks' squared deviations are pooled around the id's own mean, so no precision is lost.
+    """
+    blocks = readings.groupBy("lclid", *named(block=BLOCK)).agg(
+        *named(
+            day_bits=_DAY_BITS,
+            first_day="min(day)",
+            last_day="max(day)",
+            readings="count(energy_sum)",
+            kwh="sum(energy_sum)",
+            variance="var_pop(energy_sum)",
+            minimum="min(energy_sum)",
+            maximum="max(energy_sum)",
+        )
+    )
+    mean = f"try_divide(sum(kwh) {over(['lclid'])}, sum(readings) {over(['lclid'])})"
+    centred = blocks.selectExpr("*", f"try_divide(kwh, readings) - {mean} AS shift")
+    squares = "sum(readings * (variance + shift * shift))"
+    return centred.groupBy("lclid").agg(
+        *named(
+            active_days="sum(IF(block IS NULL, 0, bit_count(day_bits)))",
+            first_day="min(first_day)",
+            last_day="max(last_day)",
+            readings="sum(readings)",
+            mean="try_divide(sum(kwh), sum(readings))",
+            stddev=f"sqrt(try_divide({squares}, sum(readings) - 1))",
+            minimum="min(minimum)",
+            maximum="max(maximum)",
+        )
+    )

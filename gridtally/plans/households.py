@@ -10,7 +10,7 @@ from gridtally.domain import CUTOFF_DAY, WEATHER_MEASURES
 from gridtally.functions.calendar import calendar_columns
 from gridtally.functions.expressions import named, over
 from gridtally.functions.statistics import QUARTILES
-from gridtally.operators.activity import active_days
+from gridtally.operators.activity import describe_households
 from gridtally.operators.demand import dated, household_series, metered
 from gridtally.operators.describe import correlations
 from gridtally.operators.enrich import daily_weather, with_holiday_flag, with_weather
@@ -36,22 +36,10 @@ def household_rolling_mean(spark: SparkSession, input_dir: str, span: int = 30)
 def household_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each id, the period that it reported and the exact distribution of its readings."""
     readings = Inputs(spark, input_dir).readings.where("lclid IS NOT NULL")
-    figures = {
-        "first_day": "min(day)",
-        "last_day": "max(day)",
-        "readings": "count(energy_sum)",
-        "mean": "avg(energy_sum)",
-        "stddev": "stddev_samp(energy_sum)",
-        "minimum": "min(energy_sum)",
-    }
-    maximum = {"maximum": "max(energy_sum)"}
-    summary = materialize(readings.groupBy("lclid").agg(*named(**figures, **maximum)))
+    summary = materialize(describe_households(readings))
     quartiles = quartiles_per_key(readings, "energy_sum", summary.select("lclid", "readings"))
-    return (
-        summary.join(active_days(readings), "lclid")
-        .join(quartiles, "lclid", "left")
-        .selectExpr("lclid", "active_days", *figures, *QUARTILES, *maximum)
-    )
+    columns = [*summary.drop("maximum").columns, *QUARTILES, "maximum"]
+    return summary.join(quartiles, "lclid", "left").selectExpr(*columns)
 
 
 def household_monthly_profile(

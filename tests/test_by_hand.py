@@ -19,6 +19,7 @@ import pytest
 from pytest import approx
 
 from gridtally.domain import DEMAND
+from gridtally.operators.activity import describe_households
 from gridtally.plans import demand, households, loading, preparation, profiles, quality, readings
 from gridtally.plans import weather as weather_jobs
 from gridtally.sources.deliveries import EXPECTED_HEADERS
@@ -158,6 +159,19 @@ def test_household_summary(spark, tiny):
     ]
 
 
+def test_a_small_spread_of_large_readings_survives_pooling_over_a_year(spark):
+    days = [DAYS[0] + timedelta(30 * month) for month in range(12)]
+    values = [1e9 + step for step in range(13)]
+    rows = [("a", day, kwh) for day, kwh in zip([*days, None], values)]
+    rows += [("a", date(2012, 1, 1), None), ("b", DAYS[0], None)]
+    table = spark.createDataFrame(rows, "lclid string, day date, energy_sum double")
+    spread = approx(stdev(values))
+    assert rows_of(describe_households(table)) == [
+        ("a", 13, date(2012, 1, 1), days[-1], 13, values[6], spread, values[0], values[-1]),
+        ("b", 1, DAYS[0], DAYS[0], 0, None, None, None, None),
+    ]
+
+
 def test_household_ramp_up(spark, tiny):
     assert rows_of(households.household_ramp_up(spark, tiny)) == [
         (date(2013, 1, 1), 2, 2, 0, 2),
