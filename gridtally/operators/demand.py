@@ -14,6 +14,7 @@ from gridtally.domain import DEMAND, GROUPS
 from gridtally.functions.expressions import is_in, literal, named, over
 from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals, summarize_activity
 from gridtally.operators.joins import fits_broadcast, join_lookup
+from gridtally.operators.tasks import spread
 
 DEMAND_COLUMNS = ("total_kwh_per_day", "num_active_households", DEMAND)
 
@@ -97,9 +98,10 @@ def household_days(readings: DataFrame, cutoff: date | None = None) -> DataFrame
     The sums start on the map side and are spread by household and period, so a hot account is
     reduced before it meets in one task. A period's days share one row, which spares the shuffles
     most repeats of the id. The result is partitioned by household, safely now that each has at
-    most one row per day, so windows and aggregates per household need no further shuffle.
+    most one row per day, so windows and aggregates per household need no further shuffle. The
+    readings are counted first, so that a task gets a bounded number of days to sort.
     """
-    days = _days_of(_periods(metered(readings, cutoff)).repartition("lclid"))
+    days = _days_of(spread(_periods(metered(readings, cutoff)), readings.count(), "lclid"))
     return days.select("lclid", "day", "readings", "total_kwh")
 
 
