@@ -60,6 +60,7 @@ def town_dir(tmp_path_factory) -> str:
     "name",
     [
         "tier_classification_report",
+        "tier_confusion_matrix",
     ],
 )
 def test_more_household_days_are_ranked_in_more_tasks(spark, town_dir, wanted_tasks, name):
