@@ -6,10 +6,15 @@ of equal size. So no bucket is short of windows, and a mass of equal ones is spr
 series' latest window probes the buckets around its own code and around some jittered ones
 (Panigrahy, 2006). Nothing depends on partitions or batches, and the work per probe is the same at
 any scale.
+
+Windows overlap in all but one value, so they aren't shuffled one by one. Neighbouring buckets form
+a *shelf*. A series sends a shelf each value that its windows there need only once, and the windows
+are cut where they are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,15 +30,24 @@ from gridtally.functions.expressions import named, over
 from gridtally.models.moments import as_matrix
 from gridtally.operators.joins import join_lookup
 from gridtally.operators.series import Series
+from gridtally.operators.tasks import task_count
 from gridtally.sources.scratch import materialize
 
 _ENTRY = "lclid string, start int, probe int, band int, signs long"
+_PARCEL = (
+    "shelf int, lclid string, buckets array<int>, days array<date>, added array<int>,"
+    " values array<double>"
+)
 _MATCH = "lclid string, match_lclid string, match_day date, match_kwh double, distance double"
 
 _BANDS_PER_DOUBLING = 8
 _MAX_SIGNS = 40
 _PROBES_AT_ONCE = 256
 
+# Fewer shelves share more values, but a task holds a whole shelf in memory.
+_MIN_SHELVES = 48
+_MAX_SHELF_WINDOWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Search:
@@ -59,26 +73,22 @@ def nearest_windows(series: Series, search: Search = Search()) -> DataFrame:
     """
     packed = series.packed.where(f"size(days) >= {search.length}").select("lclid", "days", "values")
     entries = materialize(packed.drop("days").mapInArrow(partial(_entries, search=search), _ENTRY))
-    placed = _with_buckets(entries, search).groupBy("lclid")
-    visits = placed.agg(*named(visits="collect_set(struct(start, bucket))"))
-    windows = (
-        packed.join(visits, "lclid")
-        .selectExpr("lclid", "days", "values", "inline(visits)")
-        .selectExpr(
-            "bucket",
-            "lclid",
-            f"get(days, start + {search.length}) AS day",
-            f"get(values, start + {search.length}) AS kwh",
-            f"slice(values, start + 1, {search.length}) AS window",
-        )
-    )
+    total = entries.where("probe IS NULL").count()
+    buckets = max(total // search.bucket_size, 1)
+    shelves = min(max(math.ceil(total / _MAX_SHELF_WINDOWS), _MIN_SHELVES), buckets)
+    placed = _with_buckets(entries, search, total, buckets).groupBy("lclid")
+    visits = placed.agg(*named(visits=f"collect_list(bigint(start) * {buckets} + bucket)"))
+    pack = partial(_parcels, length=search.length, buckets=buckets, shelves=shelves)
+    parcels = packed.join(visits, "lclid").mapInArrow(pack, _PARCEL)
 
-    def match(bucket: pa.Table) -> pa.Table:
-        return _matches(bucket, search.matches)
+    def match(shelf: pa.Table) -> pa.Table:
+        own = _buckets_of(shelf, search.length)
+        return pa.concat_tables(_matches(bucket, search.matches) for bucket in own)
 
     nearest_first = over(["lclid"], "distance, match_lclid, match_day")
     return (
-        windows.groupBy("bucket")
+        parcels.repartitionById(min(task_count(packed.sparkSession, total), shelves), "shelf")
+        .groupBy("shelf")
         .applyInArrow(match, _MATCH)
         .repartition("lclid")
         .distinct()
@@ -87,10 +97,8 @@ def nearest_windows(series: Series, search: Search = Search()) -> DataFrame:
     )
 
 
-def _with_buckets(entries: DataFrame, search: Search) -> DataFrame:
+def _with_buckets(entries: DataFrame, search: Search, total: int, buckets: int) -> DataFrame:
     """Each window with its ``bucket``, and each probe with the two buckets nearest to its code."""
-    total = entries.where("probe IS NULL").count()
-    buckets = max(total // search.bucket_size, 1)
     unused_signs = max(search.signs - buckets.bit_length(), 0)
     entries = entries.selectExpr("*", f"shiftright(signs, {unused_signs}) AS shape")
     codes = entries.groupBy("band", "shape").agg(*named(size="count_if(probe IS NULL)"))
@@ -134,6 +142,68 @@ def _entries(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.R
         yield from map(of_series, batch["lclid"], batch["values"])
 
 
+def _parcels(
+    batches: Iterator[pa.RecordBatch], length: int, buckets: int, shelves: int
+) -> Iterator[pa.RecordBatch]:
+    """One row per series and shelf, with the ``buckets`` and next ``days`` of its windows there.
+
+    Each window in turn has ``added`` to ``values`` what the one before lacks of its own values and
+    its next one. The latest window has a null day, and a filler for its next value.
+    """
+    span = length + 1
+
+    def of_series(
+        lclid: pa.Scalar, days: pa.ListScalar, values: pa.ListScalar, visits: pa.ListScalar
+    ) -> pa.RecordBatch:
+        start, bucket = np.divmod(np.unique(visits.values.to_numpy()), buckets)
+        shelf = bucket * shelves // buckets
+        order = np.argsort(shelf, kind="stable")
+        start, bucket, shelf = start[order], bucket[order], shelf[order]
+        firsts = np.flatnonzero(np.diff(shelf, prepend=-1))
+        added = np.minimum(np.diff(start, prepend=0), span)
+        added[firsts] = span
+        ends, bounds = np.cumsum(added), np.append(firsts, len(start))
+        needed = np.arange(ends[-1]) + np.repeat(start + span - ends, added)
+        next_days = days.values.take(pa.array(start + length, mask=start + length == len(days)))
+        lists = pa.ListArray.from_arrays
+        return pa.record_batch(
+            {
+                "shelf": shelf[firsts].astype(np.int32),
+                "lclid": pa.repeat(lclid, len(firsts)),
+                "buckets": lists(bounds, bucket.astype(np.int32)),
+                "days": lists(bounds, next_days),
+                "added": lists(bounds, added.astype(np.int32)),
+                "values": lists(np.append(0, ends)[bounds], np.append(values.values, 0)[needed]),
+            }
+        )
+
+    for batch in batches:
+        yield from map(of_series, *batch.select(["lclid", "days", "values", "visits"]).columns)
+
+
+def _buckets_of(shelf: pa.Table, length: int) -> Iterator[pa.Table]:
+    """Cut a shelf's parcels into windows, one bucket at a time."""
+    bucket, days, added, values = (
+        pc.list_flatten(shelf[name]).combine_chunks()
+        for name in ("buckets", "days", "added", "values")
+    )
+    ids = shelf["lclid"].combine_chunks()
+    owners = np.arange(len(ids)).repeat(pc.list_value_length(shelf["buckets"]).to_numpy())
+    starts = np.cumsum(added.to_numpy()) - length - 1
+    spans = sliding_window_view(values.to_numpy(), length + 1)
+    order = np.argsort(bucket.to_numpy(), kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(bucket.to_numpy()[order])) + 1):
+        cut = spans[starts[own]]
+        yield pa.table(
+            {
+                "lclid": ids.take(owners[own]),
+                "day": days.take(own),
+                "kwh": cut[:, -1],
+                "window": pa.FixedSizeListArray.from_arrays(cut[:, :-1].ravel(), length),
+            }
+        )
+
+
 def _matches(bucket: pa.Table, count: int) -> pa.Table:
     """For each latest window that visits a bucket, the nearest of the bucket's own windows."""
     bucket = bucket.sort_by([("lclid", "ascending"), ("day", "ascending")])

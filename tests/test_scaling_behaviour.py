@@ -110,6 +110,7 @@ def test_salting_keeps_filters_and_the_choice_of_columns_at_the_scan(as_if_large
 
 def test_code_for_python_workers_loads_where_the_library_is_not_installed(tmp_path):
     steps = [analogues._entries, analogues._matches, network._train_shard, trees._resampled_sums]
+    steps += [analogues._parcels, analogues._buckets_of]
     shipped = cloudpickle.dumps(steps)
     script = "import pickle, sys; sys.modules['gridtally'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)

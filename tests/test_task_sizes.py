@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gridtally.catalog import JOBS
+from gridtally.models import analogues
 from gridtally.operators import tasks
+from gridtally.operators.series import Series
 from tests.support import STATEMENTS, assert_same_rows, run_sql
 from tests.tables import DAYS, reading, rough_tables, write_tables
 
@@ -33,6 +35,10 @@ def steps_of(frame: DataFrame, kind: str) -> list[Any]:
     return list(walk(frame._jdf.queryExecution().executedPlan()))
 
 
+def shuffled(frame: DataFrame, metric: str) -> list[int]:
+    return [x.metrics().apply(metric).value() for x in steps_of(frame, "ShuffleExchangeExec")]
+
+
 @pytest.fixture
 def wanted_tasks(spark, monkeypatch) -> int:
     """Make tasks so small that the readings need this many, far more than there are cores."""
@@ -68,3 +74,16 @@ def test_more_household_days_are_ranked_in_more_tasks(spark, town_dir, wanted_ta
     ranking = steps_of(result, "WindowExec")[-1]
     assert ranking.outputPartitioning().numPartitions() >= wanted_tasks
     assert_same_rows(result, run_sql(STATEMENTS[name], town_dir))
+
+
+def test_overlapping_windows_share_their_values_in_the_shuffle(spark, monkeypatch):
+    days = spark.range(12_000).selectExpr(
+        "string(id div 600) AS lclid",
+        "DATE '2012-01-01' + int(id % 600) AS day",
+        "pow(1.2D, id div 600) * (4 + sin(id / 60) + pmod(hash(id), 100) / 100) AS kwh",
+    )
+    series, search = Series.pack(days, ["kwh"], ["lclid"]), analogues.Search(bucket_size=64)
+    matches = analogues.nearest_windows(series, search)
+    assert max(shuffled(matches, "dataSize")) < 12_000 * search.length * 8 / 2
+    monkeypatch.setattr(analogues, "_MAX_SHELF_WINDOWS", 1)
+    assert_same_rows(matches, analogues.nearest_windows(series, search))
