@@ -13,7 +13,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from gridtally.domain import SEED
-from gridtally.functions.expressions import named, over
+from gridtally.functions.expressions import is_in, named, over
+from gridtally.operators.tasks import spread
 from gridtally.sources.scratch import materialize
 
 TEST_SHARE = Fraction(1, 5)
@@ -24,6 +25,9 @@ MAX_TASK_ROWS = 250_000
 _LOWEST_DRAW = -(2**63)
 _HISTOGRAM_BITS = 12
 
+# How often a sample should hold a row that has just too many copies for one task.
+_SIGHTINGS = 100
+
 
 def draw(columns: Sequence[str], seed: int = SEED) -> str:
     """A uniform 64-bit number, as SQL text. The hash skips nulls, so they are flagged."""
@@ -86,14 +90,25 @@ def exact_split(
 
 
 def _number_copies(rows: DataFrame, chunk: int) -> DataFrame:
-    """Tell equal rows apart by ``copy_no``, without gathering a row's copies in one task."""
-    columns = rows.columns
-    counted = rows.groupBy(*columns).agg(*named(copies="count(*)"))
-    few = counted.where(f"copies <= {chunk}").selectExpr(
-        *columns, "explode(sequence(1L, copies)) AS copy_no"
-    )
+    """Tell equal rows apart by ``copy_no``, without gathering a mass of copies in one task.
+
+    A sample tells about how many rows there are, and which have over ``chunk`` copies. Only those
+    are counted on the map side; the others are numbered in tasks of bounded size. Both ways give
+    the same numbers, so the sample has no bearing on the result.
+    """
+    columns, share = rows.columns, min(_SIGHTINGS / chunk, 1.0)
+    hashed = rows.selectExpr("*", "hash(*) AS row_hash")
+    seen = hashed.sample(share, SEED).groupBy("row_hash").agg(*named(copies=f"count(*) / {share}D"))
+    size, hot_hashes = seen.selectExpr(
+        "bigint(coalesce(sum(copies), 0))", f"collect_list(IF(copies > {chunk}, row_hash, NULL))"
+    ).first()
+    is_hot = is_in("row_hash", hot_hashes)
+    copy_no = f"bigint(row_number() {over(hashed.columns, 'true')}) AS copy_no"
+    few = spread(hashed.where(f"NOT {is_hot}"), size, "row_hash").selectExpr(*columns, copy_no)
     many = (
-        counted.where(f"copies > {chunk}")
+        hashed.where(is_hot)
+        .groupBy(*columns)
+        .agg(*named(copies="count(*)"))
         .selectExpr("*", f"explode(sequence(1L, copies, {chunk})) AS start")
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "start")
         .selectExpr(

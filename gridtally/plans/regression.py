@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.concurrency import Result, side_by_side
 from gridtally.domain import DEMAND, GROUPS, SEASONS, TARIFFS
@@ -56,9 +57,11 @@ def reading_samples(readings: DataFrame, inputs: Inputs) -> DataFrame:
     )
     days = with_holiday_flag(daily_weather(inputs.weather, ["temperature_high"]), inputs.holidays)
     days = days.selectExpr("day", "int(is_holiday) AS is_holiday", "temperature_high")
+    days = days.dropna().select("*", *calendar_columns("season_code"))
+    # There is one row per date. A stream isn't salted, so its shuffle by day spreads a hot id.
     return (
         join_lookup(metered(readings), households.dropna(), ["lclid"])
-        .join(days.dropna().select("*", *calendar_columns("season_code")), "day")
+        .join(days if readings.isStreaming else F.broadcast(days), "day")
         .selectExpr("lclid", "day", *READING_FEATURES, "energy_sum")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gridtally.catalog import JOBS
 from gridtally.models import analogues
-from gridtally.operators import tasks
+from gridtally.operators import splits, tasks
 from gridtally.operators.series import Series
 from tests.support import STATEMENTS, assert_same_rows, run_sql
 from tests.tables import DAYS, reading, rough_tables, write_tables
@@ -87,3 +87,23 @@ def test_overlapping_windows_share_their_values_in_the_shuffle(spark, monkeypatc
     assert max(shuffled(matches, "dataSize")) < 12_000 * search.length * 8 / 2
     monkeypatch.setattr(analogues, "_MAX_SHELF_WINDOWS", 1)
     assert_same_rows(matches, analogues.nearest_windows(series, search))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "boosted_regression",
+    ],
+)
+def test_more_samples_are_split_in_more_tasks(spark, town_dir, wanted_tasks, name):
+    assert len(JOBS[name](spark, town_dir).inputFiles()) >= wanted_tasks
+
+
+@pytest.mark.parametrize("chunk", [1, 300, 10_000])
+def test_copies_are_numbered_alike_whichever_rows_count_as_hot(spark, chunk):
+    rows = spark.range(3000).selectExpr(
+        "IF(id < 1000, 0, nullif(id % 7, 1)) AS a", "IF(id < 1000, NULL, id % 5 / 2) AS b"
+    )
+    counted = rows.groupBy("a", "b").count()
+    expected = counted.selectExpr("a", "b", "explode(sequence(1L, count)) AS copy_no")
+    assert_same_rows(splits._number_copies(rows, chunk), expected)
