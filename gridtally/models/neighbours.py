@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from gridtally.domain import SEED
 from gridtally.functions.expressions import inline_rows, literal, named, over
 from gridtally.models.samples import Samples
+from gridtally.operators.joins import join_lookup
 from gridtally.operators.scaling import Standardizer
 from gridtally.operators.splits import draw
 from gridtally.sources.scratch import materialize
@@ -58,7 +59,9 @@ class NeighbourModel:
         around = f"explode(sequence(greatest(anchor - {self.k - 1}, 1), anchor + {self.k}))"
         units = self.scaler.deviations
         squares = (f"pow((point.{x} - {x}) / {literal(units[x])}, 2)" for x in features)
-        nearest_first = over(["point"], "distance, stratum, position")
+        # Scaling may round two gaps to one distance, depending on the last bit of the deviation.
+        gap = f"abs(point.{self.axis} - {self.axis})"
+        nearest_first = over(["point"], f"distance, stratum, {gap}, position")
         return (
             probes.unionByName(marks, allowMissingColumns=True)
             .selectExpr("point", "stratum", last_before)
@@ -89,10 +92,11 @@ class NearestNeighbours:
         codes = [feature for feature in samples.features if feature != self.axis]
         # No point can need more than k of the samples that share a vector. Spark applies this
         # limit before the shuffle too, so a hot vector never meets in one task.
-        at_random = over(samples.features, draw(samples.rows.columns, self.seed))
+        at_random = over(samples.features, "draw")
         stratum = f"array({', '.join(f'double({code})' for code in codes) or '0D'})"
+        contenders = self._contenders(samples)
         neighbours = materialize(
-            samples.train_rows.selectExpr(
+            contenders.selectExpr(
                 *samples.features, f"{samples.label} AS label", f"row_number() {at_random} AS pick"
             )
             .where(f"pick <= {self.k}")
@@ -104,3 +108,17 @@ class NearestNeighbours:
             raise ValueError(f"{codes} form more than {MAX_STRATA} combinations; they aren't codes")
         strata = [row.stratum for row in firsts]
         return NeighbourModel(neighbours, strata, codes, self.axis, samples.scaler, self.k)
+
+    def _contenders(self, samples: Samples) -> DataFrame:
+        """The few train rows whose ``draw`` may be among the k lowest of their feature vector.
+
+        The draws fall into k classes by their remainder. The classes' minima are k draws, so none
+        above the greatest of them is needed. A vector with an empty class keeps all its rows.
+        """
+        rows = samples.train_rows
+        drawn = rows.selectExpr("*", f"{draw(rows.columns, self.seed)} AS draw")
+        classes = drawn.groupBy(*samples.features, *named(remainder=f"pmod(draw, {self.k})"))
+        minima = classes.agg(*named(lowest="min(draw)")).groupBy(*samples.features)
+        bounds = minima.agg(*named(bound=f"IF(count(*) = {self.k}, max(lowest), NULL)"))
+        bounded = join_lookup(drawn, materialize(bounds), samples.features)
+        return bounded.where("bound IS NULL OR draw <= bound")

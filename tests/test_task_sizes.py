@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gridtally.catalog import JOBS
-from gridtally.models import analogues
+from gridtally.models import analogues, neighbours
 from gridtally.operators import splits, tasks
 from gridtally.operators.series import Series
+from gridtally.plans import regression
 from tests.support import STATEMENTS, assert_same_rows, run_sql
 from tests.tables import DAYS, reading, rough_tables, write_tables
 
@@ -95,6 +96,7 @@ def test_overlapping_windows_share_their_values_in_the_shuffle(spark, monkeypatc
         "boosted_regression",
         "forest_regression",
         "kernel_regression",
+        "knn_regression",
     ],
 )
 def test_more_samples_are_split_in_more_tasks(spark, town_dir, wanted_tasks, name):
@@ -109,3 +111,22 @@ def test_copies_are_numbered_alike_whichever_rows_count_as_hot(spark, chunk):
     counted = rows.groupBy("a", "b").count()
     expected = counted.selectExpr("a", "b", "explode(sequence(1L, count)) AS copy_no")
     assert_same_rows(splits._number_copies(rows, chunk), expected)
+
+
+def test_neighbours_are_picked_without_sorting_all_train_rows(spark):
+    rows = spark.range(20_000).selectExpr(
+        "IF(id < 30, id % 6 + 10, id % 10) AS x", "double(id) AS y", "'train' AS split"
+    )
+    samples, regressor = regression.Samples.of(rows, ["x"], "y"), neighbours.NearestNeighbours("x")
+    assert regressor._contenders(samples).count() < 400
+    pick = f"row_number() OVER (PARTITION BY x ORDER BY {splits.draw(rows.columns)}) AS pick"
+    expected = rows.selectExpr("x", "y AS label", pick).where("pick <= 5")
+    assert_same_rows(regressor.fit(samples).neighbours.select(*expected.columns), expected)
+
+
+def test_neighbours_are_the_same_whatever_the_last_bit_of_the_deviation(spark):
+    rows = spark.createDataFrame([(0.03, 1.0, "train"), (0.47, 2.0, "train")], ["x", "y", "split"])
+    model = neighbours.NearestNeighbours("x", k=1).fit(regression.Samples.of(rows, ["x"], "y"))
+    for deviation in (6.664036159956881, 6.664036159956882):
+        model.scaler.deviations["x"] = deviation
+        assert model.transform(spark.sql("SELECT 0.25D AS x")).first().prediction == 2.0
