@@ -97,6 +97,7 @@ def test_overlapping_windows_share_their_values_in_the_shuffle(spark, monkeypatc
         "forest_regression",
         "kernel_regression",
         "knn_regression",
+        "network_regression",
     ],
 )
 def test_more_samples_are_split_in_more_tasks(spark, town_dir, wanted_tasks, name):
