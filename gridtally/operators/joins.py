@@ -37,7 +37,14 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
+    salted, replicated = salt_hot_keys(rows, lookup, keys)
+    return salted.join(replicated, [*keys, "salt"], how).drop("salt")
+
 
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``salt`` that divides the rows of hot keys, and repeat their lookup rows per salt."""
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
     hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
@@ -47,7 +54,7 @@ def join_lookup(
     origin = "hash(spark_partition_id(), day)" if "day" in types else "spark_partition_id()"
     salted = rows.selectExpr("*", f"pmod({origin}, {salts}) AS salt")
     replicated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    return salted.join(replicated, [*keys, "salt"], how).drop("salt")
+    return salted, replicated
 
 
 def for_several_passes(joined: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from gridtally.functions.expressions import all_present, literal, named
-from gridtally.operators.joins import join_lookup
+from gridtally.functions.expressions import all_present, literal, named, over
+from gridtally.operators.joins import salt_hot_keys
+from gridtally.operators.tasks import task_count
+from gridtally.sources.scratch import materialize
+from gridtally.sources.tables import Parts
 
 
 def stack(parts: Mapping[str, DataFrame], tag: str) -> DataFrame:
@@ -31,18 +34,36 @@ def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -
 
 
 def merge_newest(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    parts: Parts | None = None,
 ) -> DataFrame:
     """Per key, keep all rows of the newest ``version`` among the stored rows and the changes.
 
     A stored row with a null version is older than any change, and an equal version changes
     nothing. Merging in several steps, in any order or twice, therefore gives the same table.
+
+    The stored rows are shuffled once, into even ranges of bounded size, where they meet the stamp
+    that is offered for their key. With ``parts``, which must follow from the keys, the result has
+    their column and is arranged by it, so that storing it takes no second shuffle.
     """
     keys, stamp = list(keys), f"struct({', '.join(version)})"
-    offered = changes.groupBy(*keys).agg(*named(offered=f"max({stamp})"))
+    changes = changes.where(all_present(keys))
+    offered = materialize(changes.groupBy(*keys).agg(*named(offered=f"max({stamp})")))
     held = stored.where(all_present(version)).groupBy(*keys).agg(*named(held=f"max({stamp})"))
     newer = offered.join(held, keys, "left").where("held IS NULL OR offered > held")
-    winners = changes.join(newer, keys).where(f"{stamp} = offered")
-    challenged = join_lookup(stored, offered, keys, "left")
-    survivors = challenged.where(f"offered IS NULL OR {stamp} >= offered")
-    return survivors.selectExpr(*stored.columns).union(winners.selectExpr(*stored.columns))
+    winners = changes.join(newer, keys).where(f"{stamp} = offered").selectExpr(*stored.columns)
+    rows = stored.union(materialize(winners))
+    salted, offers = salt_hot_keys(rows, offered, keys)
+    part = {parts.name: parts.formula} if parts else {}
+    place = [*part, *keys, "salt"]
+    return (
+        salted.unionByName(offers, allowMissingColumns=True)
+        .select("*", *named(**part))
+        .repartitionByRange(task_count(rows.sparkSession, rows.count()), *place)
+        .selectExpr("*", f"first(offered, true) {over(place)} AS rival")
+        .where(f"offered IS NULL AND (rival IS NULL OR {stamp} >= rival)")
+        .selectExpr(*stored.columns, *part)
+    )

@@ -30,7 +30,7 @@ from gridtally.sources.deliveries import (
     parse_deliveries,
 )
 from gridtally.sources.inputs import Inputs
-from gridtally.sources.outputs import Outputs
+from gridtally.sources.outputs import MONTHS, Outputs
 from gridtally.sources.schemas import DELIVERIES, EXPORT_TABLES, MODEL_RUNS, READINGS, TableSpec
 from gridtally.sources.scratch import materialize
 from gridtally.sources.tables import Parts
@@ -128,7 +128,8 @@ def merge_reading_files(
     else:
         no_file = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _WINNING_FILE.items())
         stored = inputs.readings.selectExpr(*READING_COLUMNS, *no_file)
-    merged = merge_newest(stored, changes, ["lclid", "day"], ["file_received_at", "file_id"])
+    version = ["file_received_at", "file_id"]
+    merged = merge_newest(stored, changes, ["lclid", "day"], version, MONTHS)
     return table.replace_parts(merged).drop("file_received_at")
 
 

@@ -17,6 +17,8 @@ from gridtally.sources.tables import CsvTable, KeyedTable, PartedTable, Parts, S
 
 log = logging.getLogger(__name__)
 
+MONTHS = Parts("month", "trunc(day, 'month')")
+
 
 class Documents:
     """A growing series of small JSON documents, such as the versions of a report or a model."""
@@ -74,7 +76,7 @@ class Outputs:
 
     def monthly(self, name: str, schema: Schema | None = None) -> PartedTable:
         """A table that is kept by the month of its ``day``."""
-        return self.parted(name, Parts("month", "trunc(day, 'month')"), schema)
+        return self.parted(name, MONTHS, schema)
 
     def documents(self, name: str) -> Documents:
         return Documents(self.folder / name)

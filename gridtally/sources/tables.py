@@ -53,7 +53,8 @@ class StoredTable:
 
     Deltas are labelled with the load that they came from. Writing a load a second time does
     nothing, which is what makes retried micro-batches and restarted jobs safe. With a ``schema``,
-    an absent table reads as an empty one. A table in ``parts`` needs a schema.
+    an absent table reads as an empty one. A table in ``parts`` needs a schema. Rows that come with
+    the parts' column count as arranged by it, and are written without a shuffle.
     """
 
     def __init__(
@@ -138,7 +139,7 @@ class StoredTable:
             raise ValueError(f"A load is named with letters, digits and underscores, not {load!r}")
         target = self.folder / name
         self._writer(rows).options(**_MARK_SUCCESS).save(target.path, mode="errorifexists")
-        self._schema = dict(rows.dtypes)
+        self._schema = dict((rows.drop(self._parts.name) if self._parts else rows).dtypes)
         self._versions.append(_Version(number, kind, load, target))
 
     def _scan(self, paths: list[str]) -> DataFrame:
@@ -151,10 +152,11 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self._parts:
             return rows.write.format("parquet")
-        # Rebalancing gives a small part one file, and spreads a large one over many tasks.
         name = self._parts.name
-        parted = rows.selectExpr("*", f"{self._parts.formula} AS {name}").hint("rebalance", name)
-        return parted.write.format("parquet").partitionBy(name)
+        if name not in rows.columns:
+            # Rebalancing gives a small part one file, and spreads a large one over many tasks.
+            rows = rows.selectExpr("*", f"{self._parts.formula} AS {name}").hint("rebalance", name)
+        return rows.write.format("parquet").partitionBy(name)
 
     def _reader(self) -> DataFrameReader:
         return self.folder.spark.read.format("parquet").option("recursiveFileLookup", True)

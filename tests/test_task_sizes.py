@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from gridtally.catalog import JOBS
 from gridtally.models import analogues, neighbours
 from gridtally.operators import splits, tasks
+from gridtally.operators.merges import merge_newest
 from gridtally.operators.series import Series
 from gridtally.plans import regression
+from gridtally.sources.tables import StoredTable
 from tests.support import STATEMENTS, assert_same_rows, run_sql
 from tests.tables import DAYS, reading, rough_tables, write_tables
 
@@ -131,3 +133,33 @@ def test_neighbours_are_the_same_whatever_the_last_bit_of_the_deviation(spark):
     for deviation in (6.664036159956881, 6.664036159956882):
         model.scaler.deviations["x"] = deviation
         assert model.transform(spark.sql("SELECT 0.25D AS x")).first().prediction == 2.0
+
+
+def test_a_merge_shuffles_the_stored_readings_once(spark, town_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    writer, moved = StoredTable._writer, []
+
+    def measured_writer(self, rows):
+        ready = writer(self, rows)
+        moved.extend(shuffled(ready._df, "shuffleRecordsWritten"))
+        return ready
+
+    monkeypatch.setattr(StoredTable, "_writer", measured_writer)
+    merged = JOBS["merge_reading_files"](session, town_dir)
+    assert READINGS <= sum(moved) < 1.5 * READINGS
+    assert_same_rows(merged, run_sql(STATEMENTS["merge_reading_files"], town_dir))
+
+
+def test_a_merge_spreads_hot_keys_and_replaces_all_their_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = session.range(0, 30_000, numPartitions=16).selectExpr(
+        "nullif(id % 3, 2) AS key", "bigint(NULL) AS version"
+    )
+    changes = session.createDataFrame([(0, 1), (0, 2), (0, 2), (None, 3)], stored.schema.names)
+    merged = merge_newest(stored, changes, ["key"], ["version"])
+    expected = stored.where("key IS DISTINCT FROM 0").union(changes.where("version = 2"))
+    assert_same_rows(merged, expected)
+    placed = merged.selectExpr("key", "spark_partition_id() AS task").toPandas()
+    assert placed.task[placed.key == 1].nunique() >= min(spark.sparkContext.defaultParallelism, 2)
