@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from gridtally.domain import DEMAND, GROUPS
 from gridtally.functions.expressions import is_in, literal, named, over
 from gridtally.operators.activity import TOTALS_SCHEMA, daily_totals, summarize_activity
-from gridtally.operators.joins import fits_broadcast, join_lookup
-from gridtally.operators.tasks import spread
+from gridtally.operators.joins import fits_broadcast, has_hot_key, join_lookup
+from gridtally.operators.tasks import fits_one_task, spread
 
 DEMAND_COLUMNS = ("total_kwh_per_day", "num_active_households", DEMAND)
 
@@ -50,7 +50,8 @@ def segment_demand(readings: DataFrame, households: DataFrame, by: Sequence[str]
     if fits_broadcast(register):
         attributed = join_lookup(needed, register, ["lclid"], "left")
         return with_demand(daily_totals(summarize_activity(attributed, by), by))
-    days = _days_of(_periods(needed).join(register, "lclid", "left")).groupBy("day", *by)
+    periods = _periods(needed, needed.count())
+    days = _days_of(periods.join(register, "lclid", "left")).groupBy("day", *by)
     totals = named(
         readings="sum(readings)",
         total_kwh_per_day="coalesce(sum(total_kwh), 0D)",
@@ -95,28 +96,43 @@ def metered(readings: DataFrame, cutoff: date | None = None) -> DataFrame:
 def household_days(readings: DataFrame, cutoff: date | None = None) -> DataFrame:
     """The number of :func:`metered` ``readings`` and their ``total_kwh`` per household and day.
 
-    The sums start on the map side and are spread by household and period, so a hot account is
-    reduced before it meets in one task. A period's days share one row, which spares the shuffles
-    most repeats of the id. The result is partitioned by household, safely now that each has at
-    most one row per day, so windows and aggregates per household need no further shuffle. The
-    readings are counted first, so that a task gets a bounded number of days to sort.
+    A hot account is reduced before it meets in one task. A period's days share one row, which
+    spares the shuffle by household most repeats of the id. The result is partitioned by household,
+    safely now that each has at most one row per day, so windows and aggregates per household need
+    no further shuffle. The readings are counted first, so that a task gets a bounded number of
+    days to sum or sort.
     """
-    days = _days_of(spread(_periods(metered(readings, cutoff)), readings.count(), "lclid"))
+    days = _days_of(_periods(metered(readings, cutoff), readings.count()))
     return days.select("lclid", "day", "readings", "total_kwh")
 
 
-def _periods(readings: DataFrame) -> DataFrame:
-    """One row per id and period, with the ``counts`` and kWh ``totals`` of its days."""
+def _periods(readings: DataFrame, size: int) -> DataFrame:
+    """One row per id and period, with the ``counts`` and kWh ``totals`` of its days, spread by id.
+
+    Files in order of arrival name every household, so a task that summed the readings as it read
+    them would hold a wide row for each. Unless all ``size`` readings fit into one task, they are
+    dealt out by id and period first. A hot id's period is summed in parts, one per input split.
+    """
 
     def per_slot(aggregate: str) -> str:
-        slots = (f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(_PERIOD_DAYS))
-        return f"array({', '.join(slots)})"
+        return f"array({', '.join(aggregate.format(slot) for slot in range(_PERIOD_DAYS))})"
 
-    return (
-        readings.selectExpr("*", f"coalesce(pmod(unix_date(day), {_PERIOD_DAYS}), 0) AS slot")
-        .groupBy("lclid", *named(period_start="day - slot"))
-        .agg(*named(counts=per_slot("count(*)"), totals=per_slot("sum(energy_sum)")))
+    slot = f"coalesce(pmod(unix_date(day), {_PERIOD_DAYS}), 0)"
+    slotted = readings.selectExpr(
+        "lclid", f"day - {slot} AS period_start", f"{slot} AS slot", "energy_sum"
+    )
+    period = ["lclid", "period_start"]
+    sums = named(
+        counts=per_slot("count(*) FILTER (WHERE slot = {})"),
+        totals=per_slot("sum(energy_sum) FILTER (WHERE slot = {})"),
     )
+    if fits_one_task(size):
+        return spread(slotted.groupBy(*period).agg(*sums), size, "lclid")
+    salt = f"IF({has_hot_key(readings, ['lclid'])}, spark_partition_id(), 0) AS salt"
+    dealt = spread(slotted.selectExpr("*", salt), size, *period, "salt")
+    parts = spread(dealt.groupBy(*period, "salt").agg(*sums), size, "lclid")
+    merged = named(counts=per_slot("sum(counts[{}])"), totals=per_slot("sum(totals[{}])"))
+    return parts.groupBy(*period).agg(*merged)
 
 
 def _days_of(periods: DataFrame) -> DataFrame:

@@ -41,17 +41,22 @@ def join_lookup(
     return salted.join(replicated, [*keys, "salt"], how).drop("salt")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """Find the hot keys in one pass, and return the condition of having one as SQL text."""
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+    return is_in(key_hash, hot_hashes)
+
+
 def salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` that divides the rows of hot keys, and repeat their lookup rows per salt."""
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = f"IF({is_in(key_hash, hot_hashes)}, {4 * partitions}, 1)"
+    salts = f"IF({has_hot_key(rows, keys)}, {4 * partitions}, 1)"
     # Neither the input partition nor the day changes when a lost task is run again.
-    origin = "hash(spark_partition_id(), day)" if "day" in types else "spark_partition_id()"
+    origin = "hash(spark_partition_id(), day)" if "day" in rows.columns else "spark_partition_id()"
     salted = rows.selectExpr("*", f"pmod({origin}, {salts}) AS salt")
     replicated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
     return salted, replicated

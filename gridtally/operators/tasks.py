@@ -20,11 +20,16 @@ def task_count(spark: SparkSession, size: int) -> int:
     return cores * max(math.ceil(size / (cores * TASK_ROWS)), 1)
 
 
+def fits_one_task(size: int) -> bool:
+    """Whether ``size`` readings are so few that no task can get too many of them."""
+    return size <= TASK_ROWS
+
+
 def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """Partition rows that stand for about ``size`` readings by keys of which none is hot.
 
     What would fit into a single task is left to adaptive execution.
     """
-    if size <= TASK_ROWS:
+    if fits_one_task(size):
         return rows.repartition(*keys)
     return rows.repartition(task_count(rows.sparkSession, size), *keys)

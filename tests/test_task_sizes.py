@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from gridtally.catalog import JOBS
 from gridtally.models import analogues, neighbours
 from gridtally.operators import splits, tasks
+from gridtally.operators.demand import household_days, segment_demand
 from gridtally.operators.merges import merge_newest
 from gridtally.operators.series import Series
 from gridtally.plans import regression
+from gridtally.sources.inputs import Inputs
 from gridtally.sources.tables import StoredTable
 from tests.support import STATEMENTS, assert_same_rows, run_sql
 from tests.tables import DAYS, reading, rough_tables, write_tables
@@ -79,6 +81,33 @@ def test_more_household_days_are_ranked_in_more_tasks(spark, town_dir, wanted_ta
     assert_same_rows(result, run_sql(STATEMENTS[name], town_dir))
 
 
+def test_more_household_days_are_summed_in_more_tasks(spark, town_dir, wanted_tasks):
+    sums = steps_of(household_days(Inputs(spark, town_dir).readings), "HashAggregateExec")
+    assert min(step.outputPartitioning().numPartitions() for step in sums) >= wanted_tasks
+
+
+def test_a_hot_household_day_is_summed_in_parts(spark, wanted_tasks):
+    readings = spark.range(0, READINGS, numPartitions=16).selectExpr(
+        f"string(id div {READINGS}) AS lclid",
+        f"DATE '2013-01-01' + int(id div {READINGS}) AS day",
+        "0.5D AS energy_sum",
+    )
+    days = household_days(readings)
+    assert shuffled(days, "shuffleRecordsWritten") == [16, READINGS]
+    assert [(day.readings, day.total_kwh) for day in days.collect()] == [(READINGS, READINGS / 2)]
+
+
+def test_odd_readings_are_summed_alike_in_many_tasks(spark, rough_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(session, rough_dir)
+    days = household_days(inputs.readings)
+    segments = segment_demand(inputs.readings, inputs.households, ["stdortou"])
+    monkeypatch.setattr(tasks, "TASK_ROWS", inputs.readings.count() // 10)
+    assert_same_rows(household_days(inputs.readings), days)
+    assert_same_rows(segment_demand(inputs.readings, inputs.households, ["stdortou"]), segments)
+
+
 def test_overlapping_windows_share_their_values_in_the_shuffle(spark, monkeypatch):
     days = spark.range(12_000).selectExpr(
         "string(id div 600) AS lclid",
