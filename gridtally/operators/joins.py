@@ -13,12 +13,22 @@ from gridtally.sources.scratch import materialize
 # A key is hot if it may hold this share of the rows. That allows for at most 500 such keys.
 HOT_SHARE = 0.002
 
+# The most of a lookup, per shuffle partition, to put into hash tables, which can't spill.
+_MAX_HASHED_BYTES = 4 * 2**20
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, as Spark estimates it, is within the broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def join_lookup(
@@ -27,8 +37,10 @@ def join_lookup(
     """An inner or left join that never sends all rows of a hot key to one task.
 
     A small lookup is broadcast. Otherwise one pass over the keys finds the hot ones, whose rows are
-    salted across all shuffle partitions; only those keys' lookup rows are replicated. A stream
-    can't be scanned beforehand, so there adaptive execution splits the hot partitions.
+    salted across all shuffle partitions; only those keys' lookup rows are replicated. A task
+    then holds just its share of the lookup and streams the rows past it; only if that share is too
+    large are both sides sorted. A stream can't be scanned beforehand, so there adaptive execution
+    splits the hot partitions.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is inner or left, not {how}")
@@ -38,6 +50,8 @@ def join_lookup(
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
     salted, replicated = salt_hot_keys(rows, lookup, keys)
+    if _estimated_bytes(lookup) <= _MAX_HASHED_BYTES * _shuffle_partitions(rows):
+        replicated = replicated.hint("shuffle_hash")
     return salted.join(replicated, [*keys, "salt"], how).drop("salt")
 
 
@@ -53,8 +67,7 @@ def salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` that divides the rows of hot keys, and repeat their lookup rows per salt."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = f"IF({has_hot_key(rows, keys)}, {4 * partitions}, 1)"
+    salts = f"IF({has_hot_key(rows, keys)}, {4 * _shuffle_partitions(rows)}, 1)"
     # Neither the input partition nor the day changes when a lost task is run again.
     origin = "hash(spark_partition_id(), day)" if "day" in rows.columns else "spark_partition_id()"
     salted = rows.selectExpr("*", f"pmod({origin}, {salts}) AS salt")

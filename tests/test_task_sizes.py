@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gridtally.catalog import JOBS
 from gridtally.models import analogues, neighbours
-from gridtally.operators import splits, tasks
+from gridtally.operators import joins, splits, tasks
 from gridtally.operators.demand import household_days, segment_demand
 from gridtally.operators.merges import merge_newest
 from gridtally.operators.series import Series
@@ -135,6 +135,22 @@ def test_more_samples_are_split_in_more_tasks(spark, town_dir, wanted_tasks, nam
     assert len(JOBS[name](spark, town_dir).inputFiles()) >= wanted_tasks
 
 
+def test_readings_are_sorted_for_a_join_only_if_the_register_is_huge(spark, rough_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(session, rough_dir)
+
+    def sorts_by_household(samples: DataFrame) -> bool:
+        return any("lclid" in step.sortOrder().toString() for step in steps_of(samples, "SortExec"))
+
+    streamed = regression.reading_samples(inputs.readings, inputs)
+    assert not sorts_by_household(streamed)
+    monkeypatch.setattr(joins, "_MAX_HASHED_BYTES", 1)
+    merged = regression.reading_samples(inputs.readings, inputs)
+    assert sorts_by_household(merged)
+    assert_same_rows(streamed, merged)
+
+
 @pytest.mark.parametrize("chunk", [1, 300, 10_000])
 def test_copies_are_numbered_alike_whichever_rows_count_as_hot(spark, chunk):
     rows = spark.range(3000).selectExpr(
