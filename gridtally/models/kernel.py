@@ -14,6 +14,7 @@ from gridtally.domain import SEED
 from gridtally.functions.expressions import named
 from gridtally.models.moments import Moments, as_matrix, sum_by_key, upper_gram
 from gridtally.models.samples import Samples
+from gridtally.operators.tasks import bounded_scans
 
 
 def fourier_features(points: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
@@ -75,7 +76,9 @@ class KernelRidge:
             cells = np.column_stack([features, batch["target"].to_numpy()])
             yield "train", upper_gram(cells, batch["weight"].to_numpy())
 
-        moments = Moments.from_upper_gram(sum_by_key(medians, parts)["train"])
+        # To sketch the medians of many cells, a task sorts all the rows that it reads.
+        with bounded_scans(medians.sparkSession, samples.n_train + samples.n_test):
+            moments = Moments.from_upper_gram(sum_by_key(medians, parts)["train"])
         penalty = np.eye(2 * self.frequencies) * self.alpha / moments.count
         covariance = moments.covariance
         weights = np.linalg.solve(covariance[:-1, :-1] + penalty, covariance[:-1, -1])

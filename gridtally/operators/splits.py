@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from gridtally.domain import SEED
 from gridtally.functions.expressions import is_in, named, over
-from gridtally.operators.tasks import spread
+from gridtally.operators.tasks import spread, task_count
 from gridtally.sources.scratch import materialize
 
 TEST_SHARE = Fraction(1, 5)
@@ -110,7 +110,7 @@ def _number_copies(rows: DataFrame, chunk: int) -> DataFrame:
         .groupBy(*columns)
         .agg(*named(copies="count(*)"))
         .selectExpr("*", f"explode(sequence(1L, copies, {chunk})) AS start")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "start")
+        .repartition(task_count(rows.sparkSession, size), *columns, "start")
         .selectExpr(
             *columns, f"explode(sequence(start, least(start + {chunk - 1}, copies))) AS copy_no"
         )

@@ -1,18 +1,24 @@
-"""Shuffles that get more tasks, rather than larger ones, as a table grows.
+"""Shuffles and scans that get more tasks, rather than larger ones, as a table grows.
 
-Adaptive execution sizes a task by its compressed bytes. Readings compress so well that such a task
-can get many millions of them, and a sort or an aggregate then holds them all in memory.
+Spark sizes a task by its compressed bytes. Readings compress so well that such a task can get many
+millions of them, and a sort or an aggregate then holds them all in memory.
 """
 
 from __future__ import annotations
 
 import math
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 # About the most readings that one task should sort or aggregate.
 TASK_ROWS = 1_000_000
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_MIN_SPLITS_LOCK = threading.RLock()
+
 
 def task_count(spark: SparkSession, size: int) -> int:
     """The number of tasks for ``size`` readings: whole waves over the cores, at least one."""
@@ -33,3 +39,26 @@ def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     if fits_one_task(size):
         return rows.repartition(*keys)
     return rows.repartition(task_count(rows.sparkSession, size), *keys)
+
+
+@contextmanager
+def bounded_scans(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let the actions within read a stored table of ``size`` readings in tasks of bounded size.
+
+    That takes no shuffle, but a setting of the session, which is put back afterwards. Threads that
+    need it take turns. Nothing is set if one task per core is enough, as Spark makes those anyway.
+    """
+    wanted = task_count(spark, size)
+    if wanted <= spark.sparkContext.defaultParallelism:
+        yield
+        return
+    with _MIN_SPLITS_LOCK:
+        own = spark.conf.get(_MIN_SPLITS, None)
+        spark.conf.set(_MIN_SPLITS, max(wanted, int(own or 0)))
+        try:
+            yield
+        finally:
+            if own is None:
+                spark.conf.unset(_MIN_SPLITS)
+            else:
+                spark.conf.set(_MIN_SPLITS, own)

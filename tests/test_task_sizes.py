@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from gridtally.catalog import JOBS
 from gridtally.models import analogues, neighbours
+from gridtally.models.kernel import KernelRidge
 from gridtally.operators import joins, splits, tasks
 from gridtally.operators.demand import household_days, segment_demand
 from gridtally.operators.merges import merge_newest
@@ -151,6 +152,31 @@ def test_readings_are_sorted_for_a_join_only_if_the_register_is_huge(spark, roug
     assert_same_rows(streamed, merged)
 
 
+@pytest.mark.parametrize("regressor", [KernelRidge()])
+def test_more_samples_are_learned_from_in_more_tasks(spark, town_dir, wanted_tasks, regressor):
+    inputs, tracker = Inputs(spark, town_dir), spark.sparkContext.statusTracker()
+    samples = regression.split_readings(regression.reading_samples(inputs.readings, inputs))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", repr(regressor))
+    try:
+        samples.fit(regressor)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(repr(regressor)))
+    stages = [tracker.getStageInfo(number) for job in jobs for number in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= wanted_tasks
+
+
+@pytest.mark.parametrize("own", [None, "3"])
+def test_bounded_scans_leave_the_session_as_it_was(spark, wanted_tasks, own):
+    session, setting = spark.newSession(), "spark.sql.files.minPartitionNum"
+    if own:
+        session.conf.set(setting, own)
+    with pytest.raises(InterruptedError), tasks.bounded_scans(session, READINGS):
+        assert int(session.conf.get(setting)) >= wanted_tasks
+        raise InterruptedError
+    assert session.conf.get(setting, None) == own
+
+
 @pytest.mark.parametrize("chunk", [1, 300, 10_000])
 def test_copies_are_numbered_alike_whichever_rows_count_as_hot(spark, chunk):
     rows = spark.range(3000).selectExpr(
