@@ -22,6 +22,7 @@ from gridtally.domain import SEED
 from gridtally.functions.expressions import literal, named
 from gridtally.models.moments import as_matrix
 from gridtally.models.samples import Samples
+from gridtally.operators.tasks import bounded_scans
 
 # Per node: the feature and highest bin that lead to its first child, that child's number (0 for a
 # leaf; the second child follows it), and the node's value.
@@ -86,7 +87,8 @@ class RandomForest:
         histograms = per_tree.select("*", "own.*").groupBy("number", "bins").agg(*named(**_SUMS))
         tasks = rows.sparkSession.sparkContext.defaultParallelism
         by_tree = histograms.repartition(min(tasks, self.trees), "number").groupBy("number")
-        return _ensemble(samples, edges, by_tree.applyInArrow(grow, _TREE_SCHEMA))
+        with bounded_scans(rows.sparkSession, samples.n_train + samples.n_test):
+            return _ensemble(samples, edges, by_tree.applyInArrow(grow, _TREE_SCHEMA))
 
 
 @dataclass(frozen=True)

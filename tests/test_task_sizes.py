@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from gridtally.catalog import JOBS
 from gridtally.models import analogues, neighbours
 from gridtally.models.kernel import KernelRidge
+from gridtally.models.trees import RandomForest
 from gridtally.operators import joins, splits, tasks
 from gridtally.operators.demand import household_days, segment_demand
 from gridtally.operators.merges import merge_newest
@@ -152,7 +153,7 @@ def test_readings_are_sorted_for_a_join_only_if_the_register_is_huge(spark, roug
     assert_same_rows(streamed, merged)
 
 
-@pytest.mark.parametrize("regressor", [KernelRidge()])
+@pytest.mark.parametrize("regressor", [RandomForest(), KernelRidge()])
 def test_more_samples_are_learned_from_in_more_tasks(spark, town_dir, wanted_tasks, regressor):
     inputs, tracker = Inputs(spark, town_dir), spark.sparkContext.statusTracker()
     samples = regression.split_readings(regression.reading_samples(inputs.readings, inputs))
