@@ -64,10 +64,13 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``salt`` that divides the rows of hot keys, and repeat their lookup rows per salt."""
-    salts = f"IF({has_hot_key(rows, keys)}, {4 * _shuffle_partitions(rows)}, 1)"
+    """Add a ``salt`` that divides the rows of hot keys, and repeat their lookup rows per salt.
+
+    A caller that has the result of :func:`has_hot_key` saves a pass by giving it as ``is_hot``.
+    """
+    salts = f"IF({is_hot or has_hot_key(rows, keys)}, {4 * _shuffle_partitions(rows)}, 1)"
     # Neither the input partition nor the day changes when a lost task is run again.
     origin = "hash(spark_partition_id(), day)" if "day" in rows.columns else "spark_partition_id()"
     salted = rows.selectExpr("*", f"pmod({origin}, {salts}) AS salt")

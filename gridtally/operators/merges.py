@@ -7,12 +7,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from gridtally.functions.expressions import all_present, literal, named, over
-from gridtally.operators.joins import salt_hot_keys
+from gridtally.domain import SEED
+from gridtally.functions.expressions import all_present, is_in, literal, named, over
+from gridtally.operators.joins import has_hot_key, salt_hot_keys
 from gridtally.operators.tasks import task_count
 from gridtally.sources.scratch import materialize
 from gridtally.sources.tables import Parts
 
+# A merge plans its tasks from the keys of one row in this many. Its result doesn't depend on which.
+_ROWS_PER_SIGHTING = 500
+
+# The roles of rows in a merge. The last two only carry a hot key's newest versions to its salts.
+_STORED, _CHANGE, _NEWEST_STORED, _NEWEST_CHANGE = range(4)
+
 
 def stack(parts: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """The rows of all parts, which have equal columns, with the part's name in column ``tag``."""
@@ -45,25 +52,43 @@ def merge_newest(
     A stored row with a null version is older than any change, and an equal version changes
     nothing. Merging in several steps, in any order or twice, therefore gives the same table.
 
-    The stored rows are shuffled once, into even ranges of bounded size, where they meet the stamp
-    that is offered for their key. With ``parts``, which must follow from the keys, the result has
-    their column and is arranged by it, so that storing it takes no second shuffle.
+    Stored rows and changes meet in one shuffle, into even ranges of bounded size. Only hot keys,
+    which are divided between tasks, have their newest versions looked up beforehand. With
+    ``parts``, which must follow from the keys, the result has their column and is arranged by it,
+    so that storing it takes no second shuffle.
     """
     keys, stamp = list(keys), f"struct({', '.join(version)})"
-    changes = changes.where(all_present(keys))
-    offered = materialize(changes.groupBy(*keys).agg(*named(offered=f"max({stamp})")))
-    held = stored.where(all_present(version)).groupBy(*keys).agg(*named(held=f"max({stamp})"))
-    newer = offered.join(held, keys, "left").where("held IS NULL OR offered > held")
-    winners = changes.join(newer, keys).where(f"{stamp} = offered").selectExpr(*stored.columns)
-    rows = stored.union(materialize(winners))
-    salted, offers = salt_hot_keys(rows, offered, keys)
+    changes = changes.where(all_present(keys)).selectExpr(*stored.columns, f"{_CHANGE} AS role")
+    rows = stored.selectExpr("*", f"{_STORED} AS role").union(changes)
+    is_offered = is_in("role", [_CHANGE, _NEWEST_CHANGE])
+    is_held = f"NOT {is_offered} AND {all_present(version)}"
+
+    seen = materialize(rows.select(*keys).sample(1 / _ROWS_PER_SIGHTING, SEED))
+    tasks = task_count(rows.sparkSession, seen.count() * _ROWS_PER_SIGHTING)
+    is_hot = has_hot_key(seen, keys)
+    newest = (
+        rows.where(f"{is_hot} AND ({is_offered} OR {is_held})")
+        .groupBy(*keys, *named(role=f"IF({is_offered}, {_NEWEST_CHANGE}, {_NEWEST_STORED})"))
+        .agg(*named(newest=f"max({stamp})"))
+        .select(*keys, "role", "newest.*")
+    )
+    salted, newest_per_salt = salt_hot_keys(rows, newest, keys, is_hot)
+
     part = {parts.name: parts.formula} if parts else {}
     place = [*part, *keys, "salt"]
+    stamps = named(
+        offered=f"max(IF({is_offered}, {stamp}, NULL)) {over(place)}",
+        held=f"max(IF({is_held}, {stamp}, NULL)) {over(place)}",
+    )
+    stays = f"role = {_STORED} AND (offered IS NULL OR {stamp} >= offered)"
+    wins = f"role = {_CHANGE} AND {stamp} = offered AND (held IS NULL OR offered > held)"
     return (
-        salted.unionByName(offers, allowMissingColumns=True)
+        salted.unionByName(newest_per_salt, allowMissingColumns=True)
         .select("*", *named(**part))
-        .repartitionByRange(task_count(rows.sparkSession, rows.count()), *place)
-        .selectExpr("*", f"first(offered, true) {over(place)} AS rival")
-        .where(f"offered IS NULL AND (rival IS NULL OR {stamp} >= rival)")
+        .repartitionByRange(tasks, *place)
+        # Left to the window, the sort would also have to hold the window's arguments.
+        .sortWithinPartitions(*place)
+        .select("*", *stamps)
+        .where(f"({stays}) OR ({wins})")
         .selectExpr(*stored.columns, *part)
     )
