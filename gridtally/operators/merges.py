Read the stored readings once less in merge_reading_files

Symptom: merge_reading_files went over all stored readings and corrections three times before writing the merged table.
Evidence: After the merge had sampled the keys, repartitionByRange read the same 8,492,728 rows again, with every column, only to choose its bounds.
Fix: Cut the ranges from the key sample that the merge already has, and send each row straight to its range. Hot keys are salted and months kept together as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1107 -> 990 s, shuffle 3.86 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 5360 -> 4754 s, shuffle 23.15 -> 19.56 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 12.15 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1080 -> 980 s, shuffle 3.76 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.07 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gridtally.domain import SEED
 from gridtally.functions.expressions import all_present, is_in, literal, named, over
 from gridtally.operators.joins import has_hot_key, salt_hot_keys
-from gridtally.operators.tasks import task_count
+from gridtally.operators.tasks import TASK_ROWS, task_count
 from gridtally.sources.scratch import materialize
 from gridtally.sources.tables import Parts
 
@@ -20,6 +22,8 @@ _ROWS_PER_SIGHTING = 500
 # The roles of rows in a merge. The last two only carry a hot key's newest versions to its salts.
 _STORED, _CHANGE, _NEWEST_STORED, _NEWEST_CHANGE = range(4)
 
+_MAX_INT = 2**31 - 1
+
 
 def stack(parts: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """The rows of all parts, which have equal columns, with the part's name in column ``tag``."""
@@ -55,7 +59,8 @@ def merge_newest(
     Stored rows and changes meet in one shuffle, into even ranges of bounded size. Only hot keys,
     which are divided between tasks, have their newest versions looked up beforehand. With
     ``parts``, which must follow from the keys, the result has their column and is arranged by it,
-    so that storing it takes no second shuffle.
+    so that storing it takes no second shuffle. A single sample of the keys gives the number of
+    ranges, their bounds and the hot keys.
     """
     keys, stamp = list(keys), f"struct({', '.join(version)})"
     changes = changes.where(all_present(keys)).selectExpr(*stored.columns, f"{_CHANGE} AS role")
@@ -63,8 +68,15 @@ def merge_newest(
     is_offered = is_in("role", [_CHANGE, _NEWEST_CHANGE])
     is_held = f"NOT {is_offered} AND {all_present(version)}"
 
-    seen = materialize(rows.select(*keys).sample(1 / _ROWS_PER_SIGHTING, SEED))
-    tasks = task_count(rows.sparkSession, seen.count() * _ROWS_PER_SIGHTING)
+    def sampled(salted: DataFrame) -> DataFrame:
+        return salted.select(*keys, "salt").sample(1 / _ROWS_PER_SIGHTING, SEED)
+
+    # Any key may turn out hot, and ranges then have to be cut between its salts.
+    as_if_hot, _ = salt_hot_keys(rows, changes, keys, is_hot="true")
+    counted = Observation()
+    seen = materialize(sampled(as_if_hot).observe(counted, *named(sightings="count(*)")))
+    sightings = counted.get["sightings"]
+    tasks = task_count(rows.sparkSession, sightings * _ROWS_PER_SIGHTING)
     is_hot = has_hot_key(seen, keys)
     newest = (
         rows.where(f"{is_hot} AND ({is_offered} OR {is_held})")
@@ -72,10 +84,21 @@ def merge_newest(
         .agg(*named(newest=f"max({stamp})"))
         .select(*keys, "role", "newest.*")
     )
+    # Both the bounds and the merge need these rows, at most two for each of the few hot keys.
+    newest = rows.sparkSession.createDataFrame(newest.toArrow(), newest.schema)
     salted, newest_per_salt = salt_hot_keys(rows, newest, keys, is_hot)
+    sample = seen.union(sampled(newest_per_salt))
 
     part = {parts.name: parts.formula} if parts else {}
-    place = [*part, *keys, "salt"]
+    ranged = _with_range_no(
+        salted.unionByName(newest_per_salt, allowMissingColumns=True),
+        sample.sample(TASK_ROWS / max(sightings, TASK_ROWS), SEED + 1),
+        order=[*part.values(), *keys, "salt"],
+        ranges=tasks,
+    )
+    # A lane is one salt of one range. Lanes are dealt to the tasks in turn, so a task gets a range.
+    lane = f"range_no + {tasks} * (salt % {_MAX_INT // tasks}) AS lane"
+    place = [*part, *keys, "lane"]
     stamps = named(
         offered=f"max(IF({is_offered}, {stamp}, NULL)) {over(place)}",
         held=f"max(IF({is_held}, {stamp}, NULL)) {over(place)}",
@@ -83,12 +106,35 @@ def merge_newest(
     stays = f"role = {_STORED} AND (offered IS NULL OR {stamp} >= offered)"
     wins = f"role = {_CHANGE} AND {stamp} = offered AND (held IS NULL OR offered > held)"
     return (
-        salted.unionByName(newest_per_salt, allowMissingColumns=True)
+        ranged.selectExpr(*rows.columns, lane)
+        .repartitionById(tasks, "lane")
         .select("*", *named(**part))
-        .repartitionByRange(tasks, *place)
         # Left to the window, the sort would also have to hold the window's arguments.
         .sortWithinPartitions(*place)
         .select("*", *stamps)
         .where(f"({stays}) OR ({wins})")
         .selectExpr(*stored.columns, *part)
     )
+
+
+def _with_range_no(
+    rows: DataFrame, sample: DataFrame, order: Sequence[str], ranges: int
+) -> DataFrame:
+    """Cut a sample that fits one task into even ranges, and add each row's ``range_no``, from 0.
+
+    ``repartitionByRange`` can't be given bounds: it computes all rows once more to sample them.
+    """
+    position = f"struct({', '.join(order)}) AS position"
+    tile = f"ntile({ranges}) {over(order=', '.join(order))} AS tile"
+    tiles = sample.selectExpr(position, tile).where(f"tile < {ranges}")
+    ends = tiles.groupBy("tile").agg(*named(bound="max(position)"))
+    listed = ends.selectExpr("to_json(sort_array(collect_list(bound)))").first()[0]
+    bounds = F.from_json(F.lit(listed), ArrayType(ends.schema["bound"].dataType))
+
+    # A binary search for the number of bounds that lie before the row.
+    rows = rows.selectExpr("*", position, "0 AS range_no")
+    for power in reversed(range((ranges - 1).bit_length())):
+        further = F.col("range_no") + 2**power
+        is_beyond = F.col("position") > F.get(bounds, further - 1)
+        rows = rows.withColumn("range_no", F.when(is_beyond, further).otherwise(F.col("range_no")))
+    return rows.drop("position")

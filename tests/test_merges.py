@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import combinations_with_replacement, product
 
 import pytest
 
 from gridtally.operators import merges
 from gridtally.operators.merges import merge_newest
+from gridtally.sources.outputs import MONTHS
 from tests.support import assert_same_rows, rows_of
 
 SCHEMA = "key int, sent int, file int, source string"
 VERSION = ["sent", "file"]
 
 
-@pytest.mark.parametrize(("version", "passes"), [("NULL", 3), ("1", 4)])
+@pytest.mark.parametrize(("version", "passes"), [("NULL", 2), ("1", 3)])
 def test_a_merge_sizes_its_tasks_and_finds_hot_keys_in_one_pass(spark, version, passes):
     read = spark.sparkContext.accumulator(0)
 
@@ -60,3 +62,54 @@ def test_either_side_of_a_merge_may_be_empty(spark, stored, changes):
     row = (1, 1, 1, "")
     tables = (spark.createDataFrame([row] * copies, SCHEMA) for copies in (stored, changes))
     assert rows_of(merge_newest(*tables, ["key"], VERSION)) == [row] * (stored + changes)
+
+
+@pytest.mark.parametrize("sorted_sightings", [2_000, 1_000_000])
+def test_ranges_are_even_despite_hot_keys_and_keep_months_together(
+    spark, monkeypatch, sorted_sightings
+):
+    monkeypatch.setattr(merges, "_ROWS_PER_SIGHTING", 10)
+    monkeypatch.setattr(merges, "TASK_ROWS", sorted_sightings)
+    monkeypatch.setattr(merges, "task_count", lambda spark, size: 13)
+    # One household has two fifths of the rows, half of them on a single day.
+    stored = spark.range(0, 52_000, numPartitions=64).selectExpr(
+        "string(IF(id % 5 < 2, 0, id % 997)) AS lclid",
+        "DATE '2013-01-01' + int(IF(id % 5 = 0, 40, id % 89)) AS day",
+        "int(NULL) AS version",
+    )
+    merged = merge_newest(stored, stored.limit(0), ["lclid", "day"], ["version"], MONTHS)
+    placed = merged.selectExpr("month", "spark_partition_id() AS task").toPandas()
+    assert len(placed) == 52_000
+    assert placed.task.value_counts().max() < 1.4 * 52_000 / 13
+    assert len(placed.drop_duplicates()) < 13 + placed.month.nunique()
+
+
+def test_ranges_allow_for_the_versions_that_are_repeated_per_salt(spark, monkeypatch):
+    monkeypatch.setattr(merges, "_ROWS_PER_SIGHTING", 1)
+    monkeypatch.setattr(merges, "task_count", lambda spark, size: 8)
+    monkeypatch.setattr(merges, "has_hot_key", lambda rows, keys: "id < 100")
+    stored = spark.range(1_000).selectExpr("id", "int(NULL) AS version")
+    changes = spark.range(100).selectExpr("id", "1 AS version")
+    merged = merge_newest(stored, changes, ["id"], ["version"])
+    placed = merged.selectExpr("version", "spark_partition_id() AS task").toPandas()
+    assert placed.task[placed.version == 1].nunique() >= 6
+
+
+@pytest.mark.parametrize("ranges", [1, 7, 100])
+def test_odd_keys_merge_alike_wherever_the_ranges_are_cut(spark, monkeypatch, ranges):
+    monkeypatch.setattr(merges, "_ROWS_PER_SIGHTING", 1)
+    monkeypatch.setattr(merges, "task_count", lambda spark, size: ranges)
+    # These malformed ids are made up for the test.
+    ids = [None, "", " a", "a", "it's \"a\"\\\n", "\uff21\U0001f600", "x" * 2000]
+    keys = list(product(ids, [None, date(1900, 1, 1), date(2013, 1, 31), date(9999, 12, 31)]))
+    changed = [key for key in keys[::3] if None not in key]
+    stored, changes, expected = (
+        spark.createDataFrame(rows * 2, "lclid string, day date, version int")
+        for rows in (
+            [(*key, None) for key in keys],
+            [(*key, version) for key in keys[::3] for version in (1, 2)],
+            [(*key, 2 if key in changed else None) for key in keys],
+        )
+    )
+    merged = merge_newest(stored, changes, ["lclid", "day"], ["version"], MONTHS)
+    assert_same_rows(merged.drop("month"), expected)
