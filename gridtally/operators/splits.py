Read the stored draws once in reading_random_split

Symptom: reading_random_split read five rows for every reading that it returned.
Evidence: Its scratch table of 8,024,263 drawn rows was scanned three times: for a histogram, for the 1,919 rows at the train/test boundary, and for all other rows.
Fix: While the rows are stored, count them and note the few draws near the expected boundary, so that one scan labels them all. Histograms and ranking still decide if the boundary lies elsewhere or on a tie.
Effect: at 1 GB of input CPU 613 -> 644 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.84 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3288 -> 2268 s, shuffle 13.64 -> 13.63 GB, spill 0.00 -> 0.00 GB, read 24.46 -> 12.22 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 738 -> 575 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.82 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,10 +7,11 @@ split is therefore the same for any file layout, and a recomputed task repeats i
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from gridtally.domain import SEED
 from gridtally.functions.expressions import is_in, named, over
@@ -28,12 +29,27 @@ _HISTOGRAM_BITS = 12
 # How often a sample should hold a row that has just too many copies for one task.
 _SIGHTINGS = 100
 
+_ROW_HASH = "hash(*) AS row_hash"
+
+# How many standard deviations from its expected place the boundary is looked for at first.
+_DEVIATIONS = 5
+
+
+class _Estimate(NamedTuple):
+    size: int
+    hot_hashes: list[int]
+
 
 def draw(columns: Sequence[str], seed: int = SEED) -> str:
     """A uniform 64-bit number, as SQL text. The hash skips nulls, so they are flagged."""
     return f"xxhash64({seed}, {', '.join(f'{name}, {name} IS NULL' for name in columns)})"
 
 
+def _draw_at(share: Fraction) -> int:
+    """The draw below which this share of all draws is expected."""
+    return _LOWEST_DRAW + math.floor(share * (2**64 - 1))
+
+
 def _split(is_test: str) -> str:
     return f"IF({is_test}, 'test', 'train') AS split"
 
@@ -42,8 +58,7 @@ def hash_split(
     rows: DataFrame, identity: Sequence[str], share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split`` without a shuffle. The share is approximate, and copies stay together."""
-    threshold = _LOWEST_DRAW + math.floor(share * (2**64 - 1))
-    return rows.selectExpr("*", _split(f"{draw(identity, seed)} < {threshold}"))
+    return rows.selectExpr("*", _split(f"{draw(identity, seed)} < {_draw_at(share)}"))
 
 
 def independent_split(rows: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -74,14 +89,20 @@ def exact_split(
 ) -> DataFrame:
     """Add ``split`` to a table of any size. Exactly ``share`` of it, rounded up, is test.
 
-    The rows with the lowest draws are test. Rather than sorting them all, histograms of the draws
-    find the narrow band in which the last test row lies, and only that band is ranked. Copies of
-    a row draw independently.
+    The rows with the lowest draws are test, and they are found without sorting them all. The few
+    draws around the expected boundary, noted while the rows are stored, nearly always settle it.
+    If not, histograms of the draws find the narrow band in which the last test row lies, and only
+    that band is ranked. Copies of a row draw independently.
     """
     columns = rows.columns
-    copies = _number_copies(rows, max_task_rows)
-    drawn = materialize(copies.selectExpr(*columns, f"{draw([*columns, 'copy_no'], seed)} AS draw"))
-    low, high, wanted = _deciding_band(drawn, share, max_task_rows)
+    estimate = _estimate_copies(rows, max_task_rows)
+    copies = _number_copies(rows, max_task_rows, estimate)
+    draws = copies.selectExpr(*columns, f"{draw([*columns, 'copy_no'], seed)} AS draw")
+    noted = Observation()
+    drawn = materialize(draws.observe(noted, *_near_boundary(share, estimate.size, max_task_rows)))
+    low, high, wanted = _deciding_band(drawn, share, max_task_rows, noted.get)
+    if not wanted:
+        return drawn.selectExpr(*columns, _split(f"draw < {low}"))
     in_band = f"draw BETWEEN {low} AND {high}"
     place = f"row_number() {over(order=', '.join(['draw', *columns]))}"
     clear = drawn.where(f"NOT {in_band}").selectExpr(*columns, _split(f"draw < {low}"))
@@ -89,19 +110,26 @@ def exact_split(
     return clear.unionByName(close)
 
 
-def _number_copies(rows: DataFrame, chunk: int) -> DataFrame:
+def _estimate_copies(rows: DataFrame, chunk: int) -> _Estimate:
+    """From a sample, about how many rows there are, and which have over ``chunk`` copies."""
+    share = min(_SIGHTINGS / chunk, 1.0)
+    hashed = rows.selectExpr("*", _ROW_HASH)
+    seen = hashed.sample(share, SEED).groupBy("row_hash").agg(*named(copies=f"count(*) / {share}D"))
+    size, hot_hashes = seen.selectExpr(
+        "bigint(coalesce(sum(copies), 0))", f"collect_list(IF(copies > {chunk}, row_hash, NULL))"
+    ).first()
+    return _Estimate(size, hot_hashes)
+
+
+def _number_copies(rows: DataFrame, chunk: int, estimate: _Estimate | None = None) -> DataFrame:
     """Tell equal rows apart by ``copy_no``, without gathering a mass of copies in one task.
 
     A sample tells about how many rows there are, and which have over ``chunk`` copies. Only those
     are counted on the map side; the others are numbered in tasks of bounded size. Both ways give
     the same numbers, so the sample has no bearing on the result.
     """
-    columns, share = rows.columns, min(_SIGHTINGS / chunk, 1.0)
-    hashed = rows.selectExpr("*", "hash(*) AS row_hash")
-    seen = hashed.sample(share, SEED).groupBy("row_hash").agg(*named(copies=f"count(*) / {share}D"))
-    size, hot_hashes = seen.selectExpr(
-        "bigint(coalesce(sum(copies), 0))", f"collect_list(IF(copies > {chunk}, row_hash, NULL))"
-    ).first()
+    size, hot_hashes = estimate or _estimate_copies(rows, chunk)
+    columns, hashed = rows.columns, rows.selectExpr("*", _ROW_HASH)
     is_hot = is_in("row_hash", hot_hashes)
     copy_no = f"bigint(row_number() {over(hashed.columns, 'true')}) AS copy_no"
     few = spread(hashed.where(f"NOT {is_hot}"), size, "row_hash").selectExpr(*columns, copy_no)
@@ -118,18 +146,38 @@ def _number_copies(rows: DataFrame, chunk: int) -> DataFrame:
     return few.unionByName(many)
 
 
-def _deciding_band(drawn: DataFrame, share: Fraction, max_rows: int) -> tuple[int, int, int]:
+def _near_boundary(share: Fraction, size: int, max_rows: int) -> list[Column]:
+    """Aggregates: the draws ``near`` the expected boundary, how many lie ``below``, the ``total``.
+
+    Draws are uniform, so the boundary strays only by the square root of the ``size``. However
+    large that is, no more than about ``max_rows`` draws are listed.
+    """
+    reach = min(_DEVIATIONS * math.sqrt(size * share * (1 - share)) + 1, max_rows / 2)
+    edges = (share + side * Fraction(reach) / max(size, 1) for side in (-1, 1))
+    low, high = (_draw_at(min(max(edge, 0), 1)) for edge in edges)
+    return named(
+        total="count(*)",
+        below=f"count_if(draw < {low})",
+        near=f"collect_list(IF(draw BETWEEN {low} AND {high}, draw, NULL))",
+    )
+
+
+def _deciding_band(
+    drawn: DataFrame, share: Fraction, max_rows: int, noted: Mapping[str, Any]
+) -> tuple[int, int, int]:
     """The lowest and highest draw of the band, and how many of its rows are test.
 
-    Each pass reads only the draws and returns at most 4,096 counts.
+    If the first train row's draw was ``noted`` by :func:`_near_boundary`, the band is that draw.
+    Otherwise each pass reads only the draws and returns at most 4,096 counts.
     """
-    low, bits, wanted = _LOWEST_DRAW, 64, None
+    wanted, near = math.ceil(share * noted["total"]), sorted(noted["near"])
+    if 0 <= (place := wanted - noted["below"]) < len(near):
+        return near[place], near[place], place - near.index(near[place])
+    low, bits = _LOWEST_DRAW, 64
     while bits:
         in_band = drawn.where(f"draw BETWEEN {low} AND {low + 2**bits - 1}")
         bits = max(bits - _HISTOGRAM_BITS, 0)
         parts = in_band.groupBy(*named(part=f"shiftright(draw, {bits})")).count().collect()
-        if wanted is None:
-            wanted = math.ceil(share * sum(size for _, size in parts))
         size = 0
         for part, size in sorted(parts):
             low = part << bits
